@@ -51,6 +51,15 @@ def sorted_median(values: Column) -> Column:
     return (F.get(values, F.shiftright(size - 1, 1)) + F.get(values, F.shiftright(size, 1))) / 2
 
 
+def median_of_three(a: Column, b: Column, c: Column) -> Column:
+    return F.greatest(F.least(a, b), F.least(F.greatest(a, b), c))
+
+
+def median_of_five(a: Column, b: Column, c: Column, d: Column, e: Column) -> Column:
+    """The least and the greatest of any four cannot be the median, which leaves a median of three."""
+    return median_of_three(F.greatest(F.least(a, b), F.least(c, d)), F.least(F.greatest(a, b), F.greatest(c, d)), e)
+
+
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Exact integer division towards zero; ``/`` would go through doubles."""
     return F.call_function("div", dividend, F.lit(divisor))

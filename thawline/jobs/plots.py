@@ -1,5 +1,8 @@
-"""From stored statistics and winter splits to the data under the plots."""
+"""From stored statistics and winter splits to the data under the plots, and to the plots themselves."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,16 +10,21 @@ from thawline.jobs.statistics import read_statistics
 from thawline.jobs.winters import SPLITS
 from thawline.operators.catalog import every_series
 from thawline.operators.climatology import DAY_OF_YEAR
+from thawline.operators.figures import statistics_figures, winter_figures
 from thawline.operators.plot_data import PLOT_LEVELS, plot_elements, winter_envelopes
 from thawline.series import DISCHARGE_TYPES, SERIES
 from thawline.settings import WINTER, Season
-from thawline.sinks.documents import write_csv
+from thawline.sinks import images
+from thawline.sinks.documents import TaskFolder, file_name, write_csv
+from thawline.sinks.locations import Location
 from thawline.sinks.reports import write_report
-from thawline.sinks.scratch import materialize
+from thawline.sinks.scratch import materialize, store
 from thawline.sinks.tables import read_winter_splits
 from thawline.sinks.versions import current, publishing
 from thawline.sources.folders import SERIES_STEM
 
+_FIGURES_PER_TASK = 500
+
 
 def _missing_statistics(statistics: DataFrame) -> DataFrame:
     found = statistics.select(*SERIES, "level").distinct()
@@ -36,7 +44,7 @@ def prepare_statistics_plots(spark: SparkSession, statistics_folder: str, output
     return elements.drop("period_no")
 
 
-def stored_envelopes(spark: SparkSession, statistics: DataFrame, winter_folder: str, season: Season) -> DataFrame:
+def _stored_envelopes(spark: SparkSession, statistics: DataFrame, winter_folder: str, season: Season) -> DataFrame:
     """The envelope of every winter found in the stored splits."""
     splits = read_winter_splits(spark, f"{current(spark, winter_folder)}/{SPLITS}")
     return winter_envelopes(splits, statistics, season)
@@ -47,8 +55,38 @@ def prepare_winter_plots(
 ) -> DataFrame:
     """Write and return the P5 to P95 envelope and the mean under each gage's plot of each of its winters."""
     statistics = read_statistics(spark, statistics_folder, [DAY_OF_YEAR])
-    envelopes = materialize(stored_envelopes(spark, statistics, winter_folder, season), "envelopes")
+    envelopes = materialize(_stored_envelopes(spark, statistics, winter_folder, season), "envelopes")
     columns = {name: F.col(name) for name in ("ts", "stats_source", "p5", "mean", "p95")}
     with publishing(spark, output) as version:
         write_csv(envelopes, f"{version}/envelopes", "{site_no}/{site_no}_{winter}.csv", columns, order=["ts"])
     return envelopes
+
+
+def _paint_files(figures: DataFrame, folder: str) -> DataFrame:
+    """One row per file, painted and written by the task that gives the row. A repeated task writes the same files."""
+    target = Location(figures.sparkSession, folder).qualified()
+
+    def paint_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task_folder = TaskFolder(target)
+        for batch in batches:
+            for figure in batch.to_pylist():
+                key = {"site_no": figure["site_no"], "plot": figure["plot"]}
+                name, image = file_name("{site_no}/{site_no}_{plot}.tif", key), images.encode_tiff(images.paint(figure))
+                task_folder.write(name, [image])
+                yield pa.RecordBatch.from_pylist([{**key, "file_name": name, "n_bytes": len(image)}])
+
+    tasks = max(figures.sparkSession.sparkContext.defaultParallelism, figures.count() // _FIGURES_PER_TASK)
+    dealt = figures.repartition(tasks, "site_no", "plot")
+    return dealt.mapInArrow(paint_partition, "site_no string, plot string, file_name string, n_bytes bigint")
+
+
+def draw_plots(
+    spark: SparkSession, statistics_folder: str, winter_folder: str, output: str, season: Season = WINTER
+) -> DataFrame:
+    """Draw every statistics plot and winter envelope plot into ``images``, and write and return their ``index``."""
+    statistics = materialize(read_statistics(spark, statistics_folder, PLOT_LEVELS), "statistics")
+    winters = winter_figures(_stored_envelopes(spark, statistics, winter_folder, season), season)
+    figures = materialize(statistics_figures(statistics).unionByName(winters), "figures")
+    size = {"width": F.lit(images.WIDTH), "height": F.lit(images.HEIGHT), "dpi": F.lit(images.DPI)}
+    with publishing(spark, output) as version:
+        return store(_paint_files(figures, f"{version}/images").withColumns(size), f"{version}/index")

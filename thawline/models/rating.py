@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thawline.operators.skew import Lookup
-from thawline.operators.stage import simultaneous
 from thawline.sinks.scratch import materialize
 
 MIN_PAIRS = 100
@@ -22,8 +21,8 @@ _LARGEST_LOG_COEFFICIENT = 700
 _SITE = ["site_no", "n_pairs", "min_stage", "max_stage"]
 
 
-def _stage_sums(readings: DataFrame) -> DataFrame:
-    pairs = simultaneous(readings).where((F.col("stage") > 0) & (F.col("discharge") > 0))
+def _stage_sums(pairs: DataFrame) -> DataFrame:
+    pairs = pairs.where((F.col("stage") > 0) & (F.col("discharge") > 0))
     y = F.ln("discharge")
     return pairs.groupBy("site_no", "stage").agg(F.count("*").alias("n"), F.sum(y).alias("y"), F.sum(y * y).alias("yy"))
 
@@ -61,9 +60,15 @@ def _best_of_ladder(sums: DataFrame, sites: DataFrame, log_reach: float) -> Data
     return moments.groupBy(*_SITE).agg(F.min(fit).alias("fit")).select(*_SITE, "fit.*")
 
 
-def rating_curves(readings: DataFrame) -> DataFrame:
-    """The least-squares curve, in logarithms, of each gage with enough simultaneous stage and discharge readings."""
-    sums = materialize(_stage_sums(readings), "rating")
+def rated_stage(discharge: Column) -> Column:
+    """The stage at which a fitted curve carries a discharge; null for a curve that does not rise."""
+    depth = F.pow(discharge / F.col("coefficient"), 1 / F.col("exponent"))
+    return F.when(F.col("exponent") > 0, F.col("zero_stage") + depth)
+
+
+def fit_ratings(pairs: DataFrame) -> DataFrame:
+    """The least-squares curve, in logarithms, of each gage with enough pairs of ``stage`` and ``discharge``."""
+    sums = materialize(_stage_sums(pairs), "rating")
     sites = sums.groupBy("site_no").agg(
         F.sum("n").alias("n_pairs"),
         F.count("*").alias("n_stages"),

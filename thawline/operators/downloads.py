@@ -7,7 +7,7 @@ from thawline.functions.nested import once
 from thawline.functions.numbers import is_ice, parse_number, sorted_median
 from thawline.functions.times import iso_text, minute_text, minutes_between, span_text
 from thawline.series import DAILY_INTERVAL_MINUTES, DAILY_SERVICE, DISCHARGE_PARAMETER, INSTANT, LONGEST_REGULAR_STEP
-from thawline.sources.responses import usable
+from thawline.sources.responses import stored_text, usable
 
 _REGULAR_MINUTES = LONGEST_REGULAR_STEP.total_seconds() / 60
 
@@ -18,7 +18,7 @@ def validation_report(parsed: DataFrame) -> DataFrame:
     counted = {
         "n_records": F.col("records"),
         "n_bad_times": F.filter("records", lambda record: record["ts"].isNull()),
-        "n_non_numeric": F.filter("records", lambda record: parse_number(record["raw_value"]).isNull()),
+        "n_non_numeric": F.filter("records", lambda record: parse_number(record["text"]).isNull()),
     }
     counts = [F.when(readable, F.size(records)).cast("bigint").alias(name) for name, records in counted.items()]
     return parsed.select("response_id", "site_no", "status", *counts)
@@ -26,7 +26,7 @@ def validation_report(parsed: DataFrame) -> DataFrame:
 
 def download_summaries(parsed: DataFrame) -> DataFrame:
     """Each usable download's first and last time, its records and those hidden by ice."""
-    iced = F.size(F.filter("records", lambda record: is_ice(record["raw_value"])))
+    iced = F.size(F.filter("records", lambda record: is_ice(stored_text(record))))
     return usable(parsed).select(
         "response_id",
         "site_no",

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thawline.functions.calendars import in_season, winter_year
@@ -53,6 +53,16 @@ def ice_seasons(readings: DataFrame) -> DataFrame:
     )
 
 
+def with_listed_date(rows: DataFrame, day: Column, events: DataFrame) -> DataFrame:
+    """Add to distinct rows the gage's nearest listed break-up within three days of ``day``; the earlier on a tie."""
+    listed = F.col("listed_date")
+    nearby = F.sequence(F.date_sub(day, LISTING_REACH_DAYS), F.date_add(day, LISTING_REACH_DAYS))
+    lists = events.withColumn("listed_date", F.col("event_date"))
+    matches = rows.withColumn("event_date", F.explode(nearby)).join(lists, EVENT, "left")
+    nearest = F.min_by(listed, F.when(listed.isNotNull(), F.struct(F.abs(F.datediff(listed, day)), listed)))
+    return matches.groupBy(*rows.columns).agg(nearest.alias("listed_date"))
+
+
 def breakup_candidates(readings: DataFrame, events: DataFrame) -> DataFrame:
     """The first open day after each ice cover of five days or more, with the nearest listed break-up, if any."""
     day, window = F.col("day"), Window.partitionBy("site_no").orderBy("day")
@@ -61,12 +71,5 @@ def breakup_candidates(readings: DataFrame, events: DataFrame) -> DataFrame:
     cover_start = F.max(F.when(F.col("iced") & ~F.col("after_ice"), day)).over(window)
     opened = days.withColumn("ice_days", F.datediff(day, cover_start)).where(F.col("after_ice") & ~F.col("iced"))
     candidates = opened.where(F.col("max_flow").isNotNull() & (F.col("ice_days") >= SHORTEST_COVER_DAYS))
-
-    nearby = F.sequence(F.date_sub(day, LISTING_REACH_DAYS), F.date_add(day, LISTING_REACH_DAYS))
-    listed = F.col("listed_date")
-    matches = candidates.withColumn("event_date", F.explode(nearby)).join(
-        events.withColumn("listed_date", F.col("event_date")), EVENT, "left"
-    )
-    nearest = F.min_by(listed, F.when(listed.isNotNull(), F.struct(F.abs(F.datediff(listed, day)), listed)))
-    matched = matches.groupBy("site_no", day, "ice_days", "max_flow").agg(nearest.alias("listed_date"))
-    return matched.withColumnRenamed("day", "candidate_date")
+    proposed = candidates.select("site_no", day.alias("candidate_date"), "ice_days", "max_flow")
+    return with_listed_date(proposed, F.col("candidate_date"), events)

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thawline.functions.numbers import is_ice, parse_number, quotient, round_micro
+from thawline.functions.numbers import is_ice, median_of_five, parse_number, quotient, round_micro
 from thawline.functions.times import MICROS_PER_DAY, micros_between, minutes_between, span_text, within
 from thawline.operators.ordering import (
     SLICE,
@@ -158,18 +158,12 @@ def stuck_runs(readings: DataFrame, shortest: timedelta = SHORTEST_STUCK_RUN) ->
     return runs.select(*SERIES, "start_ts", "end_ts", "n_readings", F.col("state").alias("value"))
 
 
-def _median_of_five(a: Column, b: Column, c: Column, d: Column, e: Column) -> Column:
-    """The least and the greatest of any four cannot be the median, which leaves a median of three."""
-    low, high = F.greatest(F.least(a, b), F.least(c, d)), F.least(F.greatest(a, b), F.greatest(c, d))
-    return F.greatest(F.least(low, high), F.least(F.greatest(low, high), e))
-
-
 def spikes(readings: DataFrame) -> DataFrame:
     """Values that stand off the median of themselves and four close neighbours by more than that median, and than 1."""
     ts, value, median, window = F.col("ts"), F.col("value"), F.col("local_median"), slice_window(SERIES)
     close = within(F.lag(ts, 2).over(window), ts, SPIKE_REACH) & within(ts, F.lead(ts, 2).over(window), SPIKE_REACH)
     neighbours = [shift(value, offset).over(window) for shift in (F.lag, F.lead) for offset in (1, 2)]
     values = with_margins(numeric(instantaneous(readings)), back=SPIKE_REACH, ahead=SPIKE_REACH)
-    tested = values.withColumn("local_median", F.when(close, _median_of_five(*neighbours, value))).where("own")
+    tested = values.withColumn("local_median", F.when(close, median_of_five(*neighbours, value))).where("own")
     flagged = tested.where(round_micro(F.abs(value - median)) > F.greatest(F.abs(median), F.lit(1.0)))
     return flagged.select(*INSTANT, value, median, (value - median).alias("deviation"))

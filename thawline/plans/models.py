@@ -8,7 +8,10 @@ from thawline.models.classifier import fit_past_score_rest
 from thawline.models.forecast import forecast_examples
 from thawline.models.ice_days import ice_day_examples
 from thawline.models.ice_flow import estimate_hidden_flows
-from thawline.models.rating import rating_curves
+from thawline.models.jams import ice_jams
+from thawline.models.rating import fit_ratings
+from thawline.operators.rivers import downstream_links
+from thawline.operators.stage import simultaneous
 from thawline.plans import inputs
 from thawline.sinks.scratch import scratch_folder
 
@@ -18,7 +21,7 @@ FORECASTS_FROM = date(2020, 11, 1)
 
 def rating_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gage's rating curve, which turns gage height into discharge."""
-    return rating_curves(inputs.readings(spark, data_dir))
+    return fit_ratings(simultaneous(inputs.readings(spark, data_dir)))
 
 
 def ice_day_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +39,9 @@ def breakup_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def ice_flow_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the daily discharge that ice hides, and of held-out winter days that show how good they are."""
     return estimate_hidden_flows(inputs.readings(spark, data_dir))
+
+
+def ice_jam_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ice jams and their releases, told from rain floods and sensor faults by backwater and its echo downstream."""
+    links = downstream_links(inputs.sites(spark, data_dir))
+    return ice_jams(inputs.readings(spark, data_dir), inputs.events(spark, data_dir), links)

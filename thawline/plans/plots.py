@@ -32,6 +32,14 @@ def winter_plot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return plots.prepare_winter_plots(spark, f"{folder}/statistics", f"{folder}/winters", f"{folder}/plots")
 
 
+def plot_image_rendering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The list of TIFF files, at 600 dpi, into which all statistics plots and winter envelope plots were drawn."""
+    landed, folder = _landed_discharge(spark, data_dir), scratch_folder(spark, "images")
+    write_statistics(statistics(current_readings(landed), PLOT_LEVELS, census=landed), f"{folder}/statistics")
+    split_without_grid(current_readings(landed), f"{folder}/winters")
+    return plots.draw_plots(spark, f"{folder}/statistics", f"{folder}/winters", f"{folder}/plots")
+
+
 def winter_line_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Winter discharge with null rows inserted, so that a plotted line breaks at outages and ice."""
     return with_line_breaks(inputs.readings(spark, data_dir))

@@ -41,25 +41,29 @@ def _record_time(record: Column) -> Column:
     return F.when(F.col("service") == DAILY_SERVICE, noon(ts)).otherwise(ts)
 
 
-def _normalised(record: Column) -> Column:
-    hidden_by_ice = (F.col("param_cd") == DISCHARGE_PARAMETER) & (record["value"] == str(NO_VALUE))
-    text = F.when(hidden_by_ice, ICE).otherwise(record["value"])
-    return F.struct(_record_time(record).alias("ts"), text.alias("raw_value"))
+def _timed(record: Column) -> Column:
+    return F.struct(_record_time(record).alias("ts"), record["value"].alias("text"))
+
+
+def stored_text(record: Column) -> Column:
+    """A record's value as it is stored: unchanged, except that a discharge of exactly -999999 reads ``Ice``."""
+    hidden_by_ice = (F.col("param_cd") == DISCHARGE_PARAMETER) & (record["text"] == str(NO_VALUE))
+    return F.when(hidden_by_ice, ICE).otherwise(record["text"])
 
 
 def parse_responses(responses: DataFrame, kinds: DataFrame) -> DataFrame:
     """Add ``series_type``, ``records`` and ``status`` to distinct responses.
 
-    ``records`` lists ``ts`` and ``raw_value`` from the first sensor block of each series, in document order. Times are
-    UTC, daily values stand at noon, and a discharge of -999999 reads ``Ice``. ``status`` is ``ok`` or the first fault:
-    ``http_error``, ``unknown_series``, ``malformed``, ``empty`` or ``bad_time``.
+    ``records`` lists ``ts`` and ``text`` from the first sensor block of each series, in document order. Times are UTC,
+    and daily values stand at noon. ``status`` is ``ok`` or the first fault: ``http_error``, ``unknown_series``,
+    ``malformed``, ``empty`` or ``bad_time``.
     """
     first_blocks = F.transform(
         _time_series(_VALUES_AND_TIMES), lambda series: F.coalesce(F.get(series["values"], 0)["value"], F.array())
     )
     known = F.broadcast(kinds.select("param_cd", "service", "series_type"))
     parsed = responses.join(known, ["param_cd", "service"], "left").withColumn(
-        "records", once(F.transform(F.flatten(first_blocks), _normalised))
+        "records", once(F.transform(F.flatten(first_blocks), _timed))
     )
     records = F.col("records")
     status = (
@@ -92,14 +96,14 @@ def response_records(parsed: DataFrame) -> DataFrame:
     rows = usable(parsed).select(
         "response_id", "fetched_at", "site_no", "series_type", F.posexplode("records").alias("position", "record")
     )
-    text = F.col("record.raw_value")
+    text = stored_text(F.col("record"))
     return rows.select(
         "response_id",
         (F.col("position") + 1).alias("record_no"),
         "site_no",
         "series_type",
         "record.ts",
-        text,
+        text.alias("raw_value"),
         parse_number(text).alias("value"),
         is_ice(text).alias("is_ice"),
         "fetched_at",
