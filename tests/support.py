@@ -16,14 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from thawline.operators.readings import current_readings
+from thawline.plans.specifications import with_shared
 from thawline.sources.tables import SCHEMAS
 
-KINDS = [
-    ("daily_qw", "00060", "dv", "Discharge (cfs)", "ft3/s"),
-    ("inst_qw", "00060", "iv", "Discharge (cfs)", "ft3/s"),
-    ("inst_hw", "00065", "iv", "Gage Height (ft)", "ft"),
-]
-
 
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
@@ -105,6 +100,11 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def from_sql(data_dir: str | Path, sql: str) -> list[tuple]:
+    """The rows of a DuckDB query that may name the shared table expressions."""
+    return connect(data_dir).execute(with_shared(sql)).fetchall()
+
+
 def differences(actual: pa.Table, expected: pa.Table) -> str:
     """How two tables differ, in any order of rows and up to floating-point noise; empty if they do not."""
     if actual.column_names != expected.column_names:

@@ -1,8 +1,8 @@
 """Ice jams, found by what they do to the water.
 
 A jam is a dam. Above it the stage stands higher than the discharge explains; below it the discharge dips while the jam
-holds and surges when it goes. Rain raises stage and discharge together along the rating curve, and so shows no such
-backwater. Spikes are filtered out first, and a stuck sensor shows itself by not moving.
+holds and surges when it goes, and the released ice may jam again. Rain raises stage and discharge together along the
+rating curve, and so shows no backwater. Spikes are filtered out first, and a stuck sensor shows itself by not moving.
 
 All of this works on one row per gage and hour, so the calendar bounds the windows over a gage.
 """
@@ -25,8 +25,8 @@ BACKWATER_FEET = 1.0
 SHORTEST_JAM_HOURS = 2
 # A jam needs ice, so the gage must have reported some this recently.
 ICE_MEMORY = timedelta(days=7)
-# The next gage feels a jam within this time, as an hourly change of discharge this far off its trend.
-TRAVEL_TIME = timedelta(hours=12)
+# The next gage feels a jam within this time. An hourly change of discharge this far off its trend tells of one.
+TRAVEL_TIME = timedelta(hours=24)
 TELLING_CHANGE = 0.1
 
 _HOUR = timedelta(hours=1)
@@ -89,30 +89,39 @@ def _backwater_episodes(hours: DataFrame) -> DataFrame:
     return episodes.where("is_jam").drop("is_jam")
 
 
-def _with_downstream_echo(jams: DataFrame, hours: DataFrame, links: DataFrame) -> DataFrame:
-    """Add when the discharge at the next gage first dipped, and last surged, around each jam."""
-    ts, level, change = F.col("ts"), F.ln("discharge"), F.col("change")
-    trend = (_adjacent(level, -1) - _adjacent(level, -3)) / 2
-    changes = hours.withColumn("change", level - _adjacent(level, -1) - trend).where(F.abs(change) >= TELLING_CHANGE)
-    echoes = changes.select(F.col("site_no").alias("downstream_site_no"), slice_of(ts).alias(SLICE), ts, change)
+def _echoes(hours: DataFrame, jams: DataFrame) -> DataFrame:
+    """What a gage may feel of a jam above it: a ``dip`` or a ``surge`` of discharge, or a ``jam`` of its own."""
+    level, change = F.ln("discharge"), F.col("change")
+    steps = hours.withColumn("step", level - _adjacent(level, -1))
+    changes = steps.withColumn("change", F.col("step") - _despiked("step")).where(F.abs(change) >= TELLING_CHANGE)
+    in_discharge = changes.select("site_no", "ts", F.when(change < 0, "dip").otherwise("surge").alias("echo"))
+    return in_discharge.unionByName(jams.select("site_no", F.col("peak_ts").alias("ts"), F.lit("jam").alias("echo")))
 
-    first, last = F.col("start_ts") - interval(TRAVEL_TIME / 2), F.col("end_ts") + interval(TRAVEL_TIME)
+
+def _with_downstream_echoes(jams: DataFrame, echoes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the first echo of each kind at the next gage: a dip once the jam has formed, the others after its peak."""
+    ts, start, last = F.col("ts"), F.col("start_ts"), F.col("end_ts") + interval(TRAVEL_TIME)
+    below = echoes.withColumnRenamed("site_no", "downstream_site_no").withColumn(SLICE, slice_of(ts))
     linked = jams.join(links, "site_no", "left")
-    heard = linked.withColumn(SLICE, slices_between(first, last)).join(echoes, ["downstream_site_no", SLICE], "left")
-    return heard.groupBy(*linked.columns).agg(
-        F.min(F.when(ts.between(first, last) & (change < 0), ts)).alias("downstream_dip_ts"),
-        F.max(F.when(ts.between(F.col("peak_ts"), last) & (change > 0), ts)).alias("downstream_surge_ts"),
-    )
+    heard = linked.withColumn(SLICE, slices_between(start, last)).join(below, ["downstream_site_no", SLICE], "left")
+    earliest = {"dip": start, "surge": F.col("peak_ts"), "jam": F.col("peak_ts")}
+    firsts = [
+        F.min(F.when((F.col("echo") == echo) & ts.between(first, last), ts)).alias(f"downstream_{echo}_ts")
+        for echo, first in earliest.items()
+    ]
+    return heard.groupBy(*linked.columns).agg(*firsts)
 
 
 def ice_jams(readings: DataFrame, events: DataFrame, links: DataFrame) -> DataFrame:
     """One row per jam: when it formed, peaked and let go, and how high it backed the water up.
 
     ``release_ts`` is null if the record breaks off first. A jam is ``confirmed`` if the next gage shows a dip and then
-    a surge. ``listed_date`` is the nearest hand-listed break-up; it plays no part in finding the jam. A jam that comes
-    and goes while ice still hides the discharge cannot be measured, and is left to the alerts on rapid rises.
+    a surge, or jams in turn. ``listed_date`` is the nearest hand-listed break-up; it plays no part in finding the jam.
+    A jam that comes and goes while ice hides the discharge cannot be measured; the alerts on rapid rises cover those.
     """
     hours = materialize(_hours(readings), "hours")
-    jams = _with_downstream_echo(_backwater_episodes(hours), hours, links).drop("end_ts")
-    confirmed = (F.col("downstream_dip_ts") < F.col("downstream_surge_ts")).eqNullSafe(True)
-    return with_listed_date(jams.withColumn("confirmed", confirmed), F.col("peak_ts").cast("date"), events)
+    jams = materialize(_backwater_episodes(hours), "jams")
+    heard = _with_downstream_echoes(jams, _echoes(hours, jams), links).drop("end_ts")
+    held_back = (F.col("downstream_dip_ts") < F.col("downstream_surge_ts")).eqNullSafe(True)
+    judged = heard.withColumn("confirmed", held_back | F.col("downstream_jam_ts").isNotNull())
+    return with_listed_date(judged, F.col("peak_ts").cast("date"), events)

@@ -31,7 +31,8 @@ def clusters(shapes: DataFrame, count: int = 3) -> DataFrame:
     mean_shape = F.array(*(F.avg(F.get("shape", day)) for day in range(len(SHAPE_DAYS)))).alias("mean")
     # K-means now and then ends with an empty cluster; another start fills it.
     for seed in _SEEDS:
-        assigned = KMeans(k=count, seed=seed, maxIter=300, predictionCol="cluster").fit(points).transform(points)
+        k_means = KMeans(k=possible, seed=seed, maxIter=300, solver="row", predictionCol="cluster")
+        assigned = k_means.fit(points).transform(points)
         means = dict(assigned.groupBy("cluster").agg(mean_shape).collect())
         if len(means) == possible:
             break

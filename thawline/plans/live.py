@@ -2,64 +2,54 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thawline.jobs.winters import declared_grids
-from thawline.plans import inputs
-from thawline.sinks.scratch import materialize, scratch_folder
-from thawline.sources.tables import stream_table
-from thawline.streaming import views
-from thawline.streaming.live_table import LiveTable, View
-from thawline.streaming.responses import LiveObservations
+from thawline.jobs.live import follow_readings, follow_responses
+from thawline.sinks.scratch import scratch_folder
 
 
-def _caught_up(spark: SparkSession, data_dir: str, view: View) -> DataFrame:
-    table = LiveTable(spark, scratch_folder(spark, "live-table"), view)
-    table.start(stream_table(spark, data_dir, "gage_readings")).awaitTermination()
-    return table.read()
+def _caught_up(spark: SparkSession, data_dir: str, view: str) -> DataFrame:
+    return follow_readings(spark, data_dir, scratch_folder(spark, view), view)
 
 
 def stream_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations upserted from service responses as they land; the latest download of an instant wins."""
-    table = LiveObservations(spark, scratch_folder(spark, "live-observations"), inputs.kinds(spark, data_dir))
-    table.start(stream_table(spark, data_dir, "service_responses")).awaitTermination()
-    return table.read()
+    return follow_responses(spark, data_dir, scratch_folder(spark, "live-observations"))
 
 
 def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' latest reading and latest usable value."""
-    return _caught_up(spark, data_dir, views.latest_conditions())
+    return _caught_up(spark, data_dir, "latest-conditions")
 
 
 def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Instantaneous readings rolled up into daily counts, minimum, mean and maximum."""
-    return _caught_up(spark, data_dir, views.daily_rollup())
+    return _caught_up(spark, data_dir, "daily-rollup")
 
 
 def stream_coverage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instantaneous series' unbroken stretches of reporting."""
-    return _caught_up(spark, data_dir, views.coverage_sessions())
+    return _caught_up(spark, data_dir, "coverage-sessions")
 
 
 def stream_winter_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each winter's completeness on its grid."""
-    return _caught_up(spark, data_dir, views.winter_completeness(declared_grids(spark, data_dir)))
+    return _caught_up(spark, data_dir, "winter-completeness")
 
 
 def stream_rapid_rise_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts where gage height rises two feet within three hours, as it does when ice jams."""
-    return _caught_up(spark, data_dir, views.rapid_rise_alerts())
+    return _caught_up(spark, data_dir, "rapid-rise-alerts")
 
 
 def stream_high_flow_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for the days on which discharge exceeds the gage's 95th percentile for the month."""
-    thresholds = materialize(views.high_flow_thresholds(inputs.landed(spark, data_dir)), "thresholds")
-    return _caught_up(spark, data_dir, views.high_flow_alerts(thresholds))
+    return _caught_up(spark, data_dir, "high-flow-alerts")
 
 
 def stream_ice_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each freeze-up and each ice-out of a gage."""
-    return _caught_up(spark, data_dir, views.ice_transitions())
+    return _caught_up(spark, data_dir, "ice-transitions")
 
 
 def stream_stage_under_ice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily range of the water level while ice hides the discharge."""
-    return _caught_up(spark, data_dir, views.stage_under_ice())
+    return _caught_up(spark, data_dir, "stage-under-ice")

@@ -93,9 +93,7 @@ def quarantined(parsed: DataFrame) -> DataFrame:
 
 def response_records(parsed: DataFrame) -> DataFrame:
     """One row per record of the usable responses. ``record_no`` counts from 1 in document order."""
-    rows = usable(parsed).select(
-        "response_id", "fetched_at", "site_no", "series_type", F.posexplode("records").alias("position", "record")
-    )
+    rows = usable(parsed).select("*", F.posexplode("records").alias("position", "record"))
     text = stored_text(F.col("record"))
     return rows.select(
         "response_id",

@@ -23,6 +23,18 @@ SCHEMAS = {
     "series_kinds": "series_type string, param_cd string, service string, value_name string, unit_cd string",
 }
 
+# The three kinds of series: type, the service's parameter and service codes, the value's header name, and its unit.
+STANDARD_KINDS = [
+    ("daily_qw", "00060", "dv", "Discharge (cfs)", "ft3/s"),
+    ("inst_qw", "00060", "iv", "Discharge (cfs)", "ft3/s"),
+    ("inst_hw", "00065", "iv", "Gage Height (ft)", "ft"),
+]
+
+
+def standard_kinds(spark: SparkSession) -> DataFrame:
+    """``series_kinds`` for jobs that work on folders of files and have no tables at hand."""
+    return spark.createDataFrame(STANDARD_KINDS, SCHEMAS["series_kinds"])
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
