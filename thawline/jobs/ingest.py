@@ -65,7 +65,7 @@ def ingest_downloads(spark: SparkSession, data_dir: str, output: str) -> DataFra
         archived = store(landed, f"{version}/raw")
         parsed = set_aside_unusable(responses.parse_responses(spread(archived), kinds), version)
         records = responses.response_records(parsed)
-        arrivals = responses.usable(parsed).withColumnRenamed("fetched_at", "arrived_at")
+        arrivals = records.withColumnRenamed("fetched_at", "arrived_at")
         write_series_files(downloads.winning_records(records), arrivals, kinds, f"{version}/series")
         _write_sidecars(write_metadata(parsed, version), f"{version}/series")
         write_summaries(parsed, version)

@@ -35,13 +35,14 @@ def _missing_statistics(statistics: DataFrame) -> DataFrame:
 def prepare_statistics_plots(spark: SparkSession, statistics_folder: str, output: str) -> DataFrame:
     """Write and return the bands and lines of every discharge statistics plot; list absent tables in ``missing``."""
     statistics = materialize(read_statistics(spark, statistics_folder, PLOT_LEVELS), "statistics")
-    elements = plot_elements(statistics)
+    # Shuffled into files before each row unfolds into ten, which spares the writer its own shuffle.
+    elements = plot_elements(statistics.repartition(*SERIES, "level"))
     columns = {name: F.col(name) for name in ("period", "element", "lower", "upper", "log_lower", "log_upper")}
     with publishing(spark, output) as version:
         write_report(_missing_statistics(statistics), f"{version}/missing", "absent statistics tables")
         name = f"{{site_no}}/{SERIES_STEM}.{{level}}.csv"
         write_csv(elements, f"{version}/plots", name, columns, order=["period_no", "element"])
-    return elements.drop("period_no")
+    return plot_elements(statistics).drop("period_no")
 
 
 def _stored_envelopes(spark: SparkSession, statistics: DataFrame, winter_folder: str, season: Season) -> DataFrame:

@@ -7,9 +7,10 @@ from thawline.functions.numbers import quotient
 from thawline.functions.times import iso_text, minutes_between, second_text
 from thawline.operators.ordering import with_neighbours
 from thawline.operators.readings import current_texts
-from thawline.operators.skew import Lookup
+from thawline.operators.skew import Lookup, by_group_size
 from thawline.series import INSTANT, SERIES
 from thawline.sinks.documents import csv_text, write_csv
+from thawline.sinks.scratch import materialize
 from thawline.sinks.versions import publishing
 from thawline.sources.folders import SERIES_STEM, decoded, series_of
 from thawline.sources.series_files import TIME_HEADER
@@ -26,21 +27,31 @@ def write_series_files(
 ) -> None:
     """Write one file per series of a known kind: three comment lines, then value, time and minutes since the last.
 
-    ``readings`` has one ``raw_value`` per instant. A series' download time is its last ``arrived_at`` in ``arrivals``.
+    ``readings`` has one ``raw_value`` per instant. ``arrivals`` has the rows that they were chosen from, and the last
+    ``arrived_at`` of a series is its download time.
     """
     ts = F.col("ts")
+
+    def in_one_file(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"part_no": F.lit(0), "previous_ts": F.lit(None).cast("timestamp_ntz")})
+
+    def in_parts(rows: DataFrame) -> DataFrame:
+        numbered = with_neighbours(rows, SERIES, before={"previous_ts": "ts"})
+        part_no = quotient(F.col("row_no") - 1, rows_per_file)
+        return numbered.select(*rows.columns, part_no.alias("part_no"), "previous_ts")
+
+    rows = by_group_size(readings.select(*INSTANT, "raw_value"), SERIES, in_one_file, in_parts, arrivals, rows_per_file)
     downloaded = arrivals.groupBy(*SERIES).agg(iso_text(F.max("arrived_at")).alias("downloaded"))
     heads = downloaded.join(F.broadcast(kinds.select("series_type", "value_name")), "series_type")
-    numbered = with_neighbours(readings.select(*INSTANT, "raw_value"), SERIES, before={"previous_ts": "ts"})
-    rows = Lookup(heads, SERIES).join(numbered, spread_by=ts)
+    in_file = Window.partitionBy("series_type", "site_no", "part_no").orderBy(ts)
     write_csv(
-        rows.withColumn("part_no", quotient(F.col("row_no") - 1, rows_per_file)),
+        Lookup(materialize(heads, "file-heads"), SERIES).join(rows, spread_by=ts),
         folder,
         name=f"{{series_type}}/{SERIES_STEM}{{part_no}}.csv",
         columns={
             "{value_name}": csv_text(F.col("raw_value")),
             TIME_HEADER: second_text(ts),
-            "gap": minutes_between(F.col("previous_ts"), ts),
+            "gap": minutes_between(F.coalesce(F.lag(ts).over(in_file), "previous_ts"), ts),
         },
         order=["ts"],
         comments=_PROVENANCE,

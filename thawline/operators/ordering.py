@@ -26,8 +26,12 @@ _NO_TIME = timedelta(0)
 
 
 def slice_of(ts: Column) -> Column:
-    """The number of the slice that holds a time or a date."""
-    return F.floor(F.unix_date(ts.cast("date")) / SLICE_DAYS).cast("int")
+    """The number of the slice that holds a time or a date.
+
+    It is never null. Otherwise a join on it would add a null check to just one of two branches of the same input, and
+    Spark would no longer see that they can share a shuffle.
+    """
+    return F.coalesce(F.floor(F.unix_date(ts.cast("date")) / SLICE_DAYS).cast("int"), F.lit(0))
 
 
 def slices_between(start: Column, end: Column) -> Column:
@@ -85,9 +89,12 @@ def with_neighbours(
     def known_at(column: str) -> Column:
         return F.when(F.col(column).isNotNull(), ts)
 
+    def last_known(column: str) -> Column:
+        return F.max(ts) if column == "ts" else F.max_by(column, known_at(column))
+
     ends = sliced.groupBy(*keys, SLICE).agg(
         F.count("*").alias("n"),
-        *(F.max_by(column, known_at(column)).alias(name) for name, column in before.items()),
+        *(last_known(column).alias(name) for name, column in before.items()),
         *(F.min_by(column, known_at(column)).alias(name) for name, column in after.items()),
     )
     across = Window.partitionBy(*keys).orderBy(SLICE)

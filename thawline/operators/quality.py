@@ -141,10 +141,12 @@ def defect_counts(landed: DataFrame) -> DataFrame:
 
 
 def preview(landed: DataFrame, length: int = 5) -> DataFrame:
-    """The first readings of every series, and its size. Spark prunes each partition to ``length`` instants first."""
-    by_time = Window.partitionBy(*SERIES).orderBy("ts")
-    earliest = timed(landed).withColumn("row_no", F.dense_rank().over(by_time)).where(F.col("row_no") <= length)
-    numbered = current_texts(earliest).withColumn("row_no", F.row_number().over(by_time))
+    """The first readings of every series, and its size. Each input partition sends on only its earliest instants."""
+    in_partition = Window.partitionBy(*SERIES, "source").orderBy("ts")
+    ranked = timed(landed).withColumn("source", F.spark_partition_id())
+    earliest = ranked.withColumn("rank", F.dense_rank().over(in_partition)).where(F.col("rank") <= length)
+    row_no = F.row_number().over(Window.partitionBy(*SERIES).orderBy("ts"))
+    numbered = current_texts(earliest).withColumn("row_no", row_no).where(F.col("row_no") <= length)
     sizes = timed(landed).groupBy(*SERIES).agg(F.count_distinct("ts").alias("n_readings"))
     return numbered.join(sizes, SERIES).select(
         *SERIES, "row_no", "ts", "raw_value", parse_number(F.col("raw_value")).alias("value"), "n_readings"

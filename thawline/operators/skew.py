@@ -13,6 +13,7 @@ MAX_GROUP_ROWS = "spark.thawline.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.thawline.maxBroadcastRows"
 _DEFAULTS = {MAX_GROUP_ROWS: 2_000_000, MAX_BROADCAST_ROWS: 1_000_000}
 _SALTS = 256
+_EVENING_WAVES = 8
 
 
 def row_limit(spark: SparkSession, setting: str) -> int:
@@ -20,9 +21,9 @@ def row_limit(spark: SparkSession, setting: str) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores if they lie in fewer partitions. For rows that each stand for much work."""
+    """Deal out rows that each stand for much work, unless there are enough partitions to even out by themselves."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < _EVENING_WAVES * cores else rows
 
 
 class Lookup:
@@ -51,16 +52,18 @@ def by_group_size(
     ordinary: Callable[[DataFrame], DataFrame],
     crowded: Callable[[DataFrame], DataFrame],
     census: DataFrame | None = None,
+    limit: int | None = None,
 ) -> DataFrame:
     """Apply ``ordinary`` to groups that fit one task and ``crowded`` to those that may not, and unite the results.
 
-    Groups are measured against ``spark.thawline.maxGroupRows``. If ``rows`` are costly to compute, pass as ``census``
-    a cheaper table with at least as many rows under the keys it shares, such as the landed rows behind current readings.
+    Groups are measured against ``limit``, by default ``spark.thawline.maxGroupRows``. If ``rows`` are costly to
+    compute, pass as ``census`` a cheaper table with at least as many rows under the keys that it shares, such as the
+    landed rows behind current readings.
     """
     census = rows if census is None else census
     shared = [key for key in keys if key in census.columns]
     sizes = census.groupBy(*shared).count()
-    large = sizes.where(F.col("count") > row_limit(rows.sparkSession, MAX_GROUP_ROWS)).drop("count")
+    large = sizes.where(F.col("count") > (limit or row_limit(rows.sparkSession, MAX_GROUP_ROWS))).drop("count")
     if large.isEmpty():
         return ordinary(rows)
     large = materialize(large, "crowded-groups")

@@ -10,6 +10,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thawline.operators.skew import spread
 from thawline.sinks.documents import write_documents
 
 SERIES_ENDING = ".csv"
@@ -39,7 +40,8 @@ def series_of(path: Column, ending: str = SERIES_ENDING) -> list[Column]:
 
 
 def read_series_folder(spark: SparkSession, folder: str, ending: str = SERIES_ENDING) -> DataFrame:
-    files = read_whole_files(spark, folder, f"*_*{ending}")
+    """The files of a folder with their series. Spark packs the largest files together, so they are dealt out anew."""
+    files = spread(read_whole_files(spark, folder, f"*_*{ending}"))
     return files.select("file_path", *series_of(F.col("file_path"), ending), "body")
 
 
