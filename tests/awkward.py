@@ -69,7 +69,9 @@ def _entries(rng: random.Random) -> dict[tuple[str, str], list[tuple]]:
     entries["long", "daily_qw"] = list(zip(noons, _texts(rng, len(noons))))
     entries["lone", "inst_qw"] = [(at("2020-03-31 00:15"), "5")]
     entries["untimed", "inst_hw"] = [(None, "5")]
-    entries["slow start", "inst_qw"] = [(at(f"2020-{time}"), "1") for time in ("01-01", "02-01", "03-01", "03-01 01:00")]
+    entries["slow start", "inst_qw"] = [
+        (at(f"2020-{time}"), "1") for time in ("01-01", "02-01", "03-01", "03-01 01:00")
+    ]
     return entries
 
 
@@ -99,11 +101,22 @@ def _responses(rng: random.Random, entries: dict) -> list[tuple]:
             rows.append(response(len(rows), body, site_no=site, fetched_at=fetched_at, **codes[series_type]))
 
     good = response_body([("2020-01-01T00:00:00", "1")])
-    bad_times = [None, "2020-02-30T00:00:00", "2020-01-01T24:00:00", "2020-01-01 00:00:00", "2020-01-01", "2020-01-01T00:00"]
-    described = {"method": [{"methodID": 7}], "value": [{"dateTime": "2020-01-01T00:00:00.5Z", "qualifiers": ["P", "e"]}]}
+    bad_times = [
+        None,
+        "2020-02-30T00:00:00",
+        "2020-01-01T24:00:00",
+        "2020-01-01 00:00:00",
+        "2020-01-01",
+        "2020-01-01T00:00",
+    ]
+    described = {
+        "method": [{"methodID": 7}],
+        "value": [{"dateTime": "2020-01-01T00:00:00.5Z", "qualifiers": ["P", "e"]}],
+    }
     bodies = [
         None, "", "null", "[]", "{}", "<html>", good[:-3], good + "}", good + good, f"[{good}]", good.replace('"', "'"),
-        '{"value": {"timeSeries": {}}}', '{"value": {"timeSeries": []}}', response_body(), response_body([]), f"\n{good}\n",
+        '{"value": {"timeSeries": {}}}', '{"value": {"timeSeries": []}}', response_body(), response_body([]),
+        f"\n{good}\n",
         json.dumps({"value": {"timeSeries": [{}, {"values": [described]}, {"values": [described, described]}]}}),
         response_body([("2020-01-01T00:00:00", "1")] * 3),
         *(response_body([("2020-01-01T00:00:00", "1"), (time, "2")]) for time in bad_times),
@@ -129,7 +142,9 @@ def _series_files(rng: random.Random, entries: dict) -> list[tuple]:
         by_second = {str(time)[:19]: text for time, text in pairs if time and not set(text or "") & set(",\n")}
         lines = [line.format(text=text or "", time=time) for time, text in by_second.items()]
         name = "Gage Height (ft)" if series_type == "inst_hw" else "Discharge (cfs)"
-        ending = endings[number % len(endings)].format(last="".join(lines[-1:]), bad=line.format(text=1, time="2021-02-29"))
+        ending = endings[number % len(endings)].format(
+            last="".join(lines[-1:]), bad=line.format(text=1, time="2021-02-29")
+        )
         body = rng.choice(["\n", "\r\n"]).join([header.format(name=name), *lines]) + ending
         files.append((f"{number}.csv", site, series_type, body))
     bare = [None, "", "# only a remark", "Discharge (cfs),Date & Time", "discharge,date\n1,2020-01-01"]
@@ -149,7 +164,12 @@ def _plain_exports(rng: random.Random, entries: dict) -> list[tuple]:
 
 def _sidecars(rng: random.Random, entries: dict) -> list[tuple]:
     declared = ["30", "60.0", "7.5", "22.5", "2160", "1e6", "0", "-5", "null", '"60"', "NaN", "60} trailing"]
-    bodies = [None, "{}", '{"sampling_interval_minutes": 60', *(f'{{"sampling_interval_minutes": {x}}}' for x in declared)]
+    bodies = [
+        None,
+        "{}",
+        '{"sampling_interval_minutes": 60',
+        *(f'{{"sampling_interval_minutes": {x}}}' for x in declared),
+    ]
     return [(f"{number}.json", *key, rng.choice(bodies)) for number, key in enumerate(entries) if number % 7]
 
 

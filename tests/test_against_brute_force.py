@@ -80,7 +80,8 @@ def test_baseflow_equals_three_passes_of_the_recurrence(spark, rng, either_size)
         flows = [rng.choice([0.0] + [rng.lognormvariate(3, 1)] * 200) for _ in range(length)]
         dates = [day + timedelta(days=offset) for offset in range(length)]
         base = filtered(filtered(filtered(flows)[::-1])[::-1])
-        rows += [("A", *pair) for pair in zip(dates, flows)] + [("A", dates[-1] + timedelta(days=1), -1.0)] * (length % 2)
+        rows += [("A", *pair) for pair in zip(dates, flows)]
+        rows += [("A", dates[-1] + timedelta(days=1), -1.0)] * (length % 2)
         expected += [("A", date, day, flow, low) for date, flow, low in zip(dates, flows, base)]
         day = dates[-1] + timedelta(days=2)
     found = tuples(separate_baseflow(frame(spark, rows, FLOWS)))
@@ -107,7 +108,9 @@ def test_regimes_equal_recursive_splitting(spark, rng):
     years = {site: list(zip(range(1990, 2030, 2), means)) for site, means in levels.items()}
     rows = [("thin", on("1990-11-01") + timedelta(days=day), 1.0) for day in range(199)]
     for site, means in years.items():
-        rows += [(site, date(year, 11, 1) + timedelta(days=day), mean) for year, mean in means for day in range(year - 1790)]
+        rows += [
+            (site, date(year, 11, 1) + timedelta(days=day), mean) for year, mean in means for day in range(year - 1790)
+        ]
     expected = [
         (site, part[0][0], part[-1][0], len(part), statistics.fmean(mean for _, mean in part))
         for site, means in years.items()
@@ -121,9 +124,13 @@ def test_trends_equal_those_from_all_pairs(spark, rng):
     for site in map(str, range(40)):
         years = sorted(rng.sample(range(1850, 2024), rng.choice([3, 4, 5, 30, 90])))
         days = {year: rng.randrange(10, rng.choice([11, 14, 365])) for year in years}
-        rows += [(site, date(year, 11, 1) + timedelta(days=day - early)) for year, day in days.items() for early in (0, 9)]
+        rows += [
+            (site, date(year, 11, 1) + timedelta(days=day - early)) for year, day in days.items() for early in (0, 9)
+        ]
         slopes = [(days[late] - days[early]) / (late - early) for early, late in itertools.combinations(years, 2)]
-        expected.append((site, len(years), statistics.median(days.values()), statistics.median(slopes), np.sign(slopes).sum()))
+        expected.append(
+            (site, len(years), statistics.median(days.values()), statistics.median(slopes), np.sign(slopes).sum())
+        )
     assert_rows(tuples(breakup_date_trends(frame(spark, rows, EVENTS))), expected)
 
 
@@ -180,11 +187,15 @@ def test_nearest_neighbours_are_exact(spark, rng, count):
     vectors[-1] = [-1e6, 0.0, 1.0]
     found = defaultdict(dict)
     points = frame(spark, enumerate(vectors), "id bigint, vector array<double>")
-    for point, neighbour, distance in tuples(nearest_neighbours(points, 5, cell_points=8), "id", "neighbour", "distance"):
+    for point, neighbour, distance in tuples(
+        nearest_neighbours(points, 5, cell_points=8), "id", "neighbour", "distance"
+    ):
         assert point != neighbour and distance == pytest.approx(math.dist(vectors[point], vectors[neighbour]))
         found[point][neighbour] = distance
     for point, vector in enumerate(vectors):
-        assert sorted(found[point].values()) == pytest.approx(sorted(math.dist(vector, other) for other in vectors)[1:6])
+        assert sorted(found[point].values()) == pytest.approx(
+            sorted(math.dist(vector, other) for other in vectors)[1:6]
+        )
 
 
 @pytest.fixture(scope="module")
@@ -239,14 +250,20 @@ def test_sketches_keep_their_error_in_rank(spark, rng):
             values = [rng.choice([-999999.0] + [rng.gauss(year, 1)] * 30) for _ in range(size)]
             pooled[site] += values
             start = at(f"{year}-01-05")
-            entries += [(site, "inst_qw", start + timedelta(seconds=step), repr(value)) for step, value in enumerate(values)]
+            entries += [
+                (site, "inst_qw", start + timedelta(seconds=step), repr(value)) for step, value in enumerate(values)
+            ]
     readings = current_readings(frame(spark, landed_rows(entries), "gage_readings"))
     shares = {"p5": 0.05, "p25": 0.25, "median": 0.5, "p75": 0.75, "p95": 0.95}
     days = records(sketches.approximate_day_of_year(readings))
     decades = records(sketches.decade_percentiles(sketches.winter_summaries(readings)))
 
-    assert {row["site_no"]: (row["min"], row["max"]) for row in days} == {site: (min(v), max(v)) for site, v in pooled.items()}
-    assert {row["site_no"]: (row["decade"], row["n_winters"]) for row in decades} == {site: (2010, len(v)) for site, v in sizes.items()}
+    assert {row["site_no"]: (row["min"], row["max"]) for row in days} == {
+        site: (min(v), max(v)) for site, v in pooled.items()
+    }
+    assert {row["site_no"]: (row["decade"], row["n_winters"]) for row in decades} == {
+        site: (2010, len(v)) for site, v in sizes.items()
+    }
     for rows, error in ((days, 0.01), (decades, 0.02)):
         for row in rows:
             values = pooled[row["site_no"]]

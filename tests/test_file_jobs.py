@@ -16,7 +16,9 @@ from thawline.sources.tables import STANDARD_KINDS
 
 DAILY = response_body([(f"2019-01-0{day}T00:00:00", value) for day, value in enumerate(["100", "1000", "-999999"], 1)])
 HOURLY = response_body([(f"2019-01-01T0{hour}:00:00-05:00", "2.5") for hour in (0, 1, 2, 6)])
-CORRECTION = response_body([("2019-01-01T00:00:00", "1000"), ("2020-01-01T00:00:00", "100"), ("2020-01-02T00:00:00", "100")])
+CORRECTION = response_body(
+    [("2019-01-01T00:00:00", "1000"), ("2020-01-01T00:00:00", "100"), ("2020-01-02T00:00:00", "100")]
+)
 
 
 def run(command: str, output: Path, *options: object) -> Path:
@@ -70,7 +72,12 @@ def winters(study, ingested) -> Path:
 
 
 def test_ingest_archives_every_body_and_quarantines_the_unusable(ingested):
-    assert pq.read_table(ingested / "raw").sort_by("response_id")["body"].to_pylist() == [DAILY, HOURLY, CORRECTION, HOURLY[:50]]
+    assert pq.read_table(ingested / "raw").sort_by("response_id")["body"].to_pylist() == [
+        DAILY,
+        HOURLY,
+        CORRECTION,
+        HOURLY[:50],
+    ]
     quarantine = pq.read_table(ingested / "quarantine", columns=["status", "body"])
     assert quarantine.to_pylist() == [{"status": "malformed", "body": HOURLY[:50]}]
 
@@ -120,7 +127,10 @@ def test_winters_step_by_the_interval_that_ingest_measured(winters):
     stage = lines(winters / "winters/01/01_inst_hw.2018-2019.csv")
     assert stage[:3] == ["Date & Time,Gage Height (ft)", "2018-11-01 00:00:00,", "2018-11-01 01:00:00,"]
     assert len(stage) == 1 + 3601 and "2019-01-01 05:00:00,2.5" in stage
-    assert lines(winters / "summaries/01_daily_qw.txt") == ["2018-2019: Completeness = 1.32%", "2019-2020: Completeness = 1.32%"]
+    assert lines(winters / "summaries/01_daily_qw.txt") == [
+        "2018-2019: Completeness = 1.32%",
+        "2019-2020: Completeness = 1.32%",
+    ]
     assert json_records(winters / "missing") == [{"site_no": "01", "series_type": "inst_qw"}]
 
 
@@ -128,7 +138,9 @@ def test_plot_data_comes_from_stored_statistics_and_winters(study, statistics, w
     plots = run("statistics-plot-data", study / "bands", "--statistics", statistics.parent)
     assert "01-01,Max,1000.0,1000.0,3.0,3.0" in lines(plots / "plots/01/01_daily_qw.day_of_year.csv")
     assert {record["series_type"] for record in json_records(plots / "missing")} == {"inst_qw"}
-    envelopes = run("winter-plot-data", study / "envelopes", "--statistics", statistics.parent, "--winters", winters.parent)
+    envelopes = run(
+        "winter-plot-data", study / "envelopes", "--statistics", statistics.parent, "--winters", winters.parent
+    )
     assert lines(envelopes / "envelopes/01/01_2019-2020.csv")[1] == "2020-01-01 12:00:00,daily_qw,145.0,550.0,955.0"
 
 
@@ -168,10 +180,14 @@ def test_bad_series_files_are_reported_and_the_others_go_on(spark, tmp_path):
     }
     series = write_files(tmp_path / "series", files)
     statistics = run("statistics", tmp_path / "statistics", "--series", series, "--decimals", 1)
-    winters = run("winters", tmp_path / "winters", "--series", series, "--season-start", "12-01", "--season-end", "12-04")
+    winters = run(
+        "winters", tmp_path / "winters", "--series", series, "--season-start", "12-01", "--season-end", "12-04"
+    )
     faults = {"03": "bad_time", "04": "missing_column"}
     assert {record["site_no"]: record["fault"] for record in json_records(statistics / "rejected")} == faults
-    assert {record["site_no"]: record["fault"] for record in json_records(winters / "rejected")} == faults | {"02": "repeated_time"}
+    assert {
+        record["site_no"]: record["fault"] for record in json_records(winters / "rejected")
+    } == faults | {"02": "repeated_time"}
     assert lines(statistics / "year_month/02_daily_qw.csv")[1].startswith("2019-12,5.0,6.0,5.5,")
     assert lines(winters / "summaries/01_daily_qw.txt") == ["2019-2020: Completeness = 25.00%"]
 
@@ -193,7 +209,9 @@ def test_each_event_and_series_gets_its_own_file(spark, tmp_path):
     ]
     assert lines(output / "events/01/01_inst_hw.2019-02-10.csv")[1:] == ["2019-02-10 06:00:00,4.0,1.0,0.0"]
     assert [record["fault"] for record in json_records(output / "rejected")] == ["not_two_columns"]
-    assert sorted(record["status"] for record in json_records(output / "skipped")) == ["no_data_on_date"] * 2 + ["no_series"] * 2
+    assert sorted(
+        record["status"] for record in json_records(output / "skipped")
+    ) == ["no_data_on_date"] * 2 + ["no_series"] * 2
 
 
 def test_any_query_can_be_listed_and_run(spark, small_network, tmp_path, capsys):

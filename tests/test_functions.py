@@ -19,7 +19,9 @@ def results(spark, function, cases: dict, input_type: str = "string") -> dict:
 
 def test_only_finite_decimal_numbers_are_numeric(spark):
     numeric = {"1": 1, " 2 ": 2, "1e3": 1000, "1.20e+03": 1200, "-999999": -999999, "+.5": 0.5, "7.": 7}
-    others = dict.fromkeys([None, "", "Ice", "nan", "Infinity", "12d", "1f", "1,000", "1e999", "9" * 400, "0x10", "1\n", "."])
+    others = dict.fromkeys(
+        [None, "", "Ice", "nan", "Infinity", "12d", "1f", "1,000", "1e999", "9" * 400, "0x10", "1\n", "."]
+    )
     assert results(spark, numbers.parse_number, numeric | others) == numeric | others
 
 
@@ -40,7 +42,11 @@ def test_service_times_become_utc(spark):
 
 
 def test_file_times_may_drop_an_offset(spark):
-    cases = {"2020-03-08": at("2020-03-08"), "2020-03-08 02:30:00-05:00": at("2020-03-08 02:30"), "2020-03-08 02:30": None}
+    cases = {
+        "2020-03-08": at("2020-03-08"),
+        "2020-03-08 02:30:00-05:00": at("2020-03-08 02:30"),
+        "2020-03-08 02:30": None,
+    }
     assert results(spark, lambda text: times.parse_file_time(text, drop_offset=True), cases) == cases
     assert results(spark, times.parse_file_time, cases)["2020-03-08 02:30:00-05:00"] is None
 
@@ -55,7 +61,10 @@ def test_time_arithmetic_ignores_the_hour_that_summer_time_skips(spark):
 
 
 def test_json_must_be_one_whole_document(spark):
-    cases = {' {"a": 1}\n': 1, **dict.fromkeys(['{"a": 1', '{"a": 1} x', '{"a": 1},{"a": 1}', "{'a': 1}", '{"a": 1, "b": NaN}', ""])}
+    cases = {
+        ' {"a": 1}\n': 1,
+        **dict.fromkeys(['{"a": 1', '{"a": 1} x', '{"a": 1},{"a": 1}', "{'a': 1}", '{"a": 1, "b": NaN}', ""]),
+    }
     assert results(spark, lambda text: parse_json(text, "struct<a:int>")["a"], cases) == cases
 
 

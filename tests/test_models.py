@@ -35,7 +35,8 @@ def test_rating_curves_are_as_good_as_a_fine_search(spark, request, data):
     pairs = from_sql(
         data_dir,
         """WITH $readings
-        SELECT site_no, list(h.value ORDER BY ts), list(q.value ORDER BY ts) FROM readings h JOIN readings q USING (site_no, ts)
+        SELECT site_no, list(h.value ORDER BY ts), list(q.value ORDER BY ts)
+        FROM readings h JOIN readings q USING (site_no, ts)
         WHERE h.series_type = 'inst_hw' AND q.series_type = 'inst_qw' AND h.value > 0 AND q.value > 0
         GROUP BY ALL HAVING count(*) >= 100 AND count(DISTINCT h.value) >= 10""",
     )
@@ -54,7 +55,8 @@ def test_rating_curves_are_as_good_as_a_fine_search(spark, request, data):
 def test_an_exact_rating_curve_is_recovered(spark):
     stages = np.linspace(2, 14, 120).tolist()
     rows = [("exact", stage, 30 * (stage - 1.37) ** 2.4) for stage in stages]
-    rows += [("few pairs", stage, 5.0) for stage in stages[:99]] + [("few stages", stage, 5.0) for stage in stages[:9] * 20]
+    rows += [("few pairs", stage, 5.0) for stage in stages[:99]]
+    rows += [("few stages", stage, 5.0) for stage in stages[:9] * 20]
     (fit,) = records(fit_ratings(frame(spark, rows, "site_no string, stage double, discharge double")))
     assert (fit["coefficient"], fit["zero_stage"], fit["exponent"]) == pytest.approx((30, 1.37, 2.4), rel=0.01)
     assert fit["rmse_log"] < 0.001
@@ -64,7 +66,8 @@ def test_ice_days_are_told_from_stage_in_held_out_winters(spark, network):
     expected = from_sql(
         network,
         """WITH $readings
-        SELECT site_no, ts::DATE, avg(is_ice::INT) FILTER (series_type = 'inst_qw') > 0.5 FROM readings WHERE ts >= '2022-11-01'
+        SELECT site_no, ts::DATE, avg(is_ice::INT) FILTER (series_type = 'inst_qw') > 0.5
+        FROM readings WHERE ts >= '2022-11-01'
         GROUP BY 1, 2 HAVING bool_or(series_type = 'inst_hw' AND value <> -999999) ORDER BY ALL""",
     )
     rows = tuples(models.ice_day_classifier(spark, network))
@@ -91,12 +94,17 @@ def test_ice_day_features_know_neither_the_future_nor_the_discharge(spark, awkwa
     readings, today = inputs.readings(spark, awkward_network), on("2020-03-09")
     past_stages = readings.where((F.col("ts").cast("date") <= today) & (F.col("series_type") == "inst_hw"))
     with_hindsight = ice_day_examples(readings).where(F.col("stage_date") <= today).drop("label").toArrow()
-    assert len(with_hindsight) and not differences(with_hindsight, ice_day_examples(past_stages).drop("label").toArrow())
+    assert len(with_hindsight) and not differences(
+        with_hindsight, ice_day_examples(past_stages).drop("label").toArrow()
+    )
 
 
 def test_forecast_features_do_not_know_the_future(spark, awkward_network):
-    readings, events, today = inputs.readings(spark, awkward_network), inputs.events(spark, awkward_network), on("2020-03-07")
-    so_far = forecast_examples(readings.where(F.col("ts").cast("date") <= today), events.where(F.col("event_date") <= today))
+    readings, events = inputs.readings(spark, awkward_network), inputs.events(spark, awkward_network)
+    today = on("2020-03-07")
+    so_far = forecast_examples(
+        readings.where(F.col("ts").cast("date") <= today), events.where(F.col("event_date") <= today)
+    )
     with_hindsight = forecast_examples(readings, events).where(F.col("ice_date") <= today).drop("label").toArrow()
     assert len(with_hindsight) and not differences(with_hindsight, so_far.drop("label").toArrow())
 
@@ -114,7 +122,9 @@ FROM marked QUALIFY level IS NOT NULL AND if(flow IS NULL, iced, held_out) ORDER
 def test_hidden_flows_are_estimated_far_better_than_by_the_winter_mean(spark, network):
     expected, rows = from_sql(network, HIDDEN_FLOWS), tuples(models.ice_flow_estimate(spark, network))
     assert [row[:3] for row in rows] == [row[:3] for row in expected]
-    held_out = [(math.log1p(row[2]), math.log1p(row[3]), known[3]) for row, known in zip(rows, expected) if row[2] is not None]
+    held_out = [
+        (math.log1p(row[2]), math.log1p(row[3]), known[3]) for row, known in zip(rows, expected) if row[2] is not None
+    ]
     actual, estimate, level = np.array(held_out).T
     assert np.linalg.norm(actual - estimate) <= 0.55 * np.linalg.norm(actual - level)
 
@@ -126,7 +136,9 @@ def test_held_out_flows_reach_no_estimate(spark, awkward_network):
     estimates = estimate_hidden_flows(readings)
     assert tuples(estimates, "site_no", "flow_date") == [row[:2] for row in from_sql(awkward_network, HIDDEN_FLOWS)]
     assert all(0 <= estimate < math.inf for (estimate,) in tuples(estimates, "estimate"))
-    assert not differences(estimates.drop("actual_flow").toArrow(), estimate_hidden_flows(tampered).drop("actual_flow").toArrow())
+    assert not differences(
+        estimates.drop("actual_flow").toArrow(), estimate_hidden_flows(tampered).drop("actual_flow").toArrow()
+    )
 
 
 def test_a_jam_is_told_from_a_rain_flood_a_spike_and_a_stuck_sensor(spark):
@@ -152,8 +164,16 @@ def test_a_jam_is_told_from_a_rain_flood_a_spike_and_a_stuck_sensor(spark):
     events = frame(spark, [("jammed", on("2020-03-04"))], "site_no string, event_date date")
     links = frame(spark, [("jammed", "below")], "site_no string, downstream_site_no string")
     (jam,) = records(ice_jams(readings, events, links))
-    assert (jam["site_no"], jam["start_ts"], jam["release_ts"]) == ("jammed", at("2020-03-03 02:00"), at("2020-03-03 07:00"))
-    assert (jam["downstream_dip_ts"], jam["confirmed"], jam["listed_date"]) == (at("2020-03-03 05:00"), True, on("2020-03-04"))
+    assert (jam["site_no"], jam["start_ts"], jam["release_ts"]) == (
+        "jammed",
+        at("2020-03-03 02:00"),
+        at("2020-03-03 07:00"),
+    )
+    assert (jam["downstream_dip_ts"], jam["confirmed"], jam["listed_date"]) == (
+        at("2020-03-03 05:00"),
+        True,
+        on("2020-03-04"),
+    )
     assert jam["downstream_surge_ts"] == at("2020-03-03 10:00")
 
 

@@ -68,7 +68,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_documents_are_whole_and_ordered_across_batches_and_repeats(spark, tmp_path, as_if_huge):
     rows = spark.range(100).select((F.col("id") % 3).alias("key"), (99 - F.col("id")).alias("number"))
     for _ in range(2):
-        write_documents(rows, str(tmp_path), "{key}.txt", F.format_string("%d é ", "number"), ["number"], head="{key}: ")
+        write_documents(
+            rows, str(tmp_path), "{key}.txt", F.format_string("%d é ", "number"), ["number"], head="{key}: "
+        )
     assert sorted(path.name for path in tmp_path.iterdir()) == ["0.txt", "1.txt", "2.txt"]
     assert (tmp_path / "0.txt").read_text("utf-8") == "0: " + "".join(f"{number} é " for number in range(0, 100, 3))
 

@@ -42,7 +42,9 @@ def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     with ThreadPoolExecutor(6) as pool:
         yield {
-            (case["name"], case["data"]): pool.submit(compare, spark, case["name"], request.getfixturevalue(case["data"]))
+            (case["name"], case["data"]): pool.submit(
+                compare, spark, case["name"], request.getfixturevalue(case["data"])
+            )
             for case in cases
         }
         pool.shutdown(cancel_futures=True)

@@ -43,7 +43,9 @@ def streamed(request, spark, tmp_path_factory) -> Iterator[dict[str, Future]]:
     """Start the selected streams side by side."""
     streams = [item.callspec.params["stream"] for item in request.session.items if "streamed" in item.fixturenames]
     with ThreadPoolExecutor(5) as pool:
-        yield {stream: pool.submit(stream_in_pieces, spark, tmp_path_factory.mktemp(stream), stream) for stream in streams}
+        yield {
+            stream: pool.submit(stream_in_pieces, spark, tmp_path_factory.mktemp(stream), stream) for stream in streams
+        }
         pool.shutdown(cancel_futures=True)
 
 
@@ -57,7 +59,9 @@ def test_a_correction_in_the_week_before_withdraws_an_alert(spark, tmp_path):
     # Weeks are cut at the start of a Thursday, which 2 January 2020 is.
     before, after = "2020-01-01 22:00", "2020-01-02 01:00"
     follow = partial(follow_readings, spark, str(tmp_path), str(tmp_path / "live"), "rapid-rise-alerts")
-    write_table(tmp_path, "gage_readings", landed_rows([("A", "inst_hw", before, "1.1"), ("A", "inst_hw", after, "3.1")]))
+    write_table(
+        tmp_path, "gage_readings", landed_rows([("A", "inst_hw", before, "1.1"), ("A", "inst_hw", after, "3.1")])
+    )
     assert tuples(follow(), "ts", "rise") == [(at(after), 2)]
     write_table(tmp_path, "gage_readings", landed_rows([("A", "inst_hw", before, "3")], first_id=9), "part-1")
     assert follow().isEmpty()
@@ -65,7 +69,11 @@ def test_a_correction_in_the_week_before_withdraws_an_alert(spark, tmp_path):
 
 def test_a_batch_that_dies_halfway_is_replayed_and_landed_files_may_go(spark, tmp_path, monkeypatch):
     follow = partial(follow_readings, spark, str(tmp_path), str(tmp_path / "live"), "latest-conditions")
-    write_table(tmp_path, "gage_readings", landed_rows([("A", "inst_qw", "2001-01-01", "5"), ("A", "inst_qw", "2020-01-01", "6")]))
+    write_table(
+        tmp_path,
+        "gage_readings",
+        landed_rows([("A", "inst_qw", "2001-01-01", "5"), ("A", "inst_qw", "2020-01-01", "6")]),
+    )
     assert tuples(follow(), "raw_value", "good_value") == [("6", 6)]
 
     shutil.rmtree(tmp_path / "gage_readings.parquet")
@@ -87,9 +95,12 @@ def test_a_late_older_response_changes_nothing_and_a_bad_one_is_quarantined_once
         return response_body([("2020-01-01T00:00:00", value)])
 
     write_table(tmp_path, "series_kinds", STANDARD_KINDS)
-    newer, older = response(1, body("2"), fetched_at=at("2024-02-01")), response(2, body("1"), fetched_at=at("2024-01-01"))
+    newer = response(1, body("2"), fetched_at=at("2024-02-01"))
+    older = response(2, body("1"), fetched_at=at("2024-01-01"))
     for part, landed in enumerate([newer, older]):
         write_table(tmp_path, "service_responses", [landed, response(3, "<html>")], f"part-{part}")
-        assert tuples(follow_responses(spark, str(tmp_path), str(tmp_path / "live")), "response_id", "value") == [(1, 2)]
+        assert tuples(
+            follow_responses(spark, str(tmp_path), str(tmp_path / "live")), "response_id", "value"
+        ) == [(1, 2)]
     quarantine = LiveObservations(spark, str(tmp_path / "live"), standard_kinds(spark)).read_quarantine()
     assert tuples(quarantine, "response_id", "status", "body") == [(3, "malformed", "<html>")]

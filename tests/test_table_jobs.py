@@ -55,7 +55,9 @@ def test_merging_again_changes_no_value(spark, data, tmp_path):
 
 def test_event_lists_leave_events_and_a_quarantine(spark, data, tmp_path):
     validate_event_lists(spark, data, str(tmp_path / "out"))
-    assert pq.read_table(tmp_path / "out/v000001/events").to_pylist() == [{"site_no": "A", "event_date": on("2020-01-01")}]
+    assert pq.read_table(tmp_path / "out/v000001/events").to_pylist() == [
+        {"site_no": "A", "event_date": on("2020-01-01")}
+    ]
     assert pq.read_table(tmp_path / "out/v000001/quarantine")["line_text"].to_pylist() == ["soon"]
 
 
@@ -66,11 +68,17 @@ def test_a_very_long_series_is_exported_in_parts_that_read_back_as_one(spark, tm
     series_export.write_series_files(landed, arrivals, standard_kinds(spark), str(tmp_path), rows_per_file=10)
     assert len(list(tmp_path.rglob("*.csv"))) == 3
     rows = series_export.read_exported_series(spark, str(tmp_path), rows_per_file=10)
-    assert tuples(rows, "row_no", "raw_value", "gap_minutes") == [(day + 1, str(day), 1440 if day else None) for day in range(25)]
+    assert tuples(rows, "row_no", "raw_value", "gap_minutes") == [
+        (day + 1, str(day), 1440 if day else None) for day in range(25)
+    ]
 
 
 def test_a_refresh_rewrites_only_the_touched_months(spark, tmp_path):
-    entries = [("A", "daily_qw", "2020-01-01", "1"), ("A", "daily_qw", "2020-02-01", "2"), ("A", "daily_qw", "2020-02-01", "Ice")]
+    entries = [
+        ("A", "daily_qw", "2020-01-01", "1"),
+        ("A", "daily_qw", "2020-02-01", "2"),
+        ("A", "daily_qw", "2020-02-01", "Ice"),
+    ]
     landed = frame(spark, landed_rows(entries), "gage_readings")
     early, late = landed.where("reading_id < 3"), landed.where("reading_id = 3")
     refresh_monthly_statistics(early, early, str(tmp_path))
@@ -81,11 +89,19 @@ def test_a_refresh_rewrites_only_the_touched_months(spark, tmp_path):
 
 
 def test_a_refresh_leaves_no_rows_of_a_peak_that_moved_or_vanished(spark, tmp_path):
-    first = {"2020-03-04 12:00": "1", "2020-03-09 12:00": "9", "2020-03-10 12:00": "5", "2021-03-10 12:00": "7", "2022-03-10": "3"}
+    first = {
+        "2020-03-04 12:00": "1",
+        "2020-03-09 12:00": "9",
+        "2020-03-10 12:00": "5",
+        "2021-03-10 12:00": "7",
+        "2022-03-10": "3",
+    }
     corrections = {"2020-03-09 12:00": "2", "2021-03-10 12:00": None}
     entries = [("A", "daily_qw", *entry) for entry in [*first.items(), *corrections.items()]]
     landed = frame(spark, landed_rows(entries), "gage_readings")
-    events = frame(spark, [("A", on(f"{year}-03-10")) for year in (2020, 2021, 2022)], "site_no string, event_date date")
+    events = frame(
+        spark, [("A", on(f"{year}-03-10")) for year in (2020, 2021, 2022)], "site_no string, event_date date"
+    )
     is_early = F.col("reading_id") <= len(first)
     assert refresh_event_windows(landed.where(is_early), landed.where(is_early), events, str(tmp_path)).count() == 5
     for _ in range(2):
@@ -110,7 +126,9 @@ def test_a_stopped_full_refresh_shows_nothing_and_resumes_where_it_stopped(spark
 
     with caplog.at_level(logging.INFO, "thawline"):
         report = full_refresh.full_refresh(spark, data, output, settings)
-    assert [message.split()[1] for message in caplog.messages if "skipped:" in message] == ["ingest", "quality", "statistics"]
+    assert [
+        message.split()[1] for message in caplog.messages if "skipped:" in message
+    ] == ["ingest", "quality", "statistics"]
     assert tuples(report) == [("A", "inst_qw", 3, 60, 3, 49, 2, 1, 3)]
     assert current(spark, output).endswith("v000001")
 
@@ -130,7 +148,13 @@ def test_a_full_refresh_starts_afresh_when_its_input_has_changed(spark, data, tm
 def test_a_fetch_lands_every_answer_and_resumes_with_the_failed_requests(spark, tmp_path):
     # Answers of a made-up service, by the site asked for.
     good = response_body([("2020-01-01T00:00:00", "1")])
-    answers = {"good": (200, good), "gone": (404, "no"), "busy": (429, "later"), "silent": (None, None), "cut": (200, good[:9])}
+    answers = {
+        "good": (200, good),
+        "gone": (404, "no"),
+        "busy": (429, "later"),
+        "silent": (None, None),
+        "cut": (200, good[:9]),
+    }
     requests = frame(spark, [(site, "00060", "iv", on("2020-01-01"), on("2020-01-02")) for site in answers], REQUESTS)
 
     def troubled(url):
@@ -145,7 +169,13 @@ def test_a_fetch_lands_every_answer_and_resumes_with_the_failed_requests(spark,
 
 
 def test_requests_are_spelled_as_the_service_expects(tmp_path):
-    request = {"site_no": "01&", "param_cd": "00065", "service": "iv", "start_date": on("2007-10-01"), "end_date": on("2008-01-01")}
+    request = {
+        "site_no": "01&",
+        "param_cd": "00065",
+        "service": "iv",
+        "start_date": on("2007-10-01"),
+        "end_date": on("2008-01-01"),
+    }
     assert request_url("https://water.invalid/api/", request) == (
         "https://water.invalid/api/iv/?format=json&sites=01%26&parameterCd=00065&startDT=2007-10-01&endDT=2008-01-01"
     )

@@ -7,7 +7,7 @@ import pytest
 from tests.support import at, frame, on, records, response, response_body, series, tuples
 from thawline.operators import climatology, events, plot_data, quality
 from thawline.operators.grids import WinterGrids
-from thawline.settings import EventWindow, Season
+from thawline.settings import WINTER, EventWindow, Season
 from thawline.sources import responses
 from thawline.sources.event_lists import event_dates
 from thawline.sources.tables import standard_kinds
@@ -17,13 +17,15 @@ def one_day(spark, *clock_times):
     return series(spark, "inst_qw", [(f"2020-01-01 {clock}", "1") for clock in clock_times])
 
 
-def grids(spark, season=Season()):
+def grids(spark, season=WINTER):
     return WinterGrids(frame(spark, [], "site_no string, series_type string, interval_minutes double"), season)
 
 
 def test_records_are_normalised(spark):
     landed = [
-        response(1, response_body([("2020-01-01T00:00:00.000-05:00", "10"), ("2020-07-01T00:00:00.000-04:00", "-999999")])),
+        response(
+            1, response_body([("2020-01-01T00:00:00.000-05:00", "10"), ("2020-07-01T00:00:00.000-04:00", "-999999")])
+        ),
         response(2, response_body([("2020-01-01T00:00:00.000", "7")]), service="dv"),
         response(3, response_body([("2020-01-01T00:00:00Z", "-999999")]), param_cd="00065"),
     ]
@@ -54,7 +56,9 @@ def test_a_long_first_step_is_no_outage_but_sets_the_interval(spark):
     assert tuples(quality.interval_changes(readings), "interval_minutes", "previous_minutes") == [(15, 180)]
 
 
-@pytest.mark.parametrize("decimals, expected", [(0, (1, 4, 2, 2, 1, 2, 3, 4)), (2, (1, 4, 2.5, 2.5, 1.15, 1.75, 3.25, 3.85))])
+@pytest.mark.parametrize(
+    "decimals, expected", [(0, (1, 4, 2, 2, 1, 2, 3, 4)), (2, (1, 4, 2.5, 2.5, 1.15, 1.75, 3.25, 3.85))]
+)
 def test_eight_statistics(spark, decimals, expected):
     readings = series(spark, "daily_qw", [(f"200{year}-01-05", text) for year, text in enumerate([*"1234", "Ice"])])
     found = climatology.statistics(readings, [climatology.DAY_OF_YEAR], decimals=decimals)
@@ -72,7 +76,8 @@ def test_a_daily_winter(spark):
 @pytest.mark.parametrize("whole_last_day, expected", [(False, (14_401, 2, 2)), (True, (14_496, 3, 1))])
 def test_a_quarter_hourly_winter(spark, whole_last_day, expected):
     times = ["2018-11-01 00:00", "2018-11-01 00:07", "2019-03-31 00:00", "2019-03-31 00:15"]
-    readings, grid = series(spark, "inst_qw", [(ts, "1") for ts in times]), grids(spark, Season(whole_last_day=whole_last_day))
+    readings = series(spark, "inst_qw", [(ts, "1") for ts in times])
+    grid = grids(spark, Season(whole_last_day=whole_last_day))
     assert tuples(grid.completeness(readings), "n_expected", "n_present", "n_off_grid") == [expected]
     assert grid.regularise(readings).count() == expected[0]
 
@@ -93,12 +98,17 @@ def test_lines_break_after_more_than_a_day_and_at_missing_values(spark):
     entries = [("2020-01-01", "1"), ("2020-01-02", "2"), ("2020-01-03 00:01", "3"), ("2020-01-03 00:16", None)]
     rows = plot_data.with_line_breaks(series(spark, "inst_qw", entries))
     assert rows.count() == 6
-    assert tuples(rows.where("inserted"), "ts", "value") == [(at("2020-01-03 00:00:59"), None), (at("2020-01-03 00:15:59"), None)]
+    assert tuples(rows.where("inserted"), "ts", "value") == [
+        (at("2020-01-03 00:00:59"), None),
+        (at("2020-01-03 00:15:59"), None),
+    ]
 
 
 def test_an_envelope_ends_on_30_march_and_has_a_leap_day_only_in_leap_years(spark):
     leap_year = series(spark, "daily_qw", [(at("2000-01-01 12:00") + timedelta(days=day), "1") for day in range(366)])
-    winters = frame(spark, [("A", "daily_qw", 2018), ("A", "daily_qw", 2019)], "site_no string, series_type string, winter_year int")
+    winters = frame(
+        spark, [("A", "daily_qw", 2018), ("A", "daily_qw", 2019)], "site_no string, series_type string, winter_year int"
+    )
     envelopes = plot_data.winter_envelopes(winters, climatology.statistics(leap_year))
     assert tuples(envelopes.groupBy("winter").agg({"ts": "max", "*": "count"}), "winter", "count(1)", "max(ts)") == [
         ("2018-2019", 150, at("2019-03-30 12:00")),

@@ -1,4 +1,4 @@
-"""Helpers for values that hold a whole document."""
+"""Helpers for costly values, such as those that hold a whole document."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

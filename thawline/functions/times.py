@@ -42,7 +42,7 @@ def hours_between(start: Column, end: Column) -> Column:
 
 def within(start: Column, end: Column, span: timedelta) -> Column:
     """Whether ``end`` is at most ``span`` after ``start``; null if either is null."""
-    return end - start <= interval(span)
+    return end <= start + interval(span)
 
 
 def add_micros(ts: Column, micros: Column) -> Column:

@@ -1,13 +1,13 @@
 """Series as commented CSV files, and back."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thawline.functions.numbers import quotient
 from thawline.functions.times import iso_text, minutes_between, second_text
 from thawline.operators.ordering import with_neighbours
 from thawline.operators.readings import current_texts
-from thawline.operators.skew import Lookup, by_group_size
+from thawline.operators.skew import Lookup, split_by_size
 from thawline.series import INSTANT, SERIES
 from thawline.sinks.documents import csv_text, write_csv
 from thawline.sinks.scratch import materialize
@@ -31,31 +31,23 @@ def write_series_files(
     ``arrived_at`` of a series is its download time.
     """
     ts = F.col("ts")
+    downloaded = arrivals.groupBy(*SERIES).agg(iso_text(F.max("arrived_at")).alias("downloaded"))
+    named = downloaded.join(F.broadcast(kinds.select("series_type", "value_name")), "series_type")
+    heads = Lookup(materialize(named, "file-heads"), SERIES)
 
-    def in_one_file(rows: DataFrame) -> DataFrame:
-        return rows.withColumns({"part_no": F.lit(0), "previous_ts": F.lit(None).cast("timestamp_ntz")})
-
-    def in_parts(rows: DataFrame) -> DataFrame:
-        numbered = with_neighbours(rows, SERIES, before={"previous_ts": "ts"})
-        part_no = quotient(F.col("row_no") - 1, rows_per_file)
-        return numbered.select(*rows.columns, part_no.alias("part_no"), "previous_ts")
+    def write(rows: DataFrame, ending: str, previous_ts: Column) -> None:
+        value, gap = csv_text(F.col("raw_value")), minutes_between(previous_ts, ts)
+        columns = {"{value_name}": value, TIME_HEADER: second_text(ts), "gap": gap}
+        name = f"{{series_type}}/{SERIES_STEM}{ending}"
+        write_csv(heads.join(rows, spread_by=ts), folder, name, columns, order=["ts"], comments=_PROVENANCE)
 
-    rows = by_group_size(readings.select(*INSTANT, "raw_value"), SERIES, in_one_file, in_parts, arrivals, rows_per_file)
-    downloaded = arrivals.groupBy(*SERIES).agg(iso_text(F.max("arrived_at")).alias("downloaded"))
-    heads = downloaded.join(F.broadcast(kinds.select("series_type", "value_name")), "series_type")
-    in_file = Window.partitionBy("series_type", "site_no", "part_no").orderBy(ts)
-    write_csv(
-        Lookup(materialize(heads, "file-heads"), SERIES).join(rows, spread_by=ts),
-        folder,
-        name=f"{{series_type}}/{SERIES_STEM}{{part_no}}.csv",
-        columns={
-            "{value_name}": csv_text(F.col("raw_value")),
-            TIME_HEADER: second_text(ts),
-            "gap": minutes_between(F.coalesce(F.lag(ts).over(in_file), "previous_ts"), ts),
-        },
-        order=["ts"],
-        comments=_PROVENANCE,
-    )
+    short, long = split_by_size(readings.select(*INSTANT, "raw_value"), SERIES, rows_per_file, census=arrivals)
+    # This window is one file, so it runs on the shuffle and the sort that writing the file needs anyway.
+    write(short, ".csv", F.lag(ts).over(Window.partitionBy("series_type", "site_no").orderBy(ts)))
+    if long is not None:
+        numbered = with_neighbours(long, SERIES, before={"previous_ts": "ts"})
+        parts = numbered.withColumn("part_no", quotient(F.col("row_no") - 1, rows_per_file))
+        write(parts, "{part_no}.csv", F.col("previous_ts"))
 
 
 def read_exported_series(spark: SparkSession, folder: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:

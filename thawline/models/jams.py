@@ -17,8 +17,8 @@ from thawline.functions.times import hour_start, interval, within
 from thawline.models.rating import fit_ratings, rated_stage
 from thawline.operators.ice import with_listed_date
 from thawline.operators.ordering import SLICE, slice_of, slices_between
-from thawline.operators.readings import if_type, of_types
-from thawline.series import INST_HW, INST_QW, SERIES_TYPES
+from thawline.operators.readings import if_type
+from thawline.series import INST_HW, INST_QW
 from thawline.sinks.scratch import materialize
 
 BACKWATER_FEET = 1.0
@@ -30,6 +30,7 @@ TRAVEL_TIME = timedelta(hours=24)
 TELLING_CHANGE = 0.1
 
 _HOUR = timedelta(hours=1)
+_SIDES = {"before": -1, "after": 1}
 _JAM = ["site_no", "start_ts"]
 
 
@@ -44,24 +45,31 @@ def _adjacent(column: Column, hours: int) -> Column:
     return F.when(is_adjacent, F.lead(column, hours).over(_by_hour()))
 
 
-def _despiked(name: str) -> Column:
-    value = F.col(name)
-    before, after = _adjacent(value, -1), _adjacent(value, 1)
-    return F.when((before + value + after).isNotNull(), median_of_three(before, value, after))
+def _with_medians(hours: DataFrame, **sources: str) -> DataFrame:
+    """Set columns to the median of a source column in this hour and the two beside it; null if one is missing."""
+    sides = {
+        f"{name}_{side}": _adjacent(F.col(name), away) for name in sources.values() for side, away in _SIDES.items()
+    }
+
+    def median(name: str) -> Column:
+        before, value, after = F.col(f"{name}_before"), F.col(name), F.col(f"{name}_after")
+        return F.when((before + value + after).isNotNull(), median_of_three(before, value, after))
+
+    return hours.withColumns(sides).withColumns({column: median(name) for column, name in sources.items()}).drop(*sides)
 
 
 def _hours(readings: DataFrame) -> DataFrame:
-    """Per gage and hour: despiked ``stage`` and ``discharge``, and whether it comes ``after_ice``."""
+    """Per gage and hour with a discharge: despiked ``stage`` and ``discharge``, and whether it comes ``after_ice``."""
     ts, value = F.col("ts"), measured(F.col("value"))
-    hours = of_types(readings, *SERIES_TYPES).groupBy("site_no", hour_start(ts).alias("ts"))
-    hours = hours.agg(
+    telling = readings.where(F.col("series_type").isin(INST_QW, INST_HW) | F.col("is_ice"))
+    hours = telling.groupBy("site_no", hour_start(ts).alias("ts")).agg(
         F.min(if_type(INST_HW, value)).alias("stage"),
         F.min(if_type(INST_QW, F.when(value > 0, value))).alias("discharge"),
         F.bool_or("is_ice").alias("iced"),
     )
     after_ice = within(F.max(F.when(F.col("iced"), ts)).over(_by_hour()), ts, ICE_MEMORY).eqNullSafe(True)
-    cleaned = hours.withColumns({"stage": _despiked("stage"), "discharge": _despiked("discharge"), "after_ice": after_ice})
-    return cleaned.where(F.col("discharge").isNotNull()).drop("iced")
+    despiked = _with_medians(hours.withColumn("after_ice", after_ice), stage="stage", discharge="discharge")
+    return despiked.where(F.col("discharge").isNotNull()).drop("iced")
 
 
 def _backwater_episodes(hours: DataFrame) -> DataFrame:
@@ -92,8 +100,8 @@ def _backwater_episodes(hours: DataFrame) -> DataFrame:
 def _echoes(hours: DataFrame, jams: DataFrame) -> DataFrame:
     """What a gage may feel of a jam above it: a ``dip`` or a ``surge`` of discharge, or a ``jam`` of its own."""
     level, change = F.ln("discharge"), F.col("change")
-    steps = hours.withColumn("step", level - _adjacent(level, -1))
-    changes = steps.withColumn("change", F.col("step") - _despiked("step")).where(F.abs(change) >= TELLING_CHANGE)
+    steps = _with_medians(hours.withColumn("step", level - _adjacent(level, -1)), trend="step")
+    changes = steps.withColumn("change", F.col("step") - F.col("trend")).where(F.abs(change) >= TELLING_CHANGE)
     in_discharge = changes.select("site_no", "ts", F.when(change < 0, "dip").otherwise("surge").alias("echo"))
     return in_discharge.unionByName(jams.select("site_no", F.col("peak_ts").alias("ts"), F.lit("jam").alias("echo")))
 

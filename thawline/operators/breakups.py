@@ -61,7 +61,7 @@ def flood_metrics(readings: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def composite_hydrographs(readings: DataFrame, events: DataFrame) -> DataFrame:
-    """A gage's events stacked at their peaks, hour by hour. Each event gives one ratio per hour, so all weigh the same."""
+    """A gage's events stacked at their peaks, hour by hour. Each gives one ratio per hour, so all weigh the same."""
     values = numeric(event_windows(of_types(readings, *DISCHARGE_TYPES), events)).where(F.col("peak_value") > 0)
     offset = F.floor(hours_between(F.col("peak_ts"), F.col("ts"))).cast("int").alias("offset_hours")
     ratios = values.groupBy(*SERIES_EVENT, offset).agg(F.avg("q_over_qp").alias("value"))
@@ -128,7 +128,7 @@ def downstream_lags(peaks: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def event_shapes(readings: DataFrame, events: DataFrame) -> DataFrame:
-    """``shape`` per event with a positive daily peak: the eleven daily flows around it over their greatest, if all exist."""
+    """The eleven daily flows around a positive peak over their greatest: the ``shape`` of events that have all."""
     elapsed = micros_between(F.col("peak_ts"), F.col("ts"))
     values = numeric(event_windows(of_types(readings, DAILY_QW), events)).where(F.col("peak_value") > 0)
     days = values.where(elapsed % MICROS_PER_DAY == 0).withColumn("day", quotient(elapsed, MICROS_PER_DAY))

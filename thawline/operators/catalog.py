@@ -40,7 +40,7 @@ def full_requests(catalog: DataFrame, kinds: DataFrame, until: date = LAST_AVAIL
 
 
 def resuming_requests(requests: DataFrame, landed: DataFrame) -> DataFrame:
-    """Start each request on the last stored day of its series, which may be incomplete; drop those with nothing left."""
+    """Start each request on the last stored day of its series, which may be incomplete; drop the finished ones."""
     stored = timed(landed).groupBy(*SERIES).agg(F.max("ts").cast("date").alias("last_date"))
     resumed = requests.join(stored, SERIES, "left").withColumns(
         {"start_date": F.greatest("start_date", "last_date"), "first_download": F.col("last_date").isNull()}
@@ -71,7 +71,7 @@ def every_series(sites: DataFrame, series_types: tuple[str, ...]) -> DataFrame:
 
 
 def coverage(landed: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Whether each series is ``missing``, ``unlisted`` or ``present``, and how many of its configured days have data."""
+    """Whether each series is ``missing``, ``unlisted`` or ``present``, and how many configured days have data."""
     day, listed = F.col("day"), F.col("listed").isNotNull()
     days = timed(landed).select(*SERIES, F.col("ts").cast("date").alias("day")).distinct()
     joined = days.join(catalog.withColumn("listed", F.lit(True)).hint("shuffle_hash"), SERIES, "full")

@@ -75,6 +75,6 @@ def _clip_across_tasks(values: DataFrame) -> DataFrame:
 
 
 def clipped_ranges(readings: DataFrame, census: DataFrame | None = None) -> DataFrame:
-    """Per series and calendar month, what remains when values over four deviations from the mean go, again and again."""
+    """What remains of each series' calendar month after repeatedly discarding values four deviations off the mean."""
     values = numeric(readings).select(*SERIES, F.month("ts").alias("month_no"), "value")
     return by_group_size(values, _GROUP, _clip_in_tasks, _clip_across_tasks, census)

@@ -27,7 +27,7 @@ def _around(centre: Column, before: timedelta, after: timedelta) -> tuple[Column
 
 
 def _join_events(rows: DataFrame, events: DataFrame, window: EventWindow, how: str) -> DataFrame:
-    """Match rows to the events whose window they could fall in. Events with a ``series_type`` match only that series."""
+    """Match rows to the events whose window they could fall in. An event with a ``series_type`` matches only it."""
     start, end = _around(midnight(F.col("event_date")), SEARCH_REACH + window.before, SEARCH_REACH + window.after)
     keys = [key for key in SERIES if key in events.columns]
     spans = events.select(
@@ -74,15 +74,11 @@ def event_peaks(readings: DataFrame, events: DataFrame) -> DataFrame:
 def _with_peaks(readings: DataFrame, events: DataFrame, window: EventWindow) -> DataFrame:
     """The readings around each event with ``has_date`` and the peak, if any. One task sees one event's few days."""
     event, searched = Window.partitionBy(*SERIES_EVENT), _searched_value()
-    contender = F.when(searched.isNotNull(), F.struct((-searched).alias("negated"), "ts"))
-    has_date = F.bool_or(_is_on_event_date()).over(event)
-    return by_event(readings, events, window).withColumns(
-        {
-            "has_date": has_date,
-            "peak_ts": F.when(has_date, F.min(contender).over(event)["ts"]),
-            "peak_value": F.when(has_date, F.max(searched).over(event)),
-        }
-    )
+    contender = F.when(searched.isNotNull(), F.struct((-searched).alias("negated"), "ts", "value"))
+    searches = {"has_date": F.bool_or(_is_on_event_date()).over(event), "best": F.min(contender).over(event)}
+    peak = F.when(F.col("has_date"), F.col("best"))
+    rows = by_event(readings, events, window).withColumns(searches)
+    return rows.withColumns({"peak_ts": peak["ts"], "peak_value": peak["value"]}).drop("best")
 
 
 def event_windows(readings: DataFrame, events: DataFrame, window: EventWindow = FIVE_DAYS) -> DataFrame:
@@ -97,7 +93,9 @@ def event_windows(readings: DataFrame, events: DataFrame, window: EventWindow =
     return rows.withColumns({"q_over_qp": F.try_divide(value, F.col("peak_value")), "dq": value - least})
 
 
-def event_outcomes(readings: DataFrame, events: DataFrame, series: DataFrame, window: EventWindow = FIVE_DAYS) -> DataFrame:
+def event_outcomes(
+    readings: DataFrame, events: DataFrame, series: DataFrame, window: EventWindow = FIVE_DAYS
+) -> DataFrame:
     """For each event and each of the three series: the peak and the window's least value, or why there is none.
 
     ``series`` has a row for each series with any reading, since ``readings`` need only cover the events.

@@ -66,7 +66,7 @@ def _scaled(figures: DataFrame, at_least: tuple[float | None, float | None] = (N
 
     rough = F.greatest((greatest - least) / 8, F.lit(1.0))
     decade = F.pow(10, F.floor(F.log10(rough)))
-    round_step = decade * F.when(rough <= decade, 1).when(rough <= 2 * decade, 2).when(rough <= 5 * decade, 5).otherwise(10)
+    round_step = F.coalesce(*(F.when(rough <= factor * decade, factor * decade) for factor in (1, 2, 5)), 10 * decade)
     bottom = F.least(F.floor(least / step), F.lit(at_least[0])).cast("bigint")
     top = F.greatest(F.ceil(greatest / step), F.lit(at_least[1]), bottom + 1).cast("bigint")
     ranged = placed.withColumn("step", once(F.when(is_log, 1.0).otherwise(round_step)))

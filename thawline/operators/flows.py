@@ -129,7 +129,8 @@ def basin_yields(flows: DataFrame, sites: DataFrame) -> DataFrame:
     site_months = flows.groupBy("site_no", year_month(F.col("flow_date")).alias("month")).agg(
         F.count("*").alias("n_days"), F.sum("flow").alias("total_flow"), F.max("flow").alias("max_flow")
     )
-    basins = site_months.join(drained, "site_no").groupBy("basin_cd", year_month_text(F.col("month")).alias("year_month"))
+    month = year_month_text(F.col("month")).alias("year_month")
+    basins = site_months.join(drained, "site_no").groupBy("basin_cd", month)
     return basins.agg(
         F.count("*").alias("n_sites"),
         F.sum("n_days").alias("n_site_days"),

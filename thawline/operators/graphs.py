@@ -1,9 +1,10 @@
 """Graph work by repeated joins. Every repetition is written to the shared scratch folder, which cuts its lineage."""
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thawline.sinks.scratch import materialize
@@ -11,14 +12,12 @@ from thawline.sinks.scratch import materialize
 
 def until_stable(state: DataFrame, step: Callable[[DataFrame, int], DataFrame], label: str) -> DataFrame:
     """Apply ``step(state, repetitions so far)`` until none of the rows it gives has ``changed`` set."""
-    repetitions = 0
-    while True:
-        seen = Observation()
-        stepped = step(state, repetitions).observe(seen, F.count_if("changed").alias("changes"))
-        state = materialize(stepped.drop("changed"), label)
-        if not seen.get["changes"]:
-            return state
-        repetitions += 1
+    for repetitions in itertools.count():
+        stepped = materialize(step(state, repetitions), label)
+        state = stepped.drop("changed")
+        if stepped.where("changed").isEmpty():
+            break
+    return state
 
 
 def _root(parent: dict[str, str], node: str) -> str:

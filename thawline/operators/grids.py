@@ -14,12 +14,21 @@ from pyspark.sql import functions as F
 
 from thawline.functions.calendars import first_day, in_season, last_day, winter_label, winter_year
 from thawline.functions.numbers import measured, quotient
-from thawline.functions.times import MICROS_PER_DAY, MICROS_PER_MINUTE, add_micros, micros_between, midnight, noon, within
+from thawline.functions.times import (
+    MICROS_PER_DAY,
+    MICROS_PER_MINUTE,
+    add_micros,
+    micros_between,
+    midnight,
+    noon,
+    within,
+)
 from thawline.operators.ordering import slice_window, with_margins
 from thawline.operators.readings import instantaneous, of_types
 from thawline.operators.skew import Lookup
 from thawline.series import DAILY_QW, DEFAULT_INTERVAL_MINUTES, LONGEST_REGULAR_STEP, SERIES, SERIES_WINTER
 from thawline.settings import WINTER, Season
+from thawline.sinks.scratch import materialize
 
 LONGEST_DAILY_HOLE = timedelta(hours=72)
 _BLOCK_INSTANTS = 1024
@@ -29,7 +38,8 @@ _LONGEST_STEP_MICROS = 367 * MICROS_PER_DAY
 def winters_of(readings: DataFrame, season: Season = WINTER) -> DataFrame:
     """The series and winters that have a reading."""
     ts = F.col("ts")
-    return readings.where(in_season(ts, season)).select(*SERIES, winter_year(ts, season).alias("winter_year")).distinct()
+    year = winter_year(ts, season).alias("winter_year")
+    return readings.where(in_season(ts, season)).select(*SERIES, year).distinct()
 
 
 def completeness_percent() -> Column:
@@ -110,7 +120,9 @@ class WinterGrids:
         on_grid = F.col("position").isNotNull()
         winters = self.place(readings).groupBy(*SERIES_WINTER, "n_expected")
         counts = winters.agg(
-            F.count_if(on_grid & F.col("value").isNotNull()).alias("n_present"), F.count_if(~on_grid).alias("n_off_grid")
+            F.count_if(
+                on_grid & F.col("value").isNotNull()
+            ).alias("n_present"), F.count_if(~on_grid).alias("n_off_grid")
         )
         return counts.select("*", completeness_percent(), _summary_line().alias("summary_line"))
 
@@ -122,17 +134,22 @@ class WinterGrids:
         )
         before, after, start, step = F.col("before_ts"), F.col("after_ts"), F.col("grid_start"), F.col("step")
         years = F.sequence(winter_year(before, self.season), winter_year(after, self.season))
-        gridded = self._with_grid(pairs.withColumn("winter_year", F.explode(years)), spread_by="after_ts")
-
-        first = F.when(before < start, 0).otherwise(quotient(micros_between(start, before), step) + 1)
-        last = F.least(quotient(micros_between(start, after) - 1, step), F.col("n_expected") - 1)
-        holes = gridded.withColumn("at", F.explode(F.when((after > start) & (first <= last), F.sequence(first, last))))
+        winters = materialize(self._with_grid(winters_of(readings, self.season), spread_by="winter_year"), "grids")
+        gridded = Lookup(winters, SERIES_WINTER).join(pairs.withColumn("winter_year", F.explode(years)), after)
+
+        first, last = F.col("first"), F.col("last")
+        between = gridded.where(after > start).withColumns(
+            {
+                "first": F.when(before < start, 0).otherwise(quotient(micros_between(start, before), step) + 1),
+                "last": F.least(quotient(micros_between(start, after) - 1, step), F.col("n_expected") - 1),
+            }
+        )
+        holes = between.withColumn("at", F.explode(F.when(first <= last, F.sequence(first, last))))
         holes = holes.withColumn("ts", add_micros(start, F.col("at") * step))
 
         share = micros_between(before, F.col("ts")) / micros_between(before, after)
         value = F.col("before_value") + (F.col("after_value") - F.col("before_value")) * share
-        kept = holes.join(winters_of(readings, self.season), SERIES_WINTER, "left_semi")
-        return kept.select(*SERIES, "ts", value.alias("value"), before, after)
+        return holes.select(*SERIES, "ts", value.alias("value"), before, after)
 
 
 def _close_pairs(readings: DataFrame, longest_step: timedelta) -> DataFrame:

@@ -125,32 +125,34 @@ def run_pieces(
     """
     ts, window = F.col("ts"), slice_window(keys)
     sliced = rows if SLICE in rows.columns else rows.withColumn(SLICE, slice_of(ts))
-    previous_ts, next_ts = F.lag(ts).over(window), F.lead(ts).over(window)
-    follows = F.lag("state").over(window).eqNullSafe(F.col("state")) & within(previous_ts, ts, longest_step)
-    is_followed = F.lead("state").over(window).eqNullSafe(F.col("state")) & within(ts, next_ts, longest_step)
-    marked = sliced.withColumn("state", state).withColumns(
+    beside = sliced.withColumn("state", state).withColumns(
         {
             "position": F.row_number().over(window),
-            "starts": previous_ts.isNull() | ~follows,
-            "ends": next_ts.isNull() | ~is_followed,
-            "closes_slice": next_ts.isNull(),
+            "previous_ts": F.lag(ts).over(window),
+            "previous_state": F.lag("state").over(window),
+            "next_ts": F.lead(ts).over(window),
+            "next_state": F.lead("state").over(window),
         }
     )
-    start_ts = F.max(F.when(F.col("starts"), ts)).over(_so_far(window))
-    start_position = F.max(F.when(F.col("starts"), F.col("position"))).over(_so_far(window))
-    pieces = marked.select(
+
+    def is_broken(other_state: str, start: Column, end: Column) -> Column:
+        return ~(F.col(other_state).eqNullSafe(F.col("state")) & within(start, end, longest_step)).eqNullSafe(True)
+
+    starts = is_broken("previous_state", F.col("previous_ts"), ts)
+    started = beside.withColumns(
+        {f"start_{name}": F.max(F.when(starts, F.col(name))).over(_so_far(window)) for name in ("ts", "position")}
+    )
+    return started.where(is_broken("next_state", ts, F.col("next_ts"))).select(
         *keys,
         SLICE,
         "state",
-        start_ts.alias("start_ts"),
+        "start_ts",
         ts.alias("end_ts"),
-        (F.col("position") - start_position + 1).cast("bigint").alias("n_readings"),
-        (start_position == 1).alias("opens_slice"),
-        "closes_slice",
-        "ends",
+        (F.col("position") - F.col("start_position") + 1).cast("bigint").alias("n_readings"),
+        (F.col("start_position") == 1).alias("opens_slice"),
+        F.col("next_ts").isNull().alias("closes_slice"),
         *keep,
     )
-    return pieces.where("ends").drop("ends")
 
 
 def stitch_runs(

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from thawline.functions.nested import once
 from thawline.functions.numbers import is_ice, median_of_five, parse_number, quotient, round_micro
 from thawline.functions.times import MICROS_PER_DAY, micros_between, minutes_between, span_text, within
 from thawline.operators.ordering import (
@@ -38,9 +39,11 @@ def series_quality(readings: DataFrame, census: DataFrame | None = None) -> Data
     that the interval leads one to expect, so it exceeds 100 where a logger ran faster for a while.
     """
     ts, is_daily = F.col("ts"), F.col("series_type") == DAILY_QW
-    previous = F.lag(ts).over(slice_window(SERIES))
-    step = F.when(~is_daily & _is_regular(previous, ts), minutes_between(previous, ts))
-    steps = with_margins(readings, back=LONGEST_REGULAR_STEP).withColumn("value", step).where("own")
+    previous = F.col("previous_ts")
+    logged = with_margins(instantaneous(readings), back=LONGEST_REGULAR_STEP)
+    logged = logged.withColumn("previous_ts", F.lag(ts).over(slice_window(SERIES))).where("own")
+    steps = logged.unionByName(readings.where(is_daily), allowMissingColumns=True)
+    steps = steps.withColumn("value", F.when(_is_regular(previous, ts), minutes_between(previous, ts)))
     totals = [
         F.count("*").alias("n_records"),
         F.count_if(F.col("is_ice") & (F.col("series_type") != INST_HW)).alias("n_ice"),
@@ -163,9 +166,11 @@ def stuck_runs(readings: DataFrame, shortest: timedelta = SHORTEST_STUCK_RUN) ->
 def spikes(readings: DataFrame) -> DataFrame:
     """Values that stand off the median of themselves and four close neighbours by more than that median, and than 1."""
     ts, value, median, window = F.col("ts"), F.col("value"), F.col("local_median"), slice_window(SERIES)
-    close = within(F.lag(ts, 2).over(window), ts, SPIKE_REACH) & within(ts, F.lead(ts, 2).over(window), SPIKE_REACH)
-    neighbours = [shift(value, offset).over(window) for shift in (F.lag, F.lead) for offset in (1, 2)]
+    reach = {"first_ts": F.lag(ts, 2).over(window), "last_ts": F.lead(ts, 2).over(window)}
+    neighbours = {f"value_{index}": F.lead(value, offset).over(window) for index, offset in enumerate((-2, -1, 1, 2))}
     values = with_margins(numeric(instantaneous(readings)), back=SPIKE_REACH, ahead=SPIKE_REACH)
-    tested = values.withColumn("local_median", F.when(close, median_of_five(*neighbours, value))).where("own")
-    flagged = tested.where(round_micro(F.abs(value - median)) > F.greatest(F.abs(median), F.lit(1.0)))
-    return flagged.select(*INSTANT, value, median, (value - median).alias("deviation"))
+    centred = values.withColumns(reach | neighbours).where("own")
+    judged = centred.withColumn("local_median", once(median_of_five(*map(F.col, neighbours), value)))
+    stands_off = round_micro(F.abs(value - median)) > F.greatest(F.abs(median), F.lit(1.0))
+    is_close = within(F.col("first_ts"), ts, SPIKE_REACH) & within(ts, F.col("last_ts"), SPIKE_REACH)
+    return judged.where(stands_off & is_close).select(*INSTANT, value, median, (value - median).alias("deviation"))

@@ -80,7 +80,7 @@ def revision_history(landed: DataFrame) -> DataFrame:
     """
     several_rows = (F.min("reading_id") < F.max("reading_id")).alias("several_rows")
     revised = timed(landed).groupBy(*INSTANT).agg(several_rows).where("several_rows")
-    rows = landed.join(revised, INSTANT, "left_semi").distinct()
+    rows = landed.join(revised.hint("shuffle_hash"), INSTANT, "left_semi").distinct()
 
     text, window = F.col("raw_value"), Window.partitionBy(*INSTANT).orderBy("reading_id")
     opens = (F.row_number().over(window) == 1) | ~F.lag(text).over(window).eqNullSafe(text)

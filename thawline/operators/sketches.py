@@ -24,7 +24,8 @@ def approximate_day_of_year(readings: DataFrame) -> DataFrame:
         F.max("value").alias("max"),
         F.percentile_approx("value", list(QUANTILES.values()), _ACCURACY).alias("estimates"),
     )
-    return unpack(sketched, "estimates", list(QUANTILES)).withColumn("day_of_year", month_day_text(F.col("day_of_year")))
+    named = sketched.withColumn("day_of_year", month_day_text(F.col("day_of_year")))
+    return unpack(named, "estimates", list(QUANTILES))
 
 
 def winter_summaries(readings: DataFrame) -> DataFrame:
@@ -73,7 +74,9 @@ def network_coverage(landed: DataFrame) -> DataFrame:
     )
     extent = [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")]
     periods = masks.withColumn("period", F.explode(F.array(year_month_text(F.col("month")), F.lit("all"))))
-    sites = periods.groupBy(*SERIES, "period").agg(F.sum("days").alias("days"), F.bool_or("iced").alias("iced"), *extent)
+    sites = periods.groupBy(*SERIES, "period").agg(
+        F.sum("days").alias("days"), F.bool_or("iced").alias("iced"), *extent
+    )
     return sites.groupBy("series_type", "period").agg(
         F.count("*").alias("n_sites"),
         F.sum("days").alias("n_site_days"),

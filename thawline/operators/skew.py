@@ -46,25 +46,30 @@ class Lookup:
         return salted.join(copies.hint("merge"), [*self._keys, "salt"], how).drop("salt")
 
 
+def split_by_size(
+    rows: DataFrame, keys: Sequence[str], limit: int, census: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups known to have at most ``limit`` rows, and the rows of the others, if there are any.
+
+    If ``rows`` are costly to compute, pass as ``census`` a cheaper table with at least as many rows under the keys that
+    it shares, such as the landed rows behind current readings.
+    """
+    census = rows if census is None else census
+    shared = [key for key in keys if key in census.columns]
+    large = census.groupBy(*shared).count().where(F.col("count") > limit).drop("count")
+    if large.isEmpty():
+        return rows, None
+    large = materialize(large, "crowded-groups")
+    return rows.join(large, shared, "left_anti"), rows.join(large, shared, "left_semi")
+
+
 def by_group_size(
     rows: DataFrame,
     keys: Sequence[str],
     ordinary: Callable[[DataFrame], DataFrame],
     crowded: Callable[[DataFrame], DataFrame],
     census: DataFrame | None = None,
-    limit: int | None = None,
 ) -> DataFrame:
-    """Apply ``ordinary`` to groups that fit one task and ``crowded`` to those that may not, and unite the results.
-
-    Groups are measured against ``limit``, by default ``spark.thawline.maxGroupRows``. If ``rows`` are costly to
-    compute, pass as ``census`` a cheaper table with at least as many rows under the keys that it shares, such as the
-    landed rows behind current readings.
-    """
-    census = rows if census is None else census
-    shared = [key for key in keys if key in census.columns]
-    sizes = census.groupBy(*shared).count()
-    large = sizes.where(F.col("count") > (limit or row_limit(rows.sparkSession, MAX_GROUP_ROWS))).drop("count")
-    if large.isEmpty():
-        return ordinary(rows)
-    large = materialize(large, "crowded-groups")
-    return ordinary(rows.join(large, shared, "left_anti")).unionByName(crowded(rows.join(large, shared, "left_semi")))
+    """Apply ``ordinary`` to groups within ``spark.thawline.maxGroupRows`` and ``crowded`` to the rest; unite both."""
+    small, large = split_by_size(rows, keys, row_limit(rows.sparkSession, MAX_GROUP_ROWS), census)
+    return ordinary(small) if large is None else ordinary(small).unionByName(crowded(large))

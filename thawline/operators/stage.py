@@ -71,5 +71,6 @@ def rapid_rises(readings: DataFrame, feet: float = RISE_FEET, span: timedelta =
     earlier = block.orderBy("offset", own).rowsBetween(Window.unboundedPreceding, -1)
     later = block.orderBy(F.desc("offset"), own).rowsBetween(Window.unboundedPreceding, -1)
     base = F.least(F.min(F.when(own, stage)).over(earlier), F.min(F.when(~own, stage)).over(later))
-    based = blocks.withColumn("base_stage", base).where(own).withColumn("rise", round_micro(stage - F.col("base_stage")))
-    return based.where(F.col("rise") >= feet).select("site_no", "ts", stage, "base_stage", "rise")
+    based = blocks.withColumn("base_stage", base).where(own)
+    risen = based.withColumn("rise", round_micro(stage - F.col("base_stage")))
+    return risen.where(F.col("rise") >= feet).select("site_no", "ts", stage, "base_stage", "rise")

@@ -6,10 +6,11 @@ from thawline.jobs.breakups import extract_events, validate_event_lists
 from thawline.jobs.refresh import refresh_event_windows
 from thawline.models import shapes
 from thawline.operators import breakups, ice, rivers
-from thawline.operators.events import PEAK_ONLY, event_outcomes, event_peaks, near_events
+from thawline.operators.events import PEAK_ONLY, event_outcomes, event_peaks, event_windows, near_events
 from thawline.operators.readings import current_readings, timed
 from thawline.operators.trends import breakup_date_trends
 from thawline.plans import inputs
+from thawline.series import SERIES_EVENT
 from thawline.settings import FIVE_DAYS, EventWindow
 from thawline.sinks.scratch import materialize, scratch_folder
 from thawline.sources.event_lists import unpack_event_lists
@@ -41,6 +42,12 @@ def breakup_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_outcomes(*_around_events(spark, data_dir), series=timed(inputs.landed(spark, data_dir)))
 
 
+def breakup_event_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The normalised window around every event's peak in each stored series, with the readings that ice hid marked."""
+    windows = event_windows(*_around_events(spark, data_dir))
+    return windows.select(*SERIES_EVENT, "ts", "peak_ts", "peak_value", "value", "is_ice", "q_over_qp", "dq")
+
+
 def breakup_windows_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normalised event windows: built from the rows loaded before 2023, then updated with the rest."""
     landed, events = inputs.landed(spark, data_dir), inputs.events(spark, data_dir)

@@ -29,6 +29,11 @@ def climatology_month_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return climatology.month_of_year_statistics(inputs.readings(spark, data_dir), inputs.landed(spark, data_dir))
 
 
+def climatology_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight statistics of every series for each month of its record, in one pass and without a stored table."""
+    return climatology.year_month_statistics(inputs.readings(spark, data_dir), inputs.landed(spark, data_dir))
+
+
 def monthly_stats_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics per series, year and month: built from the rows loaded before 2023, then updated with the rest."""
     landed, folder = inputs.landed(spark, data_dir), scratch_folder(spark, "monthly-statistics")

@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT site_no, series_type, string_split(unnest(texts), ',') AS fields, generate_subscripts(texts, 1)::INT AS line_no
+    SELECT site_no, series_type, string_split(unnest(texts), ',') AS fields,
+        generate_subscripts(texts, 1)::INT AS line_no
     FROM (SELECT *, regexp_split_to_array(body, '\r?\n') AS texts FROM plain_exports)
     WHERE len(string_split(texts[1], ',')) = 2
 ),

@@ -1,6 +1,7 @@
 WITH $readings, $events, $peaks,
 years AS (
-    SELECT site_no, if(month(peaks.event_date) >= 11, year(peaks.event_date), year(peaks.event_date) - 1)::INT AS winter_year,
+    SELECT site_no,
+        if(month(peaks.event_date) >= 11, year(peaks.event_date), year(peaks.event_date) - 1)::INT AS winter_year,
         first(peaks.event_date ORDER BY peak_value DESC, peaks.event_date) AS event_date, max(peak_value) AS stage
     FROM peaks
     WHERE series_type = 'inst_hw' AND peak_value <> -999999

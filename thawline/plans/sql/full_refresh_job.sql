@@ -17,5 +17,6 @@ FROM intervals
 JOIN (SELECT site_no, series_type, count(*) AS n_stat_rows FROM stats GROUP BY ALL) USING (site_no, series_type)
 LEFT JOIN (SELECT site_no, series_type, count(*) AS n, count(value) AS n_values FROM gridded GROUP BY ALL) g
     USING (site_no, series_type)
-LEFT JOIN (SELECT site_no, series_type, count(*) AS n, count(DISTINCT event_date) AS n_dates FROM peak_windows GROUP BY ALL) w
+LEFT JOIN (SELECT site_no, series_type, count(*) AS n, count(DISTINCT event_date) AS n_dates
+    FROM peak_windows GROUP BY ALL) w
     USING (site_no, series_type)

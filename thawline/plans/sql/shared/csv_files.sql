@@ -12,7 +12,8 @@ headers AS (
         list_position(header, 'Date & Time') AS standard_time, list_position(header, value_name) AS standard_value,
         list_max(list_transform(header, lambda name, i: if(name LIKE '%Date%', i, NULL))) AS detected_time,
         list_max(list_transform(header, lambda name, i: if(
-            name NOT LIKE '%Date%' AND (name LIKE '%Discharge%' OR name LIKE '%Gage Height%'), i, NULL))) AS detected_value
+            name NOT LIKE '%Date%'
+                AND (name LIKE '%Discharge%' OR name LIKE '%Gage Height%'), i, NULL))) AS detected_value
     FROM series_files
     LEFT JOIN series_kinds USING (series_type)
     LEFT JOIN (SELECT * FROM filled_lines WHERE line_no = header_no) USING (file_path)

@@ -20,7 +20,8 @@ all_records AS (
         CASE WHEN regexp_full_match(entry.dateTime,
                 '[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?')
             THEN make_timestamp(epoch_us(TRY_CAST(
-                entry.dateTime || if(regexp_matches(entry.dateTime[20:], '[Z+-]'), '', 'Z') AS TIMESTAMPTZ))) END AS utc,
+                entry.dateTime || if(regexp_matches(entry.dateTime[20:], '[Z+-]'), '', 'Z') AS TIMESTAMPTZ))) END
+                    AS utc,
         if(service = 'dv', utc::DATE + INTERVAL 12 HOUR, utc) AS ts
     FROM (
         SELECT * EXCLUDE (block), block.method[1].methodID AS method_id,

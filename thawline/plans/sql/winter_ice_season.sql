@@ -5,7 +5,8 @@ days AS (
 ),
 covers AS (
     SELECT *, count(cover) OVER (PARTITION BY site_no, cover) AS cover_days
-    FROM (SELECT *, if(iced, day - row_number() OVER (PARTITION BY site_no, iced ORDER BY day)::INT, NULL) AS cover FROM days)
+    FROM (SELECT *, if(iced, day - row_number() OVER (PARTITION BY site_no, iced ORDER BY day)::INT, NULL) AS cover
+        FROM days)
 )
 SELECT site_no, winter_year, count(*)::INT AS observed_days, count(cover)::INT AS ice_days,
     min(day) FILTER (iced) AS first_ice, max(day) FILTER (iced) AS last_ice,

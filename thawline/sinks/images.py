@@ -10,6 +10,7 @@ DPI = 600
 WIDTH, HEIGHT = 12 * DPI, 6 * DPI
 _LEFT, _RIGHT, _TOP, _BOTTOM = 800, WIDTH - 300, 400, HEIGHT - 400
 _STROKE, _DASH, _DOT = 5, 45, 10
+_ROWS_IN_CACHE = 16
 
 # Red, green and blue of each element. Bands run from deep blue for low water to deep red for floods.
 COLOURS = {
@@ -98,8 +99,9 @@ def paint(figure: Mapping) -> np.ndarray:
 
 def encode_tiff(pixels: np.ndarray) -> bytes:
     """A TIFF file with a 4-bit palette and one deflated strip."""
-    pairs = pixels.view("<u2")
-    strip = zlib.compress((pairs << 4 | pairs >> 8).astype(np.uint8), 1)
+    deflate = zlib.compressobj(1)
+    bands = np.array_split(pixels.view("<u2"), HEIGHT // _ROWS_IN_CACHE)
+    strip = b"".join(deflate.compress((pairs << 4 | pairs >> 8).astype(np.uint8)) for pairs in bands) + deflate.flush()
     palette = np.zeros((16, 3), dtype="<u2")
     palette[: len(COLOURS)] = np.array(list(COLOURS.values())) * 257
     resolution_at, palette_at, strip_at = 8, 16, 16 + palette.nbytes

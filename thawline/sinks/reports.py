@@ -2,18 +2,16 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 logger = logging.getLogger(__name__)
 
 
 def write_report(rows: DataFrame, path: str, what: str, file_format: str = "json") -> None:
-    """Write rejected, skipped or missing things, and warn if there are any. They are counted as they are written."""
-    seen = Observation()
-    rows.observe(seen, F.count("*").alias("rows")).write.format(file_format).save(path)
-    if seen.get["rows"]:
-        logger.warning("%d %s, listed in %s", seen.get["rows"], what, path)
+    """Write rejected, skipped or missing things, and warn if there are any."""
+    rows.write.format(file_format).save(path)
+    if count := rows.sparkSession.read.load(path, file_format, rows.schema).count():
+        logger.warning("%d %s, listed in %s", count, what, path)
 
 
 def quarantine(rows: DataFrame, path: str, what: str) -> None:

@@ -5,6 +5,8 @@ import functools
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +22,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     return _own_folder()
 
@@ -42,3 +44,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     The copy outlives any executor, and Spark knows its true size when it chooses how to join it.
     """
     return store(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for one block. For streams, which would otherwise leave a table behind per batch.
+
+    The lineage stays, so rows lost with an executor are computed again.
+    """
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -18,7 +18,7 @@ from thawline.operators.ordering import SLICE, SLICE_DAYS, slice_of, slices_betw
 from thawline.operators.readings import timed
 from thawline.operators.skew import Lookup
 from thawline.series import INSTANT
-from thawline.sinks.scratch import materialize
+from thawline.sinks.scratch import cached
 from thawline.sinks.upsert import UpsertTable
 
 SITE_SLICE = ["site_no", SLICE]
@@ -70,8 +70,9 @@ class ReadingLog:
         self._folder = folder
 
     def append(self, rows: DataFrame) -> None:
+        """Rows arrive roughly in order of time, so a task meets few years and no shuffle is needed."""
         placed = rows.select(*INSTANT, "reading_id", "raw_value", _period_of(slice_of(F.col("ts"))))
-        placed.hint("rebalance", "period").write.partitionBy("period").parquet(self._folder, mode="append")
+        placed.write.partitionBy("period").parquet(self._folder, mode="append")
 
     def read(self) -> DataFrame:
         return self._spark.read.schema(_LOG_SCHEMA).parquet(self._folder)
@@ -107,21 +108,21 @@ class LiveTable:
     def apply(self, batch: DataFrame) -> None:
         """Take in selected, timed rows. Results are recomputed from the log, so a replay changes nothing."""
         self._log.append(batch)
-        if (self._combined if self._view.combine else self._summaries).exists():
-            self._update(batch)
-        else:
+        if not (self._combined if self._view.combine else self._summaries).exists():
             self._build()
+            return
+        ts = F.col("ts")
+        affected = batch.select("site_no", slices_between(ts, ts + interval(self._view.looks_back)).alias(SLICE))
+        with cached(affected.distinct()) as touched:
+            self._update(touched)
 
     def _build(self) -> None:
         self._summaries.overwrite(self._view.summarise(self._log.read()))
         if self._view.combine:
             self._combined.overwrite(self._view.combine(self._summaries.read()))
 
-    def _update(self, batch: DataFrame) -> None:
-        ts, looks_back = F.col("ts"), self._view.looks_back
-        affected = batch.select("site_no", slices_between(ts, ts + interval(looks_back)).alias(SLICE))
-        touched = materialize(affected.distinct(), "touched-slices")
-        slices_back = math.ceil(looks_back / timedelta(days=SLICE_DAYS))
+    def _update(self, touched: DataFrame) -> None:
+        slices_back = math.ceil(self._view.looks_back / timedelta(days=SLICE_DAYS))
         needed = touched.withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) - slices_back, SLICE))).distinct()
         summaries = self._view.summarise(self._log.read_slices(needed if slices_back else touched))
         self._summaries.upsert(summaries.join(touched, SITE_SLICE, "left_semi"), cleared=touched)

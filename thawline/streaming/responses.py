@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thawline.operators.downloads import download_order, winning_records
-from thawline.series import INSTANT
-from thawline.sinks.scratch import materialize
+from thawline.operators.ordering import SLICE, slice_of
+from thawline.operators.skew import Lookup
+from thawline.series import INSTANT, SERIES
+from thawline.sinks.scratch import cached
 from thawline.sinks.upsert import UpsertTable
 from thawline.sources import responses
 from thawline.streaming.live_table import start_batches
@@ -35,15 +37,20 @@ class LiveObservations:
     def apply(self, batch: DataFrame) -> None:
         """Take in responses. A stored row remembers its download and yields only to a later one: replays are safe."""
         parsed = responses.parse_responses(responses.distinct_responses(batch), self._kinds)
-        parsed = materialize(responses.with_body_if_unusable(parsed), "responses")
-        self._quarantine.upsert(responses.quarantined(parsed))
-        arrived = winning_records(responses.response_records(parsed))
-        if self._observations.exists():
-            arrived = self._later_than_stored(materialize(arrived, "arrived-records"))
-        self._observations.upsert(arrived)
-
-    def _later_than_stored(self, arrived: DataFrame) -> DataFrame:
-        """The store is first cut down to the arrived instants, which spares shuffling it when the batch is small."""
-        rivals = self._observations.read().join(arrived, INSTANT, "left_semi")
-        compared = arrived.join(rivals.select(*INSTANT, download_order().alias("rival")), INSTANT, "left")
-        return compared.where(F.col("rival").isNull() | (download_order() > F.col("rival"))).drop("rival")
+        with cached(responses.with_body_if_unusable(parsed)) as parsed:
+            self._quarantine.upsert(responses.quarantined(parsed))
+            arrived = winning_records(responses.response_records(parsed))
+            if self._observations.exists():
+                self._merge(arrived)
+            else:
+                self._observations.overwrite(arrived)
+
+    def _merge(self, arrived: DataFrame) -> None:
+        """The store is first cut down to the weeks that the batch touches, so only those are shuffled."""
+        week = slice_of(F.col("ts")).alias(SLICE)
+        with cached(arrived):
+            touched = Lookup(arrived.select(*SERIES, week).distinct(), [*SERIES, SLICE])
+            rivals = touched.join(self._observations.read().select("*", week), spread_by="ts", how="left_semi")
+            compared = arrived.join(rivals.select(*INSTANT, download_order().alias("rival")), INSTANT, "left")
+            is_later = F.col("rival").isNull() | (download_order() > F.col("rival"))
+            self._observations.upsert(compared.where(is_later).drop("rival"))
