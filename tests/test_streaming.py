@@ -67,6 +67,13 @@ def test_a_correction_in_the_week_before_withdraws_an_alert(spark, tmp_path):
     assert follow().isEmpty()
 
 
+def test_a_batch_of_other_series_changes_nothing(spark, tmp_path):
+    for part, series_type in enumerate(["inst_hw", "daily_qw"]):
+        write_table(tmp_path, "gage_readings", landed_rows([("A", series_type, "2020-01-01", "1")], part), str(part))
+        table = follow_readings(spark, str(tmp_path), str(tmp_path / "live"), "daily-rollup")
+        assert tuples(table, "series_type", "n_readings") == [("inst_hw", 1)]
+
+
 def test_a_batch_that_dies_halfway_is_replayed_and_landed_files_may_go(spark, tmp_path, monkeypatch):
     follow = partial(follow_readings, spark, str(tmp_path), str(tmp_path / "live"), "latest-conditions")
     write_table(

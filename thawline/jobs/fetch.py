@@ -14,7 +14,7 @@ from thawline.sinks.locations import Location
 from thawline.sinks.scratch import materialize
 from thawline.sources.responses import HTTP_OK, is_readable
 from thawline.sources.service import REQUEST, Transport, http_get, send
-from thawline.sources.tables import read_table, table_path
+from thawline.sources.tables import SCHEMAS, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -33,7 +33,8 @@ class Pace:
 
 
 def _is_fetched() -> Column:
-    return F.when(F.col("http_status") == HTTP_OK, is_readable()).otherwise(False)
+    """``is_readable`` is stored on landing, so that resuming reads no bodies. Rows landed by other means lack it."""
+    return (F.col("http_status") == HTTP_OK) & F.coalesce("is_readable", F.lit(True))
 
 
 def _is_refused() -> Column:
@@ -67,7 +68,7 @@ def fetch_responses(
     Location(spark, landing).make_folder()
 
     def landed() -> DataFrame:
-        return read_table(spark, landing_dir, "service_responses")
+        return spark.read.schema(f"{SCHEMAS['service_responses']}, is_readable boolean").parquet(landing)
 
     for attempt in range(pace.attempts):
         pending = materialize(_progress(requests, landed()).where(F.col("outcome") == "pending"), "pending-requests")
@@ -83,5 +84,5 @@ def fetch_responses(
             share = pending.where(F.pmod(F.xxhash64(*REQUEST), F.lit(waves)) == wave)
             answers = send(share, service_url, transport, pace.connections)
             response_id = (F.monotonically_increasing_id() + last_id + 1).alias("response_id")
-            answers.select(response_id, "*").write.parquet(landing, mode="append")
+            answers.select(response_id, "*", is_readable().alias("is_readable")).write.parquet(landing, mode="append")
     return _progress(requests, landed())

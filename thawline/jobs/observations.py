@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from thawline.functions.numbers import parse_number
 from thawline.jobs.ingest import read_parsed_responses
 from thawline.operators.downloads import winning_records
+from thawline.operators.ordering import in_slices_of
 from thawline.operators.readings import current_texts, observations, revision_history
-from thawline.series import INSTANT
+from thawline.series import INSTANT, SERIES
 from thawline.sinks.reports import quarantine
-from thawline.sinks.scratch import store
+from thawline.sinks.scratch import materialize, store
 from thawline.sinks.tables import store_by_winter
 from thawline.sinks.upsert import UpsertTable
 from thawline.sinks.versions import publishing
@@ -26,17 +27,20 @@ def build_observations(spark: SparkSession, data_dir: str, output: str) -> DataF
 
 
 def merge_records(table: UpsertTable, records: DataFrame) -> None:
-    """Let downloaded records replace the stored rows of their instants. Only the downloaded instants are written.
+    """Let downloaded records replace the stored rows of their instants.
 
-    ``action`` says what the latest merge did to a row: ``inserted``, ``updated`` or ``unchanged``.
+    Of the store only the downloaded weeks are shuffled, and only the downloaded instants are written. ``action`` says
+    what the latest merge did to a row: ``inserted``, ``updated`` or ``unchanged``.
     """
-    stored = table.read().select(*INSTANT, F.col("raw_value").alias("stored_value"), F.lit(True).alias("is_stored"))
+    winners = materialize(winning_records(records), "downloaded")
+    touched = in_slices_of(table.read(), winners, SERIES)
+    stored = touched.select(*INSTANT, F.col("raw_value").alias("stored_value"), F.lit(True).alias("is_stored"))
     action = (
         F.when(F.col("is_stored").isNull(), "inserted")
         .when(F.col("raw_value").eqNullSafe(F.col("stored_value")), "unchanged")
         .otherwise("updated")
     )
-    compared = winning_records(records).join(stored, INSTANT, "left")
+    compared = winners.join(stored, INSTANT, "left")
     table.upsert(compared.select(*INSTANT, "raw_value", "value", action.alias("action")))
 
 

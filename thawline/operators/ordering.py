@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from thawline.functions.times import interval, within
+from thawline.operators.skew import Lookup
 
 SLICE = "slice_no"
 SLICE_DAYS = 7
@@ -39,6 +40,13 @@ def slices_between(start: Column, end: Column) -> Column:
     return F.explode(F.sequence(slice_of(start), slice_of(end)))
 
 
+def in_slices_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows in those slices of the keys in which ``others`` have a row. Cuts a large table down before a join."""
+    slice_no = slice_of(F.col("ts")).alias(SLICE)
+    touched = Lookup(others.select(*keys, slice_no).distinct(), [*keys, SLICE])
+    return touched.join(rows.select("*", slice_no), spread_by="ts", how="left_semi").drop(SLICE)
+
+
 def slice_window(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys, SLICE).orderBy("ts")
 

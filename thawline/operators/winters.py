@@ -14,6 +14,8 @@ from thawline.operators.plot_data import statistics_source
 from thawline.operators.readings import if_type, numeric, of_types
 from thawline.series import DAILY_QW, DISCHARGE_TYPES, INST_HW, INST_QW, SERIES, SERIES_TYPES, SERIES_WINTER
 
+_ENVELOPE = {"p5": 0.05, "p95": 0.95}
+
 
 def inventory(readings: DataFrame) -> DataFrame:
     """The winters in which a gage has discharge, numbered, with their readings per series and their plot's source."""
@@ -53,11 +55,14 @@ def envelope_departures(readings: DataFrame, census: DataFrame | None = None) ->
     ts, value, day = F.col("ts"), F.col("value"), F.col("day")
     winter_values = numeric(of_types(readings, *DISCHARGE_TYPES)).where(in_season(ts))
     values = winter_values.select(*SERIES, month_day(ts).alias("day_of_year"), ts.cast("date").alias("day"), value)
+    values = values.where(day.isNotNull())
 
-    same_day = [*SERIES, "day_of_year"]
-    envelope = percentiles(values, same_day, {"p5": 0.05, "p95": 0.95}, census=census)
-    envelope = envelope.withColumns({name: round_whole(F.col(name)) for name in ("p5", "p95")})
-    days = values.join(envelope.hint("shuffle_hash"), same_day).groupBy(*same_day, day)
+    # The envelope is handed out per date, so the join spreads a dense series over all its days.
+    dates = F.collect_set(day).alias("dates")
+    envelope = percentiles(values, [*SERIES, "day_of_year"], _ENVELOPE, [dates], census)
+    bounds = [round_whole(F.col(name)).alias(name) for name in _ENVELOPE]
+    by_date = envelope.select(*SERIES, F.explode("dates").alias("day"), *bounds)
+    days = values.join(by_date.hint("shuffle_hash"), [*SERIES, "day"]).groupBy(*SERIES, day)
     counted = days.agg(
         F.count("*").alias("n_values"),
         F.count_if(value > F.col("p95")).alias("n_above"),

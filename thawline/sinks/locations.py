@@ -30,12 +30,10 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
-    def names(self) -> list[str]:
-        """The names in this folder, sorted; none if it does not exist."""
-        file_system, path = self._resolve()
-        if not file_system.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    def names(self, pattern: str) -> list[str]:
+        """The names in this folder that match a glob; none if it does not exist."""
+        file_system, glob = (self / pattern)._resolve()
+        return [status.getPath().getName() for status in file_system.globStatus(glob) or []]
 
     def fingerprint(self) -> tuple[str, int, int, int]:
         """What tells one state of a file or folder from another: its path, time of change, files and bytes."""

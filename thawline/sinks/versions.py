@@ -18,7 +18,7 @@ _VERSION = re.compile(r"v[0-9]{6,}")
 
 
 def _version_numbers(folder: Location) -> list[int]:
-    return sorted(int(name[1:]) for name in folder.names() if _VERSION.fullmatch(name))
+    return sorted(int(name[1:]) for name in folder.names("v[0-9]*") if _VERSION.fullmatch(name))
 
 
 def versions(folder: Location) -> list[Location]:

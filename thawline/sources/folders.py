@@ -26,8 +26,8 @@ def decoded(name_part: Column) -> Column:
 
 def read_whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """``file_path`` and ``body`` of the files under a folder whose names match a glob. Spark skips empty files."""
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
-    return files.select(decoded(F.col("_metadata.file_path")).alias("file_path"), F.col("value").alias("body"))
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    return files.select(F.col("path").alias("file_path"), F.col("content").cast("string").alias("body"))
 
 
 def series_of(path: Column, ending: str = SERIES_ENDING) -> list[Column]:

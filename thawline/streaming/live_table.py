@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
@@ -74,8 +74,10 @@ class ReadingLog:
         placed = rows.select(*INSTANT, "reading_id", "raw_value", _period_of(slice_of(F.col("ts"))))
         placed.write.partitionBy("period").parquet(self._folder, mode="append")
 
-    def read(self) -> DataFrame:
-        return self._spark.read.schema(_LOG_SCHEMA).parquet(self._folder)
+    def read(self, periods: Sequence[int] = ()) -> DataFrame:
+        """The whole log, or the given periods, in which case the files of the others are not even listed."""
+        chosen = f"/period={{{','.join(map(str, periods))}}}" if periods else ""
+        return self._spark.read.schema(_LOG_SCHEMA).option("basePath", self._folder).parquet(self._folder + chosen)
 
     def read_slices(self, wanted: DataFrame) -> DataFrame:
         """The rows of some gages' slices. One time range per year is collected, to prune folders and row groups."""
@@ -85,7 +87,7 @@ class ReadingLog:
             (F.col("period") == period) & (ts >= _slice_start(first)) & (ts < _slice_start(last + 1))
             for period, first, last in spans
         ]
-        rows = self.read().where(reduce(or_, ranges, F.lit(False))).withColumn(SLICE, slice_of(ts))
+        rows = self.read([period for period, _, _ in spans]).where(reduce(or_, ranges)).withColumn(SLICE, slice_of(ts))
         return Lookup(wanted, SITE_SLICE).join(rows, spread_by=ts, how="left_semi").drop(SLICE)
 
 
@@ -114,7 +116,8 @@ class LiveTable:
         ts = F.col("ts")
         affected = batch.select("site_no", slices_between(ts, ts + interval(self._view.looks_back)).alias(SLICE))
         with cached(affected.distinct()) as touched:
-            self._update(touched)
+            if not touched.isEmpty():
+                self._update(touched)
 
     def _build(self) -> None:
         self._summaries.overwrite(self._view.summarise(self._log.read()))

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thawline.operators.downloads import download_order, winning_records
-from thawline.operators.ordering import SLICE, slice_of
-from thawline.operators.skew import Lookup
+from thawline.operators.ordering import in_slices_of
 from thawline.series import INSTANT, SERIES
 from thawline.sinks.scratch import cached
 from thawline.sinks.upsert import UpsertTable
@@ -47,10 +46,8 @@ class LiveObservations:
 
     def _merge(self, arrived: DataFrame) -> None:
         """The store is first cut down to the weeks that the batch touches, so only those are shuffled."""
-        week = slice_of(F.col("ts")).alias(SLICE)
         with cached(arrived):
-            touched = Lookup(arrived.select(*SERIES, week).distinct(), [*SERIES, SLICE])
-            rivals = touched.join(self._observations.read().select("*", week), spread_by="ts", how="left_semi")
+            rivals = in_slices_of(self._observations.read(), arrived, SERIES)
             compared = arrived.join(rivals.select(*INSTANT, download_order().alias("rival")), INSTANT, "left")
             is_later = F.col("rival").isNull() | (download_order() > F.col("rival"))
             self._observations.upsert(compared.where(is_later).drop("rival"))
