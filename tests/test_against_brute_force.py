@@ -16,6 +16,7 @@ from thawline.operators import rivers, sketches
 from thawline.operators.baseflow import separate_baseflow
 from thawline.operators.clipping import clipped_ranges
 from thawline.operators.nearest import nearest_neighbours
+from thawline.operators.percentiles import QUANTILES, percentiles
 from thawline.operators.readings import current_readings
 from thawline.operators.trends import breakup_date_trends, flow_regimes
 from thawline.plans import breakups
@@ -42,6 +43,24 @@ def assert_rows(actual: list[tuple], expected: list[tuple]) -> None:
         assert found == tuple(pytest.approx(value) if isinstance(value, float) else value for value in wanted)
 
 
+def test_percentiles_equal_numpy(spark, rng, either_size):
+    groups = {
+        "distinct": [rng.gauss(0, 1) for _ in range(1001)],
+        "tied": [float(rng.randrange(4)) for _ in range(500)] + [None],
+        "constant": [0.1] * 300,
+        "nearly empty": [None] * 200 + [-1.0],
+        "empty": [None] * 200,
+        "small": [1.0, 2.0],
+    }
+    rows = [(site, value) for site, values in groups.items() for value in values]
+    shares = {"least": 0.0, **QUANTILES, "odd": 0.33333, "greatest": 1.0}
+    expected = []
+    for site, values in groups.items():
+        known = [value for value in values if value is not None]
+        expected.append((site, *(np.quantile(known, share) if known else None for share in shares.values())))
+    assert_rows(tuples(percentiles(frame(spark, rows, "site_no string, value double"), ["site_no"], shares)), expected)
+
+
 def test_clipping_repeats_until_nothing_is_discarded(spark, rng, either_size):
     groups = {
         "cascade": [rng.gauss(10, 1) for _ in range(200)] + [-999999.0, 3e3, 40.0],

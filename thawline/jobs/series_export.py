@@ -7,7 +7,7 @@ from thawline.functions.numbers import quotient
 from thawline.functions.times import iso_text, minutes_between, second_text
 from thawline.operators.ordering import with_neighbours
 from thawline.operators.readings import current_texts
-from thawline.operators.skew import Lookup, split_by_size
+from thawline.operators.skew import Lookup, crowded_groups
 from thawline.series import INSTANT, SERIES
 from thawline.sinks.documents import csv_text, write_csv
 from thawline.sinks.scratch import materialize
@@ -41,11 +41,12 @@ def write_series_files(
         name = f"{{series_type}}/{SERIES_STEM}{ending}"
         write_csv(heads.join(rows, spread_by=ts), folder, name, columns, order=["ts"], comments=_PROVENANCE)
 
-    short, long = split_by_size(readings.select(*INSTANT, "raw_value"), SERIES, rows_per_file, census=arrivals)
+    rows, long = readings.select(*INSTANT, "raw_value"), crowded_groups(arrivals, SERIES, rows_per_file)
     # This window is one file, so it runs on the shuffle and the sort that writing the file needs anyway.
-    write(short, ".csv", F.lag(ts).over(Window.partitionBy("series_type", "site_no").orderBy(ts)))
-    if long is not None:
-        numbered = with_neighbours(long, SERIES, before={"previous_ts": "ts"})
+    in_file = Window.partitionBy("series_type", "site_no").orderBy(ts)
+    write(long.join(rows, ts, "left_anti") if long else rows, ".csv", F.lag(ts).over(in_file))
+    if long:
+        numbered = with_neighbours(long.join(rows, ts, "left_semi"), SERIES, before={"previous_ts": "ts"})
         parts = numbered.withColumn("part_no", quotient(F.col("row_no") - 1, rows_per_file))
         write(parts, "{part_no}.csv", F.col("previous_ts"))
 

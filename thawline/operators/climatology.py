@@ -39,15 +39,16 @@ def statistics(
     statistics. They are rounded half to even, by default to whole numbers; gage heights deserve more ``decimals``.
     """
     numbers = F.array(*(_PERIOD_NUMBER[level](F.col("ts")) for level in levels))
-    rows = readings.select(*SERIES, "value", F.posexplode(numbers).alias("level_no", "period_no"))
+    periods = F.posexplode(numbers).alias("level_no", "period_no")
+    rows = readings.select(*SERIES, "value", periods)
     plain = [
         F.count("value").alias("n_values"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
         F.avg("value").alias("mean"),
     ]
-    census = readings if census is None else census
-    exact = percentiles(rows, [*SERIES, "level_no", "period_no"], QUANTILES, plain, census.select(*SERIES))
+    census = rows if census is None else census.select(*SERIES, periods)
+    exact = percentiles(rows, [*SERIES, "level_no", "period_no"], QUANTILES, plain, census)
     level_no, period_no = F.col("level_no"), F.col("period_no")
     texts = [F.when(level_no == index, _PERIOD_TEXT[level](period_no)) for index, level in enumerate(levels)]
     return exact.select(

@@ -76,5 +76,7 @@ def _clip_across_tasks(values: DataFrame) -> DataFrame:
 
 def clipped_ranges(readings: DataFrame, census: DataFrame | None = None) -> DataFrame:
     """What remains of each series' calendar month after repeatedly discarding values four deviations off the mean."""
-    values = numeric(readings).select(*SERIES, F.month("ts").alias("month_no"), "value")
+    group = [*SERIES, F.month("ts").alias("month_no")]
+    values = numeric(readings).select(*group, "value")
+    census = values if census is None else census.select(*group)
     return by_group_size(values, _GROUP, _clip_in_tasks, _clip_across_tasks, census)

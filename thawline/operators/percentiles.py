@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,26 +33,30 @@ def ranked_percentiles(
 ) -> DataFrame:
     """Percentiles of ``value`` by a distributed sort, so that no task sees a whole group.
 
-    The distinct values are cut into ranges. The counts of the ranges give each value's rank in its group, and the two
-    values around each wanted rank are picked out. Sampling decides the ranges, so they are written before use.
+    The distinct values are cut into ranges. Their counts tell which ranges hold a wanted rank, and only those are
+    sorted to pick out the two values around it. Sampling decides the ranges, so they are written before use.
     """
     value, n = F.col("value"), F.col("n")
     histogram = rows.where(value.isNotNull()).groupBy(*keys, "value").agg(F.count("*").alias("n"))
     ranges = histogram.repartitionByRange(*keys, "value").withColumn("range_no", F.spark_partition_id())
     ranges = materialize(ranges, "value-ranges")
 
+    def covers(rank: Column) -> Column:
+        return (F.col("first_rank") <= rank) & (rank < F.col("first_rank") + n)
+
+    positions = [F.col("last_rank") * share for share in shares.values()]
+    is_wanted = reduce(or_, (covers(side(position)) for position in positions for side in (F.floor, F.ceil)))
     group = Window.partitionBy(*keys)
-    offsets = ranges.groupBy(*keys, "range_no").agg(F.sum(n).alias("n")).select(
-        *keys,
-        "range_no",
-        (F.sum(n).over(group.orderBy("range_no")) - n).alias("offset"),
-        (F.sum(n).over(group) - 1).alias("last_rank"),
+    sized = ranges.groupBy(*keys, "range_no").agg(F.sum(n).alias("n"))
+    placed = sized.withColumns(
+        {"first_rank": F.sum(n).over(group.orderBy("range_no")) - n, "last_rank": F.sum(n).over(group) - 1}
     )
-    so_far = F.sum(n).over(Window.partitionBy(*keys, "range_no").orderBy("value"))
-    ranked = ranges.join(offsets, [*keys, "range_no"]).withColumn("rank", F.col("offset") + so_far - n)
+    in_range = F.sum(n).over(Window.partitionBy(*keys, "range_no").orderBy("value")) - n
+    ranked = ranges.join(placed.where(is_wanted).drop("n"), [*keys, "range_no"])
+    ranked = ranked.withColumn("first_rank", F.col("first_rank") + in_range).where(is_wanted)
 
     def value_at(rank: Column) -> Column:
-        return F.max(F.when((F.col("rank") <= rank) & (rank < F.col("rank") + n), value))
+        return F.max(F.when(covers(rank), value))
 
     def percentile(share: float) -> Column:
         position = F.col("last_rank") * share

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thawline.series import SERIES
 from thawline.sinks.scratch import materialize
 
 MAX_GROUP_ROWS = "spark.thawline.maxGroupRows"
@@ -46,21 +47,16 @@ class Lookup:
         return salted.join(copies.hint("merge"), [*self._keys, "salt"], how).drop("salt")
 
 
-def split_by_size(
-    rows: DataFrame, keys: Sequence[str], limit: int, census: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the groups known to have at most ``limit`` rows, and the rows of the others, if there are any.
+def crowded_groups(census: DataFrame, keys: Sequence[str], limit: int) -> Lookup | None:
+    """The groups with more than ``limit`` rows, or ``None`` if there are none.
 
-    If ``rows`` are costly to compute, pass as ``census`` a cheaper table with at least as many rows under the keys that
-    it shares, such as the landed rows behind current readings.
+    Whole series are counted first. That shuffles next to nothing, and usually settles the matter.
     """
-    census = rows if census is None else census
-    shared = [key for key in keys if key in census.columns]
-    large = census.groupBy(*shared).count().where(F.col("count") > limit).drop("count")
-    if large.isEmpty():
-        return rows, None
-    large = materialize(large, "crowded-groups")
-    return rows.join(large, shared, "left_anti"), rows.join(large, shared, "left_semi")
+    for counted in dict.fromkeys([tuple(key for key in keys if key in SERIES), tuple(keys)]):
+        large = census.groupBy(*counted).count().where(F.col("count") > limit).drop("count")
+        if large.isEmpty():
+            return None
+    return Lookup(materialize(large, "crowded-groups"), keys)
 
 
 def by_group_size(
@@ -70,6 +66,16 @@ def by_group_size(
     crowded: Callable[[DataFrame], DataFrame],
     census: DataFrame | None = None,
 ) -> DataFrame:
-    """Apply ``ordinary`` to groups within ``spark.thawline.maxGroupRows`` and ``crowded`` to the rest; unite both."""
-    small, large = split_by_size(rows, keys, row_limit(rows.sparkSession, MAX_GROUP_ROWS), census)
-    return ordinary(small) if large is None else ordinary(small).unionByName(crowded(large))
+    """Apply ``ordinary`` to groups within ``spark.thawline.maxGroupRows`` and ``crowded`` to the rest; unite both.
+
+    If ``rows`` are costly to compute, pass as ``census`` a cheaper table with at least as many rows under the keys that
+    it shares, such as the landed rows behind current readings.
+    """
+    census = rows if census is None else census
+    shared = [key for key in keys if key in census.columns]
+    large = crowded_groups(census, shared, row_limit(rows.sparkSession, MAX_GROUP_ROWS))
+    if large is None:
+        return ordinary(rows)
+    stored, whole_row = materialize(rows, "grouped-rows"), F.struct(*rows.columns)
+    few, many = (large.join(stored, whole_row, how) for how in ("left_anti", "left_semi"))
+    return ordinary(few).unionByName(crowded(many))

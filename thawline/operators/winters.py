@@ -53,9 +53,11 @@ def hourly_table(readings: DataFrame) -> DataFrame:
 def envelope_departures(readings: DataFrame, census: DataFrame | None = None) -> DataFrame:
     """How many of a winter's discharge values lie outside their day's P5 to P95, and the longest run of high days."""
     ts, value, day = F.col("ts"), F.col("value"), F.col("day")
+    same_day = [*SERIES, month_day(ts).alias("day_of_year")]
     winter_values = numeric(of_types(readings, *DISCHARGE_TYPES)).where(in_season(ts))
-    values = winter_values.select(*SERIES, month_day(ts).alias("day_of_year"), ts.cast("date").alias("day"), value)
-    values = values.where(day.isNotNull())
+    # The join below checks the day for null on one side only. Stating it for both lets them share their shuffle.
+    values = winter_values.select(*same_day, ts.cast("date").alias("day"), value).where(day.isNotNull())
+    census = values if census is None else census.select(*same_day)
 
     # The envelope is handed out per date, so the join spreads a dense series over all its days.
     dates = F.collect_set(day).alias("dates")
