@@ -61,7 +61,7 @@ def _entries(rng: random.Random) -> dict[tuple[str, str], list[tuple]]:
     for site in SITES:
         for start in map(at, sorted(rng.sample(STARTS, 4))):
             logged = _logger_times(rng, start)
-            for series_type in [*SERIES_TYPES, *(["Inst_QW"] if site == "002" else [])]:
+            for series_type in [*SERIES_TYPES, *(["Inst_QW", ""] if site == "002" else [])]:
                 times = _daily_times(rng, start) if series_type == "daily_qw" else logged
                 kept = [time for time in times if rng.random() < 0.97] if rng.random() < 0.85 else []
                 entries.setdefault((site, series_type), []).extend(zip(kept, _texts(rng, len(kept))))

@@ -31,6 +31,10 @@ def json_records(folder: Path) -> list[dict]:
     return [json.loads(line) for path in sorted(folder.glob("*.json")) for line in path.read_text().splitlines()]
 
 
+def rejected(output: Path) -> dict[str, str]:
+    return {record["site_no"]: record["fault"] for record in json_records(output / "rejected")}
+
+
 def lines(path: Path) -> list[str]:
     return path.read_text().splitlines()
 
@@ -184,10 +188,8 @@ def test_bad_series_files_are_reported_and_the_others_go_on(spark, tmp_path):
         "winters", tmp_path / "winters", "--series", series, "--season-start", "12-01", "--season-end", "12-04"
     )
     faults = {"03": "bad_time", "04": "missing_column"}
-    assert {record["site_no"]: record["fault"] for record in json_records(statistics / "rejected")} == faults
-    assert {
-        record["site_no"]: record["fault"] for record in json_records(winters / "rejected")
-    } == faults | {"02": "repeated_time"}
+    assert rejected(statistics) == faults
+    assert rejected(winters) == faults | {"02": "repeated_time"}
     assert lines(statistics / "year_month/02_daily_qw.csv")[1].startswith("2019-12,5.0,6.0,5.5,")
     assert lines(winters / "summaries/01_daily_qw.txt") == ["2019-2020: Completeness = 25.00%"]
 
@@ -209,9 +211,14 @@ def test_each_event_and_series_gets_its_own_file(spark, tmp_path):
     ]
     assert lines(output / "events/01/01_inst_hw.2019-02-10.csv")[1:] == ["2019-02-10 06:00:00,4.0,1.0,0.0"]
     assert [record["fault"] for record in json_records(output / "rejected")] == ["not_two_columns"]
-    assert sorted(
-        record["status"] for record in json_records(output / "skipped")
-    ) == ["no_data_on_date"] * 2 + ["no_series"] * 2
+    skipped = sorted(record["status"] for record in json_records(output / "skipped"))
+    assert skipped == ["no_data_on_date"] * 2 + ["no_series"] * 2
+
+
+def test_a_bad_setting_is_refused_before_anything_runs(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        run("winters", tmp_path, "--series", tmp_path, "--season-start", "13-01")
+    assert "MM-dd" in capsys.readouterr().err
 
 
 def test_any_query_can_be_listed_and_run(spark, small_network, tmp_path, capsys):

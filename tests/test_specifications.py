@@ -2,10 +2,11 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import timedelta
 
 import pytest
 
-from tests.support import connect, differences, write_table
+from tests.support import at, connect, differences, landed_rows, tuples, write_table
 from thawline.plans.registry import QUERIES
 from thawline.plans.specifications import specifications
 from thawline.sources.tables import SCHEMAS, STANDARD_KINDS
@@ -67,5 +68,15 @@ def test_query_without_sql_returns_nothing_for_no_rows(spark, empty_network, nam
     assert QUERIES[name](spark, empty_network).collect() == []
 
 
+@pytest.mark.parametrize("name", ["plot_image_rendering", "breakup_analogs", "flow_regime_changes"])
+def test_numbers_that_overflow_at_one_gage_do_not_stop_the_others(spark, tmp_path, name):
+    flows = {"junk": ["1e-5", "-1e308", "-1e308"], "one": ["1", "2", "3"], "other": ["4", "2", "3"]}
+    noons = [at("2019-11-01 12:00") + timedelta(days=day) for day in range(210)]
+    entries = [(site, "daily_qw", *entry) for site, texts in flows.items() for entry in zip(noons, texts * 70)]
+    write_table(tmp_path, "gage_readings", landed_rows(entries))
+    write_table(tmp_path, "breakup_lines", [(site, 1, "2020-03-01") for site in flows])
+    assert {("one",), ("other",)} <= set(tuples(QUERIES[name](spark, str(tmp_path)), "site_no"))
+
+
 def test_all_sql_belongs_to_a_query():
     assert SQL.keys() <= QUERIES.keys()

@@ -106,8 +106,7 @@ def test_a_late_older_response_changes_nothing_and_a_bad_one_is_quarantined_once
     older = response(2, body("1"), fetched_at=at("2024-01-01"))
     for part, landed in enumerate([newer, older]):
         write_table(tmp_path, "service_responses", [landed, response(3, "<html>")], f"part-{part}")
-        assert tuples(
-            follow_responses(spark, str(tmp_path), str(tmp_path / "live")), "response_id", "value"
-        ) == [(1, 2)]
+        table = follow_responses(spark, str(tmp_path), str(tmp_path / "live"))
+        assert tuples(table, "response_id", "value") == [(1, 2)]
     quarantine = LiveObservations(spark, str(tmp_path / "live"), standard_kinds(spark)).read_quarantine()
     assert tuples(quarantine, "response_id", "status", "body") == [(3, "malformed", "<html>")]

@@ -13,6 +13,11 @@ from thawline.jobs import full_refresh, observations, series_export
 from thawline.jobs.breakups import validate_event_lists
 from thawline.jobs.fetch import Pace, fetch_responses
 from thawline.jobs.refresh import refresh_event_windows, refresh_monthly_statistics
+from thawline.operators.climatology import month_of_year_statistics
+from thawline.operators.plot_data import with_line_breaks
+from thawline.operators.quality import series_quality
+from thawline.operators.readings import current_readings
+from thawline.operators.winters import inventory
 from thawline.settings import Season, Settings
 from thawline.sinks.versions import current
 from thawline.sources.service import http_get, request_url
@@ -39,6 +44,14 @@ def test_one_winter_of_observations_can_be_read_alone(spark, data, tmp_path):
     assert pq.read_table(tmp_path / "out/v000001/quarantine")["reading_id"].to_pylist() == [4]
 
 
+def test_operators_run_on_the_built_observations(spark, data, tmp_path):
+    observations.build_observations(spark, data, str(tmp_path / "out"))
+    built = observations.read_observations(spark, str(tmp_path / "out"))
+    landed = read_table(spark, data, "gage_readings")
+    for operator in (series_quality, month_of_year_statistics, inventory, with_line_breaks):
+        assert tuples(operator(built)) == tuples(operator(current_readings(landed))) != []
+
+
 def test_a_wrong_schema_stops_the_build_before_any_write(spark, tmp_path):
     pq.write_table(pa.table({"reading_id": [1], "site_no": [7]}), tmp_path / "gage_readings.parquet")
     with pytest.raises(ValueError, match="site_no:string, series_type:string"):
@@ -126,9 +139,8 @@ def test_a_stopped_full_refresh_shows_nothing_and_resumes_where_it_stopped(spark
 
     with caplog.at_level(logging.INFO, "thawline"):
         report = full_refresh.full_refresh(spark, data, output, settings)
-    assert [
-        message.split()[1] for message in caplog.messages if "skipped:" in message
-    ] == ["ingest", "quality", "statistics"]
+    skipped = [message.split()[1] for message in caplog.messages if "skipped:" in message]
+    assert skipped == ["ingest", "quality", "statistics"]
     assert tuples(report) == [("A", "inst_qw", 3, 60, 3, 49, 2, 1, 3)]
     assert current(spark, output).endswith("v000001")
 

@@ -41,7 +41,11 @@ _OPTIONS = {
     "--since": {"required": True, "type": date.fromisoformat, "help": "take in the rows loaded from this day on"},
     "--every": {"help": "keep running at this interval, such as '5 minutes' (default: catch up and stop)"},
     "--service-url": {"required": True, "help": "address under which the service has dv/ and iv/"},
-    "--until": {"type": date.fromisoformat, "default": catalog.LAST_AVAILABLE, "help": "end of open date ranges"},
+    "--until": {
+        "type": date.fromisoformat,
+        "default": catalog.LAST_AVAILABLE,
+        "help": "end of open ranges (default: %(default)s)",
+    },
     "--only-new": {"action": "store_true", "help": "start each series where its stored readings end"},
     "--connections": {"type": int, "default": fetch.Pace.connections, "help": "requests sent at the same time"},
 }
@@ -98,13 +102,13 @@ def _statistics(spark: SparkSession, args: argparse.Namespace) -> None:
 def _winters(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cut series files into winters on a regular grid."""
     sidecars = args.sidecars or args.series
-    winters.split_winters(spark, args.series, sidecars, standard_kinds(spark), args.output, _settings(args).season)
+    winters.split_winters(spark, args.series, sidecars, standard_kinds(spark), args.output, args.settings.season)
 
 
 @_command("events", "--series", "--lists", "--output", "--settings", *_WINDOW)
 def _events(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cut the normalised window around each break-up from two-column series files."""
-    breakups.extract_events(spark, args.series, args.lists, args.output, _settings(args).event_window)
+    breakups.extract_events(spark, args.series, args.lists, args.output, args.settings.event_window)
 
 
 @_command("statistics-plot-data", "--statistics", "--output")
@@ -116,19 +120,19 @@ def _statistics_plot_data(spark: SparkSession, args: argparse.Namespace) -> None
 @_command("winter-plot-data", "--statistics", "--winters", "--output", "--settings", *_SEASON)
 def _winter_plot_data(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the envelope under each winter's plot."""
-    plots.prepare_winter_plots(spark, args.statistics, args.winters, args.output, _settings(args).season)
+    plots.prepare_winter_plots(spark, args.statistics, args.winters, args.output, args.settings.season)
 
 
 @_command("draw", "--statistics", "--winters", "--output", "--settings", *_SEASON)
 def _draw(spark: SparkSession, args: argparse.Namespace) -> None:
     """Draw the statistics plots and winter plots as TIFF files."""
-    plots.draw_plots(spark, args.statistics, args.winters, args.output, _settings(args).season)
+    plots.draw_plots(spark, args.statistics, args.winters, args.output, args.settings.season)
 
 
 @_command("full-refresh", "--data", "--output", "--settings", *_SEASON, *_WINDOW)
 def _full_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run everything from ingest to plot data, or resume such a run."""
-    full_refresh(spark, args.data, args.output, _settings(args))
+    full_refresh(spark, args.data, args.output, args.settings)
 
 
 @_command("build-observations", "--data", "--output")
@@ -162,7 +166,7 @@ def _refresh_events(spark: SparkSession, args: argparse.Namespace) -> None:
     """Update the event windows that newly loaded rows touch."""
     landed = inputs.landed(spark, args.data)
     _, arrived = inputs.split_by_arrival(landed, args.since)
-    refresh_event_windows(landed, arrived, inputs.events(spark, args.data), args.output, _settings(args).event_window)
+    refresh_event_windows(landed, arrived, inputs.events(spark, args.data), args.output, args.settings.event_window)
 
 
 @_command("follow-readings", "view", "--data", "--output", "--every")
@@ -197,7 +201,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(arguments)
+    parser = _parser()
+    args = parser.parse_args(arguments)
+    if "settings" in args:
+        try:
+            args.settings = _settings(args)
+        except (OSError, TypeError, ValueError) as error:
+            parser.error(str(error))
     if args.command == "list":
         for name, query in QUERIES.items():
             print(f"{name}: {inspect.getdoc(query)}")

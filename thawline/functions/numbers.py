@@ -10,14 +10,18 @@ _DECIMAL_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++
 _HALF_TOLERANCE = 1e-6
 
 
+def is_finite(value: Column) -> Column:
+    """Neither infinite nor NaN, which Spark sorts above infinity."""
+    return F.abs(value) < float("inf")
+
+
 def parse_number(text: Column) -> Column:
     """A finite decimal number, or null. A bare cast would also accept ``nan``, ``Infinity`` and ``12d``.
 
     Nearly all values are short plain numbers, which cannot overflow and take the first, cheaper branch.
     """
     number = text.try_cast("double")
-    finite = F.abs(number) < float("inf")
-    return F.when(text.rlike(_PLAIN_NUMBER), number).when(text.rlike(_DECIMAL_NUMBER) & finite, number)
+    return F.when(text.rlike(_PLAIN_NUMBER), number).when(text.rlike(_DECIMAL_NUMBER) & is_finite(number), number)
 
 
 def is_ice(text: Column) -> Column:

@@ -30,7 +30,7 @@ from thawline.series import DEFAULT_INTERVAL_MINUTES, SERIES
 from thawline.settings import Settings
 from thawline.sinks import versions
 from thawline.sinks.locations import Location
-from thawline.sinks.tables import read_winter_splits, store_by_winter
+from thawline.sinks.tables import read_by_winter, store_by_winter
 from thawline.sources.event_lists import event_dates
 from thawline.sources.responses import response_records
 from thawline.sources.tables import read_table, table_path
@@ -97,7 +97,7 @@ def _plots(run: Run, folder: str) -> None:
 def _report(run: Run, folder: str) -> None:
     """Count, per series, what the other stages wrote."""
     rows = F.count("*")
-    grid = read_winter_splits(run.spark, run.path("winters", SPLITS))
+    grid = read_by_winter(run.spark, run.path("winters", SPLITS))
     counted = [
         (run.read("ingest", "readings"), {"n_readings": rows}),
         (run.read("quality", "series"), {"interval_minutes": F.max("interval_minutes")}),

@@ -11,12 +11,17 @@ from thawline.operators.readings import current_texts, observations, revision_hi
 from thawline.series import INSTANT, SERIES
 from thawline.sinks.reports import quarantine
 from thawline.sinks.scratch import materialize, store
-from thawline.sinks.tables import store_by_winter
+from thawline.sinks.tables import read_by_winter, store_by_winter
 from thawline.sinks.upsert import UpsertTable
-from thawline.sinks.versions import publishing
+from thawline.sinks.versions import current, publishing
 from thawline.sources.responses import response_records
 from thawline.sources.tables import read_checked_table, read_table
 
+_OBSERVATIONS = (
+    "site_no string, series_type string, ts timestamp_ntz, reading_id bigint, raw_value string, value double, "
+    "is_ice boolean, winter_year int, n_versions bigint"
+)
+
 
 def build_observations(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Write the typed current readings by series type and winter, quarantine rows without a time, and read back."""
@@ -26,6 +31,11 @@ def build_observations(spark: SparkSession, data_dir: str, output: str) -> DataF
         return store_by_winter(observations(landed), f"{version}/observations")
 
 
+def read_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """The table that ``build_observations`` published. Operators take it in place of ``current_readings``."""
+    return read_by_winter(spark, f"{current(spark, folder)}/observations", _OBSERVATIONS)
+
+
 def merge_records(table: UpsertTable, records: DataFrame) -> None:
     """Let downloaded records replace the stored rows of their instants.
 

@@ -12,6 +12,7 @@ from thawline.operators.catalog import every_series
 from thawline.operators.climatology import DAY_OF_YEAR
 from thawline.operators.figures import statistics_figures, winter_figures
 from thawline.operators.plot_data import PLOT_LEVELS, plot_elements, winter_envelopes
+from thawline.operators.skew import tasks_for
 from thawline.series import DISCHARGE_TYPES, SERIES
 from thawline.settings import WINTER, Season
 from thawline.sinks import images
@@ -19,7 +20,7 @@ from thawline.sinks.documents import TaskFolder, file_name, write_csv
 from thawline.sinks.locations import Location
 from thawline.sinks.reports import write_report
 from thawline.sinks.scratch import materialize, store
-from thawline.sinks.tables import read_winter_splits
+from thawline.sinks.tables import read_by_winter
 from thawline.sinks.versions import current, publishing
 from thawline.sources.folders import SERIES_STEM
 
@@ -47,7 +48,7 @@ def prepare_statistics_plots(spark: SparkSession, statistics_folder: str, output
 
 def _stored_envelopes(spark: SparkSession, statistics: DataFrame, winter_folder: str, season: Season) -> DataFrame:
     """The envelope of every winter found in the stored splits."""
-    splits = read_winter_splits(spark, f"{current(spark, winter_folder)}/{SPLITS}")
+    splits = read_by_winter(spark, f"{current(spark, winter_folder)}/{SPLITS}")
     return winter_envelopes(splits, statistics, season)
 
 
@@ -76,7 +77,7 @@ def _paint_files(figures: DataFrame, folder: str) -> DataFrame:
                 task_folder.write(name, [image])
                 yield pa.RecordBatch.from_pylist([{**key, "file_name": name, "n_bytes": len(image)}])
 
-    tasks = max(figures.sparkSession.sparkContext.defaultParallelism, figures.count() // _FIGURES_PER_TASK)
+    tasks = tasks_for(figures.sparkSession, figures.count(), _FIGURES_PER_TASK)
     dealt = figures.repartition(tasks, "site_no", "plot")
     return dealt.mapInArrow(paint_partition, "site_no string, plot string, file_name string, n_bytes bigint")
 

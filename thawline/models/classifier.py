@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thawline.functions.numbers import is_finite
 from thawline.sinks.scratch import materialize
 from thawline.sinks.versions import current, publishing
 
@@ -27,7 +28,7 @@ def squashed(value: Column) -> Column:
 def _with_vector(examples: DataFrame, features: Sequence[str]) -> DataFrame:
     """Assemble the features; an unknown one counts as 0."""
     numbers = [F.col(name).cast("double") for name in features]
-    known = [F.when(F.abs(number) < float("inf"), number).otherwise(0.0) for number in numbers]
+    known = [F.when(is_finite(number), number).otherwise(0.0) for number in numbers]
     return examples.withColumn("features", array_to_vector(F.array(*known)))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thawline.functions.calendars import winter_year
-from thawline.functions.numbers import earliest_greatest, quotient
+from thawline.functions.numbers import earliest_greatest, is_finite, quotient
 from thawline.functions.times import (
     MICROS_PER_DAY,
     MICROS_PER_SECOND,
@@ -136,4 +136,6 @@ def event_shapes(readings: DataFrame, events: DataFrame) -> DataFrame:
     shapes = days.groupBy(*SERIES_EVENT).agg(
         F.count("*").alias("n_days"), F.array(*(F.try_divide(flow, F.max("value")) for flow in flows)).alias("shape")
     )
-    return shapes.where(F.col("n_days") == len(SHAPE_DAYS)).select(*EVENT, "shape")
+    # Distances to a shape with a junk flow near the limits of a double would overflow, and fail the search for all.
+    is_comparable = is_finite(F.pow(F.array_min("shape"), 3))
+    return shapes.where((F.col("n_days") == len(SHAPE_DAYS)) & is_comparable).select(*EVENT, "shape")

@@ -4,14 +4,14 @@ A figure has ``n_slots`` evenly spaced places along its x axis. Each of its ``po
 of the plotted statistics, and each of its ``layers`` names the two heights between which an element lies.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thawline.functions.calendars import first_day, last_day, month_name
 from thawline.functions.nested import once
-from thawline.functions.numbers import positive_log10, quotient
+from thawline.functions.numbers import is_finite, quotient
 from thawline.operators.climatology import DAY_OF_YEAR, STATISTICS
 from thawline.operators.plot_data import BANDS, LINES, PLOT_LEVELS
 from thawline.operators.readings import of_types
@@ -52,19 +52,19 @@ def _month_ticks(start: Column, end: Column, by_day: Column) -> Column:
     return F.transform(F.filter(F.sequence(start, end), lambda day: F.dayofmonth(day) == 1), tick)
 
 
-def _map_heights(change) -> Column:
+def _map_heights(change: Callable[[Column], Column]) -> Column:
     return F.transform("points", lambda point: point.withField("heights", F.transform(point["heights"], change)))
 
 
 def _scaled(figures: DataFrame, at_least: tuple[float | None, float | None] = (None, None)) -> DataFrame:
     """Scale heights to an axis with round ticks. A figure without anything to show on its axis is left out."""
     is_log, step, low, high = F.col("is_log"), F.col("step"), F.col("low"), F.col("high")
-    on_axis = _map_heights(lambda value: F.when(is_log, positive_log10(value)).otherwise(value))
+    on_axis = _map_heights(lambda value: F.when(~is_finite(value), None).when(is_log, F.log10(value)).otherwise(value))
     heights = F.flatten("points.heights")
     least, greatest = F.array_min(heights), F.array_max(heights)
     placed = figures.withColumn("points", once(on_axis)).where(least.isNotNull())
 
-    rough = F.greatest((greatest - least) / 8, F.lit(1.0))
+    rough = F.greatest(greatest / 8 - least / 8, F.lit(1.0))
     decade = F.pow(10, F.floor(F.log10(rough)))
     round_step = F.coalesce(*(F.when(rough <= factor * decade, factor * decade) for factor in (1, 2, 5)), 10 * decade)
     bottom = F.least(F.floor(least / step), F.lit(at_least[0])).cast("bigint")

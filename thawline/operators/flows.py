@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thawline.functions.calendars import in_season, month_day, winter_year, year_month, year_month_text
-from thawline.functions.numbers import earliest_greatest, round_micro
+from thawline.functions.numbers import earliest_greatest, is_finite, round_micro
 from thawline.operators.percentiles import QUANTILES, bounded_percentiles
 from thawline.operators.plot_data import BANDS
 from thawline.operators.readings import if_type, numeric, of_types
@@ -125,7 +125,7 @@ def flood_frequency(flows: DataFrame) -> DataFrame:
 def basin_yields(flows: DataFrame, sites: DataFrame) -> DataFrame:
     """Discharge per square mile of drainage area, per basin and month. Every gage-day weighs the same."""
     area = F.col("drainage_sq_mi")
-    drained = sites.where(F.col("basin_cd").isNotNull() & (area > 0) & (area < float("inf")))
+    drained = sites.where(F.col("basin_cd").isNotNull() & (area > 0) & is_finite(area))
     site_months = flows.groupBy("site_no", year_month(F.col("flow_date")).alias("month")).agg(
         F.count("*").alias("n_days"), F.sum("flow").alias("total_flow"), F.max("flow").alias("max_flow")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thawline.functions.calendars import first_day, in_season, last_day, winter_label, winter_year
+from thawline.functions.nested import once
 from thawline.functions.numbers import measured, quotient
 from thawline.functions.times import (
     MICROS_PER_DAY,
@@ -25,17 +26,18 @@ from thawline.functions.times import (
 )
 from thawline.operators.ordering import slice_window, with_margins
 from thawline.operators.readings import instantaneous, of_types
-from thawline.operators.skew import Lookup
+from thawline.operators.skew import Lookup, tasks_for
 from thawline.series import DAILY_QW, DEFAULT_INTERVAL_MINUTES, LONGEST_REGULAR_STEP, SERIES, SERIES_WINTER
 from thawline.settings import WINTER, Season
 from thawline.sinks.scratch import materialize
 
 LONGEST_DAILY_HOLE = timedelta(hours=72)
-_BLOCK_INSTANTS = 1024
+_BLOCK_INSTANTS = 256
+_INSTANTS_PER_TASK = 2_000_000
 _LONGEST_STEP_MICROS = 367 * MICROS_PER_DAY
 
 
-def winters_of(readings: DataFrame, season: Season = WINTER) -> DataFrame:
+def _winters_of(readings: DataFrame, season: Season = WINTER) -> DataFrame:
     """The series and winters that have a reading."""
     ts = F.col("ts")
     year = winter_year(ts, season).alias("winter_year")
@@ -77,6 +79,10 @@ class WinterGrids:
         }
         return self._intervals.join(rows, spread_by, "left").withColumns(grid).drop("interval_minutes")
 
+    def _grids_of(self, readings: DataFrame) -> DataFrame:
+        """One row per series and winter with a reading, with its grid."""
+        return materialize(self._with_grid(_winters_of(readings, self.season), spread_by="winter_year"), "grids")
+
     def place(self, readings: DataFrame) -> DataFrame:
         """The season's readings with their winter, its grid, and their ``position`` on it; null if off the grid."""
         ts, step = F.col("ts"), F.col("step")
@@ -84,7 +90,7 @@ class WinterGrids:
         elapsed = micros_between(F.col("grid_start"), ts)
         position = quotient(elapsed, step)
         on_grid = (elapsed >= 0) & (elapsed % step == 0) & (position < F.col("n_expected"))
-        return self._with_grid(winter, spread_by="ts").withColumn("position", F.when(on_grid, position))
+        return self._with_grid(winter, spread_by="ts").withColumn("position", once(F.when(on_grid, position)))
 
     def regularise(self, readings: DataFrame) -> DataFrame:
         """One row per grid instant of each winter with a reading: its ``position``, ``value`` and ``observed``.
@@ -94,14 +100,17 @@ class WinterGrids:
         """
         position, grid = F.col("position"), ["grid_start", "step", "n_expected"]
         block_starts = F.sequence(F.lit(0).cast("bigint"), F.col("n_expected") - 1, F.lit(_BLOCK_INSTANTS))
-        winters = self._with_grid(winters_of(readings, self.season), spread_by="winter_year")
+        winters = self._grids_of(readings)
         markers = winters.withColumn("position", F.explode(block_starts)).withColumn("observed", F.lit(False))
         placed = self.place(readings).where(position.isNotNull())
         anchors = placed.select(*SERIES_WINTER, *grid, position, "value", F.lit(True).alias("observed"))
 
+        # Spark would size the tasks by the few rows that are shuffled, not by the many that they unfold into.
+        instants = winters.agg(F.sum("n_expected")).first()[0] or 0
+        tasks = tasks_for(readings.sparkSession, instants, _INSTANTS_PER_TASK)
         block = ["series_type", "winter_year", "site_no", "block"]
         blocks = anchors.unionByName(markers, allowMissingColumns=True)
-        blocks = blocks.withColumn("block", quotient(position, _BLOCK_INSTANTS)).repartitionByRange(*block)
+        blocks = blocks.withColumn("block", quotient(position, _BLOCK_INSTANTS)).repartitionByRange(tasks, *block)
         block_end = F.least((F.col("block") + 1) * _BLOCK_INSTANTS, F.col("n_expected"))
         following = F.lead(position).over(Window.partitionBy(*block).orderBy(position, "observed"))
         spans = blocks.withColumn("stop", F.coalesce(following, block_end)).where(F.col("stop") > position)
@@ -120,9 +129,8 @@ class WinterGrids:
         on_grid = F.col("position").isNotNull()
         winters = self.place(readings).groupBy(*SERIES_WINTER, "n_expected")
         counts = winters.agg(
-            F.count_if(
-                on_grid & F.col("value").isNotNull()
-            ).alias("n_present"), F.count_if(~on_grid).alias("n_off_grid")
+            F.count_if(on_grid & F.col("value").isNotNull()).alias("n_present"),
+            F.count_if(~on_grid).alias("n_off_grid"),
         )
         return counts.select("*", completeness_percent(), _summary_line().alias("summary_line"))
 
@@ -134,8 +142,8 @@ class WinterGrids:
         )
         before, after, start, step = F.col("before_ts"), F.col("after_ts"), F.col("grid_start"), F.col("step")
         years = F.sequence(winter_year(before, self.season), winter_year(after, self.season))
-        winters = materialize(self._with_grid(winters_of(readings, self.season), spread_by="winter_year"), "grids")
-        gridded = Lookup(winters, SERIES_WINTER).join(pairs.withColumn("winter_year", F.explode(years)), after)
+        winters = Lookup(self._grids_of(readings), SERIES_WINTER)
+        gridded = winters.join(pairs.withColumn("winter_year", F.explode(years)), spread_by=after)
 
         first, last = F.col("first"), F.col("last")
         between = gridded.where(after > start).withColumns(

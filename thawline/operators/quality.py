@@ -89,7 +89,7 @@ def interval_changes(rows: DataFrame) -> DataFrame:
 
     The first step sets the interval, however long it is. Later outages are passed over and change nothing.
 
-    Each slice settles its own steps, except for its first reading and its first regular step. Those two, and the
+    Each slice settles its own steps, except for its first two readings and its first regular step. Those, and the
     slice's last reading, which knows the interval then in force, are settled in one window per series.
     """
     ts, start, step, in_force = F.col("ts"), F.col("start_ts"), F.col("step"), F.col("in_force")
@@ -118,7 +118,7 @@ def interval_changes(rows: DataFrame) -> DataFrame:
 
 
 def defect_counts(landed: DataFrame) -> DataFrame:
-    """Account for every landed row of a series: the first seven counts after ``n_rows`` add up to it."""
+    """Account for every landed row of a series: the seven counts after ``n_rows`` add up to it."""
     text, number = F.col("raw_value"), F.col("number")
     kinds = ["n_ice", "n_sentinel", "n_numeric", "n_unreadable"]
     kind = F.when(is_ice(text), 0).when(number == NO_VALUE, 1).when(number.isNotNull(), 2).otherwise(3)

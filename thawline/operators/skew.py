@@ -21,6 +21,11 @@ def row_limit(spark: SparkSession, setting: str) -> int:
     return int(spark.conf.get(setting, str(_DEFAULTS[setting])))
 
 
+def tasks_for(spark: SparkSession, work: int, work_per_task: int) -> int:
+    """How many tasks to cut an amount of work into: enough to keep them short, and at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, work // work_per_task)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out rows that each stand for much work, unless there are enough partitions to even out by themselves."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

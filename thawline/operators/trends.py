@@ -5,6 +5,7 @@ from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from itertools import accumulate
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,7 +78,7 @@ def _segments(means: Sequence[float]) -> Iterator[tuple[int, int]]:
 
     Costs are exact fractions of the means at twelve digits, so noise from summing flows neither makes nor moves a cut.
     """
-    exact = [Fraction(f"{mean:.11e}") for mean in means]
+    exact = [Fraction(f"{mean:.11e}") for mean in np.nan_to_num(means)]
     sums = list(accumulate(exact, initial=0))
     squares = list(accumulate((mean * mean for mean in exact), initial=0))
 

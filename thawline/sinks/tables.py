@@ -1,6 +1,7 @@
 """Parquet tables of readings, laid out so that one series type and winter can be read alone."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 WINTER_SPLIT_SCHEMA = "site_no string, series_type string, winter_year int, ts timestamp_ntz, value double"
 WINTER_LAYOUT = ["series_type", "winter_year"]
@@ -12,8 +13,10 @@ def store_by_winter(rows: DataFrame, path: str) -> DataFrame:
     The rows should come clustered by those two columns, or every task writes a small file into every folder.
     """
     rows.write.partitionBy(*WINTER_LAYOUT).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return read_by_winter(rows.sparkSession, path, rows.schema.toDDL())
 
 
-def read_winter_splits(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(WINTER_SPLIT_SCHEMA).parquet(path)
+def read_by_winter(spark: SparkSession, path: str, schema: str = WINTER_SPLIT_SCHEMA) -> DataFrame:
+    """Read such a table. Spark files an empty series type under null, which a series type never is."""
+    rows = spark.read.schema(schema).parquet(path).fillna({"series_type": ""})
+    return rows.select(*StructType.fromDDL(schema).names)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thawline.functions.nested import parse_json
+from thawline.functions.nested import once, parse_json
+from thawline.functions.numbers import is_finite
 from thawline.operators.readings import instantaneous
 from thawline.series import SERIES
 
@@ -11,6 +12,6 @@ from thawline.series import SERIES
 def declared_intervals(sidecars: DataFrame) -> DataFrame:
     """``interval_minutes`` of the instantaneous series whose sidecar is valid JSON with a positive interval."""
     minutes = parse_json(F.col("body"), "struct<sampling_interval_minutes:double>")["sampling_interval_minutes"]
-    declared = instantaneous(sidecars).select(*SERIES, minutes.alias("interval_minutes"))
-    usable = declared.where((F.col("interval_minutes") > 0) & (F.col("interval_minutes") < float("inf")))
+    declared = instantaneous(sidecars).select(*SERIES, once(minutes).alias("interval_minutes"))
+    usable = declared.where((F.col("interval_minutes") > 0) & is_finite(F.col("interval_minutes")))
     return usable.groupBy(*SERIES).agg(F.min("interval_minutes").alias("interval_minutes"))
