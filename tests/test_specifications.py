@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -78,5 +79,10 @@ def test_numbers_that_overflow_at_one_gage_do_not_stop_the_others(spark, tmp_pat
     assert {("one",), ("other",)} <= set(tuples(QUERIES[name](spark, str(tmp_path)), "site_no"))
 
 
+def test_every_query_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"**{name}**" not in catalogue] == []
+
+
 def test_all_sql_belongs_to_a_query():
     assert SQL.keys() <= QUERIES.keys()

@@ -19,6 +19,7 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": str(cores),
         # Readings compress to a few bytes each, so even a small file is worth splitting among the cores.
         "spark.sql.files.openCostInBytes": "256k",
