@@ -2,6 +2,11 @@
 
 import logging
 from datetime import timedelta
+from http.client import IncompleteRead
+from io import BytesIO
+from unittest.mock import Mock
+from urllib.error import HTTPError
+from urllib.response import addinfourl
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -180,7 +185,7 @@ def test_a_fetch_lands_every_answer_and_resumes_with_the_failed_requests(spark,
     assert read_table(spark, str(tmp_path), "service_responses").select("response_id").distinct().count() == 11
 
 
-def test_requests_are_spelled_as_the_service_expects(tmp_path):
+def test_requests_are_spelled_as_the_service_expects():
     request = {
         "site_no": "01&",
         "param_cd": "00065",
@@ -191,4 +196,17 @@ def test_requests_are_spelled_as_the_service_expects(tmp_path):
     assert request_url("https://water.invalid/api/", request) == (
         "https://water.invalid/api/iv/?format=json&sites=01%26&parameterCd=00065&startDT=2007-10-01&endDT=2008-01-01"
     )
-    assert http_get((tmp_path / "absent").as_uri()) == (None, None)
+
+
+@pytest.mark.parametrize(
+    "outcome, expected",
+    [
+        (addinfourl(BytesIO("{ü}".encode()), {}, "", 200), (200, "{ü}")),
+        (HTTPError("", 503, "", {}, BytesIO(b"busy")), (503, "busy")),
+        (TimeoutError(), (None, None)),
+        (IncompleteRead(b"{"), (None, None)),
+    ],
+)
+def test_error_pages_are_answers_and_silence_is_not(monkeypatch, outcome, expected):
+    monkeypatch.setattr("urllib.request.urlopen", Mock(side_effect=[outcome]))
+    assert http_get("https://water.invalid") == expected

@@ -14,7 +14,7 @@ from thawline.sinks.scratch import materialize
 from thawline.sinks.versions import publishing
 from thawline.sources.folders import SERIES_STEM, decoded, series_of
 from thawline.sources.series_files import TIME_HEADER
-from thawline.sources.tables import read_table
+from thawline.sources.tables import broadcast_kinds, read_table
 
 # One task writes a file and one reads it, so a series longer than this goes on in numbered parts.
 ROWS_PER_FILE = 10_000_000
@@ -32,7 +32,7 @@ def write_series_files(
     """
     ts = F.col("ts")
     downloaded = arrivals.groupBy(*SERIES).agg(iso_text(F.max("arrived_at")).alias("downloaded"))
-    named = downloaded.join(F.broadcast(kinds.select("series_type", "value_name")), "series_type")
+    named = downloaded.join(broadcast_kinds(kinds, "value_name"), "series_type")
     heads = Lookup(materialize(named, "file-heads"), SERIES)
 
     def write(rows: DataFrame, ending: str, previous_ts: Column) -> None:

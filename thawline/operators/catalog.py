@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from thawline.operators.readings import timed
 from thawline.operators.skew import Lookup
 from thawline.series import DAILY_QW, INST_QW, SERIES
+from thawline.sources.tables import broadcast_kinds
 
 # The dates for which the service has data, used where the catalog leaves a bound open.
 FIRST_DAILY_DISCHARGE = date(1932, 10, 1)
@@ -29,7 +30,7 @@ def full_requests(catalog: DataFrame, kinds: DataFrame, until: date = LAST_AVAIL
         .when(series_type == INST_QW, FIRST_INSTANT_DISCHARGE)
         .otherwise(FIRST_GAGE_HEIGHT)
     )
-    requests = catalog.join(F.broadcast(kinds), "series_type").select(
+    requests = catalog.join(broadcast_kinds(kinds, "param_cd", "service"), "series_type").select(
         *SERIES,
         "param_cd",
         "service",
@@ -56,7 +57,7 @@ def within_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def with_labels(rows: DataFrame, kinds: DataFrame) -> DataFrame:
     """Add ``value_name`` and ``unit_cd``; null for an unknown series type."""
-    labelled = rows.join(F.broadcast(kinds), "series_type", "left")
+    labelled = rows.join(broadcast_kinds(kinds, "value_name", "unit_cd"), "series_type", "left")
     return labelled.select(*rows.columns, "value_name", "unit_cd")
 
 

@@ -11,6 +11,7 @@ from thawline.functions.nested import once, parse_json
 from thawline.functions.numbers import is_ice, parse_number
 from thawline.functions.times import noon, parse_iso_time
 from thawline.series import DAILY_SERVICE, DISCHARGE_PARAMETER, ICE, NO_VALUE
+from thawline.sources.tables import broadcast_kinds
 
 HTTP_OK = 200
 OK = "ok"
@@ -61,7 +62,7 @@ def parse_responses(responses: DataFrame, kinds: DataFrame) -> DataFrame:
     first_blocks = F.transform(
         _time_series(_VALUES_AND_TIMES), lambda series: F.coalesce(F.get(series["values"], 0)["value"], F.array())
     )
-    known = F.broadcast(kinds.select("param_cd", "service", "series_type"))
+    known = broadcast_kinds(kinds, "param_cd", "service")
     parsed = responses.join(known, ["param_cd", "service"], "left").withColumn(
         "records", once(F.transform(F.flatten(first_blocks), _timed))
     )

@@ -15,6 +15,7 @@ from thawline.functions.numbers import parse_number
 from thawline.functions.times import parse_file_time
 from thawline.series import SERIES
 from thawline.settings import WINTER, Season
+from thawline.sources.tables import broadcast_kinds
 
 TIME_HEADER = "Date & Time"
 LINE_END = r"\r?\n"
@@ -72,7 +73,7 @@ def _with_detected_records(files: DataFrame) -> DataFrame:
 
 
 def _with_value_name(files: DataFrame, kinds: DataFrame) -> DataFrame:
-    return files.join(F.broadcast(kinds.select("series_type", "value_name")), "series_type", "left")
+    return files.join(broadcast_kinds(kinds, "value_name"), "series_type", "left")
 
 
 def _count(matches: Callable[[Column], Column]) -> Column:

@@ -1,6 +1,7 @@
 """The Parquet tables of a gage network, read with declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _PACKED_FILES = "file_path string, site_no string, series_type string, body string"
@@ -36,6 +37,11 @@ def standard_kinds(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(STANDARD_KINDS, SCHEMAS["series_kinds"])
 
 
+def broadcast_kinds(kinds: DataFrame, *columns: str) -> DataFrame:
+    """``series_type`` and other columns of ``series_kinds``, to be broadcast. Its three rows never grow."""
+    return F.broadcast(kinds.select("series_type", *columns))
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
