@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from thawline.sinks.scratch import materialize
 MAX_GROUP_ROWS = "spark.thawline.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.thawline.maxBroadcastRows"
 _DEFAULTS = {MAX_GROUP_ROWS: 2_000_000, MAX_BROADCAST_ROWS: 1_000_000}
-_SALTS = 256
+_SALTED_KEYS = 10_000
 _EVENING_WAVES = 8
 
 
@@ -32,24 +33,40 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < _EVENING_WAVES * cores else rows
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with too many rows for one task, and the number of ``salts`` that each needs.
+
+    Only the hottest are listed, so that the list can be broadcast. A key beyond them holds a negligible share.
+    """
+    limit = row_limit(rows.sparkSession, MAX_GROUP_ROWS)
+    sized = rows.groupBy(*keys).agg(F.ceil(F.count("*") / limit).alias("salts")).where(F.col("salts") > 1)
+    return materialize(sized.orderBy(F.desc("salts")).limit(_SALTED_KEYS), "hot-keys")
+
+
 class Lookup:
-    """A narrow table with one row per key, to be joined to a table in which a single key may be huge.
+    """A table with few rows per key, to be joined to a table in which a single key may be huge.
 
-    It is counted once. Up to ``spark.thawline.maxBroadcastRows`` rows it is broadcast; beyond, the join is salted.
+    It is counted once and read again by every join, so it should be stored or cheap. Up to
+    ``spark.thawline.maxBroadcastRows`` rows it is broadcast; pass a lower ``max_rows`` if its rows are wide. Beyond,
+    the join is shuffled, and only the hot keys are salted.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], max_rows: float = math.inf):
         self._table = table
         self._keys = list(keys)
-        self._fits = table.count() <= row_limit(table.sparkSession, MAX_BROADCAST_ROWS)
+        self.n_rows = table.count()
+        self._fits = self.n_rows <= min(max_rows, row_limit(table.sparkSession, MAX_BROADCAST_ROWS))
 
-    def join(self, rows: DataFrame, spread_by: Column | str, how: str = "inner") -> DataFrame:
-        """Join to ``rows``. ``spread_by`` is any column that varies within a key."""
+    def join(self, rows: DataFrame, spread_by: Column | str | None, how: str = "inner") -> DataFrame:
+        """Join to ``rows``. ``spread_by`` is any column that varies within a key, or ``None`` if no key can be hot."""
         if self._fits:
             return rows.join(F.broadcast(self._table), self._keys, how)
-        copies = self._table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
-        return salted.join(copies.hint("merge"), [*self._keys, "salt"], how).drop("salt")
+        if spread_by is None:
+            return rows.join(self._table.hint("merge"), self._keys, how)
+        hot, salts = F.broadcast(_hot_keys(rows, self._keys)), F.coalesce("salts", F.lit(1))
+        copies = self._table.join(hot, self._keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(1), salts)))
+        salted = rows.join(hot, self._keys, "left").withColumn("salt", F.pmod(F.hash(spread_by), salts) + 1)
+        return salted.drop("salts").join(copies.drop("salts").hint("merge"), [*self._keys, "salt"], how).drop("salt")
 
 
 def crowded_groups(census: DataFrame, keys: Sequence[str], limit: int) -> Lookup | None:
