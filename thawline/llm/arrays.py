@@ -10,7 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Two classes of word separators: ASCII white space, and everything in ASCII but digits and lower-case letters.
 SPACE = r"\x20\x09-\x0D"
+PUNCTUATION = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
 PIECE_BYTES = 1 << 20
 PIECE_ROWS = 1 << 16
 
@@ -67,10 +69,24 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def flagged_runs(flags: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts and ends of the runs of set flags, none across two items, and the first run of each item."""
+    is_set = np.concatenate([[False], flags, [False]])
+    is_edge = is_set[1:] != is_set[:-1]
+    is_edge[offsets] = True
+    starts, ends = np.flatnonzero(is_edge & is_set[1:]), np.flatnonzero(is_edge & is_set[:-1])
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
+def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of the values between each two offsets, as an Arrow array."""
+    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
 def slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """Stretches of bytes as an Arrow array."""
-    buffers = [None, pa.py_buffer(offsets_of(ends - starts)), pa.py_buffer(data[ranges(starts, ends - starts)])]
-    return pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).cast(pa.binary())
+    return packed(data[ranges(starts, ends - starts)], offsets_of(ends - starts))
 
 
 def lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
@@ -132,11 +148,7 @@ class Words(NamedTuple):
 def split_words(texts: pa.Array, fold: bytes) -> Words:
     data, offsets = utf8(texts)
     data = np.frombuffer(data.tobytes().translate(fold), np.uint8)
-    in_word = np.concatenate([[False], data != ord(" "), [False]])
-    is_edge = in_word[1:] != in_word[:-1]
-    is_edge[offsets] = True
-    starts, ends = np.flatnonzero(is_edge & in_word[1:]), np.flatnonzero(is_edge & in_word[:-1])
-    return Words(data, starts, ends, np.searchsorted(starts, offsets))
+    return Words(data, *flagged_runs(data != ord(" "), offsets))
 
 
 def word_hashes(words: Words) -> np.ndarray:

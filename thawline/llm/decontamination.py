@@ -18,8 +18,7 @@ from thawline.llm import arrays
 from thawline.llm.frames import document_texts, stored
 from thawline.operators.skew import Lookup
 
-# Words are ASCII digits and letters, and everything beyond ASCII.
-_FOLD = arrays.folding(r"\x00-\x2F\x3A-\x60\x7B-\x7F", lower=True)
+_FOLD = arrays.folding(arrays.PUNCTUATION, lower=True)
 _BITS_PER_FINGERPRINT = 1024
 _MAX_SIEVE_BITS = 1 << 28
 _BROADCAST_FINGERPRINTS = 100_000

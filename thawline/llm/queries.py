@@ -9,10 +9,13 @@ from __future__ import annotations
 import os
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thawline.llm import decontamination, mixing, token_files, url_filter
+from thawline.llm import decontamination, jaccard, mixing, perplexity, repeats, token_files, toxicity, url_filter
+from thawline.llm.extraction import extract_main_text, train_extractor
+from thawline.llm.frames import document_texts
+from thawline.llm.layouts import practice_pages
 from thawline.sinks.scratch import scratch_folder
 from thawline.sources.tables import table_path
 
@@ -21,6 +24,7 @@ BUDGET_SHARE = 1.5
 MAX_EPOCHS = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
+TOXIC_SCORE = 0.7
 URL_RULES = [
     {"host": "net", "path": "/", "action": "block"},
     {"host": "example.net", "path": "/en/", "action": "allow"},
@@ -47,17 +51,51 @@ def standard_token_index(documents: DataFrame, tokenizer_dir: str | None = None)
     return token_files.read_token_files(spark, folder, with_ids=False)
 
 
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def standard_toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """Trained on the folder's labelled documents, but for a third that is held out to measure it."""
+    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return toxicity.train_toxicity_model(documents, labels.where(~_is_held_out()))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the standard mix takes of each document."""
     mix = standard_mix(read_corpus_table(spark, data_dir, "documents"))
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures, and whether it passes the base rules and the perplexity band of its language."""
+    return perplexity.judge_quality(read_corpus_table(spark, data_dir, "documents"))
+
+
 def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document lies in the Huffman-coded token files, with a checksum of its decoded ids."""
     return standard_token_index(read_corpus_table(spark, data_dir, "documents"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when 100-byte strings that also start earlier are removed, and a digest of the rest."""
+    return repeats.without_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and whether its label was held out from training."""
+    score = standard_toxicity_model(spark, data_dir).score(F.col("text"))
+    documents = document_texts(read_corpus_table(spark, data_dir, "documents"))
+    scored = documents.select("doc_id", _is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in 13-word passages of benchmark items, and of which items."""
     documents, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -75,3 +113,15 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the standard rules allow each page, directly or through its aliases."""
     rules = spark.createDataFrame(pa.Table.from_pylist(URL_RULES))
     return url_filter.judge_urls(read_corpus_table(spark, data_dir, "pages"), rules)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by an extractor that a sample of the pages has trained."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    texts = extract_main_text(pages, train_extractor(practice_pages(pages)))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, where a Jaccard similarity of 0.8 between five-word shingles links two."""
+    return jaccard.similar_groups(read_corpus_table(spark, data_dir, "documents"))

@@ -28,3 +28,26 @@ SELECT doc_id, len(words) AS n_words, coalesce(hits.n_hit, 0) AS n_hit, coalesce
     coalesce(20 * hits.n_hit >= len(words), false) AS contaminated
 FROM docs LEFT JOIN hits USING (doc_id)
 """
+
+NEAR_DUPLICATE_GROUPS_SQL = rf"""
+WITH RECURSIVE docs AS (
+    SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest(
+        list_transform(range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(words[i : i + 4], ' '))
+    ) AS shingle
+    FROM docs WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), common AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+), links AS (
+    SELECT one, other FROM common JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * n >= 80 * (a.n_shingles + b.n_shingles - n)
+), reach AS (
+    SELECT doc_id, doc_id AS reached FROM docs
+    UNION
+    SELECT doc_id, other FROM reach JOIN links ON reached = one
+)
+SELECT doc_id, n_shingles, min(reached) AS component_id FROM sizes JOIN reach USING (doc_id) GROUP BY ALL
+"""
