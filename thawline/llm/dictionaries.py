@@ -26,7 +26,7 @@ _FEWEST_SAMPLES = 8
 _BETWEEN_WORDS = b"\x01\x02"
 # Zstandard stores a block as it is unless it saves several bytes. After this run it always does.
 _PRIMER = b"\x03" * 32
-_LETTER_HASHES = arrays.mix(np.arange(256, dtype=np.uint64)).astype(np.uint16)
+_SCRAMBLE = np.uint16(0x9E37)
 
 
 def _split(texts: pa.Array) -> Iterable[arrays.Words]:
@@ -39,9 +39,11 @@ def _spelled(words: arrays.Words) -> np.ndarray:
 
     Matches then begin where words do, so that "rat" is not found in "grate", and the longest is met first.
     """
-    sums = np.cumsum(_LETTER_HASHES[words.data], dtype=np.uint16)
-    before = np.pad(sums, (1, 0))[np.pad(words.starts, (1, 0))]
-    sums -= np.repeat(before, np.diff(words.starts, prepend=0, append=len(sums)))
+    sums, firsts = words.data.astype(np.uint16), np.pad(words.starts, (1, 0))
+    # Summing the scrambled sums a second time makes the order of the letters count.
+    for _ in range(2):
+        sums = np.cumsum((sums ^ sums >> 5) * _SCRAMBLE, dtype=np.uint16)
+        sums -= np.repeat(np.pad(sums, (1, 0))[firsts], np.diff(firsts, append=len(sums)))
     return (sums * (words.data != ord(" ")))[::-1].copy()
 
 
@@ -63,7 +65,7 @@ def _trained_on(words: Iterable[Posting]) -> bytes:
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     """With these settings literals are stored raw, so that lengths differ by matches alone."""
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=7, hash_log=17, window_log=17
+        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=7, hash_log=16, window_log=17
     )
     content = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(dict_data=content, compression_params=settings)

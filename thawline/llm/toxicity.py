@@ -25,8 +25,9 @@ _NEWTON_STEPS = 30
 
 
 def _features(gains: np.ndarray, offsets: np.ndarray, threshold: int) -> np.ndarray:
-    hits = arrays.sums_between(gains >= threshold, offsets)
-    return np.stack([np.ones(len(hits)), np.sqrt(hits / np.maximum(np.diff(offsets), 1)), np.minimum(hits, 3)], axis=1)
+    """A constant and the share of toxic windows. A count would condemn long texts for their chance matches."""
+    share = arrays.sums_between(gains >= threshold, offsets) / np.maximum(np.diff(offsets), 1)
+    return np.stack([np.ones(len(share)), np.sqrt(share)], axis=1)
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:
