@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from tests.support import at, frame, from_sql, landed_rows, on, records, tuples
-from thawline.models.shapes import clusters
+from thawline.models.shapes import VISITED_CELLS, analogs, clusters
 from thawline.operators import rivers, sketches
 from thawline.operators.baseflow import separate_baseflow
 from thawline.operators.clipping import clipped_ranges
@@ -238,6 +238,22 @@ def test_analogs_are_the_five_nearest_shapes(spark, network, shapes):
         assert sorted(found[event]) == pytest.approx(sorted(math.dist(shape, other) for other in shapes.values())[1:6])
 
 
+def test_an_extreme_shape_gets_five_analogs_at_their_true_distance(spark):
+    levels = [-1e110, -1e200, *(number / 10 for number in range(6))]
+    rows = [(str(number), on("2020-03-01"), [level] + [1.0] * 10) for number, level in enumerate(levels)]
+    found = tuples(analogs(frame(spark, rows, SHAPES)), "site_no", "distance")
+    assert found[:10] == [("0", 1e110)] * 5 + [("1", 1e200)] * 5 and len(found) == 40
+
+
+def test_a_search_of_few_cells_finds_nine_in_ten_neighbours(spark, shapes):
+    random = np.random.default_rng(0)
+    vectors = random.choice(list(shapes.values()), 4000) + random.normal(0, 0.02, (4000, 11))
+    points = frame(spark, enumerate(vectors.tolist()), "id bigint, vector array<double>")
+    found = tuples(nearest_neighbours(points, 5, cell_points=32, most_visits=VISITED_CELLS), "id", "distance")
+    fifth = [np.partition(np.linalg.norm(vectors - vector, axis=1), 5)[5] for vector in vectors]
+    assert len(found) == 5 * 4000 and np.mean([distance <= fifth[point] + 1e-12 for point, distance in found]) >= 0.9
+
+
 def test_shape_clusters_are_stable_and_explain_the_spread(spark, network, shapes):
     rows = tuples(breakups.breakup_shape_clusters(spark, network))
     assert [row[:2] for row in rows] == sorted(shapes)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, differences, frame, from_sql, landed_rows, on, records, tuples
+from thawline.models import ice_flow
 from thawline.models.forecast import forecast_examples
 from thawline.models.ice_days import ice_day_examples
 from thawline.models.ice_flow import estimate_hidden_flows
@@ -180,3 +181,9 @@ def test_a_jam_is_told_from_a_rain_flood_a_spike_and_a_stuck_sensor(spark):
 def test_most_jams_fall_on_listed_breakups_although_the_lists_are_not_used(spark, network):
     listed = [day is not None for (day,) in tuples(models.ice_jam_detection(spark, network), "listed_date")]
     assert len(listed) >= 20 and np.mean(listed) >= 0.75
+
+
+@pytest.mark.parametrize("n_days", [0, 99, 101])
+def test_flow_weights_move_smoothly_from_the_interpolation_to_what_practice_shows(spark, n_days):
+    practice = frame(spark, [([1.0] + [0.0] * 6, 3.0)] * n_days, "features array<double>, anomaly double")
+    assert ice_flow._learn_weights(practice) == pytest.approx([(1 + 3 * n_days) / (1 + n_days)] + [0] * 6, abs=1e-6)

@@ -13,6 +13,7 @@ from thawline.plans.specifications import specifications
 from thawline.sources.tables import SCHEMAS, STANDARD_KINDS
 
 SQL = specifications()
+WITHOUT_EXCEPTIONS = ["plot_image_rendering", "breakup_analogs", "breakup_shape_clusters"]
 SIZE_SENSITIVE = [
     "catalog_range_extract",
     "climatology_month_of_year",
@@ -69,14 +70,15 @@ def test_query_without_sql_returns_nothing_for_no_rows(spark, empty_network, nam
     assert QUERIES[name](spark, empty_network).collect() == []
 
 
-@pytest.mark.parametrize("name", ["plot_image_rendering", "breakup_analogs", "flow_regime_changes"])
+@pytest.mark.parametrize("name", [*WITHOUT_EXCEPTIONS, "flow_regime_changes"])
 def test_numbers_that_overflow_at_one_gage_do_not_stop_the_others(spark, tmp_path, name):
     flows = {"junk": ["1e-5", "-1e308", "-1e308"], "one": ["1", "2", "3"], "other": ["4", "2", "3"]}
     noons = [at("2019-11-01 12:00") + timedelta(days=day) for day in range(210)]
     entries = [(site, "daily_qw", *entry) for site, texts in flows.items() for entry in zip(noons, texts * 70)]
     write_table(tmp_path, "gage_readings", landed_rows(entries))
     write_table(tmp_path, "breakup_lines", [(site, 1, "2020-03-01") for site in flows])
-    assert {("one",), ("other",)} <= set(tuples(QUERIES[name](spark, str(tmp_path)), "site_no"))
+    sites = set(tuples(QUERIES[name](spark, str(tmp_path)), "site_no"))
+    assert {("one",), ("other",)} <= sites and (("junk",) in sites or name not in WITHOUT_EXCEPTIONS)
 
 
 def test_every_query_is_documented():

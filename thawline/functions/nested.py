@@ -10,13 +10,15 @@ def parse_json(text: Column, schema: str) -> Column:
     """Exactly one complete JSON value of type ``schema``, or null.
 
     ``from_json`` stops reading after the first value and may keep the fields it read before an error. Placing the
-    text inside an outer document makes it prove that it reached the end.
+    text inside an outer document makes it prove that it reached the end. The end is marked by a hash of the text, which
+    the text cannot forge.
     """
-    wrapped = F.concat(F.lit('{"documents":['), text, F.lit('],"complete":true}'))
-    outer = F.from_json(wrapped, f"documents array<{schema}>, complete boolean", _STRICT)
+    mark = F.xxhash64(text)
+    wrapped = F.concat(F.lit('{"documents":['), text, F.lit('],"mark":'), mark.cast("string"), F.lit("}"))
+    outer = F.from_json(wrapped, f"documents array<{schema}>, mark bigint", _STRICT)
 
     def only_document(parsed: Column) -> Column:
-        return F.when(parsed["complete"] & (F.size(parsed["documents"]) == 1), F.get(parsed["documents"], 0))
+        return F.when((parsed["mark"] == mark) & (F.size(parsed["documents"]) == 1), F.get(parsed["documents"], 0))
 
     return F.get(F.transform(F.array(outer), only_document), 0)
 

@@ -75,11 +75,13 @@ def _paint_files(figures: DataFrame, folder: str) -> DataFrame:
                 key = {"site_no": figure["site_no"], "plot": figure["plot"]}
                 name, image = file_name("{site_no}/{site_no}_{plot}.tif", key), images.encode_tiff(images.paint(figure))
                 task_folder.write(name, [image])
-                yield pa.RecordBatch.from_pylist([{**key, "file_name": name, "n_bytes": len(image)}])
+                facts = {"is_empty": figure["is_empty"], "file_name": name, "n_bytes": len(image)}
+                yield pa.RecordBatch.from_pylist([key | facts])
 
     tasks = tasks_for(figures.sparkSession, figures.count(), _FIGURES_PER_TASK)
     dealt = figures.repartition(tasks, "site_no", "plot")
-    return dealt.mapInArrow(paint_partition, "site_no string, plot string, file_name string, n_bytes bigint")
+    schema = "site_no string, plot string, is_empty boolean, file_name string, n_bytes bigint"
+    return dealt.mapInArrow(paint_partition, schema)
 
 
 def draw_plots(

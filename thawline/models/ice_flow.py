@@ -19,7 +19,7 @@ from thawline.sinks.scratch import materialize
 HELD_OUT_DAYS = (11, 15)
 _PRACTICE_DAYS = (21, 25)
 _MEMORY_DAYS = (2, 10)
-_FEWEST_PRACTICE_DAYS = 100
+_N_FEATURES = 3 + 2 * len(_MEMORY_DAYS)
 _LARGEST_LOG = 700.0
 
 
@@ -45,11 +45,12 @@ def _with_features(days: DataFrame, visible: Column) -> DataFrame:
 
 
 def _learn_weights(practice: DataFrame) -> list[float]:
-    """Least-squares weights of the features; the interpolation alone if there is too little to learn from."""
-    if practice.count() < _FEWEST_PRACTICE_DAYS:
-        return [1.0]
-    training = practice.select(array_to_vector(F.col("features")).alias("features"), F.col("anomaly").alias("label"))
-    return LinearRegression(solver="normal", fitIntercept=False).fit(training).coefficients.tolist()
+    """Ridge weights of the features. One prior row per feature pulls a short record towards the interpolation alone."""
+    is_feature = [(F.col("id") == index).cast("double") for index in range(_N_FEATURES)]
+    prior = practice.sparkSession.range(0, _N_FEATURES, numPartitions=1).select(F.array(*is_feature), is_feature[0])
+    rows = practice.select("features", "anomaly").union(prior)
+    training = rows.select(array_to_vector(F.col("features")).alias("features"), F.col("anomaly").alias("label"))
+    return LinearRegression(solver="normal", fitIntercept=False).fit(training).coefficients.toArray().tolist()
 
 
 def estimate_hidden_flows(readings: DataFrame) -> DataFrame:

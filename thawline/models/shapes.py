@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thawline.operators.breakups import SHAPE_DAYS
@@ -10,20 +10,38 @@ from thawline.operators.nearest import nearest_neighbours
 from thawline.series import EVENT
 from thawline.sinks.scratch import materialize
 
+VISITED_CELLS = 24
 _SEEDS = range(10)
+# A junk flow can make a ratio whose square overflows. Searches see it as this one; reported distances do not.
+_LEAST_RATIO = -1e140
+
+
+def _searchable() -> Column:
+    return F.transform("shape", lambda ratio: F.greatest(ratio, F.lit(_LEAST_RATIO)))
+
+
+def _distance(one: Column | str, other: Column | str) -> Column:
+    """The Euclidean distance, summed with ``hypot``, which scales before it squares."""
+    differences = F.zip_with(one, other, lambda own, theirs: F.when(own == theirs, 0.0).otherwise(own - theirs))
+    return F.aggregate(differences, F.lit(0.0), lambda total, difference: F.hypot(total, difference))
 
 
 def analogs(shapes: DataFrame, count: int = 5) -> DataFrame:
-    """For each event the ``count`` other events, at any gage, whose shapes are nearest. The search is exact."""
-    points = shapes.select(F.struct(*EVENT).alias("id"), F.col("shape").alias("vector"))
-    return nearest_neighbours(points, count).select(
-        "id.*", *(F.col("neighbour")[name].alias(f"analog_{name}") for name in EVENT), "distance"
-    )
+    """For each event the ``count`` other events, at any gage, whose shapes are nearest.
+
+    A shape is compared with those in its ``VISITED_CELLS`` closest cells, so the work per shape does not grow with
+    their number. Among many shapes, a few analogs are therefore only the next best. Distances are exact.
+    """
+    points = materialize(shapes.select(F.struct(*EVENT).alias("id"), "shape"), "shapes")
+    found = nearest_neighbours(points.withColumn("vector", _searchable()), count, most_visits=VISITED_CELLS)
+    pairs = found.join(points, "id").join(points.toDF("neighbour", "analog_shape"), "neighbour")
+    analog = (F.col("neighbour")[name].alias(f"analog_{name}") for name in EVENT)
+    return pairs.select("id.*", *analog, _distance("shape", "analog_shape").alias("distance"))
 
 
 def clusters(shapes: DataFrame, count: int = 3) -> DataFrame:
     """Each event's k-means ``cluster`` and its ``distance`` to that cluster's mean shape."""
-    points = materialize(shapes, "shapes").withColumn("features", array_to_vector(F.col("shape")))
+    points = materialize(shapes, "shapes").withColumn("features", array_to_vector(_searchable()))
     possible = points.select("shape").distinct().limit(count).count()
     if possible < 2:
         return points.select(*EVENT, F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
@@ -37,6 +55,4 @@ def clusters(shapes: DataFrame, count: int = 3) -> DataFrame:
         if len(means) == possible:
             break
     mean = F.coalesce(*(F.when(F.col("cluster") == cluster, F.lit(shape)) for cluster, shape in means.items()))
-    squares = F.zip_with("shape", mean, lambda own, typical: (own - typical) * (own - typical))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return assigned.select(*EVENT, "cluster", distance.alias("distance"))
+    return assigned.select(*EVENT, "cluster", _distance("shape", mean).alias("distance"))

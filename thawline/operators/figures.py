@@ -22,7 +22,7 @@ _ENVELOPE = {"P5-P95": ("p5", "p95"), "Mean": ("mean", "mean")}
 # Winter plots share an axis from 10 to 100,000 cubic feet per second, widened only where a gage needs more.
 _WINTER_DECADES = (1.0, 5.0)
 _LEAP_YEAR = 2000
-_FIGURE = ["site_no", "plot", "title", "y_label", "n_slots", "x_ticks", "y_ticks", "layers", "points"]
+_FIGURE = ["site_no", "plot", "is_empty", "title", "y_label", "n_slots", "x_ticks", "y_ticks", "layers", "points"]
 
 
 def _points(slot: Column, statistics: Sequence[str]) -> Column:
@@ -57,17 +57,17 @@ def _map_heights(change: Callable[[Column], Column]) -> Column:
 
 
 def _scaled(figures: DataFrame, at_least: tuple[float | None, float | None] = (None, None)) -> DataFrame:
-    """Scale heights to an axis with round ticks. A figure without anything to show on its axis is left out."""
+    """Scale heights to an axis with round ticks. A figure with nothing to show on its axis ``is_empty``."""
     is_log, step, low, high = F.col("is_log"), F.col("step"), F.col("low"), F.col("high")
     on_axis = _map_heights(lambda value: F.when(~is_finite(value), None).when(is_log, F.log10(value)).otherwise(value))
     heights = F.flatten("points.heights")
     least, greatest = F.array_min(heights), F.array_max(heights)
-    placed = figures.withColumn("points", once(on_axis)).where(least.isNotNull())
+    placed = figures.withColumn("points", once(on_axis)).withColumn("is_empty", least.isNull())
 
     rough = F.greatest(greatest / 8 - least / 8, F.lit(1.0))
     decade = F.pow(10, F.floor(F.log10(rough)))
     round_step = F.coalesce(*(F.when(rough <= factor * decade, factor * decade) for factor in (1, 2, 5)), 10 * decade)
-    bottom = F.least(F.floor(least / step), F.lit(at_least[0])).cast("bigint")
+    bottom = F.zeroifnull(F.least(F.floor(least / step), F.lit(at_least[0]))).cast("bigint")
     top = F.greatest(F.ceil(greatest / step), F.lit(at_least[1]), bottom + 1).cast("bigint")
     ranged = placed.withColumn("step", once(F.when(is_log, 1.0).otherwise(round_step)))
     ranged = ranged.withColumn("low", once(bottom)).withColumn("high", once(top))

@@ -1,8 +1,9 @@
-"""Exact nearest neighbours among short vectors, without comparing all pairs.
+"""Nearest neighbours among short vectors, without comparing all pairs.
 
 Space is cut into cells of about equal population. Each point first looks in its own cell, which bounds the distance
 to its true neighbours, and then visits only the cells within that distance. Spark shuffles points to cells; a task
-compares a cell's visitors with its residents and returns the few best for each.
+compares a cell's visitors with its residents and returns the few best for each. That is exact. In many dimensions the
+cells within reach multiply as the points do, so a search may instead visit only the closest few.
 """
 
 from __future__ import annotations
@@ -15,13 +16,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from thawline.operators.skew import Lookup
 from thawline.sinks.scratch import materialize
 
 CELL_POINTS = 512
 _SAMPLED_PER_CELL = 16
 _MAX_DEPTH = 15
+_BROADCAST_LISTS = 100_000
 _MAX_DIFFERENCES = 1_000_000
 _SLACK = 1e-9
+# Cuts are placed among the bulk of the points; a few far ones would turn all axes towards themselves.
+_BULK = (0.01, 0.99)
 
 
 @dataclass(frozen=True)
@@ -36,6 +41,7 @@ class _Cells:
     @classmethod
     def halving(cls, sample: np.ndarray, depth: int) -> _Cells:
         """Cells that halve the sample ``depth`` times, each time across the direction in which it spreads most."""
+        sample = sample.clip(*np.quantile(sample, _BULK, axis=0, method="nearest"))
         centred = sample - sample.mean(axis=0)
         axes = np.linalg.eigh(centred.T @ centred)[1]
         high = np.full((2 ** (depth + 1) - 1, sample.shape[1]), np.inf)
@@ -49,21 +55,22 @@ class _Cells:
             members += [ordered[: max(half, 1)], ordered[half:]]
         return cls(depth, axes, low, high)
 
-    def within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's index and a cell that comes within the point's radius, in the order of the points."""
+    def within(self, points: np.ndarray, radius: np.ndarray, most: float = math.inf) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a point's index and one of the ``most`` closest cells within its radius, the closest first."""
         turned = points @ self.axes
         reach = radius + _SLACK * (1 + np.linalg.norm(points, axis=1))
         index, node = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
         for _ in range(self.depth):
             index, node = np.repeat(index, 2), (2 * node[:, None] + [1, 2]).ravel()
             outside = np.maximum(0, np.maximum(self.low[node] - turned[index], turned[index] - self.high[node]))
-            close = np.linalg.norm(outside, axis=1) <= reach[index]
+            gap = np.linalg.norm(outside, axis=1)
+            order = np.lexsort((gap, index))
+            close = order[(gap[order] <= reach[index]) & (np.arange(len(index)) - np.searchsorted(index, index) < most)]
             index, node = index[close], node[close]
         return index, node
 
     def home(self, points: np.ndarray) -> np.ndarray:
-        index, node = self.within(points, np.zeros(len(points)))
-        return node[np.unique(index, return_index=True)[1]]
+        return self.within(points, np.zeros(len(points)), most=1)[1]
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -93,10 +100,13 @@ def _fit_cells(points: DataFrame, cell_points: int) -> _Cells | None:
     return _Cells.halving(_matrix(sample.toArrow()["vector"]), depth)
 
 
-def nearest_neighbours(points: DataFrame, k: int, cell_points: int = CELL_POINTS) -> DataFrame:
+def nearest_neighbours(
+    points: DataFrame, k: int, cell_points: int = CELL_POINTS, most_visits: float = math.inf
+) -> DataFrame:
     """For points with a unique ``id`` and a ``vector``: ``id``, ``neighbour`` and ``distance`` of the ``k`` nearest.
 
-    Of identical vectors only one searches, and only ``k + 1`` can be found, since the others are no nearer.
+    Of identical vectors only one searches, and only ``k + 1`` can be found, since the others are no nearer. With
+    ``most_visits`` a point is compared with at most that many cells, so a neighbour may be missed for the next best.
     """
     points = materialize(points.select("id", "vector"), "points")
     copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
@@ -114,7 +124,7 @@ def nearest_neighbours(points: DataFrame, k: int, cell_points: int = CELL_POINTS
         radius = np.full(len(seekers), np.inf)
         if len(residents) > k:
             radius = _closest(residents[seekers], residents, k + 1)[1].max(axis=1)
-        index, visited = cells.within(residents[seekers], radius)
+        index, visited = cells.within(residents[seekers], radius, most_visits)
         return pa.table({"vector": cell["vector"].take(seekers[index]), "cell": visited})
 
     def compare(visitors: pa.Table, cell: pa.Table) -> pa.Table:
@@ -136,4 +146,5 @@ def nearest_neighbours(points: DataFrame, k: int, cell_points: int = CELL_POINTS
     best = candidates.withColumn("place", place).where(F.col("place") <= k + 1).groupBy("vector")
     lists = best.agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour"))).alias("nearest"))
     others = F.slice(F.filter("nearest", lambda found: found["neighbour"] != F.col("id")), 1, k)
-    return points.join(lists, "vector").select("id", F.inline(others))
+    listed = Lookup(materialize(lists, "neighbours"), ["vector"], _BROADCAST_LISTS).join(points, spread_by="id")
+    return listed.select("id", F.inline(others))

@@ -1,16 +1,16 @@
-"""Change over the years. Spark reduces a gage to one number per year; a small helper examines that short list."""
+"""Change over the years. Spark reduces a gage to one number per year and then examines that short list."""
 
-from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thawline.functions.calendars import day_of_winter_year, winter_year
+from thawline.functions.nested import once
 from thawline.functions.numbers import sorted_median
 from thawline.operators.flows import full_years
 
@@ -18,44 +18,14 @@ SHORTEST_REGIME_YEARS = 3
 SHORTEST_TREND_YEARS = 3
 
 
-def _rises_and_falls(values: Sequence[int]) -> tuple[int, int]:
-    """How many pairs have the greater value later, and how many the smaller, counted without listing the pairs."""
-    earlier: list[int] = []
-    rises = falls = 0
-    for value in values:
-        rises += bisect_left(earlier, value)
-        falls += len(earlier) - bisect_right(earlier, value)
-        insort(earlier, value)
-    return rises, falls
+def _slopes(years: Column) -> Column:
+    """The slope between each two of a gage's years. They never leave the gage's row, which the calendar bounds."""
 
+    def to_later_years(first: Column, index: Column) -> Column:
+        later = F.slice(years, index + 2, F.size(years))
+        return F.transform(later, lambda second: (second["day"] - first["day"]) / (second["year"] - first["year"]))
 
-def _nth_slope(years: Sequence[int], days: Sequence[int], rank: int) -> Fraction:
-    """The slope of the given rank, from 0, among all pairs of ascending years.
-
-    A pair's slope is below ``t`` just if ``day - t * year`` falls, so ``t`` can be bisected. Slopes are fractions over
-    at most the span of the years, and the bisection goes on until only one such fraction is near.
-    """
-    span = years[-1] - years[0]
-    scale = 4 * span * span
-    high = (max(days) - min(days) + 1) * scale
-    low = -high
-    while high - low > 1:
-        middle = (low + high) // 2
-        _, below = _rises_and_falls([day * scale - middle * year for year, day in zip(years, days)])
-        low, high = (middle, high) if below <= rank else (low, middle)
-    return Fraction(low, scale).limit_denominator(span)
-
-
-def _trend(years: Sequence[int], days: Sequence[int]) -> tuple[float, int]:
-    pairs = len(years) * (len(years) - 1) // 2
-    middle = [_nth_slope(years, days, rank) for rank in {(pairs - 1) // 2, pairs // 2}]
-    rises, falls = _rises_and_falls(days)
-    return float(sum(middle) / len(middle)), rises - falls
-
-
-def _trends(years: pd.Series, days: pd.Series) -> pd.DataFrame:
-    found = [_trend(site_years.tolist(), site_days.tolist()) for site_years, site_days in zip(years, days)]
-    return pd.DataFrame(found, columns=["slope_days_per_year", "trend_score"])
+    return F.sort_array(F.flatten(F.transform(years, to_later_years)))
 
 
 def breakup_date_trends(events: DataFrame) -> DataFrame:
@@ -63,14 +33,15 @@ def breakup_date_trends(events: DataFrame) -> DataFrame:
     date = F.col("event_date")
     years = events.groupBy("site_no", winter_year(date).alias("year")).agg(F.max(day_of_winter_year(date)).alias("day"))
     sites = years.groupBy("site_no").agg(F.sort_array(F.collect_list(F.struct("year", "day"))).alias("years"))
-    trend = F.pandas_udf(_trends, "slope_days_per_year double, trend_score bigint")
-    fitted = sites.where(F.size("years") >= SHORTEST_TREND_YEARS).select(
+    fitted = sites.where(F.size("years") >= SHORTEST_TREND_YEARS).withColumn("slopes", once(_slopes(F.col("years"))))
+    score = F.aggregate("slopes", F.lit(0.0), lambda total, slope: total + F.signum(slope))
+    return fitted.select(
         "site_no",
         F.size("years").alias("n_years"),
         sorted_median(F.sort_array("years.day")).alias("median_day"),
-        trend("years.year", "years.day").alias("trend"),
+        sorted_median(F.col("slopes")).alias("slope_days_per_year"),
+        score.cast("bigint").alias("trend_score"),
     )
-    return fitted.select("site_no", "n_years", "median_day", "trend.*")
 
 
 def _segments(means: Sequence[float]) -> Iterator[tuple[int, int]]:

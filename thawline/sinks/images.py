@@ -46,9 +46,14 @@ def _write(pixels: np.ndarray, text: str, x: float, y: float, anchor: float = 0.
 
 
 def _rows_at(heights: np.ndarray) -> np.ndarray:
-    """The pixel row in each column of the plot, for evenly spaced heights from 0 to 1; NaN next to a missing one."""
-    columns = np.linspace(0, len(heights) - 1, _RIGHT - _LEFT)
-    return _BOTTOM - np.interp(columns, np.arange(len(heights)), heights) * (_BOTTOM - _TOP)
+    """The pixel row in each column of the plot, for evenly spaced heights from 0 to 1; NaN next to a missing one.
+
+    Every height keeps the width of a stroke, so that one without neighbours shows too.
+    """
+    columns, step = np.linspace(0, len(heights) - 1, _RIGHT - _LEFT, retstep=True)
+    between, nearest = np.interp(columns, np.arange(len(heights)), heights), np.rint(columns).astype(int)
+    is_widened = np.isnan(between) & (np.abs(columns - nearest) <= 2 * _STROKE * step)
+    return _BOTTOM - np.where(is_widened, heights[nearest], between) * (_BOTTOM - _TOP)
 
 
 def _draw(pixels: np.ndarray, element: str, lower: np.ndarray, upper: np.ndarray, is_line: bool) -> None:
