@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thawline.operators import skew
 from thawline.operators.ordering import slice_window, with_margins, with_neighbours
 from thawline.operators.skew import Lookup
 from thawline.plans.registry import QUERIES
@@ -65,3 +66,11 @@ def test_one_series_spreads_over_all_tasks(one_long_series, as_if_huge):
     far = with_neighbours(rows, SERIES, before={"other": "ts"})
     joined = Lookup(rows.groupBy(*SERIES).agg(F.max("ts").alias("other")), SERIES).join(rows, spread_by="ts")
     assert all(largest_share(result, "other") < 0.4 for result in (near, far, joined))
+
+
+def test_only_hot_keys_are_salted_and_only_crowded_groups_are_stored(spark, as_if_huge, monkeypatch):
+    stored = {}
+    monkeypatch.setattr(skew, "materialize", lambda rows, label: stored.setdefault(label, rows))
+    rows = spark.range(1500).select("id", F.greatest(F.col("id") - 499, F.lit(0)).alias("key"))
+    assert skew.by_group_size(rows, ["key"], ordinary=lambda few: few, crowded=lambda many: many).count() == 1500
+    assert stored["hot-keys"].collect() == [(0, 5)] and stored["crowded-rows"].count() == 500

@@ -50,14 +50,16 @@ def _clip_in_tasks(values: DataFrame) -> DataFrame:
 
 
 def _clip_across_tasks(values: DataFrame) -> DataFrame:
-    """For groups of any size: an aggregation per repetition, over the groups that still lose values."""
-    value, n = F.col("value"), F.col("n")
-    kept = materialize(values.groupBy(*_GROUP, "value").agg(F.count("*").alias("n")), "clipping")
+    """For groups of any size: two aggregations per repetition, over the groups that still lose values.
+
+    The counts of the values are stored once. What is kept of a group is always a range, so only its bounds are carried.
+    """
+    value, n, distance = F.col("value"), F.col("n"), F.abs(F.col("value") - F.col("kept_mean"))
+    kept = counts = materialize(values.groupBy(*_GROUP, "value").agg(F.count("*").alias("n")), "clipping")
     history = []
-    while not history or not kept.isEmpty():
+    while True:
         means = kept.groupBy(*_GROUP).agg((F.sum(value * n) / F.sum(n)).alias("kept_mean"))
         centred = Lookup(materialize(means, "clipping"), _GROUP).join(kept, spread_by=value)
-        distance = F.abs(value - F.col("kept_mean"))
         state = centred.groupBy(*_GROUP, "kept_mean").agg(
             F.sum(n).alias("n_kept"),
             F.min(value).alias("kept_min"),
@@ -67,8 +69,11 @@ def _clip_across_tasks(values: DataFrame) -> DataFrame:
         )
         state = materialize(state.withColumn("rounds", F.lit(len(history))), "clipping")
         history.append(state)
-        losing = Lookup(state.where(F.col("farthest") > F.col("reach")), _GROUP).join(kept, spread_by=value)
-        kept = materialize(losing.where(distance <= F.col("reach")).select(*kept.columns), "clipping")
+        losing = Lookup(state.where(F.col("farthest") > F.col("reach")), _GROUP)
+        if not losing.n_rows:
+            break
+        stays = value.between(F.col("kept_min"), F.col("kept_max")) & (distance <= F.col("reach"))
+        kept = losing.join(counts, spread_by=value).where(stays).select(*counts.columns)
     last = ["n_kept", "rounds", "kept_min", "kept_mean", "kept_max"]
     states = reduce(DataFrame.unionByName, history).groupBy(*_GROUP)
     return states.agg(F.max("n_kept").alias("n_values"), *(F.max_by(name, "rounds").alias(name) for name in last))

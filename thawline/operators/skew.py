@@ -8,7 +8,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thawline.series import SERIES
 from thawline.sinks.scratch import materialize
 
 MAX_GROUP_ROWS = "spark.thawline.maxGroupRows"
@@ -69,18 +68,6 @@ class Lookup:
         return salted.drop("salts").join(copies.drop("salts").hint("merge"), [*self._keys, "salt"], how).drop("salt")
 
 
-def crowded_groups(census: DataFrame, keys: Sequence[str], limit: int) -> Lookup | None:
-    """The groups with more than ``limit`` rows, or ``None`` if there are none.
-
-    Whole series are counted first. That shuffles next to nothing, and usually settles the matter.
-    """
-    for counted in dict.fromkeys([tuple(key for key in keys if key in SERIES), tuple(keys)]):
-        large = census.groupBy(*counted).count().where(F.col("count") > limit).drop("count")
-        if large.isEmpty():
-            return None
-    return Lookup(materialize(large, "crowded-groups"), keys)
-
-
 def by_group_size(
     rows: DataFrame,
     keys: Sequence[str],
@@ -91,13 +78,14 @@ def by_group_size(
     """Apply ``ordinary`` to groups within ``spark.thawline.maxGroupRows`` and ``crowded`` to the rest; unite both.
 
     If ``rows`` are costly to compute, pass as ``census`` a cheaper table with at least as many rows under the keys that
-    it shares, such as the landed rows behind current readings.
+    it shares, such as the landed rows behind current readings. It is counted once, and only the rows of crowded groups
+    are stored, since ``crowded`` reads them several times.
     """
     census = rows if census is None else census
     shared = [key for key in keys if key in census.columns]
-    large = crowded_groups(census, shared, row_limit(rows.sparkSession, MAX_GROUP_ROWS))
-    if large is None:
+    is_large = F.col("count") > row_limit(rows.sparkSession, MAX_GROUP_ROWS)
+    large = Lookup(materialize(census.groupBy(*shared).count().where(is_large).drop("count"), "crowded-groups"), shared)
+    if not large.n_rows:
         return ordinary(rows)
-    stored, whole_row = materialize(rows, "grouped-rows"), F.struct(*rows.columns)
-    few, many = (large.join(stored, whole_row, how) for how in ("left_anti", "left_semi"))
-    return ordinary(few).unionByName(crowded(many))
+    few, many = (large.join(rows, F.struct(*rows.columns), how) for how in ("left_anti", "left_semi"))
+    return ordinary(few).unionByName(crowded(materialize(many, "crowded-rows")))
