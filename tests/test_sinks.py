@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, tuples
 from thawline.sinks.documents import write_documents
 from thawline.sinks.scratch import scratch_folder
-from thawline.sinks.upsert import UpsertTable
+from thawline.sinks.upsert import MOST_PIECES, UpsertTable, by_period
 from thawline.sinks.versions import current, publishing
 from thawline.sources.folders import read_series_folder, unpack_files
 
@@ -30,19 +30,42 @@ def test_readers_see_only_the_newest_finished_run(spark, tmp_path):
     assert current(spark, folder) == second
 
 
-def test_upserts_replace_and_clear_whole_keys_across_a_compaction(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), ["key"], max_batches=2)
+def test_upserts_replace_and_clear_whole_keys(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["key"])
     table.upsert(frame(spark, [("a", 1), ("a", 2), ("b", 3), ("c", 4)], ROWS))
     steps = [
         ([("a", 5)], ["b"], [("a", 5), ("c", 4)]),
         ([("b", 6), ("d", 7)], ["a"], [("b", 6), ("c", 4), ("d", 7)]),
         ([("b", 6), ("d", 7)], ["a"], [("b", 6), ("c", 4), ("d", 7)]),
         ([("d", None)], ["c", "d"], [("b", 6), ("d", None)]),
+        ([], ["b", "d"], []),
     ]
     for rows, cleared, expected in steps:
         table.upsert(frame(spark, rows, ROWS), frame(spark, [(key,) for key in cleared], "key string"))
         assert tuples(table.read()) == expected
-    assert len(list(tmp_path.glob("*/snapshot"))) == 2
+
+
+def test_a_batch_of_one_week_neither_reads_nor_writes_other_periods(spark, tmp_path, as_if_huge):
+    table = UpsertTable(spark, str(tmp_path), ["week"], by_period(F.col("week")))
+    table.overwrite(spark.range(156).select(F.col("id").alias("week"), F.lit(0).alias("value")))
+    # The other periods are deliberately corrupted while the batch runs, so that any scan of them would fail.
+    others = {path: path.read_bytes() for path in tmp_path.glob("v000001/rows/part=[02]/*.parquet")}
+    for path in others:
+        path.write_bytes(b"corrupted")
+    table.upsert(frame(spark, [(60, 7)], "week bigint, value int"))
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert len(others) == 2 and [path.name for path in tmp_path.glob("v000002/rows/part=*")] == ["part=1"]
+    assert tuples(table.read()) == [(week, 7 * (week == 60)) for week in range(156)]
+
+
+@pytest.mark.parametrize("write, most_files", [(UpsertTable.upsert, 1), (UpsertTable.append, MOST_PIECES)])
+def test_the_files_to_read_stay_few_over_many_batches(spark, tmp_path, write, most_files):
+    table = UpsertTable(spark, str(tmp_path), ["id"], by_period(F.col("id")))
+    for week in range(20):
+        write(table, spark.range(week, week + 1, numPartitions=1))
+        assert len(table.read().inputFiles()) <= most_files
+    assert tuples(table.read()) == [(week,) for week in range(20)]
 
 
 def test_a_failed_upsert_loses_nothing(spark, tmp_path):

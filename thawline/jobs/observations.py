@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from thawline.functions.numbers import parse_number
 from thawline.jobs.ingest import read_parsed_responses
 from thawline.operators.downloads import winning_records
-from thawline.operators.ordering import in_slices_of
+from thawline.operators.ordering import in_slices_of, slice_of
 from thawline.operators.readings import current_texts, observations, revision_history
 from thawline.series import INSTANT, SERIES
 from thawline.sinks.reports import quarantine
 from thawline.sinks.scratch import materialize, store
 from thawline.sinks.tables import read_by_winter, store_by_winter
-from thawline.sinks.upsert import UpsertTable
+from thawline.sinks.upsert import UpsertTable, by_period
 from thawline.sinks.versions import current, publishing
 from thawline.sources.responses import response_records
 from thawline.sources.tables import read_checked_table, read_table
@@ -39,11 +39,11 @@ def read_observations(spark: SparkSession, folder: str) -> DataFrame:
 def merge_records(table: UpsertTable, records: DataFrame) -> None:
     """Let downloaded records replace the stored rows of their instants.
 
-    Of the store only the downloaded weeks are shuffled, and only the downloaded instants are written. ``action`` says
-    what the latest merge did to a row: ``inserted``, ``updated`` or ``unchanged``.
+    Only the periods with a downloaded record are read and written again. ``action`` says what the latest merge did to a
+    row: ``inserted``, ``updated`` or ``unchanged``.
     """
     winners = materialize(winning_records(records), "downloaded")
-    touched = in_slices_of(table.read(), winners, SERIES)
+    touched = in_slices_of(table.read(near=winners), winners, SERIES)
     stored = touched.select(*INSTANT, F.col("raw_value").alias("stored_value"), F.lit(True).alias("is_stored"))
     action = (
         F.when(F.col("is_stored").isNull(), "inserted")
@@ -56,7 +56,7 @@ def merge_records(table: UpsertTable, records: DataFrame) -> None:
 
 def upsert_observations(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Merge the landed downloads into the store at ``output``, seeding it from the landed readings if it is new."""
-    table = UpsertTable(spark, output, INSTANT)
+    table = UpsertTable(spark, output, INSTANT, by_period(slice_of(F.col("ts"))))
     if not table.exists():
         seed = current_texts(read_table(spark, data_dir, "gage_readings"))
         table.overwrite(seed.withColumns({"value": parse_number(F.col("raw_value")), "action": F.lit("kept")}))

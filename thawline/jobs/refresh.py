@@ -7,15 +7,15 @@ how often a refresh is repeated, or where it was stopped.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thawline.functions.calendars import year_month
 from thawline.operators.climatology import YEAR_MONTH, year_month_statistics
-from thawline.operators.events import by_event, event_windows, near_events
-from thawline.operators.readings import current_readings
+from thawline.operators.events import by_event, event_reach, event_windows, near_events
+from thawline.operators.ordering import in_times_of, slice_of
+from thawline.operators.readings import current_readings, timed
 from thawline.operators.skew import Lookup
-from thawline.series import INSTANT, SERIES, SERIES_EVENT
+from thawline.series import EVENT, INSTANT, SERIES, SERIES_EVENT
 from thawline.settings import FIVE_DAYS, EventWindow
 from thawline.sinks.scratch import materialize
-from thawline.sinks.upsert import UpsertTable
+from thawline.sinks.upsert import UpsertTable, by_period
 
 
 def refresh_monthly_statistics(landed: DataFrame, arrived: DataFrame, folder: str) -> DataFrame:
@@ -24,15 +24,17 @@ def refresh_monthly_statistics(landed: DataFrame, arrived: DataFrame, folder: st
     ``landed`` holds all rows so far, ``arrived`` those since the last refresh. A new table is built from ``landed``;
     ``refreshed`` marks the months that were recomputed since.
     """
-    table = UpsertTable(landed.sparkSession, folder, [*SERIES, YEAR_MONTH])
+    first_day = F.concat(YEAR_MONTH, F.lit("-01")).try_cast("date")
+    table = UpsertTable(landed.sparkSession, folder, [*SERIES, YEAR_MONTH], by_period(slice_of(first_day)))
 
     def computed(rows: DataFrame, refreshed: bool) -> DataFrame:
-        return year_month_statistics(current_readings(rows), census=landed).withColumn("refreshed", F.lit(refreshed))
+        return year_month_statistics(current_readings(rows), census=rows).withColumn("refreshed", F.lit(refreshed))
 
     if table.exists():
-        month = year_month(F.col("ts")).alias("month")
-        touched = Lookup(materialize(arrived.select(*SERIES, month).distinct(), "touched-months"), [*SERIES, "month"])
-        table.upsert(computed(touched.join(landed.select("*", month), "ts", "left_semi"), refreshed=True))
+        month = F.trunc(F.col("ts").cast("date"), "month").alias("month")
+        touched = materialize(timed(arrived).select(*SERIES, month).distinct(), "touched-months")
+        near = in_times_of(landed, touched, F.col("month"), F.last_day("month")).select("*", month)
+        table.upsert(computed(Lookup(touched, touched.columns).join(near, None, "left_semi"), refreshed=True))
     else:
         table.overwrite(computed(landed, refreshed=False))
     return table.read()
@@ -41,20 +43,32 @@ def refresh_monthly_statistics(landed: DataFrame, arrived: DataFrame, folder: st
 def refresh_event_windows(
     landed: DataFrame, arrived: DataFrame, events: DataFrame, folder: str, window: EventWindow = FIVE_DAYS
 ) -> DataFrame:
-    """Keep the normalised windows of a fixed list of events in ``folder`` current, and return them.
+    """Keep the normalised windows of the listed ``events`` in ``folder`` current, and return them.
 
-    A window that an arrived row touches is replaced as a whole, since its peak may have moved or vanished.
+    A window that an arrived row touches is replaced as a whole, since its peak may have moved or vanished. The table
+    also has a row for each listed event, by which a refresh sees which dates were added to the list or struck off it.
     """
-    table = UpsertTable(landed.sparkSession, folder, SERIES_EVENT)
+    keys = [*SERIES_EVENT, "is_listing"]
+    table = UpsertTable(landed.sparkSession, folder, keys, by_period(slice_of(F.col("event_date"))))
 
     def computed(wanted: DataFrame) -> DataFrame:
-        windows = event_windows(current_readings(near_events(landed, wanted, window)), wanted, window)
-        return windows.select(*SERIES_EVENT, "ts", "peak_ts", "value", "q_over_qp", "dq")
+        near = near_events(in_times_of(landed, wanted, *event_reach(window)), wanted, window)
+        windows = event_windows(current_readings(near), wanted, window).withColumn("is_listing", F.lit(False))
+        return windows.select(*keys, "ts", "peak_ts", "value", "q_over_qp", "dq")
+
+    def newly_listed(added: DataFrame) -> DataFrame:
+        added = materialize(added.select(*EVENT), "added-events")
+        listings = added.withColumns({"series_type": F.lit(""), "is_listing": F.lit(True)})
+        return computed(added).unionByName(listings, allowMissingColumns=True)
 
     if table.exists():
-        touched = by_event(arrived.select(*INSTANT), events, window).select(*SERIES_EVENT).distinct()
+        events, listed = events.select(*EVENT), table.read().where("is_listing").select(*EVENT)
+        struck_off = materialize(listed.subtract(events), "struck-off-events")
+        touched = by_event(arrived.select(*INSTANT), events.intersect(listed), window).select(*SERIES_EVENT).distinct()
         touched = materialize(touched, "touched-events")
-        table.upsert(computed(touched), cleared=touched)
+        gone = table.read(near=struck_off).join(struck_off, EVENT, "left_semi").select(*keys)
+        cleared = gone.unionByName(touched.withColumn("is_listing", F.lit(False)))
+        table.upsert(computed(touched).unionByName(newly_listed(events.subtract(listed))), cleared)
     else:
-        table.overwrite(computed(events))
-    return table.read()
+        table.overwrite(newly_listed(events))
+    return table.read().where(~F.col("is_listing")).drop("is_listing")

@@ -26,9 +26,14 @@ def _around(centre: Column, before: timedelta, after: timedelta) -> tuple[Column
     return centre - interval(before), centre + interval(after)
 
 
+def event_reach(window: EventWindow) -> tuple[Column, Column]:
+    """The first and the last time that can matter to the event on ``event_date``."""
+    return _around(midnight(F.col("event_date")), SEARCH_REACH + window.before, SEARCH_REACH + window.after)
+
+
 def _join_events(rows: DataFrame, events: DataFrame, window: EventWindow, how: str) -> DataFrame:
     """Match rows to the events whose window they could fall in. An event with a ``series_type`` matches only it."""
-    start, end = _around(midnight(F.col("event_date")), SEARCH_REACH + window.before, SEARCH_REACH + window.after)
+    start, end = event_reach(window)
     keys = [key for key in SERIES if key in events.columns]
     spans = events.select(
         *(F.col(key).alias(f"event_{key}") for key in keys), "event_date", slices_between(start, end).alias(SLICE)

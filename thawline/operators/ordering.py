@@ -14,6 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from functools import reduce
+from heapq import nlargest
+from itertools import chain, pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -24,6 +28,7 @@ from thawline.operators.skew import Lookup
 SLICE = "slice_no"
 SLICE_DAYS = 7
 _NO_TIME = timedelta(0)
+_MOST_TIME_RANGES = 32
 
 
 def slice_of(ts: Column) -> Column:
@@ -44,7 +49,26 @@ def in_slices_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     """The rows in those slices of the keys in which ``others`` have a row. Cuts a large table down before a join."""
     slice_no = slice_of(F.col("ts")).alias(SLICE)
     touched = Lookup(others.select(*keys, slice_no).distinct(), [*keys, SLICE])
-    return touched.join(rows.select("*", slice_no), spread_by="ts", how="left_semi").drop(SLICE)
+    return touched.join(rows.select("*", slice_no), spread_by=None, how="left_semi").drop(SLICE)
+
+
+def in_times_of(rows: DataFrame, spans: DataFrame, start: Column, end: Column) -> DataFrame:
+    """At least the rows in the weeks from ``start`` to ``end`` of some row of ``spans``.
+
+    The weeks, of which the calendar has few, become a short list of plain time ranges. Those reach the scan, so that
+    files and row groups of other times are not read. Should there be too many, the narrowest holes are bridged.
+    """
+    weeks = sorted(week for (week,) in spans.select(slices_between(start, end)).distinct().collect())
+    holes = [(last, first) for last, first in pairwise(weeks) if first - last > 1]
+    holes = sorted(nlargest(_MOST_TIME_RANGES - 1, holes, key=lambda hole: hole[1] - hole[0]))
+    bounds = [*weeks[:1], *chain(*holes), *weeks[-1:]]
+
+    def start_of(week: int) -> Column:
+        return F.date_from_unix_date(F.lit(week * SLICE_DAYS)).cast("timestamp_ntz")
+
+    ts = F.col("ts")
+    ranges = ((ts >= start_of(first)) & (ts < start_of(last + 1)) for first, last in zip(bounds[::2], bounds[1::2]))
+    return rows.where(reduce(or_, ranges, F.lit(False)))
 
 
 def slice_window(keys: Sequence[str]) -> WindowSpec:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -48,5 +49,15 @@ class Location:
 
     def touch(self) -> None:
         """Create an empty file; fail if it exists."""
+        self.write_text("")
+
+    def write_text(self, text: str) -> None:
+        """Create a small file; fail if it exists."""
+        file_system, path = self._resolve()
+        with closing(file_system.create(path, False)) as stream:
+            stream.write(bytearray(text.encode()))
+
+    def read_text(self) -> str:
         file_system, path = self._resolve()
-        file_system.create(path, False).close()
+        with closing(file_system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()

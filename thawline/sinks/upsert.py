@@ -1,82 +1,118 @@
-"""A Parquet table in which groups of rows can be replaced without rewriting the rest."""
+"""A partitioned Parquet table in which a batch replaces only the partitions that it touches."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+import json
+from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from thawline.sinks.locations import Location
+from thawline.sinks.scratch import cached
 from thawline.sinks.versions import published_versions, publishing
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
+PERIOD_WEEKS = "spark.thawline.periodWeeks"
+BUCKETS = "spark.thawline.buckets"
+MOST_PIECES = 8
+_INDEX = "partitions.json"
+
+
+class Layout(NamedTuple):
+    """How keys map to partitions. The Spark setting is read when a table is created, and then stays with the table."""
+
+    setting: str
+    default: int
+    part: Callable[[int], Column]
+
+
+def by_period(week_no: Column) -> Layout:
+    return Layout(PERIOD_WEEKS, 52, lambda weeks: F.floor(week_no / weeks))
+
+
+def by_bucket(key: str) -> Layout:
+    return Layout(BUCKETS, 8, lambda buckets: F.pmod(F.xxhash64(key), F.lit(buckets)))
+
+
+class _Index(NamedTuple):
+    """The size that the layout was given, the schema, and for each partition the versions that hold its files."""
+
+    size: int
+    schema: dict
+    parts: dict[str, list[str]]
 
 
 class UpsertTable:
-    """A snapshot followed by batches of changes, each published whole or not at all.
+    """Each write publishes the partitions that it changed, and an index that says where all current ones lie.
 
-    The newest batch that mentions a key decides all rows of that key, so applying a batch twice changes nothing.
-    After ``max_batches`` batches the next write folds them into a new snapshot, which keeps reads short.
+    So a write is seen whole or not at all, and no file is ever changed or deleted. The ``layout`` must depend on the
+    keys alone; by default it is a bucket of the first.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], max_batches: int = 16):
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], layout: Layout | None = None):
         self._spark = spark
-        self._folder = folder
+        self._folder = Location(spark, folder)
         self._keys = list(keys)
-        self._max_batches = max_batches
+        self._layout = layout or by_bucket(keys[0])
 
     def exists(self) -> bool:
-        return bool(self._parts())
-
-    def read(self) -> DataFrame:
-        parts = self._parts()
-        if not parts:
-            raise FileNotFoundError(f"nothing has been written to {self._folder}")
-        snapshot = self._spark.read.parquet(parts[0])
-        if len(parts) == 1:
-            return snapshot
-        reader = self._spark.read.schema(snapshot.withColumn("removed", F.lit(True)).schema)
-        changes = reduce(
-            DataFrame.unionByName,
-            (reader.parquet(path).withColumn("batch_no", F.lit(number)) for number, path in enumerate(parts[1:])),
-        )
-        untouched = snapshot.join(changes.select(*self._keys), self._keys, "left_anti")
-        if len(parts) > 2:
-            newest = changes.groupBy(*self._keys).agg(F.max("batch_no").alias("batch_no"))
-            changes = changes.join(newest, [*self._keys, "batch_no"], "left_semi")
-        replacements = changes.where(~F.col("removed")).drop("removed", "batch_no")
-        return untouched.unionByName(replacements).select(*snapshot.columns)
+        return any(published_versions(self._folder))
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The whole table, or only the partitions in which the keys of the rows ``near`` fall."""
+        index = self._index()
+        return self._read(index, index.parts if near is None else self._parts_of(index, near))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        with publishing(self._spark, self._folder) as version:
-            rows.write.parquet(f"{version}/{_SNAPSHOT}")
+        size = int(self._spark.conf.get(self._layout.setting, str(self._layout.default)))
+        self._publish(_Index(size, rows.schema.jsonValue(), {}), rows, replaced=())
 
     def upsert(self, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Replace the rows of every key in ``rows``. Keys in ``cleared`` lose their old rows even without new ones."""
-        parts = self._parts()
-        if not parts:
+        if not self.exists():
+            self.overwrite(rows)
+            return
+        index = self._index()
+        with cached(rows):
+            keys = rows.select(*self._keys)
+            if cleared is not None:
+                keys = keys.union(cleared.select(*self._keys))
+            if touched := self._parts_of(index, keys):
+                kept = self._read(index, touched).join(keys, self._keys, "left_anti")
+                self._publish(index, rows.unionByName(kept), replaced=touched)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows beside the old ones. Partitions that have come to lie in too many pieces are written as one."""
+        if not self.exists():
             self.overwrite(rows)
             return
-        changes = rows.withColumn("removed", F.lit(False))
-        if cleared is not None:
-            removals = cleared.select(*self._keys, F.lit(True).alias("removed"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        with publishing(self._spark, self._folder) as version:
-            changes.write.parquet(f"{version}/{_CHANGES}")
-        if len(parts) > self._max_batches:
-            self.overwrite(self.read())
-
-    def _parts(self) -> list[str]:
-        """The paths of the newest snapshot and of the batches after it, oldest first."""
-        parts = []
-        for version in published_versions(Location(self._spark, self._folder)):
-            if (version / _SNAPSHOT).exists():
-                return [(version / _SNAPSHOT).path, *reversed(parts)]
-            parts.append((version / _CHANGES).path)
-        if parts:
-            raise FileNotFoundError(f"{self._folder} holds changes, but the snapshot under them is gone")
-        return []
+        index = self._index()
+        scattered = [part for part, pieces in index.parts.items() if len(pieces) >= MOST_PIECES]
+        self._publish(index, rows.unionByName(self._read(index, scattered)), replaced=scattered)
+
+    def _index(self) -> _Index:
+        newest = next(published_versions(self._folder), None)
+        if newest is None:
+            raise FileNotFoundError(f"nothing has been written to {self._folder.path}")
+        return _Index(**json.loads((newest / _INDEX).read_text()))
+
+    def _parts_of(self, index: _Index, rows: DataFrame) -> list[str]:
+        """There are no more of these than periods in the calendar, or buckets."""
+        return [f"part={part}" for (part,) in rows.select(self._layout.part(index.size)).distinct().collect()]
+
+    def _read(self, index: _Index, parts: Collection[str]) -> DataFrame:
+        folders = [self._folder / version / "rows" / part for part in parts for version in index.parts.get(part, [])]
+        return self._spark.read.schema(StructType.fromJson(index.schema)).parquet(*(folder.path for folder in folders))
+
+    def _publish(self, index: _Index, rows: DataFrame, replaced: Collection[str]) -> None:
+        parts = {part: pieces for part, pieces in index.parts.items() if part not in replaced}
+        placed = rows.withColumn("part", self._layout.part(index.size)).hint("rebalance", "part")
+        with publishing(self._spark, self._folder.path) as path:
+            version = Location(self._spark, path)
+            placed.sortWithinPartitions("part", *self._keys).write.partitionBy("part").parquet(f"{path}/rows")
+            for part in (version / "rows").names("part=*"):
+                parts[part] = [*parts.get(part, []), path.rpartition("/")[2]]
+            (version / _INDEX).write_text(json.dumps(index._replace(parts=parts)._asdict()))

@@ -6,26 +6,21 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from thawline.functions.times import interval, midnight
+from thawline.functions.times import interval
 from thawline.operators.ordering import SLICE, SLICE_DAYS, slice_of, slices_between
 from thawline.operators.readings import timed
 from thawline.operators.skew import Lookup
 from thawline.series import INSTANT
 from thawline.sinks.scratch import cached
-from thawline.sinks.upsert import UpsertTable
+from thawline.sinks.upsert import UpsertTable, by_bucket, by_period
 
 SITE_SLICE = ["site_no", SLICE]
 
-_SLICES_PER_PERIOD = 52
-_LOG_SCHEMA = "site_no string, series_type string, ts timestamp_ntz, reading_id bigint, raw_value string, period int"
-
 
 def start_batches(
     stream: DataFrame, apply: Callable[[DataFrame], None], folder: str, every: str | None
@@ -54,41 +49,23 @@ class View:
     looks_back: timedelta = timedelta(0)
 
 
-def _period_of(slice_no: Column) -> Column:
-    return F.floor(slice_no / _SLICES_PER_PERIOD).cast("int").alias("period")
-
-
-def _slice_start(slice_no: int) -> Column:
-    return midnight(F.date_from_unix_date(F.lit(slice_no * SLICE_DAYS)))
-
-
 class ReadingLog:
-    """All rows that a stream has delivered, in folders of a year each. A replayed batch only adds harmless copies."""
+    """All rows that a stream has delivered, by period, sorted by week and gage. A replay only adds harmless copies."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
+        self._table = UpsertTable(spark, folder, [SLICE, "site_no"], by_period(F.col(SLICE)))
 
     def append(self, rows: DataFrame) -> None:
-        """Rows arrive roughly in order of time, so a task meets few years and no shuffle is needed."""
-        placed = rows.select(*INSTANT, "reading_id", "raw_value", _period_of(slice_of(F.col("ts"))))
-        placed.write.partitionBy("period").parquet(self._folder, mode="append")
+        self._table.append(rows.select(*INSTANT, "reading_id", "raw_value", slice_of(F.col("ts")).alias(SLICE)))
 
-    def read(self, periods: Sequence[int] = ()) -> DataFrame:
-        """The whole log, or the given periods, in which case the files of the others are not even listed."""
-        chosen = f"/period={{{','.join(map(str, periods))}}}" if periods else ""
-        return self._spark.read.schema(_LOG_SCHEMA).option("basePath", self._folder).parquet(self._folder + chosen)
+    def read(self) -> DataFrame:
+        return self._table.read().drop(SLICE)
 
     def read_slices(self, wanted: DataFrame) -> DataFrame:
-        """The rows of some gages' slices. One time range per year is collected, to prune folders and row groups."""
-        ts = F.col("ts")
-        spans = wanted.groupBy(_period_of(F.col(SLICE))).agg(F.min(SLICE), F.max(SLICE)).collect()
-        ranges = [
-            (F.col("period") == period) & (ts >= _slice_start(first)) & (ts < _slice_start(last + 1))
-            for period, first, last in spans
-        ]
-        rows = self.read([period for period, _, _ in spans]).where(reduce(or_, ranges)).withColumn(SLICE, slice_of(ts))
-        return Lookup(wanted, SITE_SLICE).join(rows, spread_by=ts, how="left_semi").drop(SLICE)
+        """The rows of some gages' slices. The numbers of the slices are collected, to prune row groups."""
+        weeks = wanted.agg(F.collect_set(SLICE)).first()[0]
+        rows = self._table.read(near=wanted).where(F.expr(f"{SLICE} IN ({', '.join(map(str, weeks))})"))
+        return Lookup(wanted, SITE_SLICE).join(rows, spread_by=None, how="left_semi").drop(SLICE)
 
 
 class LiveTable:
@@ -98,7 +75,9 @@ class LiveTable:
         self._folder = folder
         self._view = view
         self._log = ReadingLog(spark, f"{folder}/log")
-        self._summaries = UpsertTable(spark, f"{folder}/by_week", SITE_SLICE)
+        # Summaries that are combined are read by gage; the others are only ever replaced, mostly in recent weeks.
+        layout = by_bucket("site_no") if view.combine else by_period(F.col(SLICE))
+        self._summaries = UpsertTable(spark, f"{folder}/by_week", SITE_SLICE, layout)
         self._combined = UpsertTable(spark, f"{folder}/by_gage", ["site_no"])
 
     def start(self, landed: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -131,4 +110,5 @@ class LiveTable:
         self._summaries.upsert(summaries.join(touched, SITE_SLICE, "left_semi"), cleared=touched)
         if self._view.combine:
             sites = touched.select("site_no").distinct()
-            self._combined.upsert(self._view.combine(self._summaries.read().join(sites, "site_no", "left_semi")), sites)
+            summaries = self._summaries.read(near=sites).join(sites, "site_no", "left_semi")
+            self._combined.upsert(self._view.combine(summaries), cleared=sites)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thawline.operators.downloads import download_order, winning_records
-from thawline.operators.ordering import in_slices_of
+from thawline.operators.ordering import in_slices_of, slice_of
 from thawline.series import INSTANT, SERIES
 from thawline.sinks.scratch import cached
-from thawline.sinks.upsert import UpsertTable
+from thawline.sinks.upsert import UpsertTable, by_period
 from thawline.sources import responses
 from thawline.streaming.live_table import start_batches
 
@@ -21,8 +21,9 @@ class LiveObservations:
     def __init__(self, spark: SparkSession, folder: str, kinds: DataFrame):
         self._folder = folder
         self._kinds = kinds
-        self._observations = UpsertTable(spark, f"{folder}/observations", INSTANT)
-        self._quarantine = UpsertTable(spark, f"{folder}/quarantine", ["response_id"])
+        self._observations = UpsertTable(spark, f"{folder}/observations", INSTANT, by_period(slice_of(F.col("ts"))))
+        by_download = by_period(slice_of(F.col("fetched_at")))
+        self._quarantine = UpsertTable(spark, f"{folder}/quarantine", ["fetched_at", "response_id"], by_download)
 
     def start(self, landed: DataFrame, every: str | None = None) -> StreamingQuery:
         return start_batches(landed, self.apply, self._folder, every)
@@ -45,9 +46,9 @@ class LiveObservations:
                 self._observations.overwrite(arrived)
 
     def _merge(self, arrived: DataFrame) -> None:
-        """The store is first cut down to the weeks that the batch touches, so only those are shuffled."""
+        """Only the periods that the batch touches are read and written again."""
         with cached(arrived):
-            rivals = in_slices_of(self._observations.read(), arrived, SERIES)
+            rivals = in_slices_of(self._observations.read(near=arrived), arrived, SERIES)
             compared = arrived.join(rivals.select(*INSTANT, download_order().alias("rival")), INSTANT, "left")
             is_later = F.col("rival").isNull() | (download_order() > F.col("rival"))
             self._observations.upsert(compared.where(is_later).drop("rival"))
