@@ -9,8 +9,12 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import at, response, response_body, write_table
+from tests.support import at, frame, landed_rows, response, response_body, write_table
 from thawline.cli import main
+from thawline.jobs.statistics import write_statistics
+from thawline.jobs.winters import split_without_grid
+from thawline.operators import climatology
+from thawline.operators.readings import current_readings
 from thawline.sinks.images import COLOURS
 from thawline.sources.tables import STANDARD_KINDS
 
@@ -109,6 +113,34 @@ def test_ingest_reports_on_each_download(ingested):
     assert (summary["Total Records"], summary["Ice Records"]) == (3, 1)
 
 
+def test_ingest_puts_a_summary_beside_each_series(ingested):
+    assert json.loads((ingested / "series/daily_qw/01_daily_qw_summary.json").read_text()) == {
+        "Start Date": "2019-01-01 12:00",
+        "End Date": "2020-01-02 12:00",
+        "Total Records": 5,
+        "Ice Records": 1,
+    }
+
+
+def test_every_job_accepts_the_quoted_fields_that_ingest_writes(spark, tmp_path):
+    values = ["10", "1,000", 'a"b', "30"]
+    body = response_body([(f"2019-01-0{day}T00:00:00", value) for day, value in enumerate(values, 1)])
+    write_table(tmp_path, "service_responses", [response(1, body, site_no="01", service="dv")])
+    write_table(tmp_path, "series_kinds", STANDARD_KINDS)
+    write_table(tmp_path, "breakup_lines", [("01", 1, "2019-01-04")])
+    series = tmp_path / "series"
+    events = run("downloaded-events", tmp_path / "events", "--data", tmp_path, "--series", series, "--days-before", 2)
+    statistics, winters = (run(job, tmp_path / job, "--series", series) for job in ("statistics", "winters"))
+    assert rejected(events) == rejected(statistics) == rejected(winters) == {}
+    assert lines(statistics / "year_month/01_daily_qw.csv")[1].startswith("2019-01,10.0,30.0,20.0,")
+    assert lines(winters / "summaries/01_daily_qw.txt") == ["2018-2019: Completeness = 1.32%"]
+    assert lines(events / "events/01/01_daily_qw.2019-01-04.csv")[1:] == [
+        '2019-01-02 12:00:00,,,,"1,000"',
+        '2019-01-03 12:00:00,,,,"a""b"',
+        "2019-01-04 12:00:00,30.0,1.0,0.0,30",
+    ]
+
+
 def test_a_rerun_replaces_the_output_and_adds_no_rows(study, ingested, winters):
     again = run("ingest", ingested.parent, "--data", study)
     assert again != ingested and len(json_records(again / "summaries")) == 3
@@ -175,6 +207,19 @@ def test_plots_are_drawn_with_the_envelope_where_it_belongs(study, statistics, w
     assert (flows.min(), flows.max(), days.min(), days.max()) == pytest.approx((145, 955, 61, 62), rel=0.03)
 
 
+def test_a_lone_period_is_visible_and_a_figure_without_values_is_drawn_empty(spark, tmp_path):
+    entries = [("01", "daily_qw", "2019-01-15 12:00", "500"), ("02", "daily_qw", "2019-01-15 12:00", "Ice")]
+    readings = current_readings(frame(spark, landed_rows(entries), "gage_readings"))
+    write_statistics(climatology.statistics(readings), str(tmp_path / "statistics"))
+    split_without_grid(readings, str(tmp_path / "winters"))
+    drawn = run("draw", tmp_path / "images", "--statistics", tmp_path / "statistics", "--winters", tmp_path / "winters")
+    index = pq.read_table(drawn / "index").to_pylist()
+    assert sorted((row["site_no"], row["is_empty"]) for row in index) == [("01", False)] * 5 + [("02", True)] * 5
+    _, _, pixels = read_tiff(drawn / "images/01/01_winter_2018-2019_log.tif")
+    above_legend = pixels[: (pixels == COLOURS["Grid"]).all(axis=2).nonzero()[0].max()]
+    assert (above_legend == COLOURS["Mean"]).all(axis=2).any()
+
+
 def test_bad_series_files_are_reported_and_the_others_go_on(spark, tmp_path):
     files = {
         "01_Mill Creek/Daily/Qw/01_Daily_Qw.csv": "# a\nDischarge (cfs),Date & Time\n5,2019-12-02 12:00:00\n",
@@ -206,10 +251,10 @@ def test_each_event_and_series_gets_its_own_file(spark, tmp_path):
     options = ["--series", folder, "--lists", folder, "--settings", folder / "study.toml", "--days-after", 2]
     output = run("events", tmp_path / "events", *options)
     assert lines(output / "events/01/01_daily_qw.2019-02-10.csv")[1:] == [
-        "2019-02-09 00:00:00,50.0,0.25,0.0",
-        "2019-02-10 00:00:00,200.0,1.0,150.0",
+        "2019-02-09 00:00:00,50.0,0.25,0.0,50",
+        "2019-02-10 00:00:00,200.0,1.0,150.0,200",
     ]
-    assert lines(output / "events/01/01_inst_hw.2019-02-10.csv")[1:] == ["2019-02-10 06:00:00,4.0,1.0,0.0"]
+    assert lines(output / "events/01/01_inst_hw.2019-02-10.csv")[1:] == ["2019-02-10 06:00:00,4.0,1.0,0.0,4"]
     assert [record["fault"] for record in json_records(output / "rejected")] == ["not_two_columns"]
     skipped = sorted(record["status"] for record in json_records(output / "skipped"))
     assert skipped == ["no_data_on_date"] * 2 + ["no_series"] * 2

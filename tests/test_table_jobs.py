@@ -1,7 +1,7 @@
 """The jobs that keep tables: their layout, and what happens when they are repeated or stopped."""
 
 import logging
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from http.client import IncompleteRead
 from io import BytesIO
 from unittest.mock import Mock
@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 from tests.support import at, frame, landed_rows, on, response, response_body, tuples, write_table
 from thawline.jobs import full_refresh, observations, series_export
 from thawline.jobs.breakups import validate_event_lists
-from thawline.jobs.fetch import Pace, fetch_responses
+from thawline.jobs.fetch import Pace, fetch_responses, replay_responses
 from thawline.jobs.refresh import refresh_event_windows, refresh_monthly_statistics
+from thawline.operators.catalog import full_requests
 from thawline.operators.climatology import month_of_year_statistics
 from thawline.operators.plot_data import with_line_breaks
 from thawline.operators.quality import series_quality
 from thawline.operators.readings import current_readings
 from thawline.operators.winters import inventory
 from thawline.settings import Season, Settings
+from thawline.sinks.upsert import UpsertTable
 from thawline.sinks.versions import current
 from thawline.sources.service import http_get, request_url
 from thawline.sources.tables import STANDARD_KINDS, read_table, standard_kinds
@@ -79,31 +81,40 @@ def test_event_lists_leave_events_and_a_quarantine(spark, data, tmp_path):
     assert pq.read_table(tmp_path / "out/v000001/quarantine")["line_text"].to_pylist() == ["soon"]
 
 
-def test_a_very_long_series_is_exported_in_parts_that_read_back_as_one(spark, tmp_path):
-    entries = [("01", "inst_qw", at("2020-01-01") + timedelta(days=day), str(day)) for day in range(25)]
+def test_a_series_that_spans_many_tasks_is_one_file_and_is_read_back_in_splits(spark, tmp_path, as_if_huge, request):
+    texts = [*map(str, range(200)), "1,000", 'a"b', '"', "#1", " é ", "two\nlines", "%0A", "\r"]
+    entries = [("01", "inst_qw", at("2020-01-01") + timedelta(days=day), text) for day, text in enumerate(texts)]
     landed = frame(spark, landed_rows(entries), "gage_readings")
     arrivals = landed.withColumnRenamed("loaded_at", "arrived_at")
-    series_export.write_series_files(landed, arrivals, standard_kinds(spark), str(tmp_path), rows_per_file=10)
-    assert len(list(tmp_path.rglob("*.csv"))) == 3
-    rows = series_export.read_exported_series(spark, str(tmp_path), rows_per_file=10)
+    series_export.write_series_files(landed, arrivals, standard_kinds(spark), str(tmp_path))
+    assert [path.name for path in tmp_path.rglob("*.csv")] == ["01_inst_qw.csv"]
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.files.maxPartitionBytes"))
+    rows = series_export.read_exported_series(spark, str(tmp_path))
     assert tuples(rows, "row_no", "raw_value", "gap_minutes") == [
-        (day + 1, str(day), 1440 if day else None) for day in range(25)
+        (day + 1, text, 1440 if day else None) for day, text in enumerate(texts)
     ]
 
 
 def test_a_refresh_rewrites_only_the_touched_months(spark, tmp_path):
     entries = [
+        ("A", "daily_qw", "2010-01-01", "9"),
         ("A", "daily_qw", "2020-01-01", "1"),
         ("A", "daily_qw", "2020-02-01", "2"),
         ("A", "daily_qw", "2020-02-01", "Ice"),
     ]
     landed = frame(spark, landed_rows(entries), "gage_readings")
-    early, late = landed.where("reading_id < 3"), landed.where("reading_id = 3")
+    early, late = landed.where("reading_id < 4"), landed.where("reading_id = 4")
     refresh_monthly_statistics(early, early, str(tmp_path))
     for _ in range(2):
         table = refresh_monthly_statistics(landed, late, str(tmp_path))
-        assert tuples(table, "year_month", "max", "refreshed") == [("2020-01", 1, False), ("2020-02", None, True)]
-    assert pq.read_table(tmp_path / "v000002/changes")["year_month"].to_pylist() == ["2020-02"]
+        assert tuples(table, "year_month", "max", "refreshed") == [
+            ("2010-01", 9, False),
+            ("2020-01", 1, False),
+            ("2020-02", None, True),
+        ]
+    assert "2010-01" not in pq.read_table(tmp_path / "v000002/rows")["year_month"].to_pylist()
 
 
 def test_a_refresh_leaves_no_rows_of_a_peak_that_moved_or_vanished(spark, tmp_path):
@@ -125,7 +136,26 @@ def test_a_refresh_leaves_no_rows_of_a_peak_that_moved_or_vanished(spark, tmp_pa
     for _ in range(2):
         table = refresh_event_windows(landed, landed.where(~is_early), events, str(tmp_path))
         assert tuples(table, "value", "q_over_qp") == [(2, 0.4), (3, 1), (5, 1)]
-    assert on("2022-03-10") not in pq.read_table(tmp_path / "v000002/changes")["event_date"].to_pylist()
+    assert on("2022-03-10") not in pq.read_table(tmp_path / "v000002/rows")["event_date"].to_pylist()
+
+
+def test_a_refresh_follows_edits_to_the_list_without_new_readings(spark, tmp_path):
+    years = (2020, 2021, 2022)
+    landed = frame(spark, landed_rows(("A", "daily_qw", f"{year}-03-10", "1") for year in years), "gage_readings")
+    for listed in (years[:2], years[1:]):
+        events = [("A", on(f"{year}-03-10")) for year in listed]
+        dates = frame(spark, events, "site_no string, event_date date")
+        table = refresh_event_windows(landed, landed.limit(0), dates, str(tmp_path))
+        assert tuples(table, "site_no", "event_date") == events
+
+
+def test_a_refresh_pushes_the_touched_times_into_the_scan(spark, data, tmp_path, monkeypatch, capsys):
+    landed = read_table(spark, data, "gage_readings")
+    refresh_monthly_statistics(landed, landed, str(tmp_path / "out"))
+    monkeypatch.setattr(UpsertTable, "upsert", lambda _, rows: rows.explain("formatted"))
+    refresh_monthly_statistics(landed, landed.where("reading_id = 1"), str(tmp_path / "out"))
+    pushed = " ".join(line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters"))
+    assert "GreaterThanOrEqual(ts,2019-05-30T00:00)" in pushed and "LessThan(ts,2019-07-04T00:00)" in pushed
 
 
 def test_a_stopped_full_refresh_shows_nothing_and_resumes_where_it_stopped(spark, data, tmp_path, monkeypatch, caplog):
@@ -185,6 +215,26 @@ def test_a_fetch_lands_every_answer_and_resumes_with_the_failed_requests(spark,
     assert read_table(spark, str(tmp_path), "service_responses").select("response_id").distinct().count() == 11
 
 
+def test_a_replay_follows_the_recording_and_asks_again_after_an_error_page_landed_by_other_means(spark, tmp_path):
+    good, span = response_body([]), ("00060", "iv", on("2020-01-01"), on("2020-12-31"))
+    write_table(tmp_path, "service_responses", [response(7, "<html>busy</html>")])
+    # A made-up recording: B's second attempt is missing from it, and C was never recorded.
+    recording = [("A", *span, 2, 200, good), *[("B", *span, 1, 503, None)] * 2, ("B", *span, 3, 404, None)]
+    requests = frame(spark, [(site, *span) for site in "ABC"], REQUESTS)
+    progress = replay_responses(requests, frame(spark, recording, "service_attempts"), str(tmp_path))
+    assert tuples(progress, "site_no", "outcome", "n_attempts") == [
+        ("A", "fetched", 2),
+        ("B", "refused", 3),
+        ("C", "pending", 3),
+    ]
+
+
+def test_an_open_range_is_requested_up_to_today(spark):
+    before = datetime.now(UTC).date()
+    requests = full_requests(frame(spark, [("A", "inst_hw", None, None)], "series_catalog"), standard_kinds(spark))
+    assert before <= requests.first().end_date <= datetime.now(UTC).date()
+
+
 def test_requests_are_spelled_as_the_service_expects():
     request = {
         "site_no": "01&",

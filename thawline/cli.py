@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 from thawline.jobs import breakups, fetch, ingest, live, observations, plots, series_export, statistics, winters
 from thawline.jobs.full_refresh import full_refresh
+from thawline.jobs.reconciliation import reconcile_archive
 from thawline.jobs.refresh import refresh_event_windows, refresh_monthly_statistics
 from thawline.operators import catalog
 from thawline.plans import inputs
@@ -41,11 +42,7 @@ _OPTIONS = {
     "--since": {"required": True, "type": date.fromisoformat, "help": "take in the rows loaded from this day on"},
     "--every": {"help": "keep running at this interval, such as '5 minutes' (default: catch up and stop)"},
     "--service-url": {"required": True, "help": "address under which the service has dv/ and iv/"},
-    "--until": {
-        "type": date.fromisoformat,
-        "default": catalog.LAST_AVAILABLE,
-        "help": "end of open ranges (default: %(default)s)",
-    },
+    "--until": {"type": date.fromisoformat, "help": "end of open ranges (default: today)"},
     "--only-new": {"action": "store_true", "help": "start each series where its stored readings end"},
     "--connections": {"type": int, "default": fetch.Pace.connections, "help": "requests sent at the same time"},
 }
@@ -107,10 +104,22 @@ def _winters(spark: SparkSession, args: argparse.Namespace) -> None:
 
 @_command("events", "--series", "--lists", "--output", "--settings", *_WINDOW)
 def _events(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Cut the normalised window around each break-up from two-column series files."""
+    """Cut the normalised window around each break-up from series files or two-column exports."""
     breakups.extract_events(spark, args.series, args.lists, args.output, args.settings.event_window)
 
 
+@_command("downloaded-events", "--data", "--series", "--output", "--settings", *_WINDOW)
+def _downloaded_events(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Ingest landed responses into the series folder, and cut the listed break-ups from those files."""
+    breakups.events_from_downloads(spark, args.data, args.series, args.output, args.settings.event_window)
+
+
+@_command("reconcile-archive", "--data", "--output")
+def _reconcile_archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the instants in which the archived files differ from the stored readings, or that only they have."""
+    reconcile_archive(spark, args.data, args.output)
+
+
 @_command("statistics-plot-data", "--statistics", "--output")
 def _statistics_plot_data(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the bands and lines of the statistics plots."""
@@ -163,7 +172,7 @@ def _refresh_monthly(spark: SparkSession, args: argparse.Namespace) -> None:
 
 @_command("refresh-events", "--data", "--output", "--since", "--settings", *_WINDOW)
 def _refresh_events(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Update the event windows that newly loaded rows touch."""
+    """Update the event windows that newly loaded rows or edits to the lists of dates touch."""
     landed = inputs.landed(spark, args.data)
     _, arrived = inputs.split_by_arrival(landed, args.since)
     refresh_event_windows(landed, arrived, inputs.events(spark, args.data), args.output, args.settings.event_window)

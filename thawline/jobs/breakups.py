@@ -1,21 +1,23 @@
-"""From lists of break-up dates and plain exports to one normalised window per event and series."""
+"""From lists of break-up dates and series files to one normalised window per event and series."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thawline.jobs.ingest import ingest_downloads
 from thawline.operators.events import PEAK_ONLY, event_outcomes, event_windows
-from thawline.series import EVENT, SERIES_EVENT
+from thawline.series import EVENT, SERIES, SERIES_EVENT
 from thawline.settings import FIVE_DAYS, EventWindow
-from thawline.sinks.documents import write_csv
+from thawline.sinks.documents import csv_text, from_csv_text, write_csv
 from thawline.sinks.reports import quarantine, write_report
 from thawline.sinks.scratch import materialize, store
 from thawline.sinks.versions import current, publishing
 from thawline.sources.event_lists import classify_lines, event_dates, read_event_lists
-from thawline.sources.folders import SERIES_STEM, read_series_folder
-from thawline.sources.series_files import TIME_HEADER, file_readings, parse_two_columns, rejected_files
+from thawline.sources.folders import SERIES_STEM, read_series_lines
+from thawline.sources.series_files import TIME_HEADER, parse_for_events
 from thawline.sources.tables import read_table
 
 _CSV_COLUMNS = {TIME_HEADER: "ts", "Value": "value", "Share of Peak (Q/Qp)": "q_over_qp", "Rise": "dq"}
+_TEXT_HEADER = "As Reported"
 
 
 def write_skipped_events(readings: DataFrame, events: DataFrame, path: str) -> None:
@@ -24,28 +26,59 @@ def write_skipped_events(readings: DataFrame, events: DataFrame, path: str) -> N
     write_report(skipped, path, "events skipped for a series")
 
 
-def extract_events(
-    spark: SparkSession, series_folder: str, list_folder: str, output: str, window: EventWindow = FIVE_DAYS
-) -> DataFrame:
-    """Cut and return the window around each event's peak in each two-column series file of its gage.
-
-    Writes the table ``windows`` and a CSV file per gage, date and series in ``events``. Unreadable files are listed in
-    ``rejected``, and events without a peak in ``skipped``.
-    """
-    events = materialize(event_dates(read_event_lists(spark, list_folder)), "events")
-    parsed = materialize(parse_two_columns(read_series_folder(spark, current(spark, series_folder))), "series-files")
-    readings = file_readings(parsed)
-    windows = event_windows(readings, events, window).select(*SERIES_EVENT, "line_no", *_CSV_COLUMNS.values())
+def _cut_events(series_folder: str, list_lines: DataFrame, output: str, window: EventWindow) -> DataFrame:
+    spark, events = list_lines.sparkSession, materialize(event_dates(list_lines), "events")
+    parsed = parse_for_events(read_series_lines(spark, current(spark, series_folder)))
+    windows = event_windows(parsed.readings, events, window)
+    windows = windows.select(*SERIES_EVENT, "line_no", *_CSV_COLUMNS.values(), "raw_value")
+    columns = {header: F.col(name) for header, name in _CSV_COLUMNS.items()}
+    columns[_TEXT_HEADER] = csv_text(F.col("raw_value"))
     with publishing(spark, output) as version:
-        write_report(rejected_files(parsed), f"{version}/rejected", "unreadable series files")
-        write_skipped_events(readings, events, f"{version}/skipped")
+        write_report(parsed.rejected(), f"{version}/rejected", "unreadable series files")
+        write_skipped_events(parsed.readings, events, f"{version}/skipped")
         windows = store(windows, f"{version}/windows")
-        columns = {header: F.col(name) for header, name in _CSV_COLUMNS.items()}
         name = f"{{site_no}}/{SERIES_STEM}.{{event_date}}.csv"
         write_csv(windows, f"{version}/events", name, columns, order=["ts", "line_no"])
     return windows
 
 
+def extract_events(
+    spark: SparkSession, series_folder: str, list_folder: str, output: str, window: EventWindow = FIVE_DAYS
+) -> DataFrame:
+    """Cut and return the window around each event's peak in each series file of its gage.
+
+    The files may be two-column exports, or those that ingest and export write. Writes the table ``windows`` and a CSV
+    file per gage, date and series in ``events``. Unreadable files are listed in ``rejected``, and events without a peak
+    in ``skipped``.
+    """
+    return _cut_events(series_folder, read_event_lists(spark, list_folder), output, window)
+
+
+def read_event_files(spark: SparkSession, output: str) -> DataFrame:
+    """The windows in the CSV files that an event job wrote last."""
+    lines = read_series_lines(spark, f"{current(spark, output)}/events").where(F.col("line_no") > 1)
+    ts, *numbers, text = (F.nullif(F.get("fields", index), F.lit("")) for index in range(len(_CSV_COLUMNS) + 1))
+    return lines.withColumn("fields", F.split("line", ",", len(_CSV_COLUMNS) + 1)).select(
+        *SERIES,
+        F.split_part("file_path", F.lit("."), F.lit(-2)).cast("date").alias("event_date"),
+        ts.cast("timestamp_ntz").alias("ts"),
+        from_csv_text(text).alias("raw_value"),
+        *(number.cast("double").alias(name) for number, name in zip(numbers, ["value", "q_over_qp", "dq"])),
+    )
+
+
+def events_from_downloads(
+    spark: SparkSession, data_dir: str, series_folder: str, output: str, window: EventWindow = FIVE_DAYS
+) -> DataFrame:
+    """Ingest the landed responses into ``series_folder``, and cut the listed events from the files written there.
+
+    Returns the windows as read back from the event files.
+    """
+    ingest_downloads(spark, data_dir, series_folder)
+    _cut_events(series_folder, read_table(spark, data_dir, "breakup_lines"), output, window)
+    return read_event_files(spark, output)
+
+
 def validate_event_lists(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Write the table of ``events`` and quarantine invalid lines. Returns what became of every line."""
     lines = materialize(classify_lines(read_table(spark, data_dir, "breakup_lines")), "event-lines")

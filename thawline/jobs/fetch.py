@@ -5,15 +5,16 @@ from __future__ import annotations
 import logging
 import math
 import time
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thawline.sinks.locations import Location
-from thawline.sinks.scratch import materialize
+from thawline.sinks.scratch import materialize, scratch_folder
 from thawline.sources.responses import HTTP_OK, is_readable
-from thawline.sources.service import REQUEST, Transport, http_get, send
+from thawline.sources.service import REQUEST, Transport, http_get, replay, send
 from thawline.sources.tables import SCHEMAS, table_path
 
 logger = logging.getLogger(__name__)
@@ -32,9 +33,10 @@ class Pace:
     requests_per_wave: int = 20_000
 
 
-def _is_fetched() -> Column:
-    """``is_readable`` is stored on landing, so that resuming reads no bodies. Rows landed by other means lack it."""
-    return (F.col("http_status") == HTTP_OK) & F.coalesce("is_readable", F.lit(True))
+def _judged(landed: DataFrame) -> DataFrame:
+    """``is_readable`` is stored on landing, so resuming reads only the bodies of rows that were landed by other means."""
+    is_known = F.col("is_readable").isNotNull()
+    return landed.where(is_known).unionByName(landed.where(~is_known).withColumn("is_readable", is_readable()))
 
 
 def _is_refused() -> Column:
@@ -43,9 +45,9 @@ def _is_refused() -> Column:
 
 
 def _progress(requests: DataFrame, landed: DataFrame) -> DataFrame:
-    tried = landed.groupBy(*REQUEST).agg(
+    tried = _judged(landed).groupBy(*REQUEST).agg(
         F.count("*").alias("n_attempts"),
-        F.bool_or(_is_fetched()).alias("fetched"),
+        F.bool_or((F.col("http_status") == HTTP_OK) & F.col("is_readable")).alias("fetched"),
         F.bool_or(_is_refused()).alias("refused"),
     )
     outcome = F.when(F.col("fetched"), "fetched").when(F.col("refused"), "refused").otherwise("pending")
@@ -54,35 +56,56 @@ def _progress(requests: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
-def fetch_responses(
-    requests: DataFrame, service_url: str, landing_dir: str, pace: Pace | None = None, transport: Transport = http_get
-) -> DataFrame:
-    """Send the requests that have no final answer in ``<landing_dir>/service_responses.parquet``, and append there.
+def _waves(pending: DataFrame, n_waves: int, last_id: int) -> Iterator[DataFrame]:
+    """Give the requests their ids and waves once, stored so that each wave reads only its own."""
+    folder = Location(pending.sparkSession, scratch_folder(pending.sparkSession, "waves"))
+    numbered = pending.select(
+        (F.monotonically_increasing_id() + last_id + 1).alias("response_id"),
+        *REQUEST,
+        (F.col("n_attempts") + 1).alias("attempt_no"),
+        F.pmod(F.xxhash64(*REQUEST), F.lit(n_waves)).alias("wave"),
+    )
+    numbered.repartition("wave").write.partitionBy("wave").parquet(folder.path)
+    return (folder.spark.read.parquet((folder / wave).path) for wave in folder.names("wave=*"))
 
-    The landed table is the only record of progress, so a new call resumes where the last one stopped. Silence, server
-    errors and cut-off bodies are tried again after a pause that doubles. Returns each request with its ``n_attempts``
-    and its ``outcome``: ``fetched``, ``refused`` for good, or still ``pending``.
-    """
-    spark, pace = requests.sparkSession, pace or Pace()
-    landing = table_path(landing_dir, "service_responses")
+
+def _fetch(requests: DataFrame, landing_dir: str, pace: Pace, answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    spark, landing = requests.sparkSession, table_path(landing_dir, "service_responses")
     Location(spark, landing).make_folder()
 
     def landed() -> DataFrame:
         return spark.read.schema(f"{SCHEMAS['service_responses']}, is_readable boolean").parquet(landing)
 
     for attempt in range(pace.attempts):
-        pending = materialize(_progress(requests, landed()).where(F.col("outcome") == "pending"), "pending-requests")
+        before = landed()
+        pending = materialize(_progress(requests, before).where(F.col("outcome") == "pending"), "pending-requests")
         count = pending.count()
         if count == 0:
             break
         logger.info("attempt %d: %d requests to send", attempt + 1, count)
         if attempt:
             time.sleep(pace.first_pause_seconds * 2 ** (attempt - 1))
-        waves = math.ceil(count / pace.requests_per_wave)
-        for wave in range(waves):
-            last_id = landed().agg(F.max("response_id")).first()[0] or 0
-            share = pending.where(F.pmod(F.xxhash64(*REQUEST), F.lit(waves)) == wave)
-            answers = send(share, service_url, transport, pace.connections)
-            response_id = (F.monotonically_increasing_id() + last_id + 1).alias("response_id")
-            answers.select(response_id, "*", is_readable().alias("is_readable")).write.parquet(landing, mode="append")
+        last_id = before.agg(F.max("response_id")).first()[0] or 0
+        for wave in _waves(pending, math.ceil(count / pace.requests_per_wave), last_id):
+            answers = answer(wave).withColumn("is_readable", is_readable().eqNullSafe(True))
+            answers.select(*before.columns).write.parquet(landing, mode="append")
     return _progress(requests, landed())
+
+
+def fetch_responses(
+    requests: DataFrame, service_url: str, landing_dir: str, pace: Pace | None = None, transport: Transport = http_get
+) -> DataFrame:
+    """Send the requests that have no final answer in ``<landing_dir>/service_responses.parquet``, and append there.
+
+    The landed table is the only record of progress, so a new call resumes where the last one stopped. Silence, server
+    errors and cut-off bodies are tried again after a pause that doubles. Returns each request with its ``n_attempts``
+    and its ``outcome``: ``fetched``, ``refused`` for good, or still ``pending``.
+    """
+    pace = pace or Pace()
+    return _fetch(requests, landing_dir, pace, lambda wave: send(wave, service_url, transport, pace.connections))
+
+
+def replay_responses(requests: DataFrame, recording: DataFrame, landing_dir: str, attempts: int = 3) -> DataFrame:
+    """Like ``fetch_responses``, but answered without pauses from a recording of the service, ``service_attempts``."""
+    pace = Pace(attempts=attempts, first_pause_seconds=0)
+    return _fetch(requests, landing_dir, pace, lambda wave: replay(wave, recording))

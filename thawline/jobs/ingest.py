@@ -12,7 +12,7 @@ from thawline.sinks.reports import quarantine
 from thawline.sinks.scratch import materialize, store
 from thawline.sinks.versions import publishing
 from thawline.sources import responses
-from thawline.sources.folders import SERIES_STEM, SIDECAR_ENDING
+from thawline.sources.folders import SERIES_STEM, SIDECAR_ENDING, SUMMARY_ENDING
 from thawline.sources.tables import read_table
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
@@ -53,11 +53,18 @@ def _write_sidecars(metadata: DataFrame, folder: str) -> None:
     write_documents(latest, folder, f"{{series_type}}/{SERIES_STEM}{SIDECAR_ENDING}", F.col("document"))
 
 
+def _write_series_summaries(readings: DataFrame, folder: str) -> None:
+    """Put beside each series file what it spans and holds."""
+    summaries = downloads.summary_documents(downloads.series_summaries(readings))
+    document = F.to_json(F.struct(*summaries.drop(*SERIES).columns), {"pretty": "true"})
+    write_documents(summaries, folder, f"{{series_type}}/{SERIES_STEM}{SUMMARY_ENDING}", document)
+
+
 def ingest_downloads(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Archive the landed responses, and turn the usable ones into series files. Returns their records.
 
     Writes ``raw``, ``quarantine``, ``metadata``, ``summaries`` and ``series``. Where downloads of a series overlap, its
-    file holds the latest word on each instant.
+    file holds the latest word on each instant. Its metadata and its summary lie beside it.
     """
     landed = responses.distinct_responses(read_table(spark, data_dir, "service_responses"))
     kinds = read_table(spark, data_dir, "series_kinds")
@@ -65,8 +72,10 @@ def ingest_downloads(spark: SparkSession, data_dir: str, output: str) -> DataFra
         archived = store(landed, f"{version}/raw")
         parsed = set_aside_unusable(responses.parse_responses(spread(archived), kinds), version)
         records = responses.response_records(parsed)
-        arrivals = records.withColumnRenamed("fetched_at", "arrived_at")
-        write_series_files(downloads.winning_records(records), arrivals, kinds, f"{version}/series")
+        winners = materialize(downloads.winning_records(records), "downloaded")
+        arrivals = responses.usable(parsed).withColumnRenamed("fetched_at", "arrived_at")
+        write_series_files(winners, arrivals, kinds, f"{version}/series")
+        _write_series_summaries(winners, f"{version}/series")
         _write_sidecars(write_metadata(parsed, version), f"{version}/series")
         write_summaries(parsed, version)
     return records.drop("fetched_at")

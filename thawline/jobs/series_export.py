@@ -1,80 +1,52 @@
 """Series as commented CSV files, and back."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thawline.functions.numbers import quotient
-from thawline.functions.times import iso_text, minutes_between, second_text
-from thawline.operators.ordering import with_neighbours
+from thawline.functions.times import iso_text, minutes_between
+from thawline.operators.ordering import SLICE, with_neighbours
 from thawline.operators.readings import current_texts
-from thawline.operators.skew import Lookup, crowded_groups
+from thawline.operators.skew import Lookup
 from thawline.series import INSTANT, SERIES
 from thawline.sinks.documents import csv_text, write_csv
 from thawline.sinks.scratch import materialize
 from thawline.sinks.versions import publishing
-from thawline.sources.folders import SERIES_STEM, decoded, series_of
-from thawline.sources.series_files import TIME_HEADER
+from thawline.sources.folders import SERIES_ENDING, SERIES_STEM, read_series_lines
+from thawline.sources.series_files import SIGNATURE, TIME_HEADER, split_fields
 from thawline.sources.tables import broadcast_kinds, read_table
 
-# One task writes a file and one reads it, so a series longer than this goes on in numbered parts.
-ROWS_PER_FILE = 10_000_000
+_PROVENANCE = f"# Gage: {{site_no}}\n# Downloaded: {{downloaded}}\n{SIGNATURE}\n"
 
-_PROVENANCE = "# Gage: {site_no}\n# Downloaded: {downloaded}\n# Written by thawline\n"
 
-
-def write_series_files(
-    readings: DataFrame, arrivals: DataFrame, kinds: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE
-) -> None:
+def write_series_files(readings: DataFrame, arrivals: DataFrame, kinds: DataFrame, folder: str) -> None:
     """Write one file per series of a known kind: three comment lines, then value, time and minutes since the last.
 
-    ``readings`` has one ``raw_value`` per instant. ``arrivals`` has the rows that they were chosen from, and the last
-    ``arrived_at`` of a series is its download time.
+    ``readings`` has one ``raw_value`` per instant. The last ``arrived_at`` of a series in ``arrivals`` is its download
+    time. A series of any length is one file, whose weeks are formatted side by side.
     """
     ts = F.col("ts")
     downloaded = arrivals.groupBy(*SERIES).agg(iso_text(F.max("arrived_at")).alias("downloaded"))
     named = downloaded.join(broadcast_kinds(kinds, "value_name"), "series_type")
     heads = Lookup(materialize(named, "file-heads"), SERIES)
 
-    def write(rows: DataFrame, ending: str, previous_ts: Column) -> None:
-        value, gap = csv_text(F.col("raw_value")), minutes_between(previous_ts, ts)
-        columns = {"{value_name}": value, TIME_HEADER: second_text(ts), "gap": gap}
-        name = f"{{series_type}}/{SERIES_STEM}{ending}"
-        write_csv(heads.join(rows, spread_by=ts), folder, name, columns, order=["ts"], comments=_PROVENANCE)
-
-    rows, long = readings.select(*INSTANT, "raw_value"), crowded_groups(arrivals, SERIES, rows_per_file)
-    # This window is one file, so it runs on the shuffle and the sort that writing the file needs anyway.
-    in_file = Window.partitionBy("series_type", "site_no").orderBy(ts)
-    write(long.join(rows, ts, "left_anti") if long else rows, ".csv", F.lag(ts).over(in_file))
-    if long:
-        numbered = with_neighbours(long.join(rows, ts, "left_semi"), SERIES, before={"previous_ts": "ts"})
-        parts = numbered.withColumn("part_no", quotient(F.col("row_no") - 1, rows_per_file))
-        write(parts, "{part_no}.csv", F.col("previous_ts"))
-
-
-def read_exported_series(spark: SparkSession, folder: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """The lines of exported files, quoted text included, with ``row_no`` counted from their place in the file."""
-    reader = spark.read.schema("raw_value string, ts_text string, gap string").options(
-        comment="#", escape='"', multiLine=True, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv"
-    )
-    # A multi-line CSV file is never split, so its lines get ascending numbers from one task.
-    placed = reader.csv(folder).select("*", "_metadata.file_name", F.monotonically_increasing_id().alias("place"))
-    in_file = Window.partitionBy("file_name").orderBy("place")
-    part_no = F.regexp_extract("file_name", r"\.part([0-9]+)\.csv\z", 1).try_cast("bigint")
-    file_facts = F.struct(
-        *series_of(F.concat(F.lit("/"), decoded(F.col("file_name")))),
-        (F.coalesce(part_no, F.lit(0)) * rows_per_file).alias("rows_before"),
-        F.col("raw_value").alias("value_name"),
-    )
-    numbered = placed.withColumn("line_no", F.row_number().over(in_file) - 1)
-    headed = numbered.withColumn("file", F.first(F.when(F.col("line_no") == 0, file_facts)).over(in_file))
-    return headed.where(F.col("line_no") > 0).select(
-        "file.site_no",
-        "file.series_type",
-        (F.col("file.rows_before") + F.col("line_no")).alias("row_no"),
-        "file.value_name",
-        "raw_value",
-        "ts_text",
-        F.col("gap").cast("double").alias("gap_minutes"),
+    rows = heads.join(readings.select(*INSTANT, "raw_value"), spread_by=ts)
+    rows = with_neighbours(rows, SERIES, before={"previous_ts": "ts"})
+    gap = minutes_between(F.col("previous_ts"), ts)
+    columns = {"{value_name}": csv_text(F.col("raw_value")), TIME_HEADER: ts, "gap": gap}
+    name = f"{{series_type}}/{SERIES_STEM}{SERIES_ENDING}"
+    write_csv(rows, folder, name, columns, order=["ts"], comments=_PROVENANCE, sliced_by=SLICE)
+
+
+def read_exported_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of exported files, with ``row_no`` counted from their place in the file and times cut to seconds."""
+    value, time, gap = (F.nullif(F.get("fields", index), F.lit("")) for index in range(3))
+    return split_fields(read_series_lines(spark, folder)).select(
+        *SERIES,
+        (F.col("line_no") - F.col("header_no")).alias("row_no"),
+        F.get("header", 0).alias("value_name"),
+        value.alias("raw_value"),
+        F.substring_index(time, ".", 1).alias("ts_text"),
+        gap.cast("double").alias("gap_minutes"),
     )
 
 

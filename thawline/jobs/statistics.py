@@ -9,11 +9,12 @@ from thawline.functions.calendars import dashed_key, month_number
 from thawline.operators.climatology import LEVELS, MONTH_OF_YEAR, STATISTICS, statistics
 from thawline.series import SERIES
 from thawline.sinks.documents import write_csv
+from thawline.sinks.locations import Location
 from thawline.sinks.reports import write_report
 from thawline.sinks.scratch import materialize
 from thawline.sinks.versions import current, publishing
-from thawline.sources.folders import SERIES_STEM, read_series_folder
-from thawline.sources.series_files import LINE_END, file_readings, parse_by_detection, rejected_files
+from thawline.sources.folders import LINE_END, SERIES_STEM, read_series_folder, read_series_lines
+from thawline.sources.series_files import parse_by_detection
 
 _CSV_COLUMNS = ["period", *STATISTICS]
 _CSV_SCHEMA = ", ".join(["period string", *(f"{name} double" for name in STATISTICS)])
@@ -28,7 +29,8 @@ def write_statistics(rows: DataFrame, folder: str) -> None:
 def read_statistics(spark: SparkSession, folder: str, levels: Sequence[str] = LEVELS) -> DataFrame:
     """The statistics that ``write_statistics`` wrote. A file is small, so it is read whole and its name parsed once."""
     level, period = F.col("level"), F.col("period")
-    files = read_series_folder(spark, current(spark, folder))
+    version, wanted = Location(spark, current(spark, folder)), f"{{{','.join(levels)}}}"
+    files = read_series_folder(spark, (version / wanted if version.names(wanted) else version).path)
     files = files.withColumn("level", F.regexp_extract("file_path", r"/([^/]*)/[^/]*\z", 1)).where(level.isin(*levels))
     lines = files.select(*SERIES, level, F.posexplode(F.split("body", LINE_END)).alias("position", "line"))
     data = lines.where((F.col("position") > 0) & (F.col("line") != ""))
@@ -39,9 +41,9 @@ def read_statistics(spark: SparkSession, folder: str, levels: Sequence[str] = LE
 
 def compute_statistics(spark: SparkSession, series_folder: str, output: str, decimals: int = 0) -> DataFrame:
     """Write and return the statistics of every readable series file. The others are listed in ``rejected``."""
-    parsed = materialize(parse_by_detection(read_series_folder(spark, current(spark, series_folder))), "series-files")
-    found = materialize(statistics(file_readings(parsed), decimals=decimals), "statistics")
+    parsed = parse_by_detection(read_series_lines(spark, current(spark, series_folder)))
+    found = materialize(statistics(parsed.readings.select(*SERIES, "ts", "value"), decimals=decimals), "statistics")
     with publishing(spark, output) as version:
-        write_report(rejected_files(parsed), f"{version}/rejected", "rejected series files")
+        write_report(parsed.rejected(), f"{version}/rejected", "rejected series files")
         write_statistics(found, version)
     return found.select(*SERIES, "level", "period", *STATISTICS)

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from thawline.functions.calendars import in_season, winter_label, winter_year
 from thawline.functions.numbers import quotient
-from thawline.jobs.series_export import ROWS_PER_FILE
 from thawline.operators.catalog import every_series, missing_series, with_labels
-from thawline.operators.grids import WinterGrids
+from thawline.operators.grids import BLOCK_INSTANTS, WinterGrids
 from thawline.operators.readings import current_readings
 from thawline.series import SERIES, SERIES_TYPES
 from thawline.settings import WINTER, Season
@@ -16,8 +15,8 @@ from thawline.sinks.reports import write_report
 from thawline.sinks.scratch import materialize, store
 from thawline.sinks.tables import WINTER_LAYOUT, store_by_winter
 from thawline.sinks.versions import current, publishing
-from thawline.sources.folders import SERIES_STEM, SIDECAR_ENDING, read_series_folder
-from thawline.sources.series_files import TIME_HEADER, file_readings, parse_for_winters, rejected_files
+from thawline.sources.folders import SERIES_STEM, SIDECAR_ENDING, read_series_folder, read_series_lines
+from thawline.sources.series_files import TIME_HEADER, parse_for_winters
 from thawline.sources.sidecars import declared_intervals
 from thawline.sources.tables import read_table
 
@@ -25,11 +24,12 @@ SPLITS = "splits"
 
 
 def _write_winter_files(grid: DataFrame, kinds: DataFrame, folder: str) -> None:
+    """Write a file per series and winter. The blocks of a grid are formatted in the tasks that unfold them."""
     named = with_labels(grid, kinds).withColumns(
-        {"winter": winter_label(F.col("winter_year")), "part_no": quotient(F.col("position"), ROWS_PER_FILE)}
+        {"winter": winter_label(F.col("winter_year")), "block": quotient(F.col("position"), BLOCK_INSTANTS)}
     )
     columns = {TIME_HEADER: F.col("ts"), "{value_name}": F.col("value")}
-    write_csv(named, folder, f"{{site_no}}/{SERIES_STEM}.{{winter}}{{part_no}}.csv", columns, order=["ts"])
+    write_csv(named, folder, f"{{site_no}}/{SERIES_STEM}.{{winter}}.csv", columns, order=["ts"], sliced_by="block")
 
 
 def write_completeness(completeness: DataFrame, folder: str) -> None:
@@ -46,18 +46,17 @@ def split_winters(
     Writes them as the table ``splits`` and as CSV files in ``winters``, with text ``summaries``. Invalid files are
     listed in ``rejected``, and the series that a gage has no file for in ``missing``.
     """
-    files = read_series_folder(spark, current(spark, series_folder))
     sidecars = materialize(read_series_folder(spark, current(spark, sidecar_folder), SIDECAR_ENDING), "sidecars")
-    parsed = materialize(parse_for_winters(files, kinds, season), "series-files")
-    readings, grids = file_readings(parsed), WinterGrids(declared_intervals(sidecars), season)
-    expected = every_series(parsed.select("site_no").unionByName(sidecars.select("site_no")), SERIES_TYPES)
+    parsed = parse_for_winters(read_series_lines(spark, current(spark, series_folder)), kinds, season)
+    readings, grids = parsed.readings, WinterGrids(declared_intervals(sidecars), season)
+    expected = every_series(parsed.files.select("site_no").unionByName(sidecars.select("site_no")), SERIES_TYPES)
     with publishing(spark, output) as version:
-        write_report(rejected_files(parsed), f"{version}/rejected", "rejected series files")
-        write_report(missing_series(expected, parsed), f"{version}/missing", "series without a file")
-        grid = store_by_winter(grids.regularise(readings).drop("observed"), f"{version}/{SPLITS}")
+        write_report(parsed.rejected(), f"{version}/rejected", "rejected series files")
+        write_report(missing_series(expected, parsed.files), f"{version}/missing", "series without a file")
+        grid = grids.regularise(readings).drop("observed")
         _write_winter_files(grid, kinds, f"{version}/winters")
         write_completeness(grids.completeness(readings), f"{version}/summaries")
-    return grid.drop("position")
+        return store_by_winter(grid.drop("position"), f"{version}/{SPLITS}")
 
 
 def declared_grids(spark: SparkSession, data_dir: str, season: Season = WINTER) -> WinterGrids:

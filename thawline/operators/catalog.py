@@ -1,6 +1,6 @@
 """The configured series, set against what is stored."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +10,10 @@ from thawline.operators.skew import Lookup
 from thawline.series import DAILY_QW, INST_QW, SERIES
 from thawline.sources.tables import broadcast_kinds
 
-# The dates for which the service has data, used where the catalog leaves a bound open.
+# The dates from which the service has data, used where the catalog leaves the start open.
 FIRST_DAILY_DISCHARGE = date(1932, 10, 1)
 FIRST_INSTANT_DISCHARGE = date(1986, 10, 1)
 FIRST_GAGE_HEIGHT = date(2007, 10, 1)
-LAST_AVAILABLE = date(2025, 2, 28)
 
 
 def _is_available(day: Column) -> Column:
@@ -22,8 +21,9 @@ def _is_available(day: Column) -> Column:
     return (start.isNull() | (day >= start)) & (end.isNull() | (day <= end))
 
 
-def full_requests(catalog: DataFrame, kinds: DataFrame, until: date = LAST_AVAILABLE) -> DataFrame:
-    """A request for the whole available range of each configured series; ``until`` closes open ranges."""
+def full_requests(catalog: DataFrame, kinds: DataFrame, until: date | None = None) -> DataFrame:
+    """A request for the whole available range of each configured series; an open one ends ``until``, or today."""
+    until = until or datetime.now(UTC).date()
     series_type = F.col("series_type")
     earliest = (
         F.when(series_type == DAILY_QW, FIRST_DAILY_DISCHARGE)

@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from thawline.functions.nested import once
 from thawline.functions.numbers import is_ice, parse_number, sorted_median
 from thawline.functions.times import iso_text, minute_text, minutes_between, span_text
-from thawline.series import DAILY_INTERVAL_MINUTES, DAILY_SERVICE, DISCHARGE_PARAMETER, INSTANT, LONGEST_REGULAR_STEP
+from thawline.series import (
+    DAILY_INTERVAL_MINUTES,
+    DAILY_SERVICE,
+    DISCHARGE_PARAMETER,
+    DISCHARGE_TYPES,
+    INSTANT,
+    LONGEST_REGULAR_STEP,
+    SERIES,
+)
 from thawline.sources.responses import stored_text, usable
 
 _REGULAR_MINUTES = LONGEST_REGULAR_STEP.total_seconds() / 60
@@ -38,6 +46,17 @@ def download_summaries(parsed: DataFrame) -> DataFrame:
     )
 
 
+def series_summaries(readings: DataFrame) -> DataFrame:
+    """The same summary for each whole series."""
+    is_iced = F.col("series_type").isin(*DISCHARGE_TYPES) & is_ice(F.col("raw_value"))
+    return readings.groupBy(*SERIES).agg(
+        minute_text(F.min("ts")).alias("start_text"),
+        minute_text(F.max("ts")).alias("end_text"),
+        F.count("*").alias("total_records"),
+        F.count_if(is_iced).alias("ice_records"),
+    )
+
+
 def summary_documents(summaries: DataFrame) -> DataFrame:
     """Summaries under the keys that their JSON records use."""
     return summaries.withColumnsRenamed(

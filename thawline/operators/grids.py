@@ -32,7 +32,7 @@ from thawline.settings import WINTER, Season
 from thawline.sinks.scratch import materialize
 
 LONGEST_DAILY_HOLE = timedelta(hours=72)
-_BLOCK_INSTANTS = 256
+BLOCK_INSTANTS = 256
 _INSTANTS_PER_TASK = 2_000_000
 _LONGEST_STEP_MICROS = 367 * MICROS_PER_DAY
 
@@ -59,10 +59,10 @@ class WinterGrids:
     """The grids of all series. ``intervals`` gives ``interval_minutes`` for series that do not step by 15 minutes."""
 
     def __init__(self, intervals: DataFrame, season: Season = WINTER):
-        self._intervals = Lookup(intervals.select(*SERIES, "interval_minutes"), SERIES)
+        self._intervals = Lookup(materialize(intervals.select(*SERIES, "interval_minutes"), "intervals"), SERIES)
         self.season = season
 
-    def _with_grid(self, rows: DataFrame, spread_by: str) -> DataFrame:
+    def _with_grid(self, rows: DataFrame, spread_by: str | None) -> DataFrame:
         """Add ``grid_start``, ``step`` in microseconds and ``n_expected`` to rows that have a ``winter_year``."""
         is_daily, year = F.col("series_type") == DAILY_QW, F.col("winter_year")
         first = first_day(year, self.season)
@@ -81,7 +81,7 @@ class WinterGrids:
 
     def _grids_of(self, readings: DataFrame) -> DataFrame:
         """One row per series and winter with a reading, with its grid."""
-        return materialize(self._with_grid(_winters_of(readings, self.season), spread_by="winter_year"), "grids")
+        return materialize(self._with_grid(_winters_of(readings, self.season), spread_by=None), "grids")
 
     def place(self, readings: DataFrame) -> DataFrame:
         """The season's readings with their winter, its grid, and their ``position`` on it; null if off the grid."""
@@ -99,7 +99,7 @@ class WinterGrids:
         empty instants before the next. The rows come in ranges of series type and winter, ready to be partitioned so.
         """
         position, grid = F.col("position"), ["grid_start", "step", "n_expected"]
-        block_starts = F.sequence(F.lit(0).cast("bigint"), F.col("n_expected") - 1, F.lit(_BLOCK_INSTANTS))
+        block_starts = F.sequence(F.lit(0).cast("bigint"), F.col("n_expected") - 1, F.lit(BLOCK_INSTANTS))
         winters = self._grids_of(readings)
         markers = winters.withColumn("position", F.explode(block_starts)).withColumn("observed", F.lit(False))
         placed = self.place(readings).where(position.isNotNull())
@@ -110,8 +110,8 @@ class WinterGrids:
         tasks = tasks_for(readings.sparkSession, instants, _INSTANTS_PER_TASK)
         block = ["series_type", "winter_year", "site_no", "block"]
         blocks = anchors.unionByName(markers, allowMissingColumns=True)
-        blocks = blocks.withColumn("block", quotient(position, _BLOCK_INSTANTS)).repartitionByRange(tasks, *block)
-        block_end = F.least((F.col("block") + 1) * _BLOCK_INSTANTS, F.col("n_expected"))
+        blocks = blocks.withColumn("block", quotient(position, BLOCK_INSTANTS)).repartitionByRange(tasks, *block)
+        block_end = F.least((F.col("block") + 1) * BLOCK_INSTANTS, F.col("n_expected"))
         following = F.lead(position).over(Window.partitionBy(*block).orderBy(position, "observed"))
         spans = blocks.withColumn("stop", F.coalesce(following, block_end)).where(F.col("stop") > position)
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thawline.jobs.breakups import extract_events, validate_event_lists
+from thawline.jobs.breakups import events_from_downloads, extract_events, validate_event_lists
 from thawline.jobs.refresh import refresh_event_windows
 from thawline.models import shapes
 from thawline.operators import breakups, ice, rivers
@@ -29,7 +29,14 @@ def breakup_event_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "event-job")
     unpack_files(read_table(spark, data_dir, "plain_exports"), f"{folder}/series")
     unpack_event_lists(read_table(spark, data_dir, "breakup_lines"), f"{folder}/lists")
-    return extract_events(spark, f"{folder}/series", f"{folder}/lists", f"{folder}/events")
+    windows = extract_events(spark, f"{folder}/series", f"{folder}/lists", f"{folder}/events")
+    return windows.withColumn("line_no", windows["line_no"].cast("int")).drop("raw_value")
+
+
+def downloaded_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The normalised window around each event in the downloads, by way of written series files and event files."""
+    folder = scratch_folder(spark, "downloaded-events")
+    return events_from_downloads(spark, data_dir, f"{folder}/series", f"{folder}/events")
 
 
 def breakup_list_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,11 @@
 """Queries on downloads: what to request, what came back, and whether it can be used."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from thawline.jobs import ingest
+from thawline.jobs.fetch import replay_responses
 from thawline.jobs.full_refresh import full_refresh
 from thawline.operators import catalog
 from thawline.plans import inputs
@@ -10,11 +13,23 @@ from thawline.sinks.scratch import scratch_folder
 from thawline.sources import responses
 from thawline.sources.tables import read_table
 
+# The day on which the tables of a study were closed, and up to which its recording of the service asked.
+STUDY_END = date(2025, 2, 28)
+
+
+def _study_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.full_requests(inputs.catalog(spark, data_dir), inputs.kinds(spark, data_dir), STUDY_END)
+
 
 def download_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date range to request for each configured series, resuming where its stored record ends."""
-    requests = catalog.full_requests(inputs.catalog(spark, data_dir), inputs.kinds(spark, data_dir))
-    return catalog.resuming_requests(requests, inputs.landed(spark, data_dir))
+    return catalog.resuming_requests(_study_requests(spark, data_dir), inputs.landed(spark, data_dir))
+
+
+def service_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a fetch of every configured series fares against the recorded answers of the service, retries included."""
+    recording = read_table(spark, data_dir, "service_attempts")
+    return replay_responses(_study_requests(spark, data_dir), recording, scratch_folder(spark, "landing"))
 
 
 def download_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:

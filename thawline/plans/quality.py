@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thawline.jobs.reconciliation import reconcile_archive
 from thawline.operators import quality
-from thawline.operators.skew import spread
 from thawline.plans import inputs
+from thawline.sinks.scratch import scratch_folder
+from thawline.sources.folders import packed_lines
 from thawline.sources.series_files import audit_files
 from thawline.sources.tables import read_table
 
@@ -46,4 +48,9 @@ def spike_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit of each archived CSV file: its columns, and its empty, bad and repeated times."""
-    return audit_files(spread(read_table(spark, data_dir, "series_files")), inputs.kinds(spark, data_dir))
+    return audit_files(packed_lines(read_table(spark, data_dir, "series_files")), inputs.kinds(spark, data_dir))
+
+
+def archive_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, the instants in which the archived files and the stored readings agree, differ or stand alone."""
+    return reconcile_archive(spark, data_dir, scratch_folder(spark, "reconciliation"))

@@ -1,5 +1,6 @@
 csv_lines AS (
-    SELECT file_path, site_no, series_type, coalesce(fields[time_at], '') AS time_text, fields[value_at] AS text,
+    SELECT file_path, site_no, series_type, line_no,
+        coalesce(fields[time_at], '') AS time_text, fields[value_at] AS text,
         CASE WHEN regexp_full_match(time_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-9]{2}:[0-9]{2})?')
             THEN TRY_CAST(time_text AS TIMESTAMP) END AS ts,
         CASE WHEN regexp_full_match(text, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *')

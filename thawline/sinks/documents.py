@@ -13,6 +13,7 @@ import re
 import string
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
 from operator import itemgetter
 
 import numpy as np
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from thawline.sinks.locations import Location
 
 _UNSAFE = re.compile(r"[^a-z0-9_-]|\A_")
+_NEEDS_QUOTES = r'[,"#\x00-\x20]'
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
@@ -32,10 +34,7 @@ def name_part(field: str, value: object) -> str:
     """A value as part of a file name, percent-encoded where it could leave the folder or clash with another.
 
     An underscore ends the site in a file name, so it is encoded in ``site_no``. The empty string is a lone ``%``.
-    The field ``part_no`` gives nothing for a document's first part, and ``.part00001`` and so on for later ones.
     """
-    if field == "part_no":
-        return f".part{value:05d}" if value else ""
     text = _UNSAFE.sub(lambda match: "".join(f"%{byte:02X}" for byte in match[0].encode()), str(value)) or "%"
     return text.replace("_", "%5F") if field == "site_no" else text
 
@@ -70,25 +69,38 @@ def _fields(template: str) -> list[str]:
     return list(dict.fromkeys(field for _, field, _, _ in string.Formatter().parse(template) if field))
 
 
-def _stretches(batches: Iterator[pa.RecordBatch], fields: Sequence[str]) -> Iterator[tuple[dict, pa.Buffer]]:
-    """Cut sorted batches where a field changes, and give each stretch's fields and its joined text."""
+def _joined(batches: Iterator[pa.RecordBatch], fields: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Cut sorted batches where a field changes. Each stretch becomes its first row, with the ``text`` of all."""
     for batch in filter(len, batches):
         changes = np.zeros(len(batch) - 1, dtype=bool)
         for field in fields:
             changes |= pc.not_equal(batch[field][1:], batch[field][:-1]).to_numpy(zero_copy_only=False)
         bounds = np.concatenate(([0], np.flatnonzero(changes) + 1, [len(batch)]))
-        lines = pa.LargeListArray.from_arrays(bounds, batch["text"])
-        texts = pc.binary_join(lines, pa.scalar("", batch["text"].type))
-        yield from zip(batch.select(fields).take(bounds[:-1]).to_pylist(), (text.as_buffer() for text in texts))
+        texts = pc.binary_join(pa.LargeListArray.from_arrays(bounds, batch["text"]), pa.scalar("", batch["text"].type))
+        yield batch.drop_columns("text").take(bounds[:-1]).append_column("text", texts)
+
+
+def _stretches(batches: Iterator[pa.RecordBatch], fields: Sequence[str]) -> Iterator[tuple[dict, pa.Buffer]]:
+    for batch in _joined(batches, fields):
+        yield from zip(batch.select(fields).to_pylist(), (text.as_buffer() for text in batch["text"]))
 
 
 def write_documents(
-    rows: DataFrame, folder: str, name: str, text: Column, order: Sequence[str] = (), head: str = ""
+    rows: DataFrame,
+    folder: str,
+    name: str,
+    text: Column,
+    order: Sequence[str] = (),
+    head: str = "",
+    sliced_by: str | None = None,
 ) -> None:
     """Write each row's ``text``, in ``order``, to the file that ``name`` gives it, after ``head``.
 
-    ``name`` and ``head`` are format strings over non-null columns, such as ``{site_no}/{series_type}.txt``. One task
-    writes one file, so a name must stand for a bounded number of rows; ``{part_no}`` splits a document that has none.
+    ``name`` and ``head`` are format strings over non-null columns, such as ``{site_no}/{series_type}.txt``.
+
+    For files of any length, name as ``sliced_by`` a column that cuts them into stretches of the order, each of which
+    lies within one partition of ``rows``. The stretches are then sorted and formatted where they lie, and the task that
+    writes a file only joins their bytes.
     """
     location = Location(rows.sparkSession, folder)
     location.make_folder()
@@ -103,21 +115,41 @@ def write_documents(
             task_folder.write(file_name(name, values), chunks)
         return iter(())
 
-    lines = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
-    lines = lines.select(*fields, F.coalesce(text, F.lit("")).alias("text"))
+    text = F.coalesce(text, F.lit("")).alias("text")
+    if sliced_by:
+        lines = rows.sortWithinPartitions(*keys, sliced_by, *order).select(*fields, sliced_by, *order, text)
+        rows, text = lines.mapInArrow(partial(_joined, fields=[*fields, sliced_by]), lines.schema), F.col("text")
+    lines = rows.repartition(*keys).sortWithinPartitions(*keys, *order).select(*fields, text)
     lines.mapInArrow(write_partition, "unused int").write.format("noop").mode("append").save()
 
 
 def csv_text(text: Column) -> Column:
-    """Free text as a CSV field, quoted where a reader would split it, trim it or take it for a comment."""
-    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike(r'[,"#\x00-\x20]'), quoted).otherwise(text)
+    """Free text as a CSV field, quoted where a reader would split it, trim it or take it for a comment.
+
+    A record must stay one line, so that files can be read in parallel. Text with a line break is therefore URL-encoded
+    and quoted; ``from_csv_text`` knows it by quotes around something that needs none.
+    """
+    inside = F.when(text.rlike("[\r\n]"), F.url_encode(text)).otherwise(F.replace(text, F.lit('"'), F.lit('""')))
+    return F.when(text.rlike(_NEEDS_QUOTES), F.concat(F.lit('"'), inside, F.lit('"'))).otherwise(text)
+
+
+def from_csv_text(field: Column) -> Column:
+    """The text that ``csv_text`` was given."""
+    inside = F.substring(field, 2, F.length(field) - 2)
+    text = F.when(inside.rlike(_NEEDS_QUOTES), F.replace(inside, F.lit('""'), F.lit('"')))
+    return F.when(field.startswith('"'), text.otherwise(F.try_url_decode(inside))).otherwise(field)
 
 
 def write_csv(
-    rows: DataFrame, folder: str, name: str, columns: Mapping[str, Column], order: Sequence[str], comments: str = ""
+    rows: DataFrame,
+    folder: str,
+    name: str,
+    columns: Mapping[str, Column],
+    order: Sequence[str],
+    comments: str = "",
+    sliced_by: str | None = None,
 ) -> None:
     """Write CSV documents. ``columns`` maps header names to fields; pass free text through ``csv_text``."""
     fields = [F.coalesce(column.cast("string"), F.lit("")) for column in columns.values()]
     line = F.concat(F.concat_ws(",", *fields), F.lit("\n"))
-    write_documents(rows, folder, name, line, order, head=f"{comments}{','.join(columns)}\n")
+    write_documents(rows, folder, name, line, order, f"{comments}{','.join(columns)}\n", sliced_by)

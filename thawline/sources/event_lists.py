@@ -9,8 +9,6 @@ from thawline.sinks.documents import write_documents
 from thawline.sinks.locations import Location
 from thawline.sources.folders import decoded, read_whole_files
 
-_LINES_PER_FILE = 1_000_000
-
 
 def read_event_lists(spark: SparkSession, folder: str) -> DataFrame:
     """``site_no``, ``line_no`` and ``line_text`` from ``<folder>/<site>[_<name>]/.../Event_Dates*.txt``."""
@@ -25,9 +23,8 @@ def read_event_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 def unpack_event_lists(lines: DataFrame, folder: str) -> None:
     """Restore a table of list lines to one text file per gage."""
-    parts = lines.withColumn("part_no", F.floor(F.col("line_no") / _LINES_PER_FILE))
     line = F.concat(F.translate(F.coalesce("line_text", F.lit("")), "\n", " "), F.lit("\n"))
-    write_documents(parts, folder, "{site_no}/Event_Dates{part_no}.txt", line, order=["line_no"])
+    write_documents(lines, folder, "{site_no}/Event_Dates.txt", line, order=["line_no"])
 
 
 def _trimmed() -> Column:

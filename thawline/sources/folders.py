@@ -1,20 +1,23 @@
 """Folders of per-gage files.
 
-Each reader gives ``file_path``, ``site_no``, ``series_type`` and ``body``: the same columns as a table of packed
-files, so the parsers take either. Sub-folders may be arranged in any way, since a file's name says what it holds:
+Sub-folders may be arranged in any way, since a file's name says what it holds:
 ``<site>_<series type>[.<anything>]<ending>``, as in ``01234567_Daily_Qw.csv``. Case does not matter in the type.
 """
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thawline.operators.skew import spread
+from thawline.operators.skew import Lookup, spread
+from thawline.series import SERIES
 from thawline.sinks.documents import write_documents
+from thawline.sinks.scratch import materialize
 
 SERIES_ENDING = ".csv"
 SIDECAR_ENDING = "_metadata.json"
+SUMMARY_ENDING = "_summary.json"
+LINE_END = r"\r?\n"
 SERIES_STEM = "{site_no}_{series_type}"
 
 
@@ -40,11 +43,36 @@ def series_of(path: Column, ending: str = SERIES_ENDING) -> list[Column]:
 
 
 def read_series_folder(spark: SparkSession, folder: str, ending: str = SERIES_ENDING) -> DataFrame:
-    """The files of a folder with their series. Spark packs the largest files together, so they are dealt out anew."""
+    """Small files, each as one ``body``, with their series. Spark packs the largest together, so they are dealt anew."""
     files = spread(read_whole_files(spark, folder, f"*_*{ending}"))
     return files.select("file_path", *series_of(F.col("file_path"), ending), "body")
 
 
+def read_series_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``line`` of a folder's CSV files with its ``file_path``, its series and its ``line_no`` from 1.
+
+    A large file is read in splits. Each numbers its own lines, and the sizes of the splits before it shift them.
+    """
+    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"*_*{SERIES_ENDING}")
+    split = {"uri": F.col("_metadata.file_path"), "first_byte": F.col("_metadata.file_block_start")}
+    lines = materialize(text.withColumns({**split, "place": F.monotonically_increasing_id()}), "lines")
+
+    path, through = decoded(F.col("uri")), F.sum("n").over(Window.partitionBy("uri").orderBy("first_byte"))
+    sizes = lines.groupBy(*split).agg(F.count("*").alias("n"), F.max("place").alias("last"))
+    splits = sizes.select(*split, path.alias("file_path"), *series_of(path), (through - F.col("last")).alias("shift"))
+    value = F.col("value")
+    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line")
+    placed = Lookup(materialize(splits, "splits"), list(split)).join(lines, spread_by=None)
+    return placed.select("file_path", *SERIES, (F.col("place") + F.col("shift")).alias("line_no"), line)
+
+
+def packed_lines(packed: DataFrame) -> DataFrame:
+    """The same columns as ``read_series_lines``, from a table with one file per row."""
+    lines = F.posexplode(F.split(F.coalesce("body", F.lit("")), LINE_END)).alias("position", "line")
+    numbered = spread(packed).select("file_path", *SERIES, lines)
+    return numbered.select("file_path", *SERIES, (F.col("position") + 1).cast("bigint").alias("line_no"), "line")
+
+
 def unpack_files(packed: DataFrame, folder: str, ending: str = SERIES_ENDING) -> None:
     """Restore a table of packed files to a folder. An empty body becomes a blank line, so that the file is seen."""
     files = packed.withColumn("copy", F.lower(F.hex(F.xxhash64("file_path"))))

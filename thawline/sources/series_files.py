@@ -1,41 +1,64 @@
-"""Commented CSV files of one series each, whose columns vary in name and order from file to file.
+"""CSV files of one series each, whose columns vary in name and order from file to file.
 
-Spark's CSV reader applies one header to all files, so each file is parsed in its own row with array functions. That
-also lets a whole file be accepted or rejected without a shuffle.
+Spark's CSV reader applies one header to all files. Here the input is the files' numbered lines, as ``sources.folders``
+gives them: headers are found in a small table with a row per file, and faults are aggregated per file. No file is ever
+held in one row or parsed by one task.
+
+Foreign files quote nothing and are split at every comma. This library's own files, known by their signature line, may
+quote their first field.
 """
 
+from __future__ import annotations
+
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thawline.functions.calendars import in_season
-from thawline.functions.nested import once
 from thawline.functions.numbers import parse_number
 from thawline.functions.times import parse_file_time
+from thawline.operators.skew import Lookup
 from thawline.series import SERIES
 from thawline.settings import WINTER, Season
+from thawline.sinks.documents import from_csv_text
+from thawline.sinks.scratch import materialize
 from thawline.sources.tables import broadcast_kinds
 
 TIME_HEADER = "Date & Time"
-LINE_END = r"\r?\n"
+SIGNATURE = "# Written by thawline"
 
+_FILE = ["file_path", *SERIES]
 # The words by which a header name is recognised as the time or the value.
 _TIME_WORD = "Date"
 _VALUE_WORDS = "Discharge|Gage Height"
 
 
-def _with_header(files: DataFrame) -> DataFrame:
-    """Replace ``body`` by ``header``, a list of names, and the non-blank ``lines`` after it."""
-    lines = F.filter(F.split(F.coalesce("body", F.lit("")), LINE_END), lambda line: line.rlike(r"[^ \t\r]"))
-    split = files.withColumn("lines", once(lines)).drop("body")
-    header_no = F.array_position(F.transform("lines", lambda line: ~line.startswith("#")), True).cast("int")
-    rest = F.slice("lines", F.col("header_no") + 1, F.size("lines"))
-    return split.withColumn("header_no", header_no).withColumns(
-        {
-            "header": F.split(F.get("lines", F.col("header_no") - 1), ","),
-            "lines": F.when(F.col("header_no") > 0, rest).otherwise(F.array()),
-        }
+class ParsedFiles(NamedTuple):
+    """Every file with its ``fault`` or null, and the lines with a time of the files without a fault."""
+
+    files: DataFrame
+    readings: DataFrame
+
+    def rejected(self) -> DataFrame:
+        return self.files.where(F.col("fault").isNotNull())
+
+
+def _is_filled() -> Column:
+    return F.btrim("line", F.lit(" \t\r")) != ""
+
+
+def _heads(lines: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per file: its ``header``, the names in the first line that is neither blank nor a comment, and ``is_own``."""
+    line = F.col("line")
+    first = F.min(F.when(_is_filled() & ~line.startswith("#"), F.struct("line_no", line)))
+    signed_at = F.min(F.when(line == SIGNATURE, F.col("line_no")))
+    return lines.groupBy(*_FILE).agg(
+        first["line_no"].alias("header_no"),
+        F.split(first["line"], ",").alias("header"),
+        (signed_at < first["line_no"]).eqNullSafe(True).alias("is_own"),
+        *aggregates,
     )
 
 
@@ -47,118 +70,120 @@ def _index_of(name: Column) -> Column:
     return (F.nullif(F.array_position("header", name), F.lit(0)) - 1).cast("int")
 
 
-def _with_records(files: DataFrame, time_index: Column, value_index: Column) -> DataFrame:
-    """Add ``records``: per line, whether it has a time at all, that time if it is valid, and its number."""
-
-    def record(fields: Column) -> Column:
-        time_text = F.get(fields, F.col("time_index"))
-        return F.struct(
-            (time_text != "").eqNullSafe(True).alias("has_time"),
-            parse_file_time(time_text).alias("ts"),
-            parse_number(F.get(fields, F.col("value_index"))).alias("value"),
-        )
-
-    indexes = F.struct(time_index.alias("time_index"), value_index.alias("value_index"))
-    located = files.withColumn("indexes", once(indexes)).select("*", "indexes.*")
-    records = F.transform(F.transform("lines", lambda line: F.split(line, ",")), record)
-    return located.withColumn("records", once(records)).drop("lines", "indexes")
+def _with_columns(heads: DataFrame, time_index: Column, value_index: Column) -> DataFrame:
+    fault = F.when(F.col("header").isNull(), "no_header").when((time_index + value_index).isNull(), "missing_column")
+    return heads.withColumns({"time_index": time_index, "value_index": value_index, "fault": fault})
 
 
-def _with_detected_records(files: DataFrame) -> DataFrame:
-    return _with_records(
-        _with_header(files),
+def _with_detected_columns(heads: DataFrame) -> DataFrame:
+    return _with_columns(
+        heads,
         time_index=_last_index(lambda name: name.contains(_TIME_WORD)),
         value_index=_last_index(lambda name: ~name.contains(_TIME_WORD) & name.rlike(_VALUE_WORDS)),
     )
 
 
-def _with_value_name(files: DataFrame, kinds: DataFrame) -> DataFrame:
-    return files.join(broadcast_kinds(kinds, "value_name"), "series_type", "left")
+def _with_value_name(heads: DataFrame, kinds: DataFrame) -> DataFrame:
+    return heads.join(broadcast_kinds(kinds, "value_name"), "series_type", "left")
 
 
-def _count(matches: Callable[[Column], Column]) -> Column:
-    return F.size(F.filter("records", matches)).cast("bigint")
+def _with_fields(lines: DataFrame, heads: DataFrame) -> DataFrame:
+    """The filled lines below each header as ``fields``, beside the columns of the stored ``heads``."""
+    line, last_two = F.col("line"), F.substring_index("line", ",", -2)
+    quoted = F.array_prepend(F.split(last_two, ","), from_csv_text(F.left(line, F.length(line) - F.length(last_two) - 1)))
+    fields = F.when(F.col("is_own") & line.startswith('"'), quoted).otherwise(F.split(line, ","))
+    placed = Lookup(heads, ["file_path"]).join(lines.drop(*SERIES).where(_is_filled()), spread_by="line_no")
+    return placed.where(F.col("line_no") > F.col("header_no")).withColumn("fields", fields)
 
 
-def _has_bad_time(record: Column) -> Column:
-    return record["has_time"] & record["ts"].isNull()
+def _records(lines: DataFrame, heads: DataFrame, drop_offset: bool = False) -> DataFrame:
+    """Per line: whether it has a time at all, that time if it is valid, and its value as text and as a number."""
+    time_text, value_text = (F.get("fields", F.col(index)) for index in ("time_index", "value_index"))
+    ts = F.when(F.col("is_own"), time_text.try_cast("timestamp_ntz")).otherwise(parse_file_time(time_text, drop_offset))
+    return _with_fields(lines, heads).select(
+        *_FILE,
+        "line_no",
+        (time_text != "").eqNullSafe(True).alias("has_time"),
+        ts.alias("ts"),
+        F.nullif(value_text, F.lit("")).alias("raw_value"),
+        parse_number(value_text).alias("value"),
+    )
 
 
-def _repeats(among: Callable[[Column], Column]) -> Column:
-    times = F.filter("records.ts", among)
-    return (F.size(times) - F.size(F.array_distinct(times))).cast("bigint")
+def _has_bad_time() -> Column:
+    return F.col("has_time") & F.col("ts").isNull()
 
 
-def _fault() -> Column:
-    return (
-        F.when(F.col("header").isNull(), "no_header")
-        .when(F.col("time_index").isNull() | F.col("value_index").isNull(), "missing_column")
-        .when(F.exists("records", _has_bad_time), "bad_time")
-    )
+def _repeats(ts: Column) -> Column:
+    return F.count(ts) - F.count_distinct(ts)
 
 
-def _judged(files: DataFrame, fault: Column) -> DataFrame:
-    return files.select("file_path", *SERIES, "records", fault.alias("fault"))
+def _parse_strictly(lines: DataFrame, heads: DataFrame, line_fault: Column) -> ParsedFiles:
+    """Reject a file for a fault of its header, or for the one that the aggregate ``line_fault`` finds in its lines."""
+    heads = materialize(heads, "file-heads")
+    records = materialize(_records(lines, heads.where(F.col("fault").isNull())), "file-records")
+    judged = heads.join(records.groupBy("file_path").agg(line_fault.alias("line_fault")), "file_path", "left")
+    files = materialize(judged.select(*_FILE, F.coalesce("fault", "line_fault").alias("fault")), "file-faults")
+    rejected = Lookup(files.dropna(subset="fault").select("file_path"), ["file_path"])
+    return ParsedFiles(files, rejected.join(records.dropna(subset="ts").drop("has_time"), "line_no", "left_anti"))
 
 
-def parse_by_detection(files: DataFrame) -> DataFrame:
+def parse_by_detection(lines: DataFrame) -> ParsedFiles:
     """Parse files whose columns are recognised by a word in their names; the last match wins.
 
-    Gives ``records`` and a ``fault``: null, ``no_header``, ``missing_column`` or ``bad_time``.
+    A fault is ``no_header``, ``missing_column`` or ``bad_time``.
     """
-    return _judged(_with_detected_records(files), _fault())
+    return _parse_strictly(lines, _with_detected_columns(_heads(lines)), F.when(F.bool_or(_has_bad_time()), "bad_time"))
 
 
-def parse_for_winters(files: DataFrame, kinds: DataFrame, season: Season = WINTER) -> DataFrame:
+def parse_for_winters(lines: DataFrame, kinds: DataFrame, season: Season = WINTER) -> ParsedFiles:
     """Parse files that must have the standard header names and, to fit a grid, no ``repeated_time`` in a winter."""
-    headed = _with_header(_with_value_name(files, kinds))
-    parsed = _with_records(headed, _index_of(F.lit(TIME_HEADER)), _index_of(F.col("value_name")))
-    return _judged(parsed, _fault().when(_repeats(lambda ts: in_season(ts, season)) > 0, "repeated_time"))
+    heads = _with_value_name(_heads(lines), kinds)
+    heads = _with_columns(heads, _index_of(F.lit(TIME_HEADER)), _index_of(F.col("value_name")))
+    in_winter = F.when(in_season(F.col("ts"), season), F.col("ts"))
+    fault = F.when(F.bool_or(_has_bad_time()), "bad_time").when(_repeats(in_winter) > 0, "repeated_time")
+    return _parse_strictly(lines, heads, fault)
+
 
+def parse_for_events(lines: DataFrame) -> ParsedFiles:
+    """Parse this library's own files, and plain exports: a first line of any two names, then time and value.
 
-def rejected_files(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("fault").isNotNull()).select("file_path", *SERIES, "fault")
+    Here a bad time costs only its line, and offsets are dropped, not applied. A plain export's fault is ``no_header``
+    or ``not_two_columns``.
+    """
+    n_columns = F.max(F.when(F.col("line_no") == 1, F.size(F.split("line", ","))))
+    fault = F.when(~F.bool_or(_is_filled()), "no_header").when(n_columns != 2, "not_two_columns")
+    plain = {"header_no": 1, "time_index": 0, "value_index": 1, "fault": F.col("plain_fault")}
+    heads = _with_detected_columns(_heads(lines, fault.alias("plain_fault"))).withColumns(
+        {name: F.when(F.col("is_own"), F.col(name)).otherwise(value) for name, value in plain.items()}
+    )
+    heads = materialize(heads, "file-heads")
+    records = materialize(_records(lines, heads.where(F.col("fault").isNull()), drop_offset=True), "file-records")
+    return ParsedFiles(heads.select(*_FILE, "fault"), records.dropna(subset="ts").drop("has_time"))
 
 
-def file_readings(parsed: DataFrame) -> DataFrame:
-    """The records that have a time, from the files without a fault."""
-    records = parsed.where(F.col("fault").isNull()).select(*SERIES, F.inline("records"))
-    return records.where(F.col("ts").isNotNull()).drop("has_time")
+def split_fields(lines: DataFrame) -> DataFrame:
+    """The ``fields`` of every line below a header, as text, with that ``header`` and its ``header_no``."""
+    return _with_fields(lines, materialize(_heads(lines), "file-heads"))
 
 
-def audit_files(files: DataFrame, kinds: DataFrame) -> DataFrame:
+def audit_files(lines: DataFrame, kinds: DataFrame) -> DataFrame:
     """Per file: the columns that detection picks, whether the header is standard, and counts of faulty lines."""
     has_times, has_values = F.col("time_index").isNotNull(), F.col("value_index").isNotNull()
+    counts = {
+        "n_lines": (F.count("*"), F.lit(True)),
+        "n_empty_times": (F.count_if(~F.col("has_time")), has_times),
+        "n_bad_times": (F.count_if(_has_bad_time()), has_times),
+        "n_repeated_times": (_repeats(F.col("ts")), has_times),
+        "n_non_numeric": (F.count_if(F.col("value").isNull()), has_values),
+    }
+    heads = materialize(_with_detected_columns(_with_value_name(_heads(lines), kinds)), "file-heads")
+    counted = _records(lines, heads).groupBy("file_path").agg(*(n.alias(name) for name, (n, _) in counts.items()))
     standard = F.array_contains("header", TIME_HEADER) & F.array_contains("header", F.col("value_name"))
-    return _with_detected_records(_with_value_name(files, kinds)).select(
+    return heads.join(counted, "file_path", "left").select(
         "file_path",
         F.get("header", F.col("time_index")).alias("time_column"),
         F.get("header", F.col("value_index")).alias("value_column"),
         standard.eqNullSafe(True).alias("schema_ok"),
-        F.size("records").cast("bigint").alias("n_lines"),
-        F.when(has_times, _count(lambda record: ~record["has_time"])).alias("n_empty_times"),
-        F.when(has_times, _count(_has_bad_time)).alias("n_bad_times"),
-        F.when(has_times, _repeats(lambda ts: ts.isNotNull())).alias("n_repeated_times"),
-        F.when(has_values, _count(lambda record: record["value"].isNull())).alias("n_non_numeric"),
+        *(F.when(applies, F.zeroifnull(name)).alias(name) for name, (_, applies) in counts.items()),
     )
-
-
-def parse_two_columns(files: DataFrame) -> DataFrame:
-    """Parse plain exports: a header of any two names, then time and value by position.
-
-    Unlike in the commented files, a bad time costs only its line, and offsets are dropped, not applied. Each record
-    keeps its ``line_no``, the header being 1. ``fault`` is null, ``no_header`` or ``not_two_columns``.
-    """
-
-    def record(fields: Column, index: Column) -> Column:
-        return F.struct(
-            (index + 1).alias("line_no"),
-            F.when(index > 0, parse_file_time(F.get(fields, 0), drop_offset=True)).alias("ts"),
-            parse_number(F.get(fields, 1)).alias("value"),
-        )
-
-    body = F.coalesce("body", F.lit(""))
-    header = F.split(F.substring_index(body, "\n", 1), ",")
-    fault = F.when(~body.rlike(r"\S"), "no_header").when(F.size(header) != 2, "not_two_columns")
-    records = F.transform(F.transform(F.split(body, LINE_END), lambda line: F.split(line, ",")), record)
-    return _judged(files.withColumn("records", records), fault)

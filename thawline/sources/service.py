@@ -11,6 +11,7 @@ from urllib.parse import quote, urlencode
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 REQUEST = ["site_no", "param_cd", "service", "start_date", "end_date"]
 
@@ -59,7 +60,14 @@ def send(requests: DataFrame, service_url: str, transport: Transport, connection
                 now = datetime.now(UTC).replace(tzinfo=None)
                 answer = pa.record_batch([[now], [status], [body]], schema=_ANSWER_SCHEMA)
                 columns = [*batch.slice(index, 1).columns, *answer.columns]
-                yield pa.record_batch(columns, names=[*REQUEST, *answer.column_names])
+                yield pa.record_batch(columns, names=[*batch.column_names, *answer.column_names])
 
-    asked = requests.select(*REQUEST).repartition(connections, *REQUEST)
+    asked = requests.repartition(connections, *REQUEST)
     return asked.mapInArrow(answers, f"{asked.schema.toDDL()}, {_ANSWER}")
+
+
+def replay(requests: DataFrame, recording: DataFrame) -> DataFrame:
+    """Like ``send``, but take each answer from a recording, by request and ``attempt_no``. None there is silence."""
+    attempt = [*REQUEST, "attempt_no"]
+    now = F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+    return requests.join(recording, attempt, "left").dropDuplicates(requests.columns).withColumn("fetched_at", now)

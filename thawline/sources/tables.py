@@ -15,6 +15,10 @@ SCHEMAS = {
         "response_id bigint, site_no string, param_cd string, service string, start_date date, end_date date, "
         "fetched_at timestamp_ntz, http_status int, body string"
     ),
+    "service_attempts": (
+        "site_no string, param_cd string, service string, start_date date, end_date date, attempt_no int, "
+        "http_status int, body string"
+    ),
     "series_files": _PACKED_FILES,
     "series_sidecars": _PACKED_FILES,
     "plain_exports": _PACKED_FILES,
