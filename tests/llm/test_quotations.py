@@ -15,7 +15,8 @@ def at(minute: int | None) -> datetime | None:
 def test_quote_levels():
     text = "Yes.\r\n\r\nOn Monday, Kim wrote:\r\n> Sam wrote:\n> > one\n>> two\n> three\nI wrote:\nfour\n"
     text += "-----Original Message-----\nfive\n> six"
-    assert quote_levels(text) == [(0, "Yes."), (2, "one\ntwo"), (1, "three"), (0, "I wrote:\nfour"), (1, "five"), (2, "six")]
+    runs = [(0, "Yes."), (2, "one\ntwo"), (1, "three"), (0, "I wrote:\nfour"), (1, "five"), (2, "six")]
+    assert quote_levels(text) == runs
 
 
 def test_replies_find_their_parents_and_lose_their_quotations(spark):
@@ -52,7 +53,8 @@ def test_replies_find_their_parents_and_lose_their_quotations(spark):
 def test_a_passage_that_everyone_writes_links_each_reply_to_the_latest_writer(spark, as_if_huge):
     rows = [(n, at(n), "a", "> Any news?\nNone." if n % 3 else "Any news?") for n in range(600)]
     found = keyed(link_conversations(table(spark, rows, SCHEMA)), "message_id")
-    assert {n: (row.conversation_id, row.turn) for n, row in found.items()} == {n: (n - n % 3, n % 3) for n in range(600)}
+    places = {n: (row.conversation_id, row.turn) for n, row in found.items()}
+    assert places == {n: (n - n % 3, n % 3) for n in range(600)}
 
 
 def test_an_empty_table(spark):

@@ -54,6 +54,7 @@ def test_without_documents_or_with_one_class_nothing_is_told_apart(spark):
 
 def test_held_out_accuracy_on_the_sample(spark):
     folder = sample_folder("sf0.1")
-    held_out = toxicity_scores(spark, folder).where("held_out").join(read_corpus_table(spark, folder, "labels"), "doc_id")
+    labels = read_corpus_table(spark, folder, "labels")
+    held_out = toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id")
     flagged = dict(held_out.groupBy("toxic").avg("predicted").collect())
     assert flagged[1] > 0.85 and flagged[0] < 0.01

@@ -117,5 +117,5 @@ def extract_main_text(pages: DataFrame, forest: Forest) -> DataFrame:
             texts = pa.array(main_texts(piece["html"].to_pylist(), forest), pa.string())
             yield piece.drop_columns("html").append_column("text", texts)
 
-    pages = one_row_per(pages.select(F.col("page_id").cast("long"), "url", "html"), "page_id", "html")
-    return pages.mapInArrow(extract, "page_id long, url string, text string")
+    pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
+    return one_row_per(pages, "page_id", "html").mapInArrow(extract, "page_id long, url string, text string")

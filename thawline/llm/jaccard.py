@@ -6,7 +6,8 @@ order begins with the shingles that only one text has, so those are merely count
 
 Only the groups are wanted, so a pair that is already connected is never formed. The holders of a shingle first meet
 one pivot each, which connects a family of near copies with work in proportion to its size. What is left to compare are
-pairs from different groups.
+pairs from different groups. Joins on a shingle or a pivot are between stored tables, so adaptive execution splits the
+partition of a hot one.
 """
 
 from __future__ import annotations

@@ -68,7 +68,7 @@ def _measures(piece: pa.RecordBatch, bits: np.ndarray) -> pa.RecordBatch:
 
 
 def _bands(sound: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each language's band, from all its documents that pass the base rules. Exact copies score alike and count once."""
+    """Each language's band, from all its documents that pass the base rules. Exact copies count once."""
     step = F.round(F.log("log2_perplexity") / _QUARTILE_STEP)
     distinct = sound.select("lang_key", "log2_perplexity").distinct()
     quartiles = distinct.groupBy("lang_key").agg(F.percentile(step, [0.25, 0.75]).alias("steps"))

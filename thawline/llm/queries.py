@@ -125,3 +125,19 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of each document, where a Jaccard similarity of 0.8 between five-word shingles links two."""
     return jaccard.similar_groups(read_corpus_table(spark, data_dir, "documents"))
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        source_mix,
+        perplexity_quality,
+        token_index,
+        repeated_passages,
+        toxicity_scores,
+        benchmark_contamination,
+        url_verdicts,
+        page_texts,
+        near_duplicate_groups,
+    )
+}

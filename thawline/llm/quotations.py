@@ -81,12 +81,15 @@ def _parents(parsed: DataFrame) -> DataFrame:
 
 
 def _threads(replies: DataFrame) -> DataFrame:
-    """Add each message's first ancestor and its ``depth``, by pointer jumping. Parents are earlier, so it ends."""
+    """Add each message's first ancestor and its ``depth``, by pointer jumping. Parents are earlier, so it ends.
+
+    The join is between stored tables, so adaptive execution splits the partition of a much-answered message.
+    """
     is_first = F.col("parent_id").isNull()
     start = {"ancestor": F.coalesce("parent_id", "message_id"), "depth": (~is_first).cast("long"), "is_done": is_first}
     state, finished = stored(replies.withColumns(start), "threads"), F.col("is_done")
     while state.where(~finished).count():
-        above = state.select(F.struct("ancestor", "depth", "is_done").alias("up"), F.col("message_id").alias("ancestor"))
+        above = state.select("message_id", F.struct("ancestor", "depth", "is_done")).toDF("ancestor", "up")
         jump = {"ancestor": F.col("up.ancestor"), "depth": F.col("depth") + F.col("up.depth")}
         jumped = state.where(~finished).join(above, "ancestor").withColumns({**jump, "is_done": F.col("up.is_done")})
         state = stored(state.where(finished).unionByName(jumped.drop("up")), "threads")
@@ -104,7 +107,7 @@ def link_conversations(messages: DataFrame) -> DataFrame:
     A null text is empty, a null time is earliest, and equal times are ordered by id. Tied votes go to the later
     message. Rows of one message count once.
     """
-    messages = one_row_per(messages.select(*_ORDER, "author", "text"), "message_id", "text")
+    messages = one_row_per(messages.select(*_ORDER, "author", F.col("text").cast("string")), "message_id", "text")
     added = StructType.fromDDL("text string, passages array<struct<passage: long, level: long, weight: long>>")
     parsed = stored(messages.mapInArrow(_parse, StructType([*messages.drop("text").schema, *added])), "messages")
     threads = _threads(parsed.select(*_ORDER).join(_parents(parsed), "message_id", "left"))

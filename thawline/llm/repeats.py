@@ -1,9 +1,11 @@
 """Exact removal of repeated passages, with run-length indexes.
 
 No index could hold a whole corpus, so it is sharded in a way that loses no match. A *window* is a string of the
-minimum length, and its *anchor* the least hash of its shorter substrings; equal windows have equal anchors. Neighbouring
-windows with one anchor form a *segment*. Segments go to the shard of their anchor, unless the corpus has that anchor
-only once, and each shard's index marks the windows that also start earlier.
+minimum length, and its *anchor* the least hash of its shorter substrings; equal windows have equal anchors.
+Neighbouring windows with one anchor form a *segment*. Segments go to the shard of their anchor, unless the corpus has
+that anchor only once, and each shard's index marks the windows that also start earlier.
+
+Copies would crowd a shard, so they are merged on the way: whole texts, and segments under a frequent anchor.
 
 A *mark* is a range of window starts with a sign. A window is repeated if its marks add up to one.
 """

@@ -1,8 +1,8 @@
 """Toxicity by compression distance.
 
 Every window of a text is compressed with a dictionary trained on toxic text and with one trained on ordinary text. A
-window counts as toxic if the first makes it shorter by a threshold. The threshold, and the curve from toxic windows to a
-probability, are calibrated on labelled texts that the dictionaries have not seen.
+window counts as toxic if the first makes it shorter by a threshold. The threshold, and the curve from toxic windows to
+a probability, are calibrated on labelled texts that the dictionaries have not seen.
 """
 
 from __future__ import annotations
