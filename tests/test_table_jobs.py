@@ -178,6 +178,7 @@ def test_a_stopped_full_refresh_shows_nothing_and_resumes_where_it_stopped(spark
     assert skipped == ["ingest", "quality", "statistics"]
     assert tuples(report) == [("A", "inst_qw", 3, 60, 3, 49, 2, 1, 3)]
     assert current(spark, output).endswith("v000001")
+    assert [path.name for path in (tmp_path / "out").rglob("*.csv")] == ["%41_inst_qw.2020-01-01.csv"]
 
 
 def test_a_full_refresh_starts_afresh_when_its_input_has_changed(spark, data, tmp_path, monkeypatch):

@@ -1,5 +1,7 @@
 """From lists of break-up dates and series files to one normalised window per event and series."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,19 +28,23 @@ def write_skipped_events(readings: DataFrame, events: DataFrame, path: str) -> N
     write_report(skipped, path, "events skipped for a series")
 
 
+def write_event_files(windows: DataFrame, folder: str, order: Sequence[str] = ("ts",)) -> None:
+    """Write a CSV file per gage, event date and series."""
+    columns = {header: F.col(name) for header, name in _CSV_COLUMNS.items()}
+    columns[_TEXT_HEADER] = csv_text(F.col("raw_value"))
+    write_csv(windows, folder, f"{{site_no}}/{SERIES_STEM}.{{event_date}}.csv", columns, order)
+
+
 def _cut_events(series_folder: str, list_lines: DataFrame, output: str, window: EventWindow) -> DataFrame:
     spark, events = list_lines.sparkSession, materialize(event_dates(list_lines), "events")
     parsed = parse_for_events(read_series_lines(spark, current(spark, series_folder)))
     windows = event_windows(parsed.readings, events, window)
     windows = windows.select(*SERIES_EVENT, "line_no", *_CSV_COLUMNS.values(), "raw_value")
-    columns = {header: F.col(name) for header, name in _CSV_COLUMNS.items()}
-    columns[_TEXT_HEADER] = csv_text(F.col("raw_value"))
     with publishing(spark, output) as version:
         write_report(parsed.rejected(), f"{version}/rejected", "unreadable series files")
         write_skipped_events(parsed.readings, events, f"{version}/skipped")
         windows = store(windows, f"{version}/windows")
-        name = f"{{site_no}}/{SERIES_STEM}.{{event_date}}.csv"
-        write_csv(windows, f"{version}/events", name, columns, order=["ts", "line_no"])
+        write_event_files(windows, f"{version}/events", order=["ts", "line_no"])
     return windows
 
 

@@ -34,7 +34,7 @@ class Pace:
 
 
 def _judged(landed: DataFrame) -> DataFrame:
-    """``is_readable`` is stored on landing, so resuming reads only the bodies of rows that were landed by other means."""
+    """``is_readable`` is stored on landing, so resuming reads only the bodies of rows landed by other means."""
     is_known = F.col("is_readable").isNotNull()
     return landed.where(is_known).unionByName(landed.where(~is_known).withColumn("is_readable", is_readable()))
 

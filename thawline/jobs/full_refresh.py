@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from thawline.functions.numbers import is_ice
 from thawline.jobs import ingest
-from thawline.jobs.breakups import write_skipped_events
+from thawline.jobs.breakups import write_event_files, write_skipped_events
 from thawline.jobs.winters import SPLITS
 from thawline.operators.climatology import statistics
 from thawline.operators.downloads import winning_records
@@ -30,6 +30,7 @@ from thawline.series import DEFAULT_INTERVAL_MINUTES, SERIES
 from thawline.settings import Settings
 from thawline.sinks import versions
 from thawline.sinks.locations import Location
+from thawline.sinks.scratch import store
 from thawline.sinks.tables import read_by_winter, store_by_winter
 from thawline.sources.event_lists import event_dates
 from thawline.sources.responses import response_records
@@ -82,9 +83,10 @@ def _winters(run: Run, folder: str) -> None:
 
 
 def _events(run: Run, folder: str) -> None:
-    readings = run.read("ingest", "readings").select(*SERIES, "ts", "value")
+    readings = run.read("ingest", "readings").select(*SERIES, "ts", "raw_value", "value")
     events = event_dates(read_table(run.spark, run.data_dir, "breakup_lines"))
-    event_windows(readings, events, run.settings.event_window).write.parquet(f"{folder}/windows")
+    windows = store(event_windows(readings, events, run.settings.event_window), f"{folder}/windows")
+    write_event_files(windows, f"{folder}/events")
     write_skipped_events(readings, events, f"{folder}/skipped")
 
 

@@ -43,7 +43,7 @@ def series_of(path: Column, ending: str = SERIES_ENDING) -> list[Column]:
 
 
 def read_series_folder(spark: SparkSession, folder: str, ending: str = SERIES_ENDING) -> DataFrame:
-    """Small files, each as one ``body``, with their series. Spark packs the largest together, so they are dealt anew."""
+    """Small files, each as one ``body``, with their series. Spark packs the largest together, so they are spread."""
     files = spread(read_whole_files(spark, folder, f"*_*{ending}"))
     return files.select("file_path", *series_of(F.col("file_path"), ending), "body")
 

@@ -90,7 +90,8 @@ def _with_value_name(heads: DataFrame, kinds: DataFrame) -> DataFrame:
 def _with_fields(lines: DataFrame, heads: DataFrame) -> DataFrame:
     """The filled lines below each header as ``fields``, beside the columns of the stored ``heads``."""
     line, last_two = F.col("line"), F.substring_index("line", ",", -2)
-    quoted = F.array_prepend(F.split(last_two, ","), from_csv_text(F.left(line, F.length(line) - F.length(last_two) - 1)))
+    first = F.left(line, F.length(line) - F.length(last_two) - 1)
+    quoted = F.array_prepend(F.split(last_two, ","), from_csv_text(first))
     fields = F.when(F.col("is_own") & line.startswith('"'), quoted).otherwise(F.split(line, ","))
     placed = Lookup(heads, ["file_path"]).join(lines.drop(*SERIES).where(_is_filled()), spread_by="line_no")
     return placed.where(F.col("line_no") > F.col("header_no")).withColumn("fields", fields)
