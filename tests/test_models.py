@@ -13,7 +13,7 @@ from thawline.models import ice_flow
 from thawline.models.forecast import forecast_examples
 from thawline.models.ice_days import ice_day_examples
 from thawline.models.ice_flow import estimate_hidden_flows
-from thawline.models.jams import ice_jams
+from thawline.models.jams import ice_jams, score_against_notes
 from thawline.models.rating import fit_ratings
 from thawline.operators.readings import current_readings
 from thawline.plans import inputs, models
@@ -142,16 +142,17 @@ def test_held_out_flows_reach_no_estimate(spark, awkward_network):
     )
 
 
-def test_a_jam_is_told_from_a_rain_flood_a_spike_and_a_stuck_sensor(spark):
-    def gage(site, discharge_factor=None, extra_stage=None, stuck=(), iced=True):
-        """Hourly readings on one rating curve, after a first iced hour, with the given departures from it."""
-        for hour in range(400):
-            discharge = (300 + 100 * math.sin(hour / 30)) * (discharge_factor or {}).get(hour, 1)
-            stage = 9.0 if hour in stuck else 1 + math.sqrt(discharge / 20) + (extra_stage or {}).get(hour, 0)
-            ts = at("2020-03-01") + timedelta(hours=hour)
-            yield site, "inst_qw", ts, "Ice" if iced and hour == 0 else f"{discharge:.1f}"
-            yield site, "inst_hw", ts, f"{stage:.2f}"
+def gage(site, discharge_factor=None, extra_stage=None, stuck=(), iced=True):
+    """Hourly readings on one rating curve, after a first iced hour, with the given departures from it."""
+    for hour in range(400):
+        discharge = (300 + 100 * math.sin(hour / 30)) * (discharge_factor or {}).get(hour, 1)
+        stage = 9.0 if hour in stuck else 1 + math.sqrt(discharge / 20) + (extra_stage or {}).get(hour, 0)
+        ts = at("2020-03-01") + timedelta(hours=hour)
+        yield site, "inst_qw", ts, "Ice" if iced and hour == 0 else f"{discharge:.1f}"
+        yield site, "inst_hw", ts, f"{stage:.2f}"
+
 
+def test_a_jam_is_told_from_a_rain_flood_a_spike_and_a_stuck_sensor(spark):
     bump = dict(zip(range(50, 55), [2.0, 3.0, 4.0, 3.5, 2.0]))
     entries = [
         *gage("jammed", extra_stage=bump),
@@ -187,3 +188,18 @@ def test_most_jams_fall_on_listed_breakups_although_the_lists_are_not_used(spark
 def test_flow_weights_move_smoothly_from_the_interpolation_to_what_practice_shows(spark, n_days):
     practice = frame(spark, [([1.0] + [0.0] * 6, 3.0)] * n_days, "features array<double>, anomaly double")
     assert ice_flow._learn_weights(practice) == pytest.approx([(1 + 3 * n_days) / (1 + n_days)] + [0] * 6, abs=1e-6)
+
+
+def test_a_gage_that_never_reports_ice_needs_an_echo_and_notes_count_only_while_it_logs(spark):
+    bump = dict(zip(range(50, 55), [2.0, 3.0, 4.0, 3.5, 2.0]))
+    entries = [
+        *gage("jammed", extra_stage=bump, iced=False),
+        *gage("below", discharge_factor=dict.fromkeys(range(53, 58), 0.6)),
+        *gage("frozen", extra_stage=bump, iced=False),
+        *gage("calm"),
+    ]
+    readings = current_readings(frame(spark, landed_rows(entries), "gage_readings"))
+    links = frame(spark, [("jammed", "below"), ("frozen", "calm")], "site_no string, downstream_site_no string")
+    times = ["2020-03-04 03:00", "2020-03-10 00:00", "2019-03-03 02:00"]
+    notes = frame(spark, [(number, "jammed", at(ts), None) for number, ts in enumerate(times)] * 2, "jam_reports")
+    assert tuples(score_against_notes(readings, notes, links)) == [("jammed", 1, 1, 2, 1)]

@@ -12,6 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from thawline.functions.calendars import in_season
 from thawline.functions.numbers import earliest_greatest, measured, median_of_three
 from thawline.functions.times import hour_start, interval, within
 from thawline.models.rating import fit_ratings, rated_stage
@@ -19,15 +20,20 @@ from thawline.operators.ice import with_listed_date
 from thawline.operators.ordering import SLICE, slice_of, slices_between
 from thawline.operators.readings import if_type
 from thawline.series import INST_HW, INST_QW
+from thawline.settings import Season
 from thawline.sinks.scratch import materialize
 
 BACKWATER_FEET = 1.0
 SHORTEST_JAM_HOURS = 2
-# A jam needs ice, so the gage must have reported some this recently.
+# A jam needs ice, so the gage must have reported some this recently. Meters that measure under ice never do; there it
+# must be the season for ice, and the next gage must feel the jam, which it would not if only a sensor line had frozen.
 ICE_MEMORY = timedelta(days=7)
+ICE_SEASON = Season("11-01", "04-30")
 # The next gage feels a jam within this time. An hourly change of discharge this far off its trend tells of one.
 TRAVEL_TIME = timedelta(hours=24)
 TELLING_CHANGE = 0.1
+# An observer's note may be a whole day off.
+NOTE_TOLERANCE = timedelta(hours=26)
 
 _HOUR = timedelta(hours=1)
 _SIDES = {"before": -1, "after": 1}
@@ -73,7 +79,7 @@ def _hours(readings: DataFrame) -> DataFrame:
 
 
 def _backwater_episodes(hours: DataFrame) -> DataFrame:
-    """Runs of hours after ice in which a moving stage stands above the gage's rating curve."""
+    """Runs of hours in which a moving stage stands above the gage's rating curve."""
     ts, stage, backwater, dammed = F.col("ts"), F.col("stage"), F.col("backwater"), F.col("dammed")
     rated = hours.where(stage.isNotNull()).join(fit_ratings(hours), "site_no")
     judged = rated.withColumn("backwater", stage - rated_stage(F.col("discharge")))
@@ -92,7 +98,8 @@ def _backwater_episodes(hours: DataFrame) -> DataFrame:
         F.max_by("next_ts", ts).alias("release_ts"),
         F.max(stage).alias("peak_stage"),
         F.max(backwater).alias("backwater_ft"),
-        (F.bool_or("after_ice") & moves & (F.count("*") >= SHORTEST_JAM_HOURS)).alias("is_jam"),
+        F.bool_or("after_ice").alias("after_ice"),
+        (moves & (F.count("*") >= SHORTEST_JAM_HOURS)).alias("is_jam"),
     )
     return episodes.where("is_jam").drop("is_jam")
 
@@ -120,6 +127,13 @@ def _with_downstream_echoes(jams: DataFrame, echoes: DataFrame, links: DataFrame
     return heard.groupBy(*linked.columns).agg(*firsts)
 
 
+def _jams(hours: DataFrame, links: DataFrame) -> DataFrame:
+    episodes = materialize(_backwater_episodes(hours), "episodes")
+    heard = _with_downstream_echoes(episodes, _echoes(hours, episodes.where("after_ice")), links)
+    is_felt = F.coalesce("downstream_dip_ts", "downstream_surge_ts").isNotNull()
+    return heard.where(F.col("after_ice") | (is_felt & in_season(F.col("start_ts"), ICE_SEASON))).drop("after_ice")
+
+
 def ice_jams(readings: DataFrame, events: DataFrame, links: DataFrame) -> DataFrame:
     """One row per jam: when it formed, peaked and let go, and how high it backed the water up.
 
@@ -127,9 +141,28 @@ def ice_jams(readings: DataFrame, events: DataFrame, links: DataFrame) -> DataFr
     a surge, or jams in turn. ``listed_date`` is the nearest hand-listed break-up; it plays no part in finding the jam.
     A jam that comes and goes while ice hides the discharge cannot be measured; the alerts on rapid rises cover those.
     """
-    hours = materialize(_hours(readings), "hours")
-    jams = materialize(_backwater_episodes(hours), "jams")
-    heard = _with_downstream_echoes(jams, _echoes(hours, jams), links).drop("end_ts")
+    heard = _jams(materialize(_hours(readings), "hours"), links).drop("end_ts")
     held_back = (F.col("downstream_dip_ts") < F.col("downstream_surge_ts")).eqNullSafe(True)
     judged = heard.withColumn("confirmed", held_back | F.col("downstream_jam_ts").isNotNull())
     return with_listed_date(judged, F.col("peak_ts").cast("date"), events)
+
+
+def score_against_notes(readings: DataFrame, notes: DataFrame, links: DataFrame) -> DataFrame:
+    """Per gage: the jams found, the observers' notes, and how many of each the other side bears out.
+
+    Only notes of an hour for which the gage has both stage and discharge count, since no other jam could be found.
+    Small jams often go unnoted, so ``n_jams_noted`` understates how many are real.
+    """
+    formed, slack = F.col("formed_at"), interval(NOTE_TOLERANCE)
+    first, last = F.col("start_ts") - slack, F.col("end_ts") + slack
+    hours = materialize(_hours(readings), "hours")
+    logged = hours.dropna(subset="stage").select("site_no", F.col("ts").alias("formed_at"))
+    seen = notes.join(logged, logged.columns, "left_semi").withColumn(SLICE, slice_of(formed))
+    jams = _jams(hours, links).withColumn(SLICE, slices_between(first, last))
+    sites = jams.join(seen, ["site_no", SLICE], "full").groupBy("site_no")
+    return sites.agg(
+        F.count_distinct("start_ts").alias("n_jams"),
+        F.count_distinct(F.when(formed.between(first, last), F.col("start_ts"))).alias("n_jams_noted"),
+        F.count_distinct("report_id").alias("n_notes"),
+        F.count_distinct(F.when(formed.between(first, last), F.col("report_id"))).alias("n_notes_found"),
+    )

@@ -8,12 +8,14 @@ from thawline.models.classifier import fit_past_score_rest
 from thawline.models.forecast import forecast_examples
 from thawline.models.ice_days import ice_day_examples
 from thawline.models.ice_flow import estimate_hidden_flows
-from thawline.models.jams import ice_jams
+from thawline.models.jams import ice_jams, score_against_notes
 from thawline.models.rating import fit_ratings
+from thawline.operators.readings import current_readings
 from thawline.operators.rivers import downstream_links
 from thawline.operators.stage import simultaneous
 from thawline.plans import inputs
 from thawline.sinks.scratch import scratch_folder
+from thawline.sources.tables import read_table
 
 ICE_DAYS_SCORED_FROM = date(2022, 11, 1)
 FORECASTS_FROM = date(2020, 11, 1)
@@ -45,3 +47,9 @@ def ice_jam_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ice jams and their releases, told from rain floods and sensor faults by backwater and its echo downstream."""
     links = downstream_links(inputs.sites(spark, data_dir))
     return ice_jams(inputs.readings(spark, data_dir), inputs.events(spark, data_dir), links)
+
+
+def ice_jam_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per gage of the field studies, how well the jams that are found agree with those that observers noted."""
+    studies, notes = (read_table(spark, data_dir, name) for name in ("reach_readings", "jam_reports"))
+    return score_against_notes(current_readings(studies), notes, downstream_links(inputs.sites(spark, data_dir)))

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _PACKED_FILES = "file_path string, site_no string, series_type string, body string"
+_LANDED_READINGS = (
+    "reading_id bigint, site_no string, series_type string, ts timestamp_ntz, raw_value string, loaded_at timestamp_ntz"
+)
 
 SCHEMAS = {
-    "gage_readings": (
-        "reading_id bigint, site_no string, series_type string, ts timestamp_ntz, raw_value string, "
-        "loaded_at timestamp_ntz"
-    ),
+    "gage_readings": _LANDED_READINGS,
+    "reach_readings": _LANDED_READINGS,
     "service_responses": (
         "response_id bigint, site_no string, param_cd string, service string, start_date date, end_date date, "
         "fetched_at timestamp_ntz, http_status int, body string"
@@ -23,6 +24,7 @@ SCHEMAS = {
     "series_sidecars": _PACKED_FILES,
     "plain_exports": _PACKED_FILES,
     "breakup_lines": "site_no string, line_no int, line_text string",
+    "jam_reports": "report_id bigint, site_no string, formed_at timestamp_ntz, released_at timestamp_ntz",
     "series_catalog": "site_no string, series_type string, avail_start date, avail_end date",
     "gage_sites": "site_no string, site_name string, basin_cd string, drainage_sq_mi double, downstream_site_no string",
     "series_kinds": "series_type string, param_cd string, service string, value_name string, unit_cd string",
