@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "nul\x00byte   ÀÉ 雪解け 🌊", "x" * 70_000]
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "nul\x00byte \u00a0 ÀÉ 雪解け 🌊", "x" * 70_000]
 # Names that the operators use for their own columns.
 CLASHING = ["size", "block", "salt", "key", "row", "rank", "score", "start", "host", "part", "n_words", "component_id"]
 

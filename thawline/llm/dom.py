@@ -118,7 +118,7 @@ class _Builder:
         self._stack.append(("", len(self.rows)))
         self.rows.append([len(self.rows), 0, 0, BOX, 0, 0, 0, 0, 0, 1])
         parts, link_chars, in_link = [], 0, False
-        tokens = iter([*_MARKUP.split(html.removeprefix("﻿")), None, "", "hr", ""])
+        tokens = iter([*_MARKUP.split(html.removeprefix("\ufeff")), None, "", "hr", ""])
         for text, _, slash, tag, attributes in zip(*[tokens] * 5):
             parts.append(unescape(text))
             link_chars += len(text) * in_link
