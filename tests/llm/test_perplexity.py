@@ -12,7 +12,7 @@ from thawline.llm.perplexity import judge_quality, train_language_models
 
 SCHEMA = "doc_id long, lang string, text string"
 ORDER = 5
-GIBBERISH, TOO_REGULAR, FOREIGN = 200, 201, 202
+CORRUPTED = GIBBERISH, TOO_REGULAR, FOREIGN, MENU = range(200, 204)
 
 
 def grams_of(text: str | None) -> list[bytes]:
@@ -46,17 +46,18 @@ class TextbookModel:
 
     def log2_perplexity(self, text: str | None) -> float:
         bits = sum(-times * math.log2(self.probability(gram)) for gram, times in Counter(grams_of(text)).items())
-        return bits / (len(words_of(text)) + 1)
+        return bits / (len(re.findall(rb"[0-9A-Za-z\x80-\xff]+", (text or "").encode())) + 1)
 
 
 def corpus() -> list[tuple]:
-    """Two made-up languages, with odd rows and three deliberately corrupted texts."""
+    """Two made-up languages, with odd rows and four deliberately corrupted texts."""
     rng, other = random.Random(12), "xü zy qo"
     rows = [(n, "aa", prose(rng, 200)) for n in range(60)] + [(n, None, prose(rng, 200, other)) for n in range(60, 90)]
     repetitive = ["a b c a b c d\n \n \nx <y>\nx <y>\nx <y> \n", "echo " * 80, "end of one", "end of one"]
     rows += [(100 + n, "odd", text) for n, text in enumerate([*ODD_TEXTS, *repetitive, prose(rng, 49), prose(rng, 50)])]
     gibberish = " ".join("".join(rng.choices("abcdefghijklmnop#%", k=6)) for _ in range(80))
     regular = " ".join(rng.choices("ka lo mi ren tu sa vel dor in po ash ule".split(), k=120))
+    rows.append((MENU, "aa", " | ".join(prose(rng, 60).split())))
     return [*rows, (GIBBERISH, "aa", gibberish), (TOO_REGULAR, "aa", regular), (FOREIGN, None, prose(rng, 100))]
 
 
@@ -89,7 +90,7 @@ def test_base_measures(judged):
 
 
 def test_both_ends_of_a_band_reject_and_each_language_has_its_own(judged):
-    assert {n for n, row in judged.items() if not row.kept and not row.base_failed} == {GIBBERISH, TOO_REGULAR, FOREIGN}
+    assert {n for n, row in judged.items() if not row.kept and not row.base_failed} == set(CORRUPTED)
     assert judged[TOO_REGULAR].log2_perplexity < judged[0].band_low < judged[0].band_high
     assert judged[GIBBERISH].log2_perplexity > judged[0].band_high > judged[60].band_high
 

@@ -14,6 +14,7 @@ from thawline.llm.frames import document_texts, lookup, stored
 
 SYMBOLS = b"#*$%&|<>"
 _FOLD = arrays.folding(arrays.SPACE, lower=False)
+_LETTERS_ONLY = arrays.folding(arrays.PUNCTUATION, lower=True)
 _NOT_A_WORD_CHARACTER = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 _REPEAT_WORDS = 3
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -53,11 +54,13 @@ def _n_dup_lines(text: bytes) -> int:
 
 def _measures(piece: pa.RecordBatch, bits: np.ndarray) -> pa.RecordBatch:
     words, texts = arrays.split_words(piece["text"], _FOLD), piece["text"].cast(pa.large_binary()).to_pylist()
+    # Marks that stand alone are cheap to predict. Counted as words, they would make a menu or a table pass for prose.
+    n_spelled = np.diff(arrays.split_words(piece["text"], _LETTERS_ONLY).offsets)
     return pa.record_batch(
         {
             "doc_id": piece["doc_id"],
             "lang_key": piece["lang_key"],
-            "log2_perplexity": bits / (np.diff(words.offsets) + 1),
+            "log2_perplexity": bits / (n_spelled + 1),
             "n_words": np.diff(words.offsets),
             "word_chars": [len(text.translate(None, _NOT_A_WORD_CHARACTER)) for text in texts],
             "n_symbols": [len(text) - len(text.translate(None, SYMBOLS)) for text in texts],
@@ -108,7 +111,8 @@ def judge_quality(
 
     Returns ``doc_id``; ``n_words`` between ASCII white space and their ``word_chars``; ``n_symbols``; ``n_dup_lines``
     that have a word and equal an earlier line; ``n_repeat_words``; ``base_failed`` for too few words or too many
-    repeats; ``kept``; and the ``log2_perplexity`` per word with the ``band_low`` and ``band_high`` it must lie in.
+    repeats; ``kept``; and the ``log2_perplexity`` per run of letters or digits, with the ``band_low`` and ``band_high``
+    that it must lie in.
 
     A null or empty text has no words and fails the base rules. The null language is a language like any other; one
     without a sound document has no band. Rows of one document count once.
