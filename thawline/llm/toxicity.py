@@ -19,7 +19,8 @@ from thawline.llm.dictionaries import Dictionaries, index_stems, train_dictionar
 from thawline.llm.frames import document_texts, stored
 
 _FOLDS = 4
-_THRESHOLDS = range(1, 9)
+# A matched letter saves two bytes. A gain of one is only the rounding of bits to bytes.
+_THRESHOLDS = range(2, 9)
 _RIDGE = 0.01
 _NEWTON_STEPS = 30
 
