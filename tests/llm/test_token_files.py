@@ -15,7 +15,11 @@ from thawline.llm import token_files, tokenizing
 from thawline.llm.huffman import BLOCK_TOKENS, HuffmanCode, code_lengths
 from thawline.llm.queries import TOKENIZER_FILE, standard_token_index
 
-TRICKY = ["It's <|endoftext|> ΟΔΟΣ İ é ́x y\x1cz\x85w", "  leading and trailing  ", "12 3,4.'ll"]
+TRICKY = [
+    "It's <|endoftext|> ΟΔΟΣ İ e\u0301 \u0301x\u2003y\x1cz\x85w",
+    "  leading and trailing  ",
+    "12 3,4.'ll 2^8 ^",
+]
 
 
 def tokenizer_path(name: str) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,8 +12,9 @@ from tokenizers import Tokenizer
 from thawline.llm import arrays
 
 _IDS = pa.list_(pa.uint32())
-_REMEMBERED_WORDS = 1_000_000
-_TEXTS_PER_CALL = 2048
+_REMEMBERED_WORDS = 2_000_000
+_WORDS_PER_TEXT, _WORDS_PER_CALL = 32, 1 << 14
+_DIVIDER, _WORD_END = " ^ ", -1
 _SPACING_PROBE = " One two\tthree,\n\nfour  5 6\r\n's\x0b(é)\x0c. "
 
 
@@ -23,20 +26,31 @@ class BatchTokenizer:
     """
 
     def __init__(self, definition: str):
+        # A task has one core; the library's own threads would only compete with the other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
-        whole, apart = (self._ask(pa.array(texts)).flatten() for texts in ([_SPACING_PROBE], _SPACING_PROBE.split()))
-        self._ignores_spacing = whole.equals(apart)
+        self._divider = self._ask([_DIVIDER])[0]
+        whole, *apart = self._ask([_SPACING_PROBE, *_SPACING_PROBE.split()])
+        self._goes_by_words = whole == sum(apart, []) and len(self._divider) == 1
+
+    def _ask(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _ask(self, texts: pa.Array) -> pa.ListArray:
-        answers = [pa.array([], _IDS)]
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[start : start + _TEXTS_PER_CALL].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            answers.append(pa.array([encoding.ids for encoding in encodings], _IDS))
-        return pa.concat_arrays(answers)
+    def _ask_words(self, words: pa.Array) -> pa.ListArray:
+        """Words are cheaper in company, with a divider after each. Where one holds a divider, they are asked alone."""
+        words, ids = words.to_numpy(zero_copy_only=False).tolist(), []
+        for start in range(0, len(words), _WORDS_PER_TEXT):
+            some = words[start : start + _WORDS_PER_TEXT]
+            (answer,) = self._ask([_DIVIDER.join(some) + _DIVIDER])
+            if answer.count(*self._divider) == len(some):
+                ids += [_WORD_END if one in self._divider else one for one in answer]
+            else:
+                ids += [one for alone in self._ask(some) for one in (*alone, _WORD_END)]
+        is_end = (ids := np.array(ids)) == _WORD_END
+        return arrays.lists(ids[~is_end].astype(np.uint32), np.diff(np.flatnonzero(is_end), prepend=-1) - 1)
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. When memory is full the latest half goes, as frequent words turn up early."""
@@ -47,13 +61,15 @@ class BatchTokenizer:
         places[asked_as[known]] = known
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, self._ask(new)])
+        calls = (new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, *map(self._ask_words, calls)])
         return self._ids.take(places)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the offsets of the texts with the total at the end."""
-        if not self._ignores_spacing:
-            ids = self._ask(texts)
+        if not self._goes_by_words:
+            ids = pa.array(self._ask(texts.to_pylist()), _IDS)
             return ids.flatten().to_numpy(), ids.offsets.to_numpy()
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = pc.dictionary_encode(words.flatten())
