@@ -6,6 +6,7 @@ and ``pages`` (page_id, url, html), each as ``<table>.parquet``.
 
 from __future__ import annotations
 
+import logging
 import os
 
 import pyarrow as pa
@@ -19,6 +20,8 @@ from thawline.llm.layouts import practice_pages
 from thawline.sinks.scratch import scratch_folder
 from thawline.sources.tables import table_path
 
+logger = logging.getLogger(__name__)
+
 SOURCE_WEIGHTS = (5, 2, 1)
 BUDGET_SHARE = 1.5
 MAX_EPOCHS = 2
@@ -48,6 +51,7 @@ def standard_token_index(documents: DataFrame, tokenizer_dir: str | None = None)
     spark, tokenizer_dir = documents.sparkSession, tokenizer_dir or os.environ["TOKENIZER_DIR"]
     folder = scratch_folder(spark, "tokens")
     token_files.write_token_files(documents, folder, os.path.join(tokenizer_dir, TOKENIZER_FILE), END_ID)
+    logger.info("token files written to %s", folder)
     return token_files.read_token_files(spark, folder, with_ids=False)
 
 
