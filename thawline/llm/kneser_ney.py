@@ -189,6 +189,12 @@ def _score_by_blocks(documents: DataFrame, model: NgramModel, describe: Describe
     return blocks.cogroup(replies.groupBy("block")).applyInArrow(receive, schema)
 
 
+def _whole(model: NgramModel, column: str) -> np.ndarray:
+    """One column's arrays joined in the order of their shards, with no further copy."""
+    shard, own = model.table.select("shard", column).toArrow().columns
+    return np.concatenate([own[row].values for row in np.argsort(shard).tolist()] or [[]])
+
+
 def score(documents: DataFrame, model: NgramModel, describe: Describe, schema: str) -> DataFrame:
     """The rows of ``describe(piece, bits)`` over all documents; ``bits`` is each text's negative log2 probability.
 
@@ -198,7 +204,5 @@ def score(documents: DataFrame, model: NgramModel, describe: Describe, schema: s
     order = model.order
     if (model.table.agg(F.sum(F.size("hashes"))).first()[0] or 0) > MAX_BROADCAST_ENTRIES:
         return _score_by_blocks(documents, model, describe, schema)
-    shards = model.table.toArrow().sort_by("shard")
-    whole = [shards[name].combine_chunks().flatten().to_numpy() for name in _Arrays._fields]
-    shared = documents.sparkSession.sparkContext.broadcast(whole)
+    shared = documents.sparkSession.sparkContext.broadcast([_whole(model, name) for name in _Arrays._fields])
     return documents.mapInArrow(lambda batches: _scored(batches, _Arrays(*shared.value), order, describe), schema)
