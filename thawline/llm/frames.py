@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thawline.operators.skew import Lookup
@@ -14,6 +15,17 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LOOKUP_ROWS = 200_000
 
 
+@contextmanager
+def with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for one block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def stored(rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write rows to the shared scratch folder and return them as read from there.
 
@@ -21,12 +33,9 @@ def stored(rows: DataFrame, label: str, options: Mapping[str, str] | None = None
     texts would otherwise pile up on the executors' disks.
     """
     spark = rows.sparkSession
-    path, before = scratch_folder(spark, label), spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    path = scratch_folder(spark, label)
+    with with_setting(spark, _RELEASE_SHUFFLES, "true"):
         rows.write.options(compression="zstd", **(options or {})).parquet(path)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thawline.llm import arrays
-from thawline.llm.frames import stored, text_bytes
+from thawline.llm.frames import stored, text_bytes, with_setting
 from thawline.llm.huffman import HuffmanCode, code_lengths
 from thawline.llm.tokenizing import BatchTokenizer
 from thawline.operators.skew import tasks_for
@@ -65,7 +65,7 @@ def _plain_frames(documents: DataFrame, tokenizer_file: str, end_id: int) -> Dat
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, written = BatchTokenizer(definition.value), 0
-        for piece in arrays.pieces(batches, "text", _TOKENIZED_BYTES):
+        for piece in arrays.pieces(batches, "text", 2 * _TOKENIZED_BYTES):
             ids, offsets = tokenizer.encode(piece["text"])
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             cuts = arrays.run_starts(offsets[:-1] // FRAME_TOKENS)
@@ -73,12 +73,14 @@ def _plain_frames(documents: DataFrame, tokenizer_file: str, end_id: int) -> Dat
                 own = offsets[first : end + 1]
                 yield _plain_frame(piece[first:end], written + own[0], np.diff(own), ids[own[0] : own[-1]])
             written += len(ids)
+            pa.default_memory_pool().release_unused()
 
     order = ["doc_id", F.xxhash64("text")]
     parts = documents.repartitionByRange(tasks_for(spark, text_bytes(documents), PART_BYTES), *order)
     parts = parts.sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
     frames = parts.mapInArrow(tokenize, f"{_FRAME}, ids binary, token_id array<long>, n array<long>")
-    return stored(frames, "plain-frames", _LARGE_ROWS)
+    with with_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_TOKENIZED_BYTES)):
+        return stored(frames, "plain-frames", _LARGE_ROWS)
 
 
 def _dense(pairs: DataFrame) -> np.ndarray:

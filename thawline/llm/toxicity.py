@@ -105,4 +105,7 @@ def train_toxicity_model(
     chosen = pa.concat_tables(_sample_of(own, sample_documents, sample_bytes) for own in classes).combine_chunks()
     sample = documents.join(F.broadcast(documents.sparkSession.createDataFrame(chosen)), "doc_id")
     sample = sample.toArrow().sort_by([("toxic", "ascending"), ("doc_id", "ascending")])
-    return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), sample["weight"].to_numpy())
+    model = fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), sample["weight"].to_numpy())
+    # Arrow would otherwise keep the memory of the training for as long as the session lives.
+    pa.default_memory_pool().release_unused()
+    return model
