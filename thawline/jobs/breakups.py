@@ -9,6 +9,7 @@ from thawline.jobs.ingest import ingest_downloads
 from thawline.operators.events import PEAK_ONLY, event_outcomes, event_windows
 from thawline.series import EVENT, SERIES, SERIES_EVENT
 from thawline.settings import FIVE_DAYS, EventWindow
+from thawline.sinks.concurrent import side_by_side
 from thawline.sinks.documents import csv_text, from_csv_text, write_csv
 from thawline.sinks.reports import quarantine, write_report
 from thawline.sinks.scratch import materialize, store
@@ -35,17 +36,25 @@ def write_event_files(windows: DataFrame, folder: str, order: Sequence[str] = ("
     write_csv(windows, folder, f"{{site_no}}/{SERIES_STEM}.{{event_date}}.csv", columns, order)
 
 
+def _write_windows(windows: DataFrame, folder: str) -> DataFrame:
+    windows = store(windows, f"{folder}/windows")
+    write_event_files(windows, f"{folder}/events", order=["ts", "line_no"])
+    return windows
+
+
 def _cut_events(series_folder: str, list_lines: DataFrame, output: str, window: EventWindow) -> DataFrame:
     spark, events = list_lines.sparkSession, materialize(event_dates(list_lines), "events")
     parsed = parse_for_events(read_series_lines(spark, current(spark, series_folder)))
     windows = event_windows(parsed.readings, events, window)
     windows = windows.select(*SERIES_EVENT, "line_no", *_CSV_COLUMNS.values(), "raw_value")
     with publishing(spark, output) as version:
-        write_report(parsed.rejected(), f"{version}/rejected", "unreadable series files")
-        write_skipped_events(parsed.readings, events, f"{version}/skipped")
-        windows = store(windows, f"{version}/windows")
-        write_event_files(windows, f"{version}/events", order=["ts", "line_no"])
-    return windows
+        written, *_ = side_by_side(
+            spark,
+            lambda: _write_windows(windows, version),
+            lambda: write_skipped_events(parsed.readings, events, f"{version}/skipped"),
+            lambda: write_report(parsed.rejected(), f"{version}/rejected", "unreadable series files"),
+        )
+    return written
 
 
 def extract_events(

@@ -7,6 +7,7 @@ from thawline.jobs.series_export import write_series_files
 from thawline.operators import downloads
 from thawline.operators.skew import spread
 from thawline.series import SERIES
+from thawline.sinks.concurrent import side_by_side
 from thawline.sinks.documents import write_documents
 from thawline.sinks.reports import quarantine
 from thawline.sinks.scratch import materialize, store
@@ -60,6 +61,17 @@ def _write_series_summaries(readings: DataFrame, folder: str) -> None:
     write_documents(summaries, folder, f"{{series_type}}/{SERIES_STEM}{SUMMARY_ENDING}", document)
 
 
+def _write_series(parsed: DataFrame, kinds: DataFrame, folder: str) -> None:
+    """Write each series' file, with the latest word on each instant, and its summary."""
+    winners = materialize(downloads.winning_records(responses.response_records(parsed)), "downloaded")
+    arrivals = responses.usable(parsed).withColumnRenamed("fetched_at", "arrived_at")
+    side_by_side(
+        parsed.sparkSession,
+        lambda: write_series_files(winners, arrivals, kinds, folder),
+        lambda: _write_series_summaries(winners, folder),
+    )
+
+
 def ingest_downloads(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Archive the landed responses, and turn the usable ones into series files. Returns their records.
 
@@ -71,14 +83,13 @@ def ingest_downloads(spark: SparkSession, data_dir: str, output: str) -> DataFra
     with publishing(spark, output) as version:
         archived = store(landed, f"{version}/raw")
         parsed = set_aside_unusable(responses.parse_responses(spread(archived), kinds), version)
-        records = responses.response_records(parsed)
-        winners = materialize(downloads.winning_records(records), "downloaded")
-        arrivals = responses.usable(parsed).withColumnRenamed("fetched_at", "arrived_at")
-        write_series_files(winners, arrivals, kinds, f"{version}/series")
-        _write_series_summaries(winners, f"{version}/series")
-        _write_sidecars(write_metadata(parsed, version), f"{version}/series")
-        write_summaries(parsed, version)
-    return records.drop("fetched_at")
+        side_by_side(
+            spark,
+            lambda: _write_series(parsed, kinds, f"{version}/series"),
+            lambda: _write_sidecars(write_metadata(parsed, version), f"{version}/series"),
+            lambda: write_summaries(parsed, version),
+        )
+    return responses.response_records(parsed).drop("fetched_at")
 
 
 def report_metadata(spark: SparkSession, data_dir: str, output: str) -> DataFrame:

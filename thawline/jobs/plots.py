@@ -16,6 +16,7 @@ from thawline.operators.skew import tasks_for
 from thawline.series import DISCHARGE_TYPES, SERIES
 from thawline.settings import WINTER, Season
 from thawline.sinks import images
+from thawline.sinks.concurrent import side_by_side
 from thawline.sinks.documents import TaskFolder, file_name, write_csv
 from thawline.sinks.locations import Location
 from thawline.sinks.reports import write_report
@@ -39,10 +40,13 @@ def prepare_statistics_plots(spark: SparkSession, statistics_folder: str, output
     # Shuffled into files before each row unfolds into ten, which spares the writer its own shuffle.
     elements = plot_elements(statistics.repartition(*SERIES, "level"))
     columns = {name: F.col(name) for name in ("period", "element", "lower", "upper", "log_lower", "log_upper")}
+    name = f"{{site_no}}/{SERIES_STEM}.{{level}}.csv"
     with publishing(spark, output) as version:
-        write_report(_missing_statistics(statistics), f"{version}/missing", "absent statistics tables")
-        name = f"{{site_no}}/{SERIES_STEM}.{{level}}.csv"
-        write_csv(elements, f"{version}/plots", name, columns, order=["period_no", "element"])
+        side_by_side(
+            spark,
+            lambda: write_csv(elements, f"{version}/plots", name, columns, order=["period_no", "element"]),
+            lambda: write_report(_missing_statistics(statistics), f"{version}/missing", "absent statistics tables"),
+        )
     return plot_elements(statistics).drop("period_no")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from thawline.functions.calendars import dashed_key, month_number
 from thawline.operators.climatology import LEVELS, MONTH_OF_YEAR, STATISTICS, statistics
 from thawline.series import SERIES
+from thawline.sinks.concurrent import side_by_side
 from thawline.sinks.documents import write_csv
 from thawline.sinks.locations import Location
 from thawline.sinks.reports import write_report
@@ -44,6 +45,9 @@ def compute_statistics(spark: SparkSession, series_folder: str, output: str, dec
     parsed = parse_by_detection(read_series_lines(spark, current(spark, series_folder)))
     found = materialize(statistics(parsed.readings.select(*SERIES, "ts", "value"), decimals=decimals), "statistics")
     with publishing(spark, output) as version:
-        write_report(parsed.rejected(), f"{version}/rejected", "rejected series files")
-        write_statistics(found, version)
+        side_by_side(
+            spark,
+            lambda: write_statistics(found, version),
+            lambda: write_report(parsed.rejected(), f"{version}/rejected", "rejected series files"),
+        )
     return found.select(*SERIES, "level", "period", *STATISTICS)

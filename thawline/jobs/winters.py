@@ -10,6 +10,7 @@ from thawline.operators.grids import BLOCK_INSTANTS, WinterGrids
 from thawline.operators.readings import current_readings
 from thawline.series import SERIES, SERIES_TYPES
 from thawline.settings import WINTER, Season
+from thawline.sinks.concurrent import side_by_side
 from thawline.sinks.documents import write_csv, write_documents
 from thawline.sinks.reports import write_report
 from thawline.sinks.scratch import materialize, store
@@ -38,6 +39,12 @@ def write_completeness(completeness: DataFrame, folder: str) -> None:
     write_documents(completeness, folder, f"{SERIES_STEM}.txt", line, order=["winter_year"])
 
 
+def _read_sidecars(spark: SparkSession, folder: str, season: Season) -> tuple[DataFrame, WinterGrids]:
+    """The sidecars of a folder, and the grids that they declare."""
+    sidecars = materialize(read_series_folder(spark, current(spark, folder), SIDECAR_ENDING), "sidecars")
+    return sidecars, WinterGrids(declared_intervals(sidecars), season)
+
+
 def split_winters(
     spark: SparkSession, series_folder: str, sidecar_folder: str, kinds: DataFrame, output: str, season: Season = WINTER
 ) -> DataFrame:
@@ -46,17 +53,23 @@ def split_winters(
     Writes them as the table ``splits`` and as CSV files in ``winters``, with text ``summaries``. Invalid files are
     listed in ``rejected``, and the series that a gage has no file for in ``missing``.
     """
-    sidecars = materialize(read_series_folder(spark, current(spark, sidecar_folder), SIDECAR_ENDING), "sidecars")
-    parsed = parse_for_winters(read_series_lines(spark, current(spark, series_folder)), kinds, season)
-    readings, grids = parsed.readings, WinterGrids(declared_intervals(sidecars), season)
+    (sidecars, grids), parsed = side_by_side(
+        spark,
+        lambda: _read_sidecars(spark, sidecar_folder, season),
+        lambda: parse_for_winters(read_series_lines(spark, current(spark, series_folder)), kinds, season),
+    )
+    grid = grids.regularise(parsed.readings).drop("observed")
     expected = every_series(parsed.files.select("site_no").unionByName(sidecars.select("site_no")), SERIES_TYPES)
     with publishing(spark, output) as version:
-        write_report(parsed.rejected(), f"{version}/rejected", "rejected series files")
-        write_report(missing_series(expected, parsed.files), f"{version}/missing", "series without a file")
-        grid = grids.regularise(readings).drop("observed")
-        _write_winter_files(grid, kinds, f"{version}/winters")
-        write_completeness(grids.completeness(readings), f"{version}/summaries")
-        return store_by_winter(grid.drop("position"), f"{version}/{SPLITS}")
+        splits, *_ = side_by_side(
+            spark,
+            lambda: store_by_winter(grid.drop("position"), f"{version}/{SPLITS}"),
+            lambda: _write_winter_files(grid, kinds, f"{version}/winters"),
+            lambda: write_completeness(grids.completeness(parsed.readings), f"{version}/summaries"),
+            lambda: write_report(parsed.rejected(), f"{version}/rejected", "rejected series files"),
+            lambda: write_report(missing_series(expected, parsed.files), f"{version}/missing", "series without a file"),
+        )
+    return splits
 
 
 def declared_grids(spark: SparkSession, data_dir: str, season: Season = WINTER) -> WinterGrids:

@@ -5,7 +5,7 @@ import functools
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,18 +32,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write rows as a new Parquet table and return them as read from it."""
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute rows once and cut their lineage.
 
     The copy outlives any executor, and Spark knows its true size when it chooses how to join it.
     """
-    return store(rows, scratch_folder(rows.sparkSession, label))
+    return store(rows, scratch_folder(rows.sparkSession, label), options)
 
 
 @contextmanager

@@ -19,6 +19,8 @@ SIDECAR_ENDING = "_metadata.json"
 SUMMARY_ENDING = "_summary.json"
 LINE_END = r"\r?\n"
 SERIES_STEM = "{site_no}_{series_type}"
+# Spark packs the largest files into one task. Small row groups let the steps after that scan share its lines evenly.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(1 << 20)}
 
 
 def decoded(name_part: Column) -> Column:
@@ -55,7 +57,8 @@ def read_series_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"*_*{SERIES_ENDING}")
     split = {"uri": F.col("_metadata.file_path"), "first_byte": F.col("_metadata.file_block_start")}
-    lines = materialize(text.withColumns({**split, "place": F.monotonically_increasing_id()}), "lines")
+    lines = text.withColumns({**split, "place": F.monotonically_increasing_id()})
+    lines = materialize(lines, "lines", _SMALL_ROW_GROUPS)
 
     path, through = decoded(F.col("uri")), F.sum("n").over(Window.partitionBy("uri").orderBy("first_byte"))
     sizes = lines.groupBy(*split).agg(F.count("*").alias("n"), F.max("place").alias("last"))
