@@ -3,6 +3,7 @@ import random
 import pytest
 
 from tests.llm.support import keyed, table
+from thawline.llm import url_filter
 from thawline.llm.components import connected_components
 from thawline.llm.queries import URL_RULES
 from thawline.llm.url_filter import RULE_SCHEMA, judge_urls
@@ -55,6 +56,20 @@ def test_blocks_reach_aliases_unless_one_is_allowed(verdicts):
     assert (rows[0].inherited_rule, rows[10].inherited_rule) == (None, "net/")
 
 
+def test_a_hub_meets_the_rules_once_and_blocks_all_its_aliases(spark, as_if_huge, monkeypatch):
+    hub, asked, with_rules = "http://spam.net/hub", [], url_filter._with_rules
+
+    def recording(named, rules):
+        asked.extend(row.url for row in named.collect())
+        return with_rules(named, rules)
+
+    monkeypatch.setattr(url_filter, "_with_rules", recording)
+    rows = [(n, f"http://site{n}.test/page", canonical(hub) if n % 3 == 0 else None) for n in range(300)]
+    judged = keyed(judge_urls(table(spark, rows, PAGES), table(spark, RULES, RULE_SCHEMA)), "page_id")
+    assert asked.count(hub) == 1
+    assert [judged[n].verdict for n in range(300)] == ["block", "allow", "allow"] * 100
+
+
 def test_empty_tables(spark):
     assert judge_urls(table(spark, [], PAGES), table(spark, [], RULE_SCHEMA)).collect() == []
 

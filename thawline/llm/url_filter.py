@@ -60,7 +60,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
         links = links.union(redirects.select("url", "target"))
     links = stored(links.withColumn("target", urls.resolve(F.col("url"), F.col("target"))), "links")
 
-    mentioned = links.select(F.explode(F.array("url", "target")).alias("url"))
+    # No salt could split the equal rows of a hub that many links name, so they are merged before they meet the rules.
+    mentioned = links.select(F.explode(F.array("url", "target")).alias("url")).distinct()
     named = pages.select("page_id", "url").unionByName(mentioned, allowMissingColumns=True)
     judged = stored(_with_rules(named, rules).withColumn("address", urls.address_of(F.col("url"))), "judged-urls")
     roots = connected_components(_alias_edges(links, judged)).withColumnRenamed("node", "address")
