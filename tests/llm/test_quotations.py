@@ -1,6 +1,8 @@
+import random
 from datetime import datetime, timedelta
 
 from tests.llm.support import keyed, table
+from thawline.llm import quotations
 from thawline.llm.quotations import link_conversations, quote_levels
 
 SCHEMA = "message_id long, sent_at timestamp_ntz, author string, text string"
@@ -57,5 +59,54 @@ def test_a_passage_that_everyone_writes_links_each_reply_to_the_latest_writer(sp
     assert places == {n: (n - n % 3, n % 3) for n in range(600)}
 
 
+def test_a_later_copy_of_a_turn_or_sentence_does_not_take_the_reply(spark):
+    footer = "This message is meant only for the observers of the river network."
+    messages = {
+        1: ("Question A", None, 1),
+        2: ("Yes.\n> Question A", 1, 1),
+        3: ("Question B", None, 3),
+        4: ("Yes.\n> Question B", 3, 3),
+        5: ("Good.\n> Yes.\n> > Question A", 2, 1),
+        6: (f"Hello. The gage froze over last night. {footer}", None, 6),
+        7: (f"Lunch is at noon. {footer}", None, 7),
+        8: (f"I will thaw it.\n> The gage froze over last night. {footer}", 6, 6),
+        9: ("Question C", None, 9),
+        10: ("My parent is missing.\n> Yes.\n> > Question C", 9, 9),
+    }
+    rows = [(n, at(n), "a", text) for n, (text, _, _) in messages.items()]
+    found = keyed(link_conversations(table(spark, rows, SCHEMA)), "message_id")
+    places = {n: (row.parent_id, row.conversation_id) for n, row in found.items()}
+    assert places == {n: message[1:] for n, message in messages.items()}
+
+
+def brute_force_parent(own: set, earlier: list[set]) -> int | None:
+    winners = []
+    for quoted_at in sorted({level for level, _ in own} - {0}):
+        quoted = {(level - quoted_at, passage) for level, passage in own}
+        scores = [
+            (sum(len(passage) for _, passage in shared), -quoted_at, n, max(held)[0] > 0 and max(shared)[0] == 0)
+            for n, held in enumerate(earlier)
+            if (shared := quoted & held) and min(shared)[0] == 0
+        ]
+        winners += sorted(scores)[-1:]
+    return (max(winners) if winners[0][3] else winners[0])[2] if winners else None
+
+
+def test_parents_equal_brute_force(spark):
+    rng = random.Random(4)
+    sentences = [f"The ice at gage {n} is {'very ' * (n % 4)}thick." for n in range(60)]
+    weights = [1 / (n + 1) for n in range(60)]
+
+    def line(level: int) -> str:
+        return "> " * level + " ".join(rng.choices(sentences, weights, k=rng.randint(1, 3)))
+
+    texts = ["\n".join(map(line, range(rng.randint(1, 4)))) for _ in range(400)]
+    held = [{(level, one) for level, run in quote_levels(text) for one in quotations._passages(run)} for text in texts]
+    rows = [(n, at(n // 3 if n > 20 else None), "a", text) for n, text in enumerate(texts)]
+    found = keyed(link_conversations(table(spark, rows, SCHEMA)), "message_id")
+    parents = {n: row.parent_id for n, row in found.items()}
+    assert parents == {n: brute_force_parent(own, held[:n]) for n, own in enumerate(held)}
+
+
 def test_an_empty_table(spark):
     assert link_conversations(table(spark, [], SCHEMA)).collect() == []

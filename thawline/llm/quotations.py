@@ -1,7 +1,7 @@
 """Conversations from mail or forum messages that are tied together only by what they quote.
 
-Each message is cut into its own text and its quotations by level. A quoted passage points to the latest earlier message
-that wrote it, and the passages of a message vote for its parent.
+Each message is cut into its own text and its quotations by level. A quotation repeats its original one level deeper,
+with what that had quoted. So the parent is the earlier message that holds most of a quotation, level by level.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import unicodedata
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
@@ -28,6 +28,11 @@ _SENTENCE_END = re.compile(r"[.!?] ")
 _SHORTEST_SENTENCE = 20
 _ORDER = ["sent_at", "message_id"]
 _PASSAGES = {"passage": pa.int64(), "level": pa.int64(), "weight": pa.int64()}
+_HELD = ["passage", "level"]
+# A quotation is all that a message has at the level ``quoted_at`` and below it.
+_QUOTATION = ["message_id", "quoted_at"]
+# Beyond so many holders a passage is looked up by kind of message. This changes the work, never the result.
+_FEW_HOLDERS = 16
 
 
 def quote_levels(text: str) -> list[tuple[int, str]]:
@@ -62,22 +67,95 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         messages = [quote_levels(text or "") for text in piece["text"].to_pylist()]
         own = ["\n".join(run for level, run in runs if level == 0) for runs in messages]
         passages = [
-            [(xxh3_64_intdigest(one.encode()) >> 1, level, len(one)) for level, run in runs for one in _passages(run)]
+            {(xxh3_64_intdigest(one.encode()) >> 1, level, len(one)) for level, run in runs for one in _passages(run)}
             for runs in messages
         ]
         kept = piece.drop_columns("text").append_column("text", pa.array(own, pa.string()))
-        yield kept.append_column("passages", pa.array(passages, passage_lists))
+        yield kept.append_column("passages", pa.array(map(list, passages), passage_lists))
+
+
+class _Archive:
+    """An exact search for the originals of quotations that does not pair them with every writer of a common passage.
+
+    Messages with the same common passages are of one ``kind``. Where they match on nothing else they tie, so the latest
+    earlier one stands for all. Joins on a passage are between stored tables, so adaptive execution splits a hot one.
+    """
+
+    def __init__(self, parsed: DataFrame):
+        quotes = F.exists("passages", lambda passage: passage.level > 0).alias("quotes")
+        self._passages = parsed.select(*_ORDER, F.inline("passages"))
+        self._holders = parsed.select(F.struct(*_ORDER).alias("origin"), quotes, F.inline("passages")).drop("weight")
+        counts = self._holders.groupBy(*_HELD).agg(F.count("*").alias("n_holders"), F.min("origin").alias("first"))
+        self._counts, self._is_common = stored(counts, "passage-counts"), F.col("n_holders") > _FEW_HOLDERS
+        common = self._passages.join(self._counts.where(self._is_common), _HELD, "left_semi")
+        kinds = common.groupBy(*_ORDER).agg(F.sort_array(F.collect_list(F.struct(*_HELD))).alias("common"))
+        self._members = stored(kinds.withColumn("kind", F.xxhash64("common")), "kind-members")
+        self._kinds = stored(self._members.select("kind", F.inline("common")).distinct(), "kinds")
+
+    def _held_earlier(self, passages: DataFrame) -> DataFrame:
+        """Quoted passages at the ``level`` that they had in the original, if an earlier message holds them there."""
+        lifted = passages.withColumn("level", F.col("level") - F.col("quoted_at")).where(F.col("level") >= 0)
+        return lifted.join(self._counts, _HELD).where(F.col("first") < F.struct(*_ORDER)).drop("first")
+
+    def quotations(self) -> DataFrame:
+        """The levels at which each message quotes something that an earlier one wrote."""
+        quoted = self._passages.where(F.col("level") > 0).withColumn("quoted_at", F.col("level"))
+        return self._held_earlier(quoted).select(*_QUOTATION).distinct()
+
+    def _candidates(self, probes: DataFrame) -> DataFrame:
+        """Every earlier holder of a rare passage and, by an as-of join, the latest of each kind for a common one."""
+        found = probes.where(~self._is_common).join(self._holders, _HELD).where(F.col("origin") < F.struct(*_ORDER))
+        found, common = found.select(*_QUOTATION, "origin"), probes.where(self._is_common)
+        if not common.isEmpty():
+            asking = common.join(self._kinds, _HELD).select("kind", *_ORDER, "quoted_at").distinct()
+            both = asking.unionByName(self._members.drop("common"), allowMissingColumns=True)
+            both = both.withColumn("is_member", F.col("quoted_at").isNull())
+            member = F.when(F.col("is_member"), F.struct(*_ORDER))
+            traced = over_earlier_rows(both, ["kind"], [*_ORDER, "is_member"], F.max, member, "origin")
+            latest = traced.where(~F.col("is_member") & F.col("origin").isNotNull())
+            found = found.union(latest.select(*found.columns))
+        return found.distinct()
+
+    def _scores(self, probes: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Score the probes' candidates on all ``wanted`` passages. One that merely quotes the same is no original."""
+        pairs = self._candidates(probes).join(wanted.select(*_QUOTATION, *_HELD, "weight"), _QUOTATION)
+        matches = pairs.join(self._holders, ["origin", *_HELD]).groupBy(*_QUOTATION, "origin", "quotes")
+        is_doubtful = F.col("quotes") & (F.max("level") == 0)
+        score = F.struct(F.sum("weight").alias("weight"), "origin", is_doubtful.alias("is_doubtful"))
+        scores = matches.agg(score.alias("score"), (F.min("level") == 0).alias("is_writer"))
+        return scores.where("is_writer").groupBy(*_QUOTATION).agg(F.max("score").alias("score"))
+
+    def originals(self, quotations: DataFrame) -> DataFrame:
+        """The best ``score`` of each quotation. It is doubtful if its ``origin`` quotes only other things.
+
+        The holders of the rarest passage are scored first. A message whose rarest match comes later can reach only the
+        ``rest`` of the weight from there on, so a passage is probed unless that is less than the best so far.
+        """
+        rarest_first = Window.partitionBy(*_QUOTATION).orderBy("n_holders", "level", "passage")
+        rest = F.sum("weight").over(Window.partitionBy(*_QUOTATION)) - F.sum("weight").over(rarest_first)
+        ranks = {"is_rarest": F.row_number().over(rarest_first) == 1, "rest": rest + F.col("weight")}
+        wanted = stored(self._held_earlier(self._passages.join(quotations, "message_id")).withColumns(ranks), "quoted")
+        best = stored(self._scores(wanted.where("is_rarest"), wanted), "originals")
+        others = wanted.where(~F.col("is_rarest")).join(best, _QUOTATION, "left")
+        probes = stored(others.where(F.col("rest") >= F.zeroifnull("score.weight")).drop("score"), "probes")
+        if probes.isEmpty():
+            return best
+        scores = best.union(self._scores(probes, wanted))
+        return stored(scores.groupBy(*_QUOTATION).agg(F.max("score").alias("score")), "originals")
 
 
 def _parents(parsed: DataFrame) -> DataFrame:
-    """An as-of join of quotations to originals. A passage in a third of all messages still gives one vote per quote."""
-    passages = parsed.select(*_ORDER, F.inline("passages")).withColumn("is_original", F.col("level") == 0)
-    original = F.when(F.col("is_original"), F.struct(*_ORDER))
-    traced = over_earlier_rows(passages, ["passage"], [*_ORDER, "is_original"], F.max, original, "origin")
-    quotes = traced.where(~F.col("is_original") & F.col("origin").isNotNull())
-    votes = quotes.groupBy("message_id", "level", "origin").agg(F.sum("weight").alias("weight"))
-    winner = F.max_by("origin.message_id", F.struct(-F.col("level"), "weight", "origin"))
-    return votes.groupBy("message_id").agg(winner.alias("parent_id"))
+    """The original of each message's first known level. If that is doubtful, those of the deeper levels compete."""
+    archive = _Archive(parsed)
+    levels = archive.quotations().groupBy("message_id").agg(F.sort_array(F.collect_list("quoted_at")).alias("levels"))
+    levels = stored(levels, "quoted-levels")
+    found = archive.originals(levels.select("message_id", F.col("levels")[0].alias("quoted_at")))
+    doubtful = levels.join(found.where("score.is_doubtful"), "message_id", "left_semi")
+    deeper = doubtful.select("message_id", F.explode(F.slice("levels", 2, F.size("levels"))).alias("quoted_at"))
+    if not (deeper := stored(deeper, "deeper-levels")).isEmpty():
+        found = found.union(archive.originals(deeper))
+    winner = F.max_by("score.origin.message_id", F.struct("score.weight", -F.col("quoted_at")))
+    return found.groupBy("message_id").agg(winner.alias("parent_id"))
 
 
 def _threads(replies: DataFrame) -> DataFrame:
@@ -101,10 +179,13 @@ def link_conversations(messages: DataFrame) -> DataFrame:
 
     Returns a row per message: ``conversation_id``, the id of its first message; ``turn``, counted from 0 by depth and
     then by time, so that a reply follows what it answers; ``message_id``, ``parent_id``, ``depth``, ``author`` and the
-    ``text`` without quotations. The parent is the message quoted most at the first level or, if that one is missing,
-    at the next deeper level. A message that quotes nothing known starts a conversation.
+    ``text`` without quotations. A message that quotes nothing known starts a conversation.
+
+    Every earlier writer of a passage quoted at the first known level competes to be the parent, with all that it holds
+    of the quotation, nested levels included. If the winner quotes only other things than the nested ones, the true
+    parent may be missing, and a writer of a deeper level wins if it holds more.
 
-    A null text is empty, a null time is earliest, and equal times are ordered by id. Tied votes go to the later
+    A null text is empty, a null time is earliest, and equal times are ordered by id. Tied scores go to the later
     message. Rows of one message count once.
     """
     messages = one_row_per(messages.select(*_ORDER, "author", F.col("text").cast("string")), "message_id", "text")
