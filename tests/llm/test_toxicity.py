@@ -45,6 +45,14 @@ def test_the_windows_with_an_insult_gain_wherever_they_lie(model):
     assert (gains >= model.threshold).nonzero()[0].tolist() == [0, 1250, 3124]
 
 
+def test_a_toxic_passage_is_not_averaged_away_by_a_long_clean_text(model):
+    rng = random.Random(16)
+    passage, clean = insulting(rng, 300), prose(rng, 20_000)
+    texts = [passage, f"{passage} {clean}", f"{clean} {passage} {clean}", f"{clean} {passage}"]
+    assert model.probabilities(pa.array(texts)).min() >= 0.7
+    assert model.probabilities(pa.array([passage, clean, passage]))[1] < 0.3
+
+
 def test_without_documents_or_with_one_class_nothing_is_told_apart(spark):
     untrained = train_toxicity_model(table(spark, []), table(spark, [], LABELS))
     assert untrained.probabilities(pa.array(["any text", None])).tolist() == [0.5, 0.5]

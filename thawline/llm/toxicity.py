@@ -1,8 +1,9 @@
 """Toxicity by compression distance.
 
 Every window of a text is compressed with a dictionary trained on toxic text and with one trained on ordinary text. A
-window counts as toxic if the first makes it shorter by a threshold. The threshold, and the curve from toxic windows to
-a probability, are calibrated on labelled texts that the dictionaries have not seen.
+window counts as toxic if the first makes it shorter by a threshold. A text is as toxic as its worst passage. The
+threshold, and the curve from toxic windows to a probability, are calibrated on labelled texts that the dictionaries
+have not seen.
 """
 
 from __future__ import annotations
@@ -21,13 +22,21 @@ from thawline.llm.frames import document_texts, stored
 _FOLDS = 4
 # A matched letter saves two bytes. A gain of one is only the rounding of bits to bytes.
 _THRESHOLDS = range(2, 9)
+_PASSAGE_WINDOWS = 20
 _RIDGE = 0.01
 _NEWTON_STEPS = 30
 
 
 def _features(gains: np.ndarray, offsets: np.ndarray, threshold: int) -> np.ndarray:
-    """A constant and the share of toxic windows. A count would condemn long texts for their chance matches."""
-    share = arrays.sums_between(gains >= threshold, offsets) / np.maximum(np.diff(offsets), 1)
+    """A constant and the greatest share of toxic windows in any passage. A shorter text is one passage.
+
+    A share of the whole text would average a toxic passage away, and a count would add up scattered chance matches.
+    """
+    n_windows, owners, before = np.diff(offsets), arrays.owners_of(offsets), arrays.offsets_of(gains >= threshold)
+    ends = np.minimum(np.arange(len(gains)) + _PASSAGE_WINDOWS, offsets[1:][owners])
+    most = np.zeros(len(n_windows), np.int64)
+    np.maximum.at(most, owners, before[ends] - before[:-1])
+    share = most / np.clip(n_windows, 1, _PASSAGE_WINDOWS)
     return np.stack([np.ones(len(share)), np.sqrt(share)], axis=1)
 
 
@@ -56,7 +65,7 @@ class ToxicityModel(NamedTuple):
         return _logistic(_features(*self.dictionaries.gains(texts), self.threshold) @ self.coefficients)
 
     def score(self, text: Column) -> Column:
-        """The probability that a whole text is toxic. A null or empty text scores as one without a toxic window."""
+        """The probability that a text has a toxic passage. A null or empty text scores as one without any."""
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
