@@ -61,6 +61,17 @@ def test_a_family_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch
     assert sum(compared) < 10 * 1500
 
 
+def test_every_link_inside_a_group_is_listed_once(spark):
+    rng = random.Random(12)
+    base = prose(rng, 150)
+    texts = list(dict.fromkeys(edited(rng, base, rng.randint(1, 3)) for _ in range(80)))
+    sets = [set(zip(*(text.split()[n:] for n in range(5)))) for text in texts]
+    pairs = itertools.combinations(enumerate(sets), 2)
+    links = [(n, m) for (n, own), (m, other) in pairs if 100 * len(own & other) >= 80 * len(own | other)]
+    found = jaccard.similar_pairs(table(spark, list(enumerate([*texts, texts[0], *ODD_TEXTS]))))
+    assert sorted(map(tuple, found.collect())) == links and len(links) > 5 * len(texts)
+
+
 def test_an_empty_table(spark):
     assert jaccard.similar_groups(table(spark, [])).collect() == []
 

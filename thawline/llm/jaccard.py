@@ -4,10 +4,12 @@ If two sets are similar enough, then under any order of the shingles their short
 the prefixes of the rarest-first order; they must also pass a commonest-first and a random order to be verified. Every
 order begins with the shingles that only one text has, so those are merely counted and never stored.
 
-Only the groups are wanted, so a pair that is already connected is never formed. The holders of a shingle first meet
-one pivot each, which connects a family of near copies with work in proportion to its size. What is left to compare are
-pairs from different groups. Joins on a shingle or a pivot are between stored tables, so adaptive execution splits the
-partition of a hot one.
+``similar_pairs`` gives every link, which for a family of near copies is the square of its size.
+
+``similar_groups`` never forms a pair that is already connected. The holders of a shingle first meet one pivot each,
+which connects a family of near copies with work in proportion to its size. What is left to compare are pairs from
+different groups. Joins on a shingle or a pivot are between stored tables, so adaptive execution splits the partition of
+a hot one.
 """
 
 from __future__ import annotations
@@ -115,12 +117,22 @@ class _Join:
         apart = F.col("component") != F.col("other_component")
         return stored(pairs.where(apart & is_larger & self._may_link), "open-cells")
 
-    def roots(self) -> DataFrame:
-        """Each linked ``node`` with the ``root`` of its component."""
+    def _postings(self) -> DataFrame:
         prefix = F.posexplode(F.col("prefixes")[0]).alias("rank", "shingle")
         ranked = self._sets.select("doc_id", "size", F.size("shared").alias("n_shared"), prefix)
         postings = ranked.select("shingle", "doc_id", "size", (F.col("n_shared") - F.col("rank")).cast("long"))
-        postings = stored(postings.toDF("shingle", "doc_id", "size", "rest"), "postings")
+        return stored(postings.toDF("shingle", "doc_id", "size", "rest"), "postings")
+
+    def pairs(self) -> DataFrame:
+        """Every link once, from the larger set to the smaller."""
+        postings = self._postings()
+        met = postings.join(_as_other(postings.where(self._may_be_smaller)), "shingle")
+        is_larger = F.array("size", "doc_id") > F.array("other_size", "other_doc_id")
+        return self._links(met.where(is_larger & self._may_link))
+
+    def roots(self) -> DataFrame:
+        """Each linked ``node`` with the ``root`` of its component."""
+        postings = self._postings()
         affordable = postings.count()
         roots = postings.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("root")).where(F.lit(False))
 
@@ -141,6 +153,24 @@ class _Join:
         return connected_components(roots.union(self._links(remaining)))
 
 
+def _distinct_sets(documents: DataFrame, shingle_words: int, percent: int) -> tuple[Census, DataFrame]:
+    if not 0 < percent <= 100:
+        raise ValueError("the similarity must be above 0 and at most 100 percent")
+    census = Census(document_texts(documents))
+    sets = census.apply(partial(_shingle_sets, width=shingle_words), partial(_with_prefixes, percent=percent), _SETS)
+    return census, stored(sets, "shingle-sets")
+
+
+def similar_pairs(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """Every pair of distinct texts with a Jaccard similarity of ``percent`` or more, compared as in ``similar_groups``.
+
+    Returns ``doc_id`` and the greater ``other_doc_id``. A text that several documents have goes by their least id.
+    """
+    _, sets = _distinct_sets(documents, shingle_words, percent)
+    ends = ["doc_id", "other_doc_id"]
+    return _Join(sets, percent).pairs().select(F.least(*ends), F.greatest(*ends)).toDF(*ends)
+
+
 def similar_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents (``doc_id``, ``text``) that are connected by a Jaccard similarity of ``percent`` or more.
 
@@ -151,12 +181,7 @@ def similar_groups(documents: DataFrame, shingle_words: int = 5, percent: int =
     A null text or one without words has no shingles and is linked with nothing, not even its copies. Rows of one
     document count once.
     """
-    if not 0 < percent <= 100:
-        raise ValueError("the similarity must be above 0 and at most 100 percent")
-    census = Census(document_texts(documents))
-    sets = census.apply(partial(_shingle_sets, width=shingle_words), partial(_with_prefixes, percent=percent), _SETS)
-    sets = stored(sets, "shingle-sets")
-
+    census, sets = _distinct_sets(documents, shingle_words, percent)
     roots = _Join(sets, percent).roots().withColumnRenamed("node", "first_id")
     firsts = sets.select(F.col("doc_id").alias("first_id"), "size").join(roots, "first_id", "left")
     members = census.copies.select("doc_id", "first_id").union(sets.select("doc_id", "doc_id"))
