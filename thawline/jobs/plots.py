@@ -75,9 +75,12 @@ def _paint_files(figures: DataFrame, folder: str) -> DataFrame:
     def paint_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task_folder = TaskFolder(target)
         for batch in batches:
-            for figure in batch.to_pylist():
+            for figure, points in zip(batch.drop_columns("points").to_pylist(), batch["points"]):
+                slots, heights = points.values.flatten()
+                heights = heights.flatten().to_numpy(zero_copy_only=False).reshape(len(slots), -1)
+                image = images.encode_tiff(images.paint(figure, slots.to_numpy(), heights))
                 key = {"site_no": figure["site_no"], "plot": figure["plot"]}
-                name, image = file_name("{site_no}/{site_no}_{plot}.tif", key), images.encode_tiff(images.paint(figure))
+                name = file_name("{site_no}/{site_no}_{plot}.tif", key)
                 task_folder.write(name, [image])
                 facts = {"is_empty": figure["is_empty"], "file_name": name, "n_bytes": len(image)}
                 yield pa.RecordBatch.from_pylist([key | facts])
