@@ -1,29 +1,30 @@
 """From stored statistics and winter splits to the data under the plots, and to the plots themselves."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thawline.functions.numbers import positive_log10
 from thawline.jobs.statistics import read_statistics
 from thawline.jobs.winters import SPLITS
 from thawline.operators.catalog import every_series
-from thawline.operators.climatology import DAY_OF_YEAR
+from thawline.operators.climatology import DAY_OF_YEAR, STATISTICS
 from thawline.operators.figures import statistics_figures, winter_figures
-from thawline.operators.plot_data import PLOT_LEVELS, plot_elements, winter_envelopes
+from thawline.operators.plot_data import BANDS, LINES, PLOT_LEVELS, plot_elements, plotted_statistics, winter_envelopes
 from thawline.operators.skew import tasks_for
 from thawline.series import DISCHARGE_TYPES, SERIES
 from thawline.settings import WINTER, Season
 from thawline.sinks import images
 from thawline.sinks.concurrent import side_by_side
-from thawline.sinks.documents import TaskFolder, file_name, write_csv
+from thawline.sinks.documents import TaskFolder, file_name, write_csv, write_documents
 from thawline.sinks.locations import Location
 from thawline.sinks.reports import write_report
 from thawline.sinks.scratch import materialize, store
 from thawline.sinks.tables import read_by_winter
 from thawline.sinks.versions import current, publishing
-from thawline.sources.folders import SERIES_STEM
+from thawline.sources.folders import SERIES_STEM, many_small_files
 
 _FIGURES_PER_TASK = 500
 
@@ -34,17 +35,32 @@ def _missing_statistics(statistics: DataFrame) -> DataFrame:
     return wanted.join(found, found.columns, "left_anti")
 
 
+def _stored_statistics(spark: SparkSession, folder: str, levels: Sequence[str] = PLOT_LEVELS) -> DataFrame:
+    with many_small_files(spark):
+        return materialize(read_statistics(spark, folder, levels), "statistics")
+
+
+def _write_elements(statistics: DataFrame, folder: str) -> None:
+    """Write ``plot_elements`` as CSV. A period is sorted as one row, and each of its numbers is formatted once."""
+    numbers = {name: F.col(name) for name in STATISTICS}
+    fields = {"period": F.col("period"), **numbers, **{f"log_{name}": positive_log10(F.col(name)) for name in numbers}}
+    texts = {name: F.coalesce(field.cast("string"), F.lit("")) for name, field in fields.items()}
+    lines = [
+        F.concat_ws(",", "period", F.lit(element), lower, upper, f"log_{lower}", f"log_{upper}")
+        for element, (lower, upper) in sorted((LINES | BANDS).items())
+    ]
+    name, head = f"{{site_no}}/{SERIES_STEM}.{{level}}.csv", "period,element,lower,upper,log_lower,log_upper\n"
+    text = F.concat_ws("\n", *lines, F.lit(""))
+    write_documents(plotted_statistics(statistics), folder, name, text, ["period_no"], head, parts=texts)
+
+
 def prepare_statistics_plots(spark: SparkSession, statistics_folder: str, output: str) -> DataFrame:
     """Write and return the bands and lines of every discharge statistics plot; list absent tables in ``missing``."""
-    statistics = materialize(read_statistics(spark, statistics_folder, PLOT_LEVELS), "statistics")
-    # Shuffled into files before each row unfolds into ten, which spares the writer its own shuffle.
-    elements = plot_elements(statistics.repartition(*SERIES, "level"))
-    columns = {name: F.col(name) for name in ("period", "element", "lower", "upper", "log_lower", "log_upper")}
-    name = f"{{site_no}}/{SERIES_STEM}.{{level}}.csv"
+    statistics = _stored_statistics(spark, statistics_folder)
     with publishing(spark, output) as version:
         side_by_side(
             spark,
-            lambda: write_csv(elements, f"{version}/plots", name, columns, order=["period_no", "element"]),
+            lambda: _write_elements(statistics, f"{version}/plots"),
             lambda: write_report(_missing_statistics(statistics), f"{version}/missing", "absent statistics tables"),
         )
     return plot_elements(statistics).drop("period_no")
@@ -60,7 +76,7 @@ def prepare_winter_plots(
     spark: SparkSession, statistics_folder: str, winter_folder: str, output: str, season: Season = WINTER
 ) -> DataFrame:
     """Write and return the P5 to P95 envelope and the mean under each gage's plot of each of its winters."""
-    statistics = read_statistics(spark, statistics_folder, [DAY_OF_YEAR])
+    statistics = _stored_statistics(spark, statistics_folder, [DAY_OF_YEAR])
     envelopes = materialize(_stored_envelopes(spark, statistics, winter_folder, season), "envelopes")
     columns = {name: F.col(name) for name in ("ts", "stats_source", "p5", "mean", "p95")}
     with publishing(spark, output) as version:
@@ -95,7 +111,7 @@ def draw_plots(
     spark: SparkSession, statistics_folder: str, winter_folder: str, output: str, season: Season = WINTER
 ) -> DataFrame:
     """Draw every statistics plot and winter envelope plot into ``images``, and write and return their ``index``."""
-    statistics = materialize(read_statistics(spark, statistics_folder, PLOT_LEVELS), "statistics")
+    statistics = _stored_statistics(spark, statistics_folder)
     winters = winter_figures(_stored_envelopes(spark, statistics, winter_folder, season), season)
     figures = materialize(statistics_figures(statistics).unionByName(winters), "figures")
     size = {"width": F.lit(images.WIDTH), "height": F.lit(images.HEIGHT), "dpi": F.lit(images.DPI)}

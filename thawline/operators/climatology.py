@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from thawline.functions.calendars import month_day, month_day_text, month_name, year_month, year_month_text
 from thawline.functions.numbers import round_whole
-from thawline.operators.percentiles import QUANTILES, percentiles
+from thawline.operators.percentiles import QUANTILES, listed_percentiles, percentiles
+from thawline.operators.readings import current_readings, timed
+from thawline.operators.skew import by_group_size, in_crowded_groups
 from thawline.series import SERIES
 
 STATISTICS = ["min", "max", "mean", "median", "p5", "p25", "p75", "p95"]
@@ -30,6 +32,21 @@ def _rounded(value: Column, decimals: int) -> Column:
     return round_whole(value * 10**decimals) / 10**decimals if decimals else round_whole(value)
 
 
+def period_keys(level: str) -> list[str]:
+    return [*SERIES, f"{level}_no"]
+
+
+def with_period(rows: DataFrame, level: str) -> DataFrame:
+    """The timed rows with the ``period_keys`` of a level."""
+    name = period_keys(level)[-1]
+    return rows if name in rows.columns else timed(rows).withColumn(name, _PERIOD_NUMBER[level](F.col("ts")))
+
+
+def readings_by_period(landed: DataFrame, level: str) -> DataFrame:
+    """The current readings, placed so that their statistics at this level need no further shuffle."""
+    return current_readings(with_period(landed, level), together=period_keys(level))
+
+
 def statistics(
     readings: DataFrame, levels: Sequence[str] = LEVELS, census: DataFrame | None = None, decimals: int = 0
 ) -> DataFrame:
@@ -40,15 +57,17 @@ def statistics(
     """
     numbers = F.array(*(_PERIOD_NUMBER[level](F.col("ts")) for level in levels))
     periods = F.posexplode(numbers).alias("level_no", "period_no")
-    rows = readings.select(*SERIES, "value", periods)
+    # Every period lies within one month of the year, so these keys split no group. They show Spark where the rows lie.
+    placed_by = [key for key in period_keys(MONTH_OF_YEAR if levels[1:] else levels[0]) if key in readings.columns]
+    rows = readings.select(*placed_by, "value", periods)
     plain = [
         F.count("value").alias("n_values"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
         F.avg("value").alias("mean"),
     ]
-    census = rows if census is None else census.select(*SERIES, periods)
-    exact = percentiles(rows, [*SERIES, "level_no", "period_no"], QUANTILES, plain, census)
+    dense = in_crowded_groups(readings if census is None else census, SERIES).select(*SERIES, periods)
+    exact = percentiles(rows, [*placed_by, "level_no", "period_no"], QUANTILES, plain, dense, listed_percentiles)
     level_no, period_no = F.col("level_no"), F.col("period_no")
     texts = [F.when(level_no == index, _PERIOD_TEXT[level](period_no)) for index, level in enumerate(levels)]
     return exact.select(
@@ -61,6 +80,16 @@ def statistics(
     )
 
 
+def current_statistics(landed: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """``statistics`` of the current readings. One shuffle serves all levels, except in a series' crowded months."""
+    return by_group_size(
+        with_period(landed, MONTH_OF_YEAR),
+        period_keys(MONTH_OF_YEAR),
+        ordinary=lambda rows: statistics(readings_by_period(rows, MONTH_OF_YEAR), levels, census=rows.limit(0)),
+        crowded=lambda rows: statistics(current_readings(rows), levels, census=rows),
+    )
+
+
 def day_of_year_statistics(readings: DataFrame, census: DataFrame | None = None) -> DataFrame:
     found = statistics(readings, [DAY_OF_YEAR], census)
     return found.select(*SERIES, F.col("period").alias(DAY_OF_YEAR), "n_values", *STATISTICS)

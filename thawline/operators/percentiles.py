@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -28,6 +28,22 @@ def bounded_percentiles(
     return unpack(rows.groupBy(*keys).agg(*aggregates, wanted), "percentiles", list(shares))
 
 
+def listed_percentiles(
+    rows: DataFrame, keys: Sequence[str], shares: Mapping[str, float], aggregates: Sequence[Column] = ()
+) -> DataFrame:
+    """Like ``bounded_percentiles``, from a sorted list. For many tiny groups that is cheaper than a histogram each."""
+    values = F.col("values")
+
+    def percentile(share: float) -> Column:
+        position = (F.size(values) - 1) * share
+        below, above = F.floor(position).cast("int"), F.ceil(position).cast("int")
+        low, high = F.get(values, below), F.get(values, above)
+        return F.when(low == high, low).otherwise((above - position) * low + (position - below) * high)
+
+    listed = rows.groupBy(*keys).agg(*aggregates, F.sort_array(F.collect_list("value")).alias("values"))
+    return listed.withColumns({name: percentile(share) for name, share in shares.items()}).drop("values")
+
+
 def ranked_percentiles(
     rows: DataFrame, keys: Sequence[str], shares: Mapping[str, float], aggregates: Sequence[Column] = ()
 ) -> DataFrame:
@@ -75,12 +91,13 @@ def percentiles(
     shares: Mapping[str, float],
     aggregates: Sequence[Column] = (),
     census: DataFrame | None = None,
+    ordinary: Callable[..., DataFrame] = bounded_percentiles,
 ) -> DataFrame:
     """One row per group: its keys, the ``aggregates`` and a column per share. Nulls in ``value`` are ignored."""
     return by_group_size(
         rows,
         keys,
-        ordinary=lambda part: bounded_percentiles(part, keys, shares, aggregates),
+        ordinary=lambda part: ordinary(part, keys, shares, aggregates),
         crowded=lambda part: ranked_percentiles(part, keys, shares, aggregates),
         census=census,
     )

@@ -30,15 +30,19 @@ LINE_BREAK_AFTER = timedelta(days=1)
 PLOT_BUCKETS = 500
 
 
+def plotted_statistics(statistics: DataFrame) -> DataFrame:
+    """The statistics that are plotted, with each ``period`` as the axis names it."""
+    period = F.when(F.col("level") == MONTH_OF_YEAR, F.substring("period", 1, 3)).otherwise(F.col("period"))
+    return of_types(statistics, *DISCHARGE_TYPES).where(F.col("level").isin(*PLOT_LEVELS)).withColumn("period", period)
+
+
 def plot_elements(statistics: DataFrame) -> DataFrame:
     """The four lines and six bands of the discharge statistics, one row each, on a linear and a log scale."""
     elements = [
         F.struct(F.lit(name).alias("element"), F.col(lower).alias("lower"), F.col(upper).alias("upper"))
         for name, (lower, upper) in (LINES | BANDS).items()
     ]
-    period = F.when(F.col("level") == MONTH_OF_YEAR, F.substring("period", 1, 3)).otherwise(F.col("period"))
-    plotted = of_types(statistics, *DISCHARGE_TYPES).where(F.col("level").isin(*PLOT_LEVELS))
-    rows = plotted.select(*SERIES, "level", "period_no", period.alias("period"), F.inline(F.array(*elements)))
+    rows = plotted_statistics(statistics).select(*SERIES, "level", "period_no", "period", F.inline(F.array(*elements)))
     return rows.withColumns({f"log_{bound}": positive_log10(F.col(bound)) for bound in ("lower", "upper")})
 
 

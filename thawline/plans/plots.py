@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from thawline.jobs import plots
 from thawline.jobs.statistics import write_statistics
 from thawline.jobs.winters import split_without_grid
-from thawline.operators.climatology import DAY_OF_YEAR, statistics
+from thawline.operators.climatology import DAY_OF_YEAR, current_statistics, statistics
 from thawline.operators.plot_data import PLOT_LEVELS, downsample, with_line_breaks
 from thawline.operators.readings import current_readings, of_types
 from thawline.plans import inputs
@@ -20,7 +20,7 @@ def _landed_discharge(spark: SparkSession, data_dir: str) -> DataFrame:
 def stats_plot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six percentile bands and four lines of the discharge statistics plots, on linear and log scales."""
     landed, folder = _landed_discharge(spark, data_dir), scratch_folder(spark, "statistics-plots")
-    write_statistics(statistics(current_readings(landed), PLOT_LEVELS, census=landed), f"{folder}/statistics")
+    write_statistics(current_statistics(landed, PLOT_LEVELS), f"{folder}/statistics")
     return plots.prepare_statistics_plots(spark, f"{folder}/statistics", f"{folder}/plots")
 
 
@@ -35,7 +35,7 @@ def winter_plot_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def plot_image_rendering(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list of TIFF files, at 600 dpi, into which all statistics plots and winter envelope plots were drawn."""
     landed, folder = _landed_discharge(spark, data_dir), scratch_folder(spark, "images")
-    write_statistics(statistics(current_readings(landed), PLOT_LEVELS, census=landed), f"{folder}/statistics")
+    write_statistics(current_statistics(landed, PLOT_LEVELS), f"{folder}/statistics")
     split_without_grid(current_readings(landed), f"{folder}/winters")
     return plots.draw_plots(spark, f"{folder}/statistics", f"{folder}/winters", f"{folder}/plots")
 

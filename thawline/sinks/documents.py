@@ -93,10 +93,12 @@ def write_documents(
     order: Sequence[str] = (),
     head: str = "",
     sliced_by: str | None = None,
+    parts: Mapping[str, Column] | None = None,
 ) -> None:
     """Write each row's ``text``, in ``order``, to the file that ``name`` gives it, after ``head``.
 
-    ``name`` and ``head`` are format strings over non-null columns, such as ``{site_no}/{series_type}.txt``.
+    ``name`` and ``head`` are format strings over non-null columns, such as ``{site_no}/{series_type}.txt``. ``parts``
+    are columns that ``text`` uses several times; they are computed once, after the rows are sorted.
 
     For files of any length, name as ``sliced_by`` a column that cuts them into stretches of the order, each of which
     lies within one partition of ``rows``. The stretches are then sorted and formatted where they lie, and the task that
@@ -115,11 +117,18 @@ def write_documents(
             task_folder.write(file_name(name, values), chunks)
         return iter(())
 
-    text = F.coalesce(text, F.lit("")).alias("text")
+    def formatted(ordered: DataFrame, *kept: str) -> DataFrame:
+        return ordered.withColumns(dict(parts or {})).select(*kept, F.coalesce(text, F.lit("")).alias("text"))
+
+    def by_file(unordered: DataFrame) -> DataFrame:
+        return unordered.repartition(*keys).sortWithinPartitions(*keys, *order)
+
     if sliced_by:
-        lines = rows.sortWithinPartitions(*keys, sliced_by, *order).select(*fields, sliced_by, *order, text)
-        rows, text = lines.mapInArrow(partial(_joined, fields=[*fields, sliced_by]), lines.schema), F.col("text")
-    lines = rows.repartition(*keys).sortWithinPartitions(*keys, *order).select(*fields, text)
+        lines = formatted(rows.sortWithinPartitions(*keys, sliced_by, *order), *fields, sliced_by, *order)
+        stretches = lines.mapInArrow(partial(_joined, fields=[*fields, sliced_by]), lines.schema)
+        lines = by_file(stretches).select(*fields, "text")
+    else:
+        lines = formatted(by_file(rows), *fields)
     lines.mapInArrow(write_partition, "unused int").write.format("noop").mode("append").save()
 
 

@@ -5,6 +5,8 @@ Sub-folders may be arranged in any way, since a file's name says what it holds:
 """
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +25,27 @@ SERIES_STEM = "{site_no}_{series_type}"
 _SMALL_ROW_GROUPS = {"parquet.block.size": str(1 << 20)}
 
 
+@contextmanager
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """For one block, size the tasks that list and scan folders for small files, unless the session has its own sizes.
+
+    By default Spark counts each file as 4 MB and lists each sub-folder in a task of its own. Starting those tasks takes
+    far longer than reading a gage's few kilobytes.
+    """
+    sizes = {
+        "spark.sql.files.openCostInBytes": "64k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(4 * spark.sparkContext.defaultParallelism),
+    }
+    unset = [name for name in sizes if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, sizes[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def decoded(name_part: Column) -> Column:
     """The value behind a percent-encoded part of a file name."""
     text = F.try_url_decode(F.replace(name_part, F.lit("+"), F.lit("%2B")))
