@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import landed_rows, tuples, write_table
+from tests.support import landed_rows, response, response_body, tuples, write_table
 from tests.test_plan_shapes import plan_of
 from thawline.jobs.plots import prepare_statistics_plots
 from thawline.jobs.statistics import write_statistics
@@ -59,3 +59,11 @@ def test_plot_files_hold_the_returned_elements_in_order(spark, gage, tmp_path):
     header, *lines = (tmp_path / "out/v000001/plots/%41/%41_inst_qw.day_of_year.csv").read_text().splitlines()
     rows = tuples(elements, *header.split(","))
     assert lines == [",".join("" if field is None else str(field) for field in row) for row in rows]
+
+
+def test_seeding_and_merging_each_shuffle_the_observations_once(spark, gage, tmp_path, written):
+    records = [("2020-01-01T00:00:00", "10"), ("2020-01-01T00:15:00", "2"), ("2020-01-01T00:30:00", "3")]
+    write_table(tmp_path, "service_responses", [response(1, response_body(records))])
+    merged = tuples(QUERIES["observations_upsert"](spark, gage), "value", "action")
+    assert merged == [(2, "updated"), (3, "inserted"), (10, "unchanged"), (None, "kept")]
+    assert [len(shuffles(plan)) for plan in written if "part#" in plan] == [1, 1]

@@ -1,14 +1,16 @@
 """The stored observations: building them, merging downloads into them, and keeping their history."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thawline.functions.numbers import parse_number
 from thawline.jobs.ingest import read_parsed_responses
 from thawline.operators.downloads import winning_records
-from thawline.operators.ordering import in_slices_of, slice_of
-from thawline.operators.readings import current_texts, observations, revision_history
-from thawline.series import INSTANT, SERIES
+from thawline.operators.ordering import slice_of
+from thawline.operators.readings import current_texts, observations, revision_history, timed
+from thawline.series import INSTANT
 from thawline.sinks.reports import quarantine
 from thawline.sinks.scratch import materialize, store
 from thawline.sinks.tables import read_by_winter, store_by_winter
@@ -36,30 +38,39 @@ def read_observations(spark: SparkSession, folder: str) -> DataFrame:
     return read_by_winter(spark, f"{current(spark, folder)}/observations", _OBSERVATIONS)
 
 
+def _as_stored(rows: DataFrame, key: Sequence[str], action: Column) -> DataFrame:
+    return rows.select(*key, "raw_value", parse_number(F.col("raw_value")).alias("value"), action.alias("action"))
+
+
+def _merged(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Of an instant's stored row and downloaded record, the record if there is one."""
+    instant = Window.partitionBy(*key).orderBy("is_downloaded")
+    action = (
+        F.when(F.col("is_downloaded").isNull(), F.col("action"))
+        .when(F.lag("ts").over(instant).isNull(), "inserted")
+        .when(F.col("raw_value").eqNullSafe(F.lag("raw_value").over(instant)), "unchanged")
+        .otherwise("updated")
+    )
+    compared = rows.withColumns({"action": action, "is_last": F.lead("ts").over(instant).isNull()})
+    return _as_stored(compared.where("is_last"), key, F.col("action"))
+
+
 def merge_records(table: UpsertTable, records: DataFrame) -> None:
     """Let downloaded records replace the stored rows of their instants.
 
     Only the periods with a downloaded record are read and written again. ``action`` says what the latest merge did to a
     row: ``inserted``, ``updated`` or ``unchanged``.
     """
-    winners = materialize(winning_records(records), "downloaded")
-    touched = in_slices_of(table.read(near=winners), winners, SERIES)
-    stored = touched.select(*INSTANT, F.col("raw_value").alias("stored_value"), F.lit(True).alias("is_stored"))
-    action = (
-        F.when(F.col("is_stored").isNull(), "inserted")
-        .when(F.col("raw_value").eqNullSafe(F.col("stored_value")), "unchanged")
-        .otherwise("updated")
-    )
-    compared = winners.join(stored, INSTANT, "left")
-    table.upsert(compared.select(*INSTANT, "raw_value", "value", action.alias("action")))
+    winners = materialize(winning_records(records).select(*INSTANT, "raw_value"), "downloaded")
+    table.merge(winners.withColumn("is_downloaded", F.lit(True)), _merged)
 
 
 def upsert_observations(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Merge the landed downloads into the store at ``output``, seeding it from the landed readings if it is new."""
     table = UpsertTable(spark, output, INSTANT, by_period(slice_of(F.col("ts"))))
     if not table.exists():
-        seed = current_texts(read_table(spark, data_dir, "gage_readings"))
-        table.overwrite(seed.withColumns({"value": parse_number(F.col("raw_value")), "action": F.lit("kept")}))
+        landed = timed(read_table(spark, data_dir, "gage_readings")).drop("loaded_at")
+        table.merge(landed, lambda rows, key: _as_stored(current_texts(rows, key), key, F.lit("kept")))
     merge_records(table, response_records(read_parsed_responses(spark, data_dir)))
     return table.read()
 
