@@ -67,3 +67,10 @@ def test_seeding_and_merging_each_shuffle_the_observations_once(spark, gage, tmp
     merged = tuples(QUERIES["observations_upsert"](spark, gage), "value", "action")
     assert merged == [(2, "updated"), (3, "inserted"), (10, "unchanged"), (None, "kept")]
     assert [len(shuffles(plan)) for plan in written if "part#" in plan] == [1, 1]
+
+
+def test_an_export_never_scatters_instants_nor_sorts_all_lines_for_their_header(spark, gage, written):
+    exported = QUERIES["series_csv_export"](spark, gage)
+    assert tuples(exported, "raw_value", "gap_minutes") == [("10", None), ("100", 15), ("Ice", 8 * 1440)]
+    assert not any(" ts#" in shuffle for plan in written for shuffle in shuffles(plan))
+    assert "Sort" not in next(plan for plan in written if "header_no" in plan or "StartsWith" in plan)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thawline.functions.times import iso_text, minutes_between
-from thawline.operators.ordering import SLICE, with_neighbours
-from thawline.operators.readings import current_texts
+from thawline.operators.ordering import SLICE, with_previous_time, with_slice
+from thawline.operators.readings import current_texts, timed
 from thawline.operators.skew import Lookup
 from thawline.series import INSTANT, SERIES
 from thawline.sinks.documents import csv_text, write_csv
@@ -18,23 +18,26 @@ from thawline.sources.tables import broadcast_kinds, read_table
 _PROVENANCE = f"# Gage: {{site_no}}\n# Downloaded: {{downloaded}}\n{SIGNATURE}\n"
 
 
-def write_series_files(readings: DataFrame, arrivals: DataFrame, kinds: DataFrame, folder: str) -> None:
+def write_series_files(
+    readings: DataFrame, arrivals: DataFrame, kinds: DataFrame, folder: str, times: DataFrame | None = None
+) -> None:
     """Write one file per series of a known kind: three comment lines, then value, time and minutes since the last.
 
     ``readings`` has one ``raw_value`` per instant. The last ``arrived_at`` of a series in ``arrivals`` is its download
-    time. A series of any length is one file, whose weeks are formatted side by side.
+    time. A series of any length is one file, whose weeks are formatted side by side. If ``readings`` are costly to
+    compute, pass as ``times`` a cheaper table of the same instants.
     """
     ts = F.col("ts")
     downloaded = arrivals.groupBy(*SERIES).agg(iso_text(F.max("arrived_at")).alias("downloaded"))
     named = downloaded.join(broadcast_kinds(kinds, "value_name"), "series_type")
     heads = Lookup(materialize(named, "file-heads"), SERIES)
 
-    rows = heads.join(readings.select(*INSTANT, "raw_value"), spread_by=ts)
-    rows = with_neighbours(rows, SERIES, before={"previous_ts": "ts"})
+    rows = heads.join(with_slice(readings).select(*INSTANT, SLICE, "raw_value"), spread_by=ts)
+    rows = with_previous_time(rows, SERIES, readings if times is None else times)
     gap = minutes_between(F.col("previous_ts"), ts)
     columns = {"{value_name}": csv_text(F.col("raw_value")), TIME_HEADER: ts, "gap": gap}
     name = f"{{series_type}}/{SERIES_STEM}{SERIES_ENDING}"
-    write_csv(rows, folder, name, columns, order=["ts"], comments=_PROVENANCE, sliced_by=SLICE)
+    write_csv(rows, folder, name, columns, order=["ts"], comments=_PROVENANCE, sliced_by=SLICE, in_order=True)
 
 
 def read_exported_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,6 +57,7 @@ def export_series(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Export the current readings of every series, and return them as read back from the files."""
     landed = read_table(spark, data_dir, "gage_readings")
     arrivals = landed.withColumnRenamed("loaded_at", "arrived_at")
+    readings = current_texts(with_slice(landed), together=[*SERIES, SLICE])
     with publishing(spark, output) as version:
-        write_series_files(current_texts(landed), arrivals, read_table(spark, data_dir, "series_kinds"), version)
+        write_series_files(readings, arrivals, read_table(spark, data_dir, "series_kinds"), version, timed(landed))
     return read_exported_series(spark, version)

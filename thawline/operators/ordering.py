@@ -40,6 +40,11 @@ def slice_of(ts: Column) -> Column:
     return F.coalesce(F.floor(F.unix_date(ts.cast("date")) / SLICE_DAYS).cast("int"), F.lit(0))
 
 
+def with_slice(rows: DataFrame) -> DataFrame:
+    """Add the slice of ``ts``. A column that is there already stays, and with it what Spark knows of the placement."""
+    return rows if SLICE in rows.columns else rows.withColumn(SLICE, slice_of(F.col("ts")))
+
+
 def slices_between(start: Column, end: Column) -> Column:
     """A generator of the numbers of all slices that overlap a span."""
     return F.explode(F.sequence(slice_of(start), slice_of(end)))
@@ -147,6 +152,14 @@ def with_neighbours(
     )
 
 
+def with_previous_time(rows: DataFrame, keys: Sequence[str], times: DataFrame) -> DataFrame:
+    """Add ``previous_ts``. The ends of the slices come from ``times``: any table of the same times, repeated or not."""
+    across = Window.partitionBy(*keys).orderBy(SLICE)
+    handed = with_slice(times).groupBy(*keys, SLICE).agg(F.lag(F.max("ts")).over(across).alias("previous_ts"))
+    joined = with_slice(rows).join(handed.hint("shuffle_hash"), [*keys, SLICE])
+    return joined.withColumn("previous_ts", F.coalesce(F.lag("ts").over(slice_window(keys)), "previous_ts"))
+
+
 def run_pieces(
     rows: DataFrame, keys: Sequence[str], state: Column, longest_step: timedelta, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -156,8 +169,7 @@ def run_pieces(
     taken from a piece's last row.
     """
     ts, window = F.col("ts"), slice_window(keys)
-    sliced = rows if SLICE in rows.columns else rows.withColumn(SLICE, slice_of(ts))
-    beside = sliced.withColumn("state", state).withColumns(
+    beside = with_slice(rows).withColumn("state", state).withColumns(
         {
             "position": F.row_number().over(window),
             "previous_ts": F.lag(ts).over(window),

@@ -93,6 +93,7 @@ def write_documents(
     order: Sequence[str] = (),
     head: str = "",
     sliced_by: str | None = None,
+    in_order: bool = False,
     parts: Mapping[str, Column] | None = None,
 ) -> None:
     """Write each row's ``text``, in ``order``, to the file that ``name`` gives it, after ``head``.
@@ -102,7 +103,7 @@ def write_documents(
 
     For files of any length, name as ``sliced_by`` a column that cuts them into stretches of the order, each of which
     lies within one partition of ``rows``. The stretches are then sorted and formatted where they lie, and the task that
-    writes a file only joins their bytes.
+    writes a file only joins their bytes. With ``in_order``, each stretch comes sorted and in one piece already.
     """
     location = Location(rows.sparkSession, folder)
     location.make_folder()
@@ -124,7 +125,8 @@ def write_documents(
         return unordered.repartition(*keys).sortWithinPartitions(*keys, *order)
 
     if sliced_by:
-        lines = formatted(rows.sortWithinPartitions(*keys, sliced_by, *order), *fields, sliced_by, *order)
+        ordered = rows if in_order else rows.sortWithinPartitions(*keys, sliced_by, *order)
+        lines = formatted(ordered, *fields, sliced_by, *order)
         stretches = lines.mapInArrow(partial(_joined, fields=[*fields, sliced_by]), lines.schema)
         lines = by_file(stretches).select(*fields, "text")
     else:
@@ -157,8 +159,9 @@ def write_csv(
     order: Sequence[str],
     comments: str = "",
     sliced_by: str | None = None,
+    in_order: bool = False,
 ) -> None:
     """Write CSV documents. ``columns`` maps header names to fields; pass free text through ``csv_text``."""
     fields = [F.coalesce(column.cast("string"), F.lit("")) for column in columns.values()]
     line = F.concat(F.concat_ws(",", *fields), F.lit("\n"))
-    write_documents(rows, folder, name, line, order, f"{comments}{','.join(columns)}\n", sliced_by)
+    write_documents(rows, folder, name, line, order, f"{comments}{','.join(columns)}\n", sliced_by, in_order)

@@ -46,20 +46,23 @@ class ParsedFiles(NamedTuple):
 
 
 def _is_filled() -> Column:
-    return F.btrim("line", F.lit(" \t\r")) != ""
+    """Nearly all lines begin with a visible character, and need no trimming to tell."""
+    return (F.col("line") >= "!") | (F.btrim("line", F.lit(" \t\r")) != "")
 
 
 def _heads(lines: DataFrame, *aggregates: Column) -> DataFrame:
-    """Per file: its ``header``, the names in the first line that is neither blank nor a comment, and ``is_own``."""
-    line = F.col("line")
-    first = F.min(F.when(_is_filled() & ~line.startswith("#"), F.struct("line_no", line)))
-    signed_at = F.min(F.when(line == SIGNATURE, F.col("line_no")))
-    return lines.groupBy(*_FILE).agg(
-        first["line_no"].alias("header_no"),
-        F.split(first["line"], ",").alias("header"),
-        (signed_at < first["line_no"]).eqNullSafe(True).alias("is_own"),
-        *aggregates,
-    )
+    """Per file: its ``header``, the names in the first line that is neither blank nor a comment, and ``is_own``.
+
+    That line is found by its number and fetched afterwards, since Spark would sort all lines to aggregate their text.
+    """
+    line, line_no = F.col("line"), F.col("line_no")
+    header_no = F.min(F.when(_is_filled() & ~line.startswith("#"), line_no))
+    is_own = (F.min(F.when(line == SIGNATURE, line_no)) < header_no).eqNullSafe(True)
+    files = lines.groupBy(*_FILE).agg(header_no.alias("header_no"), is_own.alias("is_own"), *aggregates)
+    files = materialize(files, "header-numbers")
+    deepest = files.agg(F.max("header_no")).first()[0] or 0
+    top = lines.where(line_no <= deepest).groupBy("file_path", line_no.alias("header_no"))
+    return files.join(top.agg(F.split(F.min(line), ",").alias("header")), ["file_path", "header_no"], "left")
 
 
 def _last_index(matches: Callable[[Column], Column]) -> Column:
