@@ -9,9 +9,10 @@ from tests.support import landed_rows, response, response_body, tuples, write_ta
 from tests.test_plan_shapes import plan_of
 from thawline.jobs.plots import prepare_statistics_plots
 from thawline.jobs.statistics import write_statistics
+from thawline.jobs.winters import split_winters
 from thawline.operators.climatology import LEVELS, current_statistics
 from thawline.plans.registry import QUERIES
-from thawline.sources.tables import STANDARD_KINDS, read_table
+from thawline.sources.tables import STANDARD_KINDS, read_table, standard_kinds
 
 
 @pytest.fixture
@@ -74,3 +75,14 @@ def test_an_export_never_scatters_instants_nor_sorts_all_lines_for_their_header(
     assert tuples(exported, "raw_value", "gap_minutes") == [("10", None), ("100", 15), ("Ice", 8 * 1440)]
     assert not any(" ts#" in shuffle for plan in written for shuffle in shuffles(plan))
     assert "Sort" not in next(plan for plan in written if "header_no" in plan or "StartsWith" in plan)
+
+
+def test_winter_files_are_in_time_order_without_sorting_the_unfolded_grid(spark, tmp_path, written):
+    series = tmp_path / "series"
+    series.mkdir()
+    (series / "01_inst_qw.csv").write_text("Date & Time,Discharge (cfs)\n2020-02-01,2\n2019-11-01,1\n")
+    split_winters(spark, str(series), str(series), standard_kinds(spark), str(tmp_path / "out"))
+    _, *lines = (tmp_path / "out/v000001/winters/01/01_inst_qw.2019-2020.csv").read_text().splitlines()
+    assert lines == sorted(set(lines)) and len(lines) == 151 * 96 + 1 and lines[0] == "2019-11-01 00:00:00,1.0"
+    (plan,) = (plan for plan in written if plan.count("MapInArrow") == 2)
+    assert "Sort" not in plan[plan.rindex("MapInArrow") : plan.index("Generate")]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thawline.functions.calendars import in_season, winter_label, winter_year
+from thawline.functions.calendars import in_season, winter_year
 from thawline.functions.numbers import quotient
 from thawline.operators.catalog import every_series, missing_series, with_labels
 from thawline.operators.grids import BLOCK_INSTANTS, WinterGrids
@@ -16,7 +16,13 @@ from thawline.sinks.reports import write_report
 from thawline.sinks.scratch import materialize, store
 from thawline.sinks.tables import WINTER_LAYOUT, store_by_winter
 from thawline.sinks.versions import current, publishing
-from thawline.sources.folders import SERIES_STEM, SIDECAR_ENDING, read_series_folder, read_series_lines
+from thawline.sources.folders import (
+    SERIES_STEM,
+    SIDECAR_ENDING,
+    many_small_files,
+    read_series_folder,
+    read_series_lines,
+)
 from thawline.sources.series_files import TIME_HEADER, parse_for_winters
 from thawline.sources.sidecars import declared_intervals
 from thawline.sources.tables import read_table
@@ -27,10 +33,11 @@ SPLITS = "splits"
 def _write_winter_files(grid: DataFrame, kinds: DataFrame, folder: str) -> None:
     """Write a file per series and winter. The blocks of a grid are formatted in the tasks that unfold them."""
     named = with_labels(grid, kinds).withColumns(
-        {"winter": winter_label(F.col("winter_year")), "block": quotient(F.col("position"), BLOCK_INSTANTS)}
+        {"spring_year": F.col("winter_year") + 1, "block": quotient(F.col("position"), BLOCK_INSTANTS)}
     )
     columns = {TIME_HEADER: F.col("ts"), "{value_name}": F.col("value")}
-    write_csv(named, folder, f"{{site_no}}/{SERIES_STEM}.{{winter}}.csv", columns, order=["ts"], sliced_by="block")
+    name = f"{{site_no}}/{SERIES_STEM}.{{winter_year}}-{{spring_year}}.csv"
+    write_csv(named, folder, name, columns, order=["ts"], sliced_by="block", in_order=True)
 
 
 def write_completeness(completeness: DataFrame, folder: str) -> None:
@@ -53,11 +60,12 @@ def split_winters(
     Writes them as the table ``splits`` and as CSV files in ``winters``, with text ``summaries``. Invalid files are
     listed in ``rejected``, and the series that a gage has no file for in ``missing``.
     """
-    (sidecars, grids), parsed = side_by_side(
-        spark,
-        lambda: _read_sidecars(spark, sidecar_folder, season),
-        lambda: parse_for_winters(read_series_lines(spark, current(spark, series_folder)), kinds, season),
-    )
+    with many_small_files(spark):
+        (sidecars, grids), parsed = side_by_side(
+            spark,
+            lambda: _read_sidecars(spark, sidecar_folder, season),
+            lambda: parse_for_winters(read_series_lines(spark, current(spark, series_folder)), kinds, season),
+        )
     grid = grids.regularise(parsed.readings).drop("observed")
     expected = every_series(parsed.files.select("site_no").unionByName(sidecars.select("site_no")), SERIES_TYPES)
     with publishing(spark, output) as version:

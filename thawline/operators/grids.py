@@ -97,6 +97,7 @@ class WinterGrids:
 
         Only the readings, and a marker for each block of instants, are shuffled. Each then unfolds into itself and the
         empty instants before the next. The rows come in ranges of series type and winter, ready to be partitioned so.
+        Each block comes in one piece and in time order.
         """
         position, grid = F.col("position"), ["grid_start", "step", "n_expected"]
         block_starts = F.sequence(F.lit(0).cast("bigint"), F.col("n_expected") - 1, F.lit(BLOCK_INSTANTS))
