@@ -1,17 +1,20 @@
 """How often jobs shuffle, sort and scan their rows."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import landed_rows, response, response_body, tuples, write_table
+from tests.support import landed_rows, on, response, response_body, tuples, write_table
 from tests.test_plan_shapes import plan_of
+from thawline.jobs import fetch
 from thawline.jobs.plots import prepare_statistics_plots
 from thawline.jobs.statistics import write_statistics
 from thawline.jobs.winters import split_winters
 from thawline.operators.climatology import LEVELS, current_statistics
 from thawline.plans.registry import QUERIES
+from thawline.sources.service import REQUEST
 from thawline.sources.tables import STANDARD_KINDS, read_table, standard_kinds
 
 
@@ -86,3 +89,15 @@ def test_winter_files_are_in_time_order_without_sorting_the_unfolded_grid(spark,
     assert lines == sorted(set(lines)) and len(lines) == 151 * 96 + 1 and lines[0] == "2019-11-01 00:00:00,1.0"
     (plan,) = (plan for plan in written if plan.count("MapInArrow") == 2)
     assert "Sort" not in plan[plan.rindex("MapInArrow") : plan.index("Generate")]
+
+
+def test_a_recording_is_read_once_however_many_waves_land(spark, tmp_path, written, monkeypatch):
+    # A made-up recording, in which every first attempt succeeds.
+    answer = ("00060", "iv", on("2020-01-01"), on("2020-12-31"), 1, 200, response_body([]))
+    write_table(tmp_path, "service_attempts", [(str(site), *answer) for site in range(12)])
+    recording = read_table(spark, str(tmp_path), "service_attempts")
+    monkeypatch.setattr(fetch, "Pace", partial(fetch.Pace, requests_per_wave=4))
+    progress = fetch.replay_responses(recording.select(*REQUEST), recording, str(tmp_path))
+    assert tuples(progress, "outcome", "n_attempts") == [("fetched", 1)] * 12
+    assert len(list(tmp_path.glob("service_responses.parquet/*.parquet"))) > 1
+    assert sum(bool(re.search("Join.*attempt_no", plan)) for plan in written) == 1

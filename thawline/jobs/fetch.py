@@ -56,20 +56,27 @@ def _progress(requests: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
-def _waves(pending: DataFrame, n_waves: int, last_id: int) -> Iterator[DataFrame]:
-    """Give the requests their ids and waves once, stored so that each wave reads only its own."""
-    folder = Location(pending.sparkSession, scratch_folder(pending.sparkSession, "waves"))
-    numbered = pending.select(
-        (F.monotonically_increasing_id() + last_id + 1).alias("response_id"),
-        *REQUEST,
-        (F.col("n_attempts") + 1).alias("attempt_no"),
-        F.pmod(F.xxhash64(*REQUEST), F.lit(n_waves)).alias("wave"),
-    )
-    numbered.repartition("wave").write.partitionBy("wave").parquet(folder.path)
-    return (folder.spark.read.parquet((folder / wave).path) for wave in folder.names("wave=*"))
+def _numbered(pending: DataFrame, last_id: int) -> DataFrame:
+    response_id = F.monotonically_increasing_id() + last_id + 1
+    return pending.select(response_id.alias("response_id"), *REQUEST, (F.col("n_attempts") + 1).alias("attempt_no"))
+
+
+def _waves(rows: DataFrame, n_waves: int) -> Iterator[DataFrame]:
+    """Deal rows into waves by their request once, stored so that each wave reads only its own."""
+    folder = Location(rows.sparkSession, scratch_folder(rows.sparkSession, "waves"))
+    dealt = rows.withColumn("wave", F.pmod(F.xxhash64(*REQUEST), F.lit(n_waves)))
+    dealt.hint("rebalance", "wave").write.partitionBy("wave").parquet(folder.path)
+    return (folder.spark.read.schema(rows.schema).parquet((folder / wave).path) for wave in folder.names("wave=*"))
+
+
+def _checked(answers: DataFrame) -> DataFrame:
+    return answers.withColumn("is_readable", is_readable().eqNullSafe(True))
 
 
-def _fetch(requests: DataFrame, landing_dir: str, pace: Pace, answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _fetch(
+    requests: DataFrame, landing_dir: str, pace: Pace, answer: Callable[[DataFrame, int], Iterator[DataFrame]]
+) -> DataFrame:
+    """``answer`` turns numbered requests into their checked answers, in a given number of waves."""
     spark, landing = requests.sparkSession, table_path(landing_dir, "service_responses")
     Location(spark, landing).make_folder()
 
@@ -86,8 +93,7 @@ def _fetch(requests: DataFrame, landing_dir: str, pace: Pace, answer: Callable[[
         if attempt:
             time.sleep(pace.first_pause_seconds * 2 ** (attempt - 1))
         last_id = before.agg(F.max("response_id")).first()[0] or 0
-        for wave in _waves(pending, math.ceil(count / pace.requests_per_wave), last_id):
-            answers = answer(wave).withColumn("is_readable", is_readable().eqNullSafe(True))
+        for answers in answer(_numbered(pending, last_id), math.ceil(count / pace.requests_per_wave)):
             answers.select(*before.columns).write.parquet(landing, mode="append")
     return _progress(requests, landed())
 
@@ -102,10 +108,17 @@ def fetch_responses(
     and its ``outcome``: ``fetched``, ``refused`` for good, or still ``pending``.
     """
     pace = pace or Pace()
-    return _fetch(requests, landing_dir, pace, lambda wave: send(wave, service_url, transport, pace.connections))
+
+    def answer(asked: DataFrame, n_waves: int) -> Iterator[DataFrame]:
+        return (_checked(send(wave, service_url, transport, pace.connections)) for wave in _waves(asked, n_waves))
+
+    return _fetch(requests, landing_dir, pace, answer)
 
 
 def replay_responses(requests: DataFrame, recording: DataFrame, landing_dir: str, attempts: int = 3) -> DataFrame:
-    """Like ``fetch_responses``, but answered without pauses from a recording of the service, ``service_attempts``."""
+    """Like ``fetch_responses``, but answered without pauses from a recording of the service, ``service_attempts``.
+
+    The answers are looked up before they are dealt into waves, so the recording is read once per attempt.
+    """
     pace = Pace(attempts=attempts, first_pause_seconds=0)
-    return _fetch(requests, landing_dir, pace, lambda wave: replay(wave, recording))
+    return _fetch(requests, landing_dir, pace, lambda asked, n: _waves(_checked(replay(asked, recording)), n))

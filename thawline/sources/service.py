@@ -70,4 +70,6 @@ def replay(requests: DataFrame, recording: DataFrame) -> DataFrame:
     """Like ``send``, but take each answer from a recording, by request and ``attempt_no``. None there is silence."""
     attempt = [*REQUEST, "attempt_no"]
     now = F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
-    return requests.join(recording, attempt, "left").dropDuplicates(requests.columns).withColumn("fetched_at", now)
+    # Bodies compress so well that Spark would take a large recording for one that it can broadcast.
+    answered = requests.join(recording.hint("merge"), attempt, "left")
+    return answered.dropDuplicates(requests.columns).withColumn("fetched_at", now)
