@@ -101,3 +101,8 @@ def test_a_recording_is_read_once_however_many_waves_land(spark, tmp_path, writt
     assert tuples(progress, "outcome", "n_attempts") == [("fetched", 1)] * 12
     assert len(list(tmp_path.glob("service_responses.parquet/*.parquet"))) > 1
     assert sum(bool(re.search("Join.*attempt_no", plan)) for plan in written) == 1
+
+
+def test_latest_conditions_summarise_weeks_in_the_shuffle_that_settles_corrections(spark, gage, written):
+    assert tuples(QUERIES["stream_latest_conditions"](spark, gage), "raw_value", "good_value") == [("Ice", 100)]
+    assert written and not any(" ts#" in shuffle for plan in written for shuffle in shuffles(plan))

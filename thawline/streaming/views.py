@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from thawline.functions.calendars import in_season
 from thawline.functions.numbers import earliest_greatest, is_ice, measured, parse_number, round_whole
 from thawline.operators.grids import WinterGrids, completeness_percent
-from thawline.operators.ordering import SLICE, run_pieces, slice_of, slice_window, stitch_runs
+from thawline.operators.ordering import SLICE, run_pieces, slice_of, slice_window, stitch_runs, with_slice
 from thawline.operators.percentiles import percentiles
 from thawline.operators.readings import current_readings, current_texts, instantaneous, numeric, of_types
 from thawline.operators.skew import Lookup
@@ -35,9 +35,10 @@ def latest_conditions() -> View:
         )
 
     def summarise(landed: DataFrame) -> DataFrame:
-        readings = current_texts(landed).withColumn("good_value", measured(parse_number(F.col("raw_value"))))
+        readings = current_texts(with_slice(landed), together=[*SERIES, SLICE])
+        readings = readings.withColumn("good_value", measured(parse_number(F.col("raw_value"))))
         good_ts = F.when(F.col("good_value").isNotNull(), F.col("ts")).alias("good_ts")
-        return latest(readings.select("*", F.col("ts").alias("last_ts"), good_ts, _slice()), [*SERIES, SLICE])
+        return latest(readings.select("*", F.col("ts").alias("last_ts"), good_ts), [*SERIES, SLICE])
 
     def combine(summaries: DataFrame) -> DataFrame:
         iced = is_ice(F.col("raw_value")).alias("is_ice")
