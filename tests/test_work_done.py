@@ -1,6 +1,7 @@
 """How often jobs shuffle, sort and scan their rows."""
 
 import re
+from collections.abc import Iterator
 from functools import partial
 
 import pytest
@@ -8,12 +9,13 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import landed_rows, on, response, response_body, tuples, write_table
 from tests.test_plan_shapes import plan_of
-from thawline.jobs import fetch
+from thawline.jobs import breakups, fetch
 from thawline.jobs.plots import prepare_statistics_plots
 from thawline.jobs.statistics import write_statistics
 from thawline.jobs.winters import split_winters
 from thawline.operators.climatology import LEVELS, current_statistics
 from thawline.plans.registry import QUERIES
+from thawline.sources.event_lists import event_dates
 from thawline.sources.service import REQUEST
 from thawline.sources.tables import STANDARD_KINDS, read_table, standard_kinds
 
@@ -106,3 +108,29 @@ def test_a_recording_is_read_once_however_many_waves_land(spark, tmp_path, writt
 def test_latest_conditions_summarise_weeks_in_the_shuffle_that_settles_corrections(spark, gage, written):
     assert tuples(QUERIES["stream_latest_conditions"](spark, gage), "raw_value", "good_value") == [("Ice", 100)]
     assert written and not any(" ts#" in shuffle for plan in written for shuffle in shuffles(plan))
+
+
+@pytest.fixture
+def default_open_cost(spark) -> Iterator[str]:
+    name = "spark.sql.files.openCostInBytes"
+    cost = spark.conf.get(name)
+    spark.conf.unset(name)
+    yield name
+    spark.conf.set(name, cost)
+
+
+def test_many_short_event_lists_share_few_tasks(spark, tmp_path, default_open_cost, monkeypatch):
+    for site in range(400):
+        (tmp_path / f"in/{site}").mkdir(parents=True)
+        (tmp_path / f"in/{site}/Event_Dates.txt").write_text("2020-03-01\n")
+    (tmp_path / "in/7/7_daily_qw.csv").write_text("time,value\n2020-03-01,5\n")
+    tasks = []
+
+    def counting_tasks(lines):
+        tasks.append(lines.rdd.getNumPartitions())
+        return event_dates(lines)
+
+    monkeypatch.setattr(breakups, "event_dates", counting_tasks)
+    windows = breakups.extract_events(spark, str(tmp_path / "in/7"), str(tmp_path / "in"), str(tmp_path / "out"))
+    assert tuples(windows, "site_no", "value") == [("7", 5)]
+    assert tasks == [spark.sparkContext.defaultParallelism] and spark.conf.get(default_open_cost, None) is None

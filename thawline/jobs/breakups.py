@@ -15,7 +15,7 @@ from thawline.sinks.reports import quarantine, write_report
 from thawline.sinks.scratch import materialize, store
 from thawline.sinks.versions import current, publishing
 from thawline.sources.event_lists import classify_lines, event_dates, read_event_lists
-from thawline.sources.folders import SERIES_STEM, read_series_lines
+from thawline.sources.folders import SERIES_STEM, many_small_files, read_series_lines
 from thawline.sources.series_files import TIME_HEADER, parse_for_events
 from thawline.sources.tables import read_table
 
@@ -66,7 +66,8 @@ def extract_events(
     file per gage, date and series in ``events``. Unreadable files are listed in ``rejected``, and events without a peak
     in ``skipped``.
     """
-    return _cut_events(series_folder, read_event_lists(spark, list_folder), output, window)
+    with many_small_files(spark):
+        return _cut_events(series_folder, read_event_lists(spark, list_folder), output, window)
 
 
 def read_event_files(spark: SparkSession, output: str) -> DataFrame:
