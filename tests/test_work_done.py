@@ -134,3 +134,9 @@ def test_many_short_event_lists_share_few_tasks(spark, tmp_path, default_open_co
     windows = breakups.extract_events(spark, str(tmp_path / "in/7"), str(tmp_path / "in"), str(tmp_path / "out"))
     assert tuples(windows, "site_no", "value") == [("7", 5)]
     assert tasks == [spark.sparkContext.defaultParallelism] and spark.conf.get(default_open_cost, None) is None
+
+
+def test_observations_are_built_in_one_shuffle(spark, gage, written):
+    built = QUERIES["observations_build"](spark, gage)
+    assert tuples(built, "raw_value", "n_versions") == [("10", 2), ("100", 1), ("Ice", 1)]
+    assert sum(len(shuffles(plan)) for plan in written) == 1
