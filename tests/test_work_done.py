@@ -9,13 +9,15 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import landed_rows, on, response, response_body, tuples, write_table
 from tests.test_plan_shapes import plan_of
-from thawline.jobs import breakups, fetch
+from thawline.jobs import breakups, fetch, ingest
 from thawline.jobs.plots import prepare_statistics_plots
 from thawline.jobs.statistics import write_statistics
 from thawline.jobs.winters import split_winters
 from thawline.operators.climatology import LEVELS, current_statistics
+from thawline.operators.downloads import winning_records
 from thawline.plans.registry import QUERIES
 from thawline.sources.event_lists import event_dates
+from thawline.sources.responses import response_records
 from thawline.sources.service import REQUEST
 from thawline.sources.tables import STANDARD_KINDS, read_table, standard_kinds
 
@@ -140,3 +142,12 @@ def test_observations_are_built_in_one_shuffle(spark, gage, written):
     built = QUERIES["observations_build"](spark, gage)
     assert tuples(built, "raw_value", "n_versions") == [("10", 2), ("100", 1), ("Ice", 1)]
     assert sum(len(shuffles(plan)) for plan in written) == 1
+
+
+def test_the_winning_records_of_a_month_stay_together(spark, gage, tmp_path, as_if_huge):
+    days = [f"2020-01-{day:02d}T00:00:00" for day in range(1, 21)]
+    downloads = [response(number, response_body([(day, str(number)) for day in days])) for number in (2, 1)]
+    write_table(tmp_path, "service_responses", downloads)
+    winners = winning_records(response_records(ingest.read_parsed_responses(spark, gage)))
+    placed = tuples(winners.selectExpr("value", "spark_partition_id()"))
+    assert placed == [(2, placed[0][1])] * 20

@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thawline.functions.calendars import year_month
 from thawline.functions.nested import once
 from thawline.functions.numbers import is_ice, parse_number, sorted_median
 from thawline.functions.times import iso_text, minute_text, minutes_between, span_text
+from thawline.operators.readings import last_per_instant
 from thawline.series import (
     DAILY_INTERVAL_MINUTES,
     DAILY_SERVICE,
@@ -137,7 +139,11 @@ def download_order() -> Column:
 
 
 def winning_records(records: DataFrame) -> DataFrame:
-    """The one record that counts for each series and instant."""
-    contender = download_order().withField("raw_value", F.col("raw_value"))
-    winners = records.groupBy(*INSTANT).agg(F.max(contender).alias("winner")).select(*INSTANT, "winner.*")
+    """The one record that counts for each series and instant.
+
+    They come in runs of a series' month, so they are stored compactly, and later aggregations collapse them in place.
+    """
+    rows = records.select(*INSTANT, download_order().alias("order"), "raw_value")
+    rows = rows.withColumn("month", year_month(F.col("ts")))
+    winners = last_per_instant(rows, [*SERIES, "month"], "order", "raw_value").select(*INSTANT, "order.*", "raw_value")
     return winners.withColumn("value", parse_number(F.col("raw_value")))
