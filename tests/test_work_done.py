@@ -151,3 +151,9 @@ def test_the_winning_records_of_a_month_stay_together(spark, gage, tmp_path, as_
     winners = winning_records(response_records(ingest.read_parsed_responses(spark, gage)))
     placed = tuples(winners.selectExpr("value", "spark_partition_id()"))
     assert placed == [(2, placed[0][1])] * 20
+
+
+def test_downsampling_never_scatters_a_series_by_instant(spark, gage):
+    points = QUERIES["plot_downsample"](spark, gage)
+    assert not any(" ts#" in shuffle for shuffle in shuffles(plan_of(points)))
+    assert tuples(points, "bucket", "value") == [(0, 10), (499, 100)]

@@ -9,7 +9,7 @@ from thawline.functions.calendars import in_season, is_season_day, last_day, win
 from thawline.functions.numbers import measured, positive_log10, quotient
 from thawline.functions.times import interval, micros_between, noon, within
 from thawline.operators.climatology import DAY_OF_YEAR, MONTH_OF_YEAR
-from thawline.operators.ordering import SLICE, slice_of, with_neighbours
+from thawline.operators.ordering import SLICE, with_neighbours, with_slice
 from thawline.operators.readings import of_types
 from thawline.series import DAILY_QW, DISCHARGE_TYPES, INST_QW, INSTANT, SERIES
 from thawline.settings import WINTER, Season
@@ -100,10 +100,11 @@ def with_line_breaks(readings: DataFrame, longest_step: timedelta = LINE_BREAK_A
 def downsample(readings: DataFrame, buckets: int = PLOT_BUCKETS) -> DataFrame:
     """The first, last, lowest and highest reading in each of a series' equal time buckets (M4, Jugel et al. 2014).
 
-    A series' span is handed out per slice, so the join that attaches it is not skewed by a dense series.
+    A series' span is handed out per slice, so the join that attaches it is not skewed by a dense series. Readings that
+    lie together by slice stay there, and only the buckets' candidates are shuffled.
     """
     ts, value = F.col("ts"), F.col("value")
-    rows = readings.where(measured(value).isNotNull()).select(*INSTANT, value, slice_of(ts).alias(SLICE))
+    rows = with_slice(readings).where(measured(value).isNotNull()).select(*INSTANT, value, SLICE)
     whole = Window.partitionBy(*SERIES)
     spans = rows.groupBy(*SERIES, SLICE).agg(
         F.min(F.min(ts)).over(whole).alias("first_ts"), F.max(F.max(ts)).over(whole).alias("last_ts")
@@ -115,10 +116,23 @@ def downsample(readings: DataFrame, buckets: int = PLOT_BUCKETS) -> DataFrame:
     )
     bucket = F.when(span == 0, 0).otherwise(F.least(exact, F.lit(buckets - 1))).cast("int")
 
-    point = F.struct(ts, value)
+    def point(time: str, height: Column) -> Column:
+        return F.struct(F.col(time).alias("ts"), height.alias("value"))
+
+    bucketed = rows.join(spans.hint("shuffle_hash"), [*SERIES, SLICE]).groupBy(*SERIES, bucket.alias("bucket"))
+    extremes = bucketed.agg(
+        F.min(ts).alias("start_ts"),
+        F.min_by(value, ts).alias("start_value"),
+        F.max(ts).alias("end_ts"),
+        F.max_by(value, ts).alias("end_value"),
+        F.min(F.struct(value, ts)).alias("low"),
+        F.min(F.struct((-value).alias("negated"), ts)).alias("high"),
+    )
+    start, end, low, high = map(F.col, ("start_ts", "end_ts", "low.ts", "high.ts"))
     roles = F.array(
-        F.min(point), F.max(point), F.min_by(point, F.struct(value, ts)), F.min_by(point, F.struct(-value, ts))
+        point("start_ts", F.col("start_value")),
+        F.when(end != start, point("end_ts", F.col("end_value"))),
+        F.when(~low.isin(start, end), point("low.ts", F.col("low.value"))),
+        F.when(~high.isin(start, end, low), point("high.ts", -F.col("high.negated"))),
     )
-    bucketed = rows.join(spans.hint("shuffle_hash"), [*SERIES, SLICE]).groupBy(*SERIES, bucket.alias("bucket"))
-    points = bucketed.agg(F.array_distinct(roles).alias("points")).select(*SERIES, "bucket", F.inline("points"))
-    return points.select(*INSTANT, "bucket", "value")
+    return extremes.select(*SERIES, "bucket", F.inline(roles)).where(ts.isNotNull()).select(*INSTANT, "bucket", "value")

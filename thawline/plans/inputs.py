@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from thawline.functions.times import midnight
 from thawline.operators.flows import daily_flows
+from thawline.operators.ordering import SLICE, with_slice
 from thawline.operators.readings import current_readings
+from thawline.series import SERIES
 from thawline.sources.event_lists import event_dates
 from thawline.sources.tables import read_table
 
@@ -23,6 +25,11 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_readings(landed(spark, data_dir))
 
 
+def weekly_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current readings, those of a series' week lying together."""
+    return current_readings(with_slice(landed(spark, data_dir)), together=[*SERIES, SLICE])
+
+
 def flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_flows(readings(spark, data_dir))
 

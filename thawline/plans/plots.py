@@ -47,4 +47,4 @@ def winter_line_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plot_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each whole series reduced to at most 2,000 points that keep every peak and trough a plot would show."""
-    return downsample(inputs.readings(spark, data_dir))
+    return downsample(inputs.weekly_readings(spark, data_dir))
