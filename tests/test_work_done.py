@@ -157,3 +157,9 @@ def test_downsampling_never_scatters_a_series_by_instant(spark, gage):
     points = QUERIES["plot_downsample"](spark, gage)
     assert not any(" ts#" in shuffle for shuffle in shuffles(plan_of(points)))
     assert tuples(points, "bucket", "value") == [(0, 10), (499, 100)]
+
+
+def test_series_quality_never_scatters_a_series_by_instant(spark, gage):
+    measured = QUERIES["series_quality"](spark, gage)
+    assert not any(" ts#" in shuffle for shuffle in shuffles(plan_of(measured)))
+    assert tuples(measured, "n_records", "n_ice", "sampling_interval_minutes") == [(3, 1, 15)]

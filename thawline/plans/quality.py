@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thawline.jobs.reconciliation import reconcile_archive
 from thawline.operators import quality
+from thawline.operators.ordering import SLICE, with_slice
+from thawline.operators.readings import current_readings, without_copies
 from thawline.plans import inputs
+from thawline.series import SERIES
 from thawline.sinks.scratch import scratch_folder
 from thawline.sources.folders import packed_lines
 from thawline.sources.series_files import audit_files
@@ -13,7 +16,9 @@ from thawline.sources.tables import read_table
 
 def series_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' extent, records, iced records, sampling interval and completeness."""
-    return quality.series_quality(inputs.readings(spark, data_dir), census=inputs.landed(spark, data_dir))
+    landed, week = inputs.landed(spark, data_dir), [*SERIES, SLICE]
+    readings = current_readings(without_copies(with_slice(landed), week), together=week)
+    return quality.series_quality(readings, census=landed)
 
 
 def major_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
