@@ -163,3 +163,9 @@ def test_series_quality_never_scatters_a_series_by_instant(spark, gage):
     measured = QUERIES["series_quality"](spark, gage)
     assert not any(" ts#" in shuffle for shuffle in shuffles(plan_of(measured)))
     assert tuples(measured, "n_records", "n_ice", "sampling_interval_minutes") == [(3, 1, 15)]
+
+
+def test_monthly_statistics_take_one_shuffle(spark, gage):
+    found = QUERIES["climatology_year_month"](spark, gage)
+    assert len(shuffles(plan_of(found))) == 1
+    assert tuples(found, "year_month", "n_values", "median") == [("2020-01", 2, 55)]

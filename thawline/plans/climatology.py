@@ -31,7 +31,8 @@ def climatology_month_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def climatology_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight statistics of every series for each month of its record, in one pass and without a stored table."""
-    return climatology.year_month_statistics(inputs.readings(spark, data_dir), inputs.landed(spark, data_dir))
+    landed = inputs.landed(spark, data_dir)
+    return climatology.year_month_statistics(climatology.readings_by_period(landed, climatology.YEAR_MONTH), landed)
 
 
 def monthly_stats_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
