@@ -169,3 +169,10 @@ def test_monthly_statistics_take_one_shuffle(spark, gage):
     found = QUERIES["climatology_year_month"](spark, gage)
     assert len(shuffles(plan_of(found))) == 1
     assert tuples(found, "year_month", "n_values", "median") == [("2020-01", 2, 55)]
+
+
+def test_day_of_year_statistics_take_one_shuffle_and_count_no_days_of_sparse_series(spark, gage, written):
+    found = QUERIES["climatology_day_of_year"](spark, gage)
+    assert len(shuffles(plan_of(found))) == 1
+    assert not any("period_no" in plan and "FileScan" in plan for plan in written)
+    assert tuples(found, "day_of_year", "n_values", "median") == [("01-01", 2, 55), ("01-09", 0, None)]

@@ -21,12 +21,14 @@ def climatology_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def climatology_day_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight statistics of every series per day of the year, over its whole record."""
-    return climatology.day_of_year_statistics(inputs.readings(spark, data_dir), inputs.landed(spark, data_dir))
+    landed = inputs.landed(spark, data_dir)
+    return climatology.day_of_year_statistics(climatology.readings_by_period(landed, climatology.DAY_OF_YEAR), landed)
 
 
 def climatology_month_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight statistics of every series per calendar month, over its whole record."""
-    return climatology.month_of_year_statistics(inputs.readings(spark, data_dir), inputs.landed(spark, data_dir))
+    landed = inputs.landed(spark, data_dir)
+    return climatology.month_of_year_statistics(climatology.readings_by_period(landed, climatology.YEAR_MONTH), landed)
 
 
 def climatology_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
