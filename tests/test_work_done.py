@@ -11,6 +11,7 @@ from tests.support import landed_rows, on, response, response_body, tuples, writ
 from tests.test_plan_shapes import plan_of
 from thawline.jobs import breakups, fetch, ingest
 from thawline.jobs.plots import prepare_statistics_plots
+from thawline.jobs.refresh import refresh_monthly_statistics
 from thawline.jobs.statistics import write_statistics
 from thawline.jobs.winters import split_winters
 from thawline.operators.climatology import LEVELS, current_statistics
@@ -176,3 +177,11 @@ def test_day_of_year_statistics_take_one_shuffle_and_count_no_days_of_sparse_ser
     assert len(shuffles(plan_of(found))) == 1
     assert not any("period_no" in plan and "FileScan" in plan for plan in written)
     assert tuples(found, "day_of_year", "n_values", "median") == [("01-01", 2, 55), ("01-09", 0, None)]
+
+
+def test_a_monthly_refresh_never_scatters_a_series_by_instant(spark, gage, written):
+    landed = read_table(spark, gage, "gage_readings")
+    early, late = landed.where("reading_id = 1"), landed.where("reading_id > 1")
+    refresh_monthly_statistics(early, early, f"{gage}/out")
+    assert tuples(refresh_monthly_statistics(landed, late, f"{gage}/out"), "median", "refreshed") == [(55, True)]
+    assert not any(" ts#" in shuffle for plan in written for shuffle in shuffles(plan))

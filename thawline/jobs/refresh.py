@@ -7,7 +7,13 @@ how often a refresh is repeated, or where it was stopped.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thawline.operators.climatology import YEAR_MONTH, year_month_statistics
+from thawline.operators.climatology import (
+    YEAR_MONTH,
+    period_keys,
+    readings_by_period,
+    with_period,
+    year_month_statistics,
+)
 from thawline.operators.events import by_event, event_reach, event_windows, near_events
 from thawline.operators.ordering import in_times_of, slice_of
 from thawline.operators.readings import current_readings, timed
@@ -27,16 +33,17 @@ def refresh_monthly_statistics(landed: DataFrame, arrived: DataFrame, folder: st
     first_day = F.concat(YEAR_MONTH, F.lit("-01")).try_cast("date")
     table = UpsertTable(landed.sparkSession, folder, [*SERIES, YEAR_MONTH], by_period(slice_of(first_day)))
 
-    def computed(rows: DataFrame, refreshed: bool) -> DataFrame:
-        return year_month_statistics(current_readings(rows), census=rows).withColumn("refreshed", F.lit(refreshed))
+    def computed(rows: DataFrame, census: DataFrame, refreshed: bool) -> DataFrame:
+        found = year_month_statistics(readings_by_period(rows, YEAR_MONTH), census)
+        return found.withColumn("refreshed", F.lit(refreshed))
 
     if table.exists():
-        month = F.trunc(F.col("ts").cast("date"), "month").alias("month")
-        touched = materialize(timed(arrived).select(*SERIES, month).distinct(), "touched-months")
-        near = in_times_of(landed, touched, F.col("month"), F.last_day("month")).select("*", month)
-        table.upsert(computed(Lookup(touched, touched.columns).join(near, None, "left_semi"), refreshed=True))
+        keys, month = period_keys(YEAR_MONTH), F.trunc(F.min("ts").cast("date"), "month").alias("month")
+        touched = materialize(with_period(arrived, YEAR_MONTH).groupBy(*keys).agg(month), "touched-months")
+        near = with_period(in_times_of(landed, touched, F.col("month"), F.last_day("month")), YEAR_MONTH)
+        table.upsert(computed(Lookup(touched, keys).join(near, None, "left_semi"), near, refreshed=True))
     else:
-        table.overwrite(computed(landed, refreshed=False))
+        table.overwrite(computed(landed, landed, refreshed=False))
     return table.read()
 
 
