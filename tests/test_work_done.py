@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator
 from functools import partial
+from threading import Barrier
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from tests.support import landed_rows, on, response, response_body, tuples, write_table
 from tests.test_plan_shapes import plan_of
 from thawline.jobs import breakups, fetch, ingest
+from thawline.jobs.full_refresh import STAGES, Run
 from thawline.jobs.plots import prepare_statistics_plots
 from thawline.jobs.refresh import refresh_monthly_statistics
 from thawline.jobs.statistics import write_statistics
@@ -17,6 +19,7 @@ from thawline.jobs.winters import split_winters
 from thawline.operators.climatology import LEVELS, current_statistics
 from thawline.operators.downloads import winning_records
 from thawline.plans.registry import QUERIES
+from thawline.settings import Settings
 from thawline.sources.event_lists import event_dates
 from thawline.sources.responses import response_records
 from thawline.sources.service import REQUEST
@@ -185,3 +188,12 @@ def test_a_monthly_refresh_never_scatters_a_series_by_instant(spark, gage, writt
     refresh_monthly_statistics(early, early, f"{gage}/out")
     assert tuples(refresh_monthly_statistics(landed, late, f"{gage}/out"), "median", "refreshed") == [(55, True)]
     assert not any(" ts#" in shuffle for plan in written for shuffle in shuffles(plan))
+
+
+def test_a_stage_of_a_full_refresh_writes_its_outputs_side_by_side(spark, gage, tmp_path, monkeypatch):
+    write_table(tmp_path, "service_responses", [response(1, response_body([("2020-01-01T00:00:00", "3")]))])
+    both_running = Barrier(2, timeout=30)
+    for name in ("write_metadata", "write_summaries"):
+        monkeypatch.setattr(ingest, name, lambda *_: both_running.wait())
+    STAGES["ingest"](Run(spark, gage, f"{gage}/out", Settings()), f"{gage}/out")
+    assert tuples(spark.read.parquet(f"{gage}/out/readings"), "value") == [(3,)]

@@ -29,6 +29,7 @@ from thawline.operators.quality import series_quality
 from thawline.series import DEFAULT_INTERVAL_MINUTES, SERIES
 from thawline.settings import Settings
 from thawline.sinks import versions
+from thawline.sinks.concurrent import side_by_side
 from thawline.sinks.locations import Location
 from thawline.sinks.scratch import store
 from thawline.sinks.tables import read_by_winter, store_by_winter
@@ -60,9 +61,12 @@ class Run:
 def _ingest(run: Run, folder: str) -> None:
     parsed = ingest.set_aside_unusable(ingest.read_parsed_responses(run.spark, run.data_dir), folder)
     readings = winning_records(response_records(parsed)).withColumn("is_ice", is_ice(F.col("raw_value")))
-    readings.write.parquet(f"{folder}/readings")
-    ingest.write_metadata(parsed, folder)
-    ingest.write_summaries(parsed, folder)
+    side_by_side(
+        run.spark,
+        lambda: readings.write.parquet(f"{folder}/readings"),
+        lambda: ingest.write_metadata(parsed, folder),
+        lambda: ingest.write_summaries(parsed, folder),
+    )
 
 
 def _quality(run: Run, folder: str) -> None:
@@ -78,22 +82,31 @@ def _statistics(run: Run, folder: str) -> None:
 
 def _winters(run: Run, folder: str) -> None:
     readings, grids = run.read("ingest", "readings"), WinterGrids(run.read("quality", "series"), run.settings.season)
-    store_by_winter(grids.regularise(readings).drop("position"), f"{folder}/{SPLITS}")
-    grids.completeness(readings).write.parquet(f"{folder}/completeness")
+    side_by_side(
+        run.spark,
+        lambda: store_by_winter(grids.regularise(readings).drop("position"), f"{folder}/{SPLITS}"),
+        lambda: grids.completeness(readings).write.parquet(f"{folder}/completeness"),
+    )
 
 
 def _events(run: Run, folder: str) -> None:
     readings = run.read("ingest", "readings").select(*SERIES, "ts", "raw_value", "value")
     events = event_dates(read_table(run.spark, run.data_dir, "breakup_lines"))
     windows = store(event_windows(readings, events, run.settings.event_window), f"{folder}/windows")
-    write_event_files(windows, f"{folder}/events")
-    write_skipped_events(readings, events, f"{folder}/skipped")
+    side_by_side(
+        run.spark,
+        lambda: write_event_files(windows, f"{folder}/events"),
+        lambda: write_skipped_events(readings, events, f"{folder}/skipped"),
+    )
 
 
 def _plots(run: Run, folder: str) -> None:
     found, winters = run.read("statistics", "statistics"), run.read("winters", "completeness")
-    plot_elements(found).write.parquet(f"{folder}/elements")
-    winter_envelopes(winters, found, run.settings.season).write.parquet(f"{folder}/envelopes")
+    side_by_side(
+        run.spark,
+        lambda: plot_elements(found).write.parquet(f"{folder}/elements"),
+        lambda: winter_envelopes(winters, found, run.settings.season).write.parquet(f"{folder}/envelopes"),
+    )
 
 
 def _report(run: Run, folder: str) -> None:
