@@ -197,3 +197,9 @@ def test_a_stage_of_a_full_refresh_writes_its_outputs_side_by_side(spark, gage,
         monkeypatch.setattr(ingest, name, lambda *_: both_running.wait())
     STAGES["ingest"](Run(spark, gage, f"{gage}/out", Settings()), f"{gage}/out")
     assert tuples(spark.read.parquet(f"{gage}/out/readings"), "value") == [(3,)]
+
+
+def test_defects_are_counted_in_one_shuffle_of_the_rows_and_one_of_the_totals(spark, gage):
+    counts = QUERIES["reading_defect_counts"](spark, gage)
+    assert len(shuffles(plan_of(counts))) == 2
+    assert tuples(counts) == [("A", "inst_qw", 6, 1, 1, 1, 1, 0, 2, 0, 3)]

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -118,28 +120,31 @@ def interval_changes(rows: DataFrame) -> DataFrame:
 
 
 def defect_counts(landed: DataFrame) -> DataFrame:
-    """Account for every landed row of a series: the seven counts after ``n_rows`` add up to it."""
-    text, number = F.col("raw_value"), F.col("number")
-    kinds = ["n_ice", "n_sentinel", "n_numeric", "n_unreadable"]
-    kind = F.when(is_ice(text), 0).when(number == NO_VALUE, 1).when(number.isNotNull(), 2).otherwise(3)
-    late = ~within(F.col("ts"), F.col("loaded_at"), LATE_AFTER)
-
-    rows = landed.withColumn("number", parse_number(text))
-    versions = rows.groupBy(*INSTANT, "reading_id", kind.alias("kind"), late.alias("late")).count()
-    instants = versions.groupBy(*INSTANT).agg(
-        F.sum("count").alias("n_rows"),
-        F.count("*").alias("n_versions"),
-        F.max_by("kind", "reading_id").alias("kind"),
-        F.max_by("late", "reading_id").alias("late"),
+    """Account for every landed row of a series: the seven counts after ``n_rows`` add up to it.
+
+    Each week is sorted once, and a row is judged by the one after it. Rows without a time are spread by their id.
+    """
+    ts, text, number, fate = F.col("ts"), F.col("raw_value"), F.col("number"), F.col("fate")
+    fates = ["n_redelivered", "n_untimed", "n_superseded", "n_ice", "n_sentinel", "n_numeric", "n_unreadable"]
+    redelivered, untimed, superseded, ice, sentinel, good, unreadable = range(len(fates))
+    kind = F.when(is_ice(text), ice).when(number == NO_VALUE, sentinel).when(number.isNotNull(), good)
+    rows = landed.withColumn("number", parse_number(text)).withColumns(
+        {
+            "kind": kind.otherwise(unreadable),
+            "late": ~within(ts, F.col("loaded_at"), LATE_AFTER),
+            SLICE: F.when(ts.isNull(), F.hash("reading_id")).otherwise(slice_of(ts)),
+        }
     )
-    is_timed, n_versions = F.col("ts").isNotNull(), F.col("n_versions")
-    return instants.groupBy(*SERIES).agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.sum(F.col("n_rows") - n_versions).alias("n_redelivered"),
-        F.sum(F.when(is_timed, 0).otherwise(n_versions)).alias("n_untimed"),
-        F.sum(F.when(is_timed, n_versions - 1).otherwise(0)).alias("n_superseded"),
-        *(F.count_if(is_timed & (F.col("kind") == code)).alias(name) for code, name in enumerate(kinds)),
-        F.count_if("late").alias("n_late"),
+
+    version = ["ts", "reading_id", "kind", "late"]
+    window = Window.partitionBy(*SERIES, SLICE).orderBy(*version)
+    recurs = {name: F.lead(name).over(window).eqNullSafe(F.col(name)) for name in version}
+    set_aside = F.when(reduce(and_, recurs.values()), redelivered).when(ts.isNull(), untimed)
+    judged = rows.withColumn("fate", set_aside.when(recurs["ts"], superseded).otherwise(F.col("kind")))
+    return judged.groupBy(*SERIES).agg(
+        F.count("*").alias("n_rows"),
+        *(F.count_if(fate == code).alias(name) for code, name in enumerate(fates)),
+        F.count_if((fate == F.col("kind")) & F.col("late")).alias("n_late"),
     )
 
 
